@@ -4,6 +4,8 @@ Spark's casts accept more than the format does (``2025`` as a time, ``inf`` as a
 field is matched against its shape before it is cast.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,8 +69,23 @@ def shortest_decimal(value: ColumnOrName) -> Column:
 
 
 def two_decimals(value: ColumnOrName) -> Column:
-    """Spell a speed with two decimals, rounding half away from zero."""
-    return F.format_string("%.2f", value)
+    """Spell a double with two decimals, rounding its shortest form half away from zero.
+
+    A negative value keeps its sign even if it rounds to zero.
+    """
+    value = as_column(value)
+    size = F.abs(value)
+    shortest = shortest_decimal(size)
+    digits = F.translate(F.substring_index(shortest, "E", 1), ".", "")
+    exponent = F.substring_index(shortest, "E", -1).cast("int")
+    unsigned = (
+        F.when(size < 1e7, size.cast("decimal(10, 2)").cast("string"))
+        .when(size < 1e17, shortest.cast("decimal(20, 2)").cast("string"))
+        .when(size < math.inf, F.concat(F.rpad(digits, exponent + 1, "0"), F.lit(".00")))
+        .otherwise(shortest)
+    )
+    negative = (value <= 0) & value.cast("string").startswith("-")
+    return F.concat_ws("", F.when(negative, "-"), unsigned)
 
 
 def write_line(ts: ColumnOrName, sensor_id: ColumnOrName, speeds: ColumnOrName) -> Column:

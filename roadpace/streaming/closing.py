@@ -2,17 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpace.functions.times import WINDOW_S
+from roadpace.functions.times import DAY_S, WINDOW_S, plus_seconds
 from roadpace.operators.readings import MAX_DELAY_S, missed_its_window, valid_speeds
 from roadpace.sources.files import Location
 from roadpace.sources.store import Store
 from roadpace.streaming.job import ReadingsJob
 
 _CHECK_EVERY_S = 1
+# A watermark starts at 1970 and drops all that is older, so times run later inside the stream.
+_SHIFT_S = 2_000 * 366 * DAY_S
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -31,14 +33,10 @@ class ClosedWindowMeans(ReadingsJob):
     def read(self, spark: SparkSession, source: str, batch_limit: int | None) -> DataFrame:
         readings = super().read(spark, source, batch_limit)
         in_time = readings.where(~missed_its_window(self.width_s, self.lateness_s))
-        speeds = valid_speeds(in_time).select("ts", "sensor_id", "speed_kmh")
-        # Spark follows the lower of two watermarks. Arrival times, as rows without a sensor, hold
-        # it back, so that a sensor whose clock runs ahead cannot close the others' windows.
-        clock = readings.selectExpr("arrival_ts AS ts")
-        clock = clock.withWatermark("ts", f"{self.lateness_s + self.disorder_s} seconds")
+        speeds = valid_speeds(in_time).select(self._shifted("ts", "ts"), "sensor_id", "speed_kmh")
+        arrivals = readings.select(self._shifted("arrival_ts", "ts"))
         return (
-            speeds.withWatermark("ts", "0 seconds")
-            .unionByName(clock, allowMissingColumns=True)
+            _watermarked_by(speeds, arrivals, self.lateness_s + self.disorder_s)
             .groupBy(F.window("ts", f"{self.width_s} seconds"), "sensor_id")
             .agg(F.count("speed_kmh").alias("count"), F.sum("speed_kmh").alias("sum"))
         )
@@ -55,12 +53,12 @@ class ClosedWindowMeans(ReadingsJob):
     def process(self, batch: DataFrame, store: Store) -> None:
         if store.state.get("ended"):
             raise RuntimeError("input arrived after its end was declared")
-        means = batch.where("sensor_id IS NOT NULL").selectExpr(
-            "window.start AS window_start",
-            "window.end AS window_end",
+        means = batch.select(
+            self._shifted("window.start", "window_start", back=True),
+            self._shifted("window.end", "window_end", back=True),
             "sensor_id",
-            "count AS n_speeds",
-            "sum / count AS avg_speed",
+            F.expr("count AS n_speeds"),
+            F.expr("sum / count AS avg_speed"),
         )
         store.append("sensor_means", means, "window_start")
 
@@ -78,3 +76,21 @@ class ClosedWindowMeans(ReadingsJob):
 
     def result(self, store: Store) -> DataFrame:
         return store.read("sensor_means")
+
+    def _shifted(self, ts: str, name: str, back: bool = False) -> Column:
+        whole_windows_s = _SHIFT_S - _SHIFT_S % self.width_s
+        return plus_seconds(ts, -whole_windows_s if back else whole_windows_s).alias(name)
+
+
+def _watermarked_by(rows: DataFrame, clock: DataFrame, delay_s: int) -> DataFrame:
+    """Give ``rows`` a watermark on ``ts`` that follows the ``ts`` of ``clock`` instead of their own.
+
+    Spark goes by the lower of two watermarks. One sees only the clock, so a sensor whose time runs
+    ahead cannot close the others' windows. The other sees both, so it is never the lower.
+    """
+    both = rows.unionByName(clock, allowMissingColumns=True).withWatermark("ts", "0 seconds")
+    delayed = clock.withWatermark("ts", f"{delay_s} seconds")
+    # The mention of ts, which is never null, keeps this filter from moving below the watermarks.
+    return both.unionByName(delayed, allowMissingColumns=True).where(
+        "sensor_id IS NOT NULL OR ts IS NULL"
+    )
