@@ -63,7 +63,7 @@ LOAD_JOBS = {
     "daily-totals": DailyTotals,
 }
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -73,7 +73,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("roadpace").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"roadpace {args.command}")
     result = args.run(spark, args)
-    if args.show:
+    if result is not None and args.show:
         result.show(args.show, truncate=False)
 
 
@@ -110,6 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("data_dir")
     command.add_argument("--save", help="a new folder for the result, as Parquet")
     add("read", _read, _read, "output", "table")
+    add("compact", _compact, _compact, "output")
     return parser
 
 
@@ -193,3 +194,11 @@ def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if not store.has(args.table):
         raise SystemExit(f"{args.output} holds only: {', '.join(store.tables) or 'nothing'}")
     return store.read(args.table)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of a stopped job's output, and list the folders no longer needed."""
+    store = Store(spark, args.output)
+    for table in store.tables:
+        store.commit(partial(store.compact, table))
+    print(*store.obsolete_folders(), sep="\n")

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 
 from roadpace.functions.reports import route_line
 from roadpace.functions.times import HOUR_S, WINDOW_S
+from roadpace.jobs.screening import screen
 from roadpace.operators.anchored import AnchoredWindows, anchored_sensor_means, route_series
-from roadpace.operators.lines import is_accepted, quarantined
 from roadpace.operators.means import SENSOR_WINDOW, with_window_end
 from roadpace.operators.offsets import AUDIT_COLUMNS, parse_records
-from roadpace.operators.readings import single_speeds
-from roadpace.session import cached, side_by_side
+from roadpace.operators.readings import keep_valid, single_speeds
 from roadpace.sources.store import Store, hours_of
 from roadpace.streaming.job import TopicJob
 
@@ -21,7 +20,7 @@ class AnchoredRouteJob(TopicJob):
     """Keep and report the route speed in windows that start at the topic's earliest kept line.
 
     By default windows exclude both ends, so lines on a boundary count nowhere; turn ``open_start``
-    off to lose none. Kept lines are stored in ``readings`` and listed in ``audit``, and a batch
+    off to lose none. The table ``audit`` holds every kept record with its reading, and a batch
     replaces the windows it touches in ``sensor_means`` and ``route_series``. A line older than the
     anchor moves every window, so then both tables and ``route_report`` are rebuilt.
     """
@@ -30,15 +29,11 @@ class AnchoredRouteJob(TopicJob):
     open_start: bool = True
 
     def process(self, batch: DataFrame, store: Store) -> None:
-        with cached(parse_records(batch)) as parsed:
-            kept = parsed.where(is_accepted())
-            side_by_side(
-                store.spark,
-                lambda: store.append("quarantine", quarantined(parsed)),
-                lambda: store.append("audit", kept.select(*AUDIT_COLUMNS)),
-                lambda: store.append("readings", kept.select("ts", "sensor_id", "speeds"), "ts"),
-            )
-        new = store.written("readings")
+        def audit(records: DataFrame) -> None:
+            store.append("audit", keep_valid(records), "ts")
+
+        screen(parse_records(batch), store, audit, carry=AUDIT_COLUMNS)
+        new = store.written("audit")
         windows = AnchoredWindows.covering(new, self.width_s, self.open_start)
         before = AnchoredWindows(**store.state["windows"]) if "windows" in store.state else None
         windows = windows.joined_with(before) if before else windows
@@ -48,7 +43,7 @@ class AnchoredRouteJob(TopicJob):
         else:
             for table in ("sensor_means", "route_series", "route_report"):
                 store.start_over(table)
-            self._write(store, store.read("readings"), windows, windows.starts(store.spark))
+            self._write(store, store.read("audit"), windows, windows.starts(store.spark))
 
     def result(self, store: Store) -> DataFrame:
         return with_window_end(store.read("route_series").drop("n_speeds"), self.width_s)
@@ -60,7 +55,7 @@ class AnchoredRouteJob(TopicJob):
         touched = windows.assign(new).select("window_start").distinct()
         overhang = range(self.width_s // HOUR_S + 2)
         hours = {hour + more for hour in hours_of(touched, "window_start") for more in overhang}
-        nearby = windows.assign(store.read("readings", hours))
+        nearby = windows.assign(store.read("audit", hours))
         starts = touched.union(windows.starts(store.spark, n_reported)).distinct()
         self._write(store, nearby.join(touched, "window_start", "left_semi"), windows, starts)
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.reports import alert_line, moving_mean_line, route_line
 from roadpace.functions.times import WINDOW_S
+from roadpace.jobs.screening import screen
 from roadpace.operators.alerts import JAM_THRESHOLD_KMH, jam_alerts, latest_means
-from roadpace.operators.lines import is_accepted, parse_lines, quarantined
+from roadpace.operators.lines import parse_lines
 from roadpace.operators.means import route_means
+from roadpace.operators.readings import keep_valid
 from roadpace.session import cached, side_by_side
 from roadpace.sources.logs import stream_logs, with_line_ids
 from roadpace.sources.store import Store
@@ -35,14 +37,12 @@ class _LinesJob(StreamJob):
 
     def ingest(self, batch: DataFrame, store: Store) -> None:
         """Store the accepted lines' readings; quarantine malformed lines and non-integer ids."""
+
+        def keep(readings: DataFrame) -> None:
+            remember(store, keep_valid(readings).withColumnRenamed("line_id", "seq"), self.width_s)
+
         lines = with_line_ids(batch) if self.plain_text else batch
-        with cached(parse_lines(lines, integer_ids=True)) as parsed:
-            readings = parsed.where(is_accepted()).withColumnRenamed("line_id", "seq")
-            side_by_side(
-                store.spark,
-                lambda: store.append("quarantine", quarantined(parsed)),
-                lambda: remember(store, readings, self.width_s),
-            )
+        screen(parse_lines(lines, integer_ids=True), store, keep, carry=["line_id"])
 
 
 @dataclass(frozen=True, kw_only=True)

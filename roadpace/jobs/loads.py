@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadpace.functions.times import DAY_S, WINDOW_S, utc_date, window_start
 from roadpace.operators.means import SENSOR_WINDOW, mean_of, merged_mean
 from roadpace.operators.readings import valid_speeds
-from roadpace.session import work_folder
+from roadpace.session import side_by_side, work_folder
 from roadpace.sources.store import Store
 from roadpace.streaming.merging import merge_into
 
@@ -54,8 +54,8 @@ class LoadJob(ABC):
         load = window_start("arrival_ts", self.slot_s).alias("load_start")
         window = window_start("ts", self.width_s).alias("window_start")
         extremes = F.expr("min(speed_kmh) AS min_speed"), F.expr("max(speed_kmh) AS max_speed")
-        totals = valid_speeds(readings).groupBy(load, window, "sensor_id").agg(*mean_of(), *extremes)
-        return totals.withColumn("load_s", F.unix_seconds("load_start"))
+        groups = valid_speeds(readings).groupBy(load, window, "sensor_id")
+        return groups.agg(*mean_of(), *extremes).withColumn("load_s", F.unix_seconds("load_start"))
 
     def _commit(self, load: DataFrame, load_s: int, store: Store) -> None:
         applied = store.state.get("loads", [])
@@ -86,21 +86,30 @@ class UpsertMeans(LoadJob):
 
 @dataclass(frozen=True, kw_only=True)
 class ReplaceWindows(LoadJob):
-    """Replace, whole, every window that a load touches by the means of all that was loaded."""
+    """Replace, whole, every window that a load touches by the means of all that was loaded.
+
+    The table ``versions`` tells which load last replaced a window, and how many did.
+    """
 
     def apply(self, load: DataFrame, store: Store) -> None:
-        parts = load.selectExpr("*", "0L AS n_versions")
-        if store.has("sensor_means"):
-            stored = store.lookup("sensor_means", load.select("window_start"))
-            parts = parts.unionByName(stored, allowMissingColumns=True)
-        versions = parts.groupBy("window_start").agg(
-            F.expr("max(load_start) AS load_start"), F.expr("max(n_versions) + 1 AS n_versions")
-        )
-        means = parts.groupBy(*SENSOR_WINDOW).agg(*merged_mean()).join(versions, "window_start")
-        store.upsert("sensor_means", means, SENSOR_WINDOW, "window_start")
+        touched = load.selectExpr("window_start", "load_start", "1L AS n_versions").distinct()
+        latest = F.expr("max(load_start) AS load_start"), F.expr("sum(n_versions) AS n_versions")
+
+        def replace_means() -> None:
+            means = load.select(*SENSOR_WINDOW, "n_speeds", "speed_sum", "avg_speed")
+            if store.has("sensor_means"):
+                stored = store.lookup("sensor_means", touched.select("window_start"))
+                means = stored.unionByName(means).groupBy(*SENSOR_WINDOW).agg(*merged_mean())
+            store.upsert("sensor_means", means, SENSOR_WINDOW, "window_start")
+
+        def count_versions() -> None:
+            merge_into(store, "versions", touched, ["window_start"], latest, "window_start")
+
+        side_by_side(store.spark, replace_means, count_versions)
 
     def result(self, store: Store) -> DataFrame:
-        return store.read("sensor_means").drop("speed_sum")
+        means = store.read("sensor_means").drop("speed_sum")
+        return means.join(store.read("versions"), "window_start")
 
 
 @dataclass(frozen=True, kw_only=True)

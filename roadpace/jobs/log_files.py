@@ -1,11 +1,14 @@
 """Loading gateway logs into a typed table of readings, split by UTC date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.functions.times import utc_date
-from roadpace.operators.lines import is_accepted, parse_lines, quarantined
-from roadpace.session import cached, side_by_side
+from roadpace.jobs.screening import screen
+from roadpace.operators.lines import is_accepted, parse_lines
+from roadpace.session import cached
 from roadpace.sources.logs import read_logs
 from roadpace.sources.store import Store
 
@@ -20,13 +23,7 @@ def load_logs(spark: SparkSession, folder: str, output: str) -> DataFrame:
     def load() -> None:
         store.start_over("readings")
         store.start_over("quarantine")
-        with cached(parse_lines(read_logs(spark, folder))) as parsed:
-            readings = parsed.where("error IS NULL").select("ts", "sensor_id", "speeds")
-            side_by_side(
-                spark,
-                lambda: _append_readings(store, readings),
-                lambda: store.append("quarantine", quarantined(parsed)),
-            )
+        screen(parse_lines(read_logs(spark, folder)), store, partial(_append_readings, store))
 
     store.commit(load)
     return store.read("readings")

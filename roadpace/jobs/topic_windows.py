@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.functions.reports import route_line, sensor_line
-from roadpace.functions.times import WINDOW_S, window_start
-from roadpace.operators.lines import is_accepted, quarantined, read_fields
+from roadpace.functions.times import WINDOW_S
+from roadpace.jobs.screening import screen
+from roadpace.operators.lines import read_fields
 from roadpace.operators.means import (
-    SENSOR_WINDOW,
-    count_readings,
+    arrival_totals,
     gather_speeds,
-    mean_of,
+    raw_means,
     sensor_means,
     tally_speeds,
     with_window_end,
 )
 from roadpace.operators.offsets import AUDIT_COLUMNS, parse_records
-from roadpace.operators.readings import MAX_DELAY_S, is_delayed, single_speeds
-from roadpace.session import cached, side_by_side
+from roadpace.operators.readings import MAX_DELAY_S, is_delayed, single_speeds, valid_speeds
+from roadpace.session import side_by_side
 from roadpace.sources.store import Store
 from roadpace.sources.topic import decode_records
 from roadpace.streaming.job import TopicJob
@@ -40,22 +40,17 @@ class TumblingSpeedJob(TopicJob):
     max_delay_s: float | None = MAX_DELAY_S
 
     def process(self, batch: DataFrame, store: Store) -> None:
-        delayed = F.when(is_delayed(self.max_delay_s, "record_ts"), "delayed")
-        screened = parse_records(batch).withColumn("error", F.coalesce("error", delayed))
-        with cached(screened):
-            speeds = single_speeds(screened.where(is_accepted()).where("error IS NULL"))
-            side_by_side(
-                store.spark,
-                lambda: store.append("quarantine", quarantined(screened)),
-                lambda: merge_sensor_means(store, sensor_means(speeds, width_s=self.width_s)),
-            )
-        changed = store.written("sensor_means")
-        side_by_side(
-            store.spark,
-            lambda: store.append_text("sensor_report", changed.select(sensor_line())),
-            lambda: refresh_route_means(store),
-        )
-        store.append_text("route_report", store.written("route_means").select(route_line()))
+        def merge_means(readings: DataFrame) -> None:
+            merge_sensor_means(store, sensor_means(valid_speeds(readings), width_s=self.width_s))
+
+        def update_routes() -> None:
+            refresh_route_means(store)
+            store.append_text("route_report", store.written("route_means").select(route_line()))
+
+        error = F.coalesce("error", F.when(is_delayed(self.max_delay_s, "record_ts"), "delayed"))
+        screen(parse_records(batch).withColumn("error", error), store, merge_means)
+        lines = store.written("sensor_means").select(sensor_line())
+        side_by_side(store.spark, update_routes, lambda: store.append_text("sensor_report", lines))
 
     def result(self, store: Store) -> DataFrame:
         """Every sensor mean, beside the route speed of its window."""
@@ -74,13 +69,11 @@ class GroupedSpeedsJob(TopicJob):
     width_s: int = WINDOW_S
 
     def process(self, batch: DataFrame, store: Store) -> None:
-        with cached(parse_records(batch, integer_ids=True)) as parsed:
-            tallies = tally_speeds(single_speeds(parsed.where(is_accepted())), self.width_s)
-            side_by_side(
-                store.spark,
-                lambda: store.append("quarantine", quarantined(parsed)),
-                lambda: store.append("speed_tallies", tallies, "window_start"),
-            )
+        def append_tallies(readings: DataFrame) -> None:
+            tallies = tally_speeds(valid_speeds(readings), self.width_s)
+            store.append("speed_tallies", tallies, "window_start")
+
+        screen(parse_records(batch, integer_ids=True), store, append_tallies)
 
     def result(self, store: Store) -> DataFrame:
         return with_window_end(gather_speeds(store.read("speed_tallies")), self.width_s)
@@ -98,30 +91,13 @@ class ArrivalMeanJob(TopicJob):
     width_s: int = WINDOW_S
 
     def process(self, batch: DataFrame, store: Store) -> None:
-        with cached(decode_records(batch)) as records:
-            means = (
-                single_speeds(read_fields(records, "record_value"))
-                .withColumn("window_start", window_start("record_ts", self.width_s))
-                .groupBy(*SENSOR_WINDOW)
-                .agg(count_readings(), *mean_of("speed_mps"))
-            )
-            side_by_side(
-                store.spark,
-                lambda: store.append("audit", records.select(*AUDIT_COLUMNS)),
-                lambda: merge_sensor_means(store, means, F.expr("sum(n_readings) AS n_readings")),
-            )
-        changed = _raw_means(store.written("sensor_means"))
+        store.append("audit", decode_records(batch).select(*AUDIT_COLUMNS, "record_ts"))
+        speeds = single_speeds(read_fields(store.written("audit"), "record_value"))
+        totals = arrival_totals(speeds, "record_ts", self.width_s)
+        merge_sensor_means(store, totals, F.expr("sum(n_readings) AS n_readings"))
+        changed = raw_means(store.written("sensor_means"))
         store.append_text("sensor_report", changed.select(sensor_line("avg_mps")))
 
     def result(self, store: Store) -> DataFrame:
-        return with_window_end(_raw_means(store.read("sensor_means")), self.width_s)
-
-
-def _raw_means(means: DataFrame) -> DataFrame:
-    """Speeds of both signs cancel only up to rounding, so a mean next to zero is zero."""
-    return means.selectExpr(
-        *SENSOR_WINDOW,
-        "n_readings AS n_lines",
-        "n_speeds",
-        "if(abs(avg_speed) <= 1e-9, 0D, avg_speed) AS avg_mps",
-    )
+        means = raw_means(store.read("sensor_means")).withColumnRenamed("n_readings", "n_lines")
+        return with_window_end(means, self.width_s)

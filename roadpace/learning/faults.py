@@ -70,7 +70,7 @@ def rank_for_maintenance(symptoms: DataFrame) -> DataFrame:
         scale = max((high - low) / _QUARTILE_RANGE_IN_DEVIATIONS, _SMALLEST_SCALE)
         excesses[name] = f"greatest(({name} - {median!r}D) / {scale!r}D, 0D)"
     squares = " + ".join(f"pow({excess}, 2)" for excess in excesses.values())
-    named = ", ".join(f"struct({excess} AS excess, '{name}' AS name)" for name, excess in excesses.items())
+    named = ", ".join(f"struct({excesses[name]} AS excess, '{name}' AS name)" for name in SYMPTOMS)
     scored = symptoms.selectExpr("*", f"round(sqrt({squares}), 6) AS fault_score").selectExpr(
         "*",
         f"if(fault_score > 0, greatest({named}).name, NULL) AS main_symptom",

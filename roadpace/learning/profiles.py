@@ -46,8 +46,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
         outlier = members.orderBy(F.desc("distance")).first()
         if outlier.distance < 1e-12:
             break
-        moved = F.when(F.col("profile") == F.lit(outlier.profile), unused)
-        members, _ = _with_distance(members.withColumn("cluster_id", F.coalesce(moved, "cluster_id")))
+        moved = F.coalesce(F.when(F.col("profile") == F.lit(outlier.profile), unused), "cluster_id")
+        members, _ = _with_distance(members.withColumn("cluster_id", moved))
     return members.select("sensor_id", "n_speeds", "cluster_id", "distance")
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from roadpace.functions.times import US_PER_S, WINDOW_S, window_start
 from roadpace.operators.means import SENSOR_WINDOW, mean_of, route_means
 
+_WINDOWS_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class AnchoredWindows:
@@ -57,7 +59,8 @@ class AnchoredWindows:
         """The ``window_start`` of every window after the first ``skip``."""
         offset_us = F.col("id") * (self.width_s * US_PER_S)
         start = F.timestamp_micros(offset_us + self.first_us).alias("window_start")
-        return spark.range(skip, self.count).select(start)
+        tasks = 1 + (self.count - skip) // _WINDOWS_PER_TASK
+        return spark.range(skip, self.count, numPartitions=tasks).select(start)
 
 
 def time_bounds(readings: DataFrame, width_s: int = WINDOW_S) -> DataFrame:

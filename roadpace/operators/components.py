@@ -9,6 +9,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ def _merge_within_tasks(edges: DataFrame, level: int) -> DataFrame:
         for batch in batches:
             ends = pa.concat_arrays([batch["low"], batch["high"]])
             nodes = ends.sort().field("node").unique()
-            numbers = pa.compute.index_in(ends.field("node"), nodes).to_numpy()
+            numbers = pc.index_in(ends.field("node"), nodes).to_numpy()
             roots = lowest_connected(*np.split(numbers, 2), len(nodes))
             yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadpace.functions import wire
 from roadpace.functions.speeds import to_kmh, usable_speeds
 
-_READING = ("ts", "sensor_id", "speeds")
+READING = ("ts", "sensor_id", "speeds")
 
 
 def read_fields(lines: DataFrame, line: str = "line_text") -> DataFrame:
@@ -44,7 +44,7 @@ def parse_lines(
     if strict:
         failure = F.raise_error(F.format_string("malformed line (%s): %s", "error", line))
         return parsed.where(F.when(well_formed, True).otherwise(failure))
-    return parsed.withColumns({name: F.when(well_formed, F.col(name)) for name in _READING})
+    return parsed.withColumns({name: F.when(well_formed, F.col(name)) for name in READING})
 
 
 def is_accepted() -> Column:
@@ -52,12 +52,6 @@ def is_accepted() -> Column:
     return usable_speeds("speeds")
 
 
-def quarantined(parsed: DataFrame) -> DataFrame:
-    """The lines that have an error, as they came, with that error as ``reason``."""
-    failed = parsed.where("error IS NOT NULL")
-    return failed.drop(*_READING).withColumnRenamed("error", "reason")
-
-
 def rewrite_in_kmh(lines: DataFrame, line: str = "line_text") -> DataFrame:
     """Keep accepted lines and add ``line_kmh``: time and sensor as sent, speeds in km/h."""
     speeds = F.transform("speeds", lambda speed: wire.shortest_decimal(to_kmh(speed)))

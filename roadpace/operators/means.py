@@ -49,6 +49,21 @@ def pooled_means(speeds: DataFrame, *more: Column) -> DataFrame:
     return speeds.groupBy("sensor_id").agg(*more, *mean_of())
 
 
+def arrival_totals(speeds: DataFrame, arrival: str, width_s: int = WINDOW_S) -> DataFrame:
+    """Mergeable totals of the unconverted ``speed_mps`` per sensor and window of arrival time."""
+    windowed = speeds.withColumn("window_start", window_start(arrival, width_s))
+    return windowed.groupBy(*SENSOR_WINDOW).agg(count_readings(), *mean_of("speed_mps"))
+
+
+def raw_means(totals: DataFrame) -> DataFrame:
+    """Turn ``arrival_totals`` into ``avg_mps``.
+
+    Speeds of both signs cancel only up to rounding, so a mean next to zero is zero.
+    """
+    mean = "if(abs(avg_speed) <= 1e-9, 0D, avg_speed) AS avg_mps"
+    return totals.selectExpr(*SENSOR_WINDOW, "n_readings", "n_speeds", mean)
+
+
 def route_means(
     means: DataFrame, *more: Column, by: tuple[str, ...] = ("window_start",)
 ) -> DataFrame:

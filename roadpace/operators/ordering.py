@@ -26,6 +26,7 @@ def export_sorted(rows: DataFrame, order: Sequence[str], folder: str, number: st
         *(F.max(first_of_file[name]).alias(name) for name in order),
     )
     files = scan_groups(files, (), order, [Measure("sum", "n_rows", "rows_before")])
-    return stored.join(files.select("file_name", "rows_before"), "file_name").selectExpr(
-        f"coalesce(rows_before, 0) + row_index + 1 AS {number}", *rows.columns
-    )
+    # The sort writes one file per shuffle partition, so that setting bounds this broadcast.
+    offsets = F.broadcast(files.select("file_name", "rows_before"))
+    numbering = f"coalesce(rows_before, 0) + row_index + 1 AS {number}"
+    return stored.join(offsets, "file_name").selectExpr(numbering, *rows.columns)

@@ -29,8 +29,9 @@ _SAMPLED_ROWS_PER_CROWD = 200
 # Only so many of the most crowded chunks are spread, which bounds their broadcast. Any other chunk
 # holds less than this fraction of the input and gets the same exact result in a task of its own.
 _MOST_CROWDS = 100_000
-# Long rows are cut into parts of this many values, as sums within a part start over for each value.
-_PART_VALUES = 16
+# Rows are cut into parts of this many values, so that sums within a part can be written out term by
+# term. Those compile, whereas functions over arrays are interpreted.
+_PART_VALUES = 6
 
 _TOTALS = (Measure("sum", "part_size", "n_before"), Measure("sum", "part_sum", "sum_before"))
 _EXTREMES = (Measure("min", "part_min", "min_before"), Measure("max", "part_max", "max_before"))
@@ -96,7 +97,12 @@ def trailing_totals(ticks: DataFrame, series: Series, measures: Sequence[Measure
 
 
 def _per_value(parts: DataFrame) -> DataFrame:
-    return parts.selectExpr("*", "posexplode(means) AS (index, moving_mean)")
+    # No part is empty. The outer form only keeps Spark from computing the means twice to check.
+    return parts.selectExpr("*", "posexplode_outer(means) AS (index, moving_mean)")
+
+
+def _sum_of_first(n_values: int) -> str:
+    return " + ".join(f"coalesce(get(part, {index}), 0D)" for index in range(n_values))
 
 
 def _with_means(rows: DataFrame, series: Series, scan: _FrameScan) -> DataFrame:
@@ -105,21 +111,16 @@ def _with_means(rows: DataFrame, series: Series, scan: _FrameScan) -> DataFrame:
     parts = (
         rows.selectExpr("*", starts)
         .selectExpr("*", f"slice({series.values}, first_pos + 1, {_PART_VALUES}) AS part")
-        .selectExpr(
-            "*",
-            "bigint(size(part)) AS part_size",
-            "aggregate(part, 0D, (total, x) -> total + x) AS part_sum",
-        )
+        .selectExpr("*", "size(part) AS part_size", f"{_sum_of_first(_PART_VALUES)} AS part_sum")
+    )
+    means = ", ".join(
+        f"(coalesce(sum_before, 0D) + {_sum_of_first(n)}) / (n_before + {n})"
+        for n in range(1, _PART_VALUES + 1)
     )
     return (
         scan(parts, series, [*series.order, "first_pos"], _TOTALS)
         .withColumn("n_before", F.expr("coalesce(n_before, 0)"))
-        .selectExpr(
-            "*",
-            """transform(part, (_, i) ->
-                aggregate(slice(part, 1, i + 1), coalesce(sum_before, 0D), (total, x) -> total + x)
-                / (n_before + i + 1)) AS means""",
-        )
+        .selectExpr("*", f"slice(array({means}), 1, size(part)) AS means")
     )
 
 
@@ -189,8 +190,9 @@ def _scan_blocks(
     """Add each measure over the earlier rows of the frame, one block at a time."""
     time, width = series.time_ms, f"bigint({series.width_ms})"
     block = [*series.key, "chunk", "block"]
-    # A row visits the next block at the time when it leaves the frames there. Scanning backwards,
-    # a row meets exactly the visitors that leave after its own time.
+    arrays = [name for name, kind in rows.dtypes if kind.startswith("array")]
+    # A row visits the next block, without its arrays, at the time when it leaves the frames there.
+    # Scanning backwards, a row meets exactly the visitors that leave after its own time.
     visits = (
         rows.selectExpr("*", "explode(array(false, true)) AS visiting")
         .selectExpr("*", f"{time} + if(visiting, {width}, 0) AS moment")
@@ -199,6 +201,7 @@ def _scan_blocks(
             f"moment - pmod(moment, {width}) AS block",
             *(f"if(visiting, {m.source}, NULL) AS visiting_{m.source}" for m in measures),
         )
+        .withColumns({name: F.expr(f"if(visiting, NULL, {name})") for name in arrays})
     )
     carried = [replace(m.partial(), source=f"visiting_{m.source}") for m in measures]
     started = scan_groups(visits, block, ["moment DESC", "visiting"], carried).where("NOT visiting")

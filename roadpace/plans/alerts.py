@@ -137,7 +137,8 @@ JAM_SPREAD_UPSTREAM_SQL = f"""
 WITH {READINGS_SQL}, {frames_sql()},
 onsets AS (
     FROM (SELECT DISTINCT sensor_id, ts_ms FROM alerts)
-    QUALIFY coalesce(ts_ms - lag(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms) >= 30000, true))
+    WINDOW in_time AS (PARTITION BY sensor_id ORDER BY ts_ms)
+    QUALIFY coalesce(ts_ms - lag(ts_ms) OVER in_time >= 30000, true))
 SELECT a.sensor_id, a.ts_ms AS onset_ms, s.next_sensor_id, min(a.ts_ms - b.ts_ms) AS lag_ms
 FROM onsets a
 JOIN sensor_sites s ON s.sensor_id = a.sensor_id AND s.next_sensor_id != s.sensor_id

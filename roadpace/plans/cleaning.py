@@ -13,13 +13,7 @@ from roadpace.operators.readings import (
     in_kmh,
     single_speeds,
 )
-from roadpace.plans.inputs import (
-    ACCEPTED_SQL,
-    READINGS_SQL,
-    parsed_sql,
-    reading_speeds,
-    valid_readings,
-)
+from roadpace.plans.inputs import READINGS_SQL, parsed_sql, reading_speeds, valid_readings
 from roadpace.sources.tables import read_table
 
 

@@ -32,7 +32,7 @@ FROM classed FULL JOIN sensor_sites USING (sensor_id) GROUP BY sensor_id, route_
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's delivery delay, to find wrong clocks and to judge the five-second limit."""
+    """Each sensor's delivery delay, to find wrong clocks and to weigh the five-second limit."""
     return delay_profile(read_table(spark, data_dir, "sensor_readings"))
 
 

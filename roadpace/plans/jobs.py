@@ -13,7 +13,6 @@ from roadpace.plans.inputs import (
     frames_sql,
     parsed_sql,
     stream_through,
-    window_sql,
 )
 from roadpace.session import work_folder
 from roadpace.sources.tables import read_table

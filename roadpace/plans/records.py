@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpace.jobs.exports import save_table
+from roadpace.jobs.publishing import to_records
 from roadpace.operators.offsets import audit_trail, merge_feeds, pending_records, start_offsets
 from roadpace.plans.inputs import ACCEPTED_SQL, TOPIC_LINES_SQL, parsed_sql, stream_through
 from roadpace.session import work_folder
 from roadpace.sources.tables import read_table, table_path
-from roadpace.sources.topic import SENSOR_TOPIC, read_records
+from roadpace.sources.topic import SENSOR_TOPIC, read_records, to_connector
 from roadpace.streaming.records import ArchiveRecords, ReplayTopic
 
 REPLAY_GROUP = "night_replay"
@@ -25,6 +26,21 @@ SELECT topic, partition_no, record_offset, record_key, line_text AS record_value
 FROM parsed"""
 
 
+def broker_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings as the very rows that publishing hands to the Kafka connector."""
+    return to_connector(to_records(read_table(spark, data_dir, "sensor_readings")))
+
+
+def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor topic streamed from its beginning, each record once and as text."""
+    return stream_through(ReplayTopic(), spark, data_dir, "topic_records")
+
+
+REPLAY_TOPIC_SQL = f"""
+SELECT DISTINCT partition_no, record_offset, record_ts, record_key, line_text AS record_value
+FROM {TOPIC_LINES_SQL}"""
+
+
 def resume_topic(spark: SparkSession, data_dir: str, group_name: str = REPLAY_GROUP) -> DataFrame:
     """The sensor topic's records from where a reader group left off, each once."""
     start = start_offsets(read_table(spark, data_dir, "offset_commits"), group_name, SENSOR_TOPIC)

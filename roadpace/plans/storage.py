@@ -82,7 +82,8 @@ SCAN_AVERAGE_HISTORY_SQL = f"""
 WITH {READINGS_SQL}
 SELECT window_start, count(*) AS n_sensors,
        list(struct_pack(sensor_id, avg_speed) ORDER BY sensor_id) AS sensor_means
-FROM (SELECT window_start, sensor_id, avg(kmh) AS avg_speed FROM single GROUP BY ALL) GROUP BY ALL"""
+FROM (SELECT window_start, sensor_id, avg(kmh) AS avg_speed FROM single GROUP BY ALL)
+GROUP BY ALL"""
 
 
 def sink_report(spark: SparkSession, data_dir: str) -> DataFrame:

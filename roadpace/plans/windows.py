@@ -9,17 +9,26 @@ from roadpace.operators.anchored import (
     time_bounds,
 )
 from roadpace.operators.means import (
+    arrival_totals,
     count_readings,
     gather_speeds,
     means_by_both_clocks,
     pooled_means,
+    raw_means,
     route_means,
     sensor_means,
     tally_speeds,
     with_window_end,
 )
 from roadpace.operators.readings import single_speeds
-from roadpace.plans.inputs import READINGS_SQL, reading_speeds, valid_readings, window_sql
+from roadpace.plans.inputs import (
+    READINGS_SQL,
+    SINGLE_SPEEDS_SQL,
+    reading_speeds,
+    valid_readings,
+    window_sql,
+)
+from roadpace.sources.tables import read_table
 
 
 def tumbling_sensor_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +95,8 @@ def anchored_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor means in windows that start at the earliest valid reading and exclude both ends."""
     readings = valid_readings(spark, data_dir)
     windows = AnchoredWindows.covering(readings, open_start=True)
-    return with_window_end(anchored_sensor_means(single_speeds(readings), windows).drop("speed_sum"))
+    means = anchored_sensor_means(single_speeds(readings), windows)
+    return with_window_end(means.drop("speed_sum"))
 
 
 _ANCHORED_SPEEDS_SQL = f"""{READINGS_SQL},
@@ -112,7 +122,8 @@ def route_avg_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROUTE_AVG_ANCHORED_SQL = f"""
 WITH {_ANCHORED_SPEEDS_SQL},
-means AS (SELECT window_start, sensor_id, count(*) AS n, avg(kmh) AS mean FROM anchored GROUP BY ALL),
+means AS (
+    SELECT window_start, sensor_id, count(*) AS n, avg(kmh) AS mean FROM anchored GROUP BY ALL),
 starts AS (
     SELECT unnest(generate_series(min(ts), max(ts), INTERVAL 30 SECOND)) AS window_start FROM valid)
 SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, count(mean) AS n_sensors,
@@ -120,6 +131,22 @@ SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, count(mean
 FROM starts LEFT JOIN means USING (window_start) GROUP BY ALL"""
 
 
+def processing_time_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's uncleaned mean in m/s per 30 seconds of arrival time."""
+    readings = read_table(spark, data_dir, "sensor_readings").where("sensor_id IS NOT NULL")
+    return with_window_end(raw_means(arrival_totals(single_speeds(readings), "arrival_ts")))
+
+
+PROCESSING_TIME_AVG_SQL = f"""
+WITH valid AS (
+    SELECT seq, arrival_ts AS ts, sensor_id, speeds FROM sensor_readings WHERE sensor_id NOT NULL),
+{SINGLE_SPEEDS_SQL}
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, sensor_id,
+       count(DISTINCT seq) AS n_readings, count(mps) AS n_speeds,
+       if(abs(avg(mps)) <= 1e-9, 0, avg(mps)) AS avg_mps
+FROM single GROUP BY ALL"""
+
+
 def event_vs_arrival_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor means by measurement time beside those by arrival time."""
     return means_by_both_clocks(reading_speeds(spark, data_dir))

@@ -27,4 +27,6 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path AS file_name", "make_valid_utf8(value) AS line_text")
+    return text.selectExpr(
+        "_metadata.file_path AS file_name", "make_valid_utf8(value) AS line_text"
+    )

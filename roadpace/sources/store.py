@@ -148,6 +148,17 @@ class Store:
         self._open_version()
         self._layouts.pop(table, None)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table as one commit of well-filled files, without outdated rows."""
+        layout, rows = self._layouts[table], self.read(table)
+        hour = [window_index(F.expr(layout.time), HOUR_S)] if layout.time else []
+        folders = rows.withColumn("folder", F.xxhash64(F.lit(table), *layout.partition_by, *hour))
+        rows = folders.hint("rebalance", "folder").drop("folder")
+        if layout.key:
+            rows = _versioned(rows, self._open_version(), removed=False)
+        self.start_over(table)
+        self._write(table, rows, layout.file_format, layout.key, layout.time, layout.partition_by)
+
     def has(self, table: str) -> bool:
         """Whether the table was written, if only with no rows."""
         return table in self._layouts

@@ -83,7 +83,7 @@ def stream_records(
     beginning. ``batch_limit`` bounds a micro-batch, in offsets for a broker and else in files.
     """
     if is_broker(source):
-        options = reader_options(source, topic, start, partitions)
+        options = reader_options(source, topic, start, partitions) | _parallelism(spark)
         if batch_limit:
             options["maxOffsetsPerTrigger"] = str(batch_limit)
         return from_connector(spark.readStream.format("kafka").options(**options).load())
@@ -98,8 +98,8 @@ def stream_records(
 def read_records(spark: SparkSession, source: str, topic: str | None = SENSOR_TOPIC) -> DataFrame:
     """Read what a topic, or every topic, holds now. A broker's records have ``headers`` too."""
     if is_broker(source):
-        reader = spark.read.format("kafka").options(**reader_options(source, topic))
-        return from_connector(reader.option("includeHeaders", "true").load())
+        options = reader_options(source, topic) | _parallelism(spark) | {"includeHeaders": "true"}
+        return from_connector(spark.read.format("kafka").options(**options).load())
     return _of_topic(read_parquet(spark, source, "topic_records"), topic)
 
 
@@ -127,5 +127,10 @@ def decode_records(records: DataFrame) -> DataFrame:
     return records.withColumns({name: decode_utf8(name) for name in ("record_key", "record_value")})
 
 
+def _parallelism(spark: SparkSession) -> dict[str, str]:
+    """Split the topic's few partitions into offset ranges, so that every core gets one."""
+    return {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+
+
 def _of_topic(records: DataFrame, topic: str | None) -> DataFrame:
     return records if topic is None else records.where(F.col("topic") == topic)

@@ -83,7 +83,7 @@ class ClosedWindowMeans(ReadingsJob):
 
 
 def _watermarked_by(rows: DataFrame, clock: DataFrame, delay_s: int) -> DataFrame:
-    """Give ``rows`` a watermark on ``ts`` that follows the ``ts`` of ``clock`` instead of their own.
+    """Give ``rows`` a watermark on ``ts`` that follows the ``ts`` of ``clock``, not their own.
 
     Spark goes by the lower of two watermarks. One sees only the clock, so a sensor whose time runs
     ahead cannot close the others' windows. The other sees both, so it is never the lower.

@@ -61,7 +61,8 @@ class ReplayTopic(TopicJob):
 
     def process(self, batch: DataFrame, store: Store) -> None:
         store.append("records", decode_records(_not_yet_stored(store, batch)), "record_ts")
-        reached = store.written("records").selectExpr(*PARTITION, "record_offset + 1 AS next_offset")
+        delivered = store.written("records")
+        reached = delivered.selectExpr(*PARTITION, "record_offset + 1 AS next_offset")
         if store.has("positions"):
             reached = reached.unionByName(store.read("positions"))
         positions = reached.groupBy(*PARTITION).agg(F.expr("max(next_offset) AS next_offset"))

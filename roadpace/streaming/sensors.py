@@ -42,6 +42,7 @@ class SensorBoard(SpeedEventsJob):
     def _board(self, ticks: DataFrame) -> DataFrame:
         width_ms = self.width_s * MS_PER_S
         last_block = floor_div("last_ms", width_ms)
+        frame = F.expr("collect_list(struct(ts_ms, n_speeds, speed_sum)) AS frame")
         # Joining on the two blocks that the frame overlaps spreads a busy sensor's older speeds.
         heads = (
             ticks.groupBy("sensor_id")
@@ -56,7 +57,7 @@ class SensorBoard(SpeedEventsJob):
             .groupBy("sensor_id", "last_ms", "n_total", "ts_ms")
             .agg(*merged_mean())
             .groupBy("sensor_id", "last_ms", "n_total")
-            .agg(*merged_mean(), F.expr("collect_list(struct(ts_ms, n_speeds, speed_sum)) AS frame"))
+            .agg(*merged_mean(), frame)
         )
 
 

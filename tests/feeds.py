@@ -21,13 +21,18 @@ class Feed:
         )
         os.mkdir(self.source)
 
+    def deliver(self, rows: Sequence[tuple]) -> None:
+        """Add a file to the source; it appears complete, and newer than those before it."""
+        number = len(os.listdir(self.source))
+        hidden = Path(self.source, ".incoming")
+        write_table(hidden, self.table, rows)
+        os.utime(hidden, (1e9 + number, 1e9 + number))
+        hidden.rename(hidden.with_name(f"{number:04}.parquet"))
+
     def run(self, *batches: Sequence[tuple], end_of_input: bool = False) -> DataFrame:
         """Deliver each batch as a file, start the job anew, and let it catch up."""
-        for number, rows in enumerate(batches, len(os.listdir(self.source))):
-            path = Path(self.source, f"{number:04}.parquet")
-            write_table(path, self.table, rows)
-            # A file stream goes by modification time.
-            os.utime(path, (1e9 + number, 1e9 + number))
+        for rows in batches:
+            self.deliver(rows)
         locations = self.source, self.output, self.progress
         return self.job.run(self.spark, *locations, batch_limit=1, end_of_input=end_of_input)
 

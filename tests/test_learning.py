@@ -47,11 +47,11 @@ def test_every_window_with_a_predecessor_gets_a_finite_forecast(spark, request,
 
 
 def test_the_forecast_beats_repeating_the_last_mean(spark, larger_dir):
-    model, repeating = (
-        estimates.forecast_sensor_speed(spark, larger_dir)
-        .selectExpr(*(f"sqrt(avg(pow({p}_speed - actual_speed, 2)))" for p in ("predicted", "previous")))
-        .first()
-    )
+    forecast = estimates.forecast_sensor_speed(spark, larger_dir)
+    model, repeating = forecast.selectExpr(
+        "sqrt(avg(pow(predicted_speed - actual_speed, 2)))",
+        "sqrt(avg(pow(previous_speed - actual_speed, 2)))",
+    ).first()
     assert model < 0.9 * repeating
 
 
@@ -103,7 +103,8 @@ def exact_profiles(data_dir):
     sql = f"""WITH {EVENTS_SQL}
         SELECT sensor_id, hour(ts) * 4 + minute(ts) // 15,
                if(count(*) < 10, 1, avg(kmh) / any_value(overall))
-        FROM (SELECT *, avg(kmh) OVER (PARTITION BY sensor_id) AS overall FROM usable) GROUP BY ALL"""
+        FROM (SELECT *, avg(kmh) OVER (PARTITION BY sensor_id) AS overall FROM usable)
+        GROUP BY ALL"""
     profiles = {}
     for sensor, slot, value in rows_of(run_sql(sql, data_dir)):
         profiles.setdefault(sensor, np.ones(96))[slot] = value

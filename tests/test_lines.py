@@ -97,7 +97,7 @@ def test_a_very_long_line_is_read_to_its_end(spark):
 def test_undecodable_bytes_become_replacement_characters(spark):
     values = [f"{T};".encode() + junk + b";1" for junk in (b"\xff", b"\xe2\x80", b"\xed\xa0\x80")]
     records = frame(spark, "topic_records", [(0, "t", 0, 0, b"\xc0", value) for value in values])
-    expected = [("t", 0, 0, "�", value.decode(errors="replace"), True) for value in values]
+    expected = [("t", 0, 0, "\ufffd", value.decode(errors="replace"), True) for value in values]
     assert_rows(audit_trail(records), expected)
 
 
@@ -142,7 +142,7 @@ def encoded(ts, sensor, speeds):
 
 def test_encoding_edge_cases(spark):
     speeds = [1.005, 2.675, -0.004, -0.0, 0.125, 12345678.995, 2e23, math.nan, -math.inf]
-    readings = [(0, T_US, 7, speeds, 0), (1, T_US + 500_000, -1, [], 0), (2, T_US + 10, 0, [3.0], 0)]
+    readings = [(0, T_US, 7, speeds, 0), (1, T_US + 500_000, -1, [], 0), (2, T_US + 10, 0, [3], 0)]
     assert_rows(
         encode_readings(frame(spark, "sensor_readings", readings)).select("line"),
         [

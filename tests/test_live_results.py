@@ -100,7 +100,7 @@ def test_a_late_reading_joins_two_episodes(spark, tmp_path):
 
 def test_late_readings_split_and_close_a_silence(spark, tmp_path):
     def silences(result):
-        return result.selectExpr("sensor_id", "unix_seconds(silent_from)", "unix_seconds(resumed_ts)")
+        return result.selectExpr("sensor_id", "bigint(silent_from)", "bigint(resumed_ts)")
 
     feed = Feed(spark, tmp_path, SilentSensors(), "sensor_readings")
     result = feed.run(punctual((0, 1, []), (500, 1, None), (319, 2, [1.0])))

@@ -30,7 +30,8 @@ def test_from_records_to_a_window_mean(spark):
 
 
 def test_every_speed_weighs_the_same_whatever_its_reading(spark):
-    speeds = valid_speeds(frame(spark, "sensor_readings", punctual((0, 1, [1]), (99, 1, [2, 3, 4]))))
+    readings = punctual((0, 1, [1]), (99, 1, [2, 3, 4]))
+    speeds = valid_speeds(frame(spark, "sensor_readings", readings))
     assert_rows(pooled_means(speeds).select("avg_speed"), [(2.5 * 3.6,)])
 
 

@@ -1,19 +1,24 @@
 """Every query that has SQL beside it returns what that SQL returns."""
 
+from functools import partial
+
 import pytest
 
 from roadpace.plans.catalog import all_queries, sql_of
+from roadpace.session import side_by_side
 from tests.compare import assert_matches_sql
 
 WITH_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
 WITHOUT_SQL = {name: query for name, query in all_queries().items() if not sql_of(query)}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir, query = request.getfixturevalue(tables), WITH_SQL[name]
-    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir):
+        assert_matches_sql(WITH_SQL[name](spark, data_dir), sql_of(WITH_SQL[name]), data_dir)
+
+    data_dirs = sample_dir, awkward_dir, empty_dir
+    side_by_side(spark, *(partial(check, data_dir) for data_dir in data_dirs))
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -12,7 +12,8 @@ from tests.tables import frame
 
 def test_components_that_no_task_sees_whole(spark, many_partitions):
     names = [f"n{number}" for number in random.Random(6).sample(range(10_000), 600)]
-    chain, ring, star, pair, loop = names[:400], names[400:500], names[500:597], names[597:599], names[599:]
+    parts = [names[start:end] for start, end in pairwise([0, 400, 500, 597, 599, 600])]
+    chain, ring, star, pair, loop = parts
     edges = [
         *pairwise(chain),
         *pairwise([*ring, ring[0]]),
@@ -24,7 +25,7 @@ def test_components_that_no_task_sees_whole(spark, many_partitions):
     found = defaultdict(list)
     for node, component in connected_components(spark.createDataFrame(edges, ["a", "b"])).collect():
         found[component].append(node)
-    assert sorted(map(sorted, found.values())) == sorted(map(sorted, (chain, ring, star, pair, loop)))
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, parts))
     assert all(component in nodes for component, nodes in found.items())
 
 

@@ -59,7 +59,9 @@ def test_a_route_summary_stays_small(spark):
 
 
 def test_distinct_sensors_of_a_large_fleet(spark):
-    readings = spark.range(600_000).selectExpr("id div 2 AS sensor_id", "timestamp_seconds(0) AS ts")
+    readings = spark.range(600_000).selectExpr(
+        "id div 2 AS sensor_id", "timestamp_seconds(0) AS ts"
+    )
     (estimate,) = sensor_coverage(readings, 300).selectExpr("hll_sketch_estimate(sensors)").first()
     assert estimate == pytest.approx(300_000, rel=0.05)
 

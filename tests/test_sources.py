@@ -25,8 +25,10 @@ def test_records_survive_the_connectors_row_shape(spark):
     fetched = topic.to_connector(records).selectExpr(
         "*", "5L AS offset", "timestamp_micros(9) AS timestamp", "0 AS timestampType"
     )
-    found = topic.from_connector(fetched).selectExpr(*COLUMNS["topic_records"], topic.SEQ_IN_HEADERS)
-    assert_rows(found, [(5, "Sensoren", 0, 9, b"SpeedSensor", b"1970-01-01T00:00:00Z;7;1.00", 2**40)])
+    assert_rows(
+        topic.from_connector(fetched).selectExpr(*COLUMNS["topic_records"], topic.SEQ_IN_HEADERS),
+        [(5, "Sensoren", 0, 9, b"SpeedSensor", b"1970-01-01T00:00:00Z;7;1.00", 2**40)],
+    )
 
 
 def test_a_broker_is_read_from_saved_offsets_or_from_the_beginning():

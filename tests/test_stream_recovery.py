@@ -1,16 +1,20 @@
 """Batch splits, restarts and crashes change nothing in a streaming job's final result."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roadpace.cli import main
 from roadpace.jobs.anchored_route import AnchoredRouteJob
 from roadpace.jobs.line_frames import InstantRouteJob, JamAlertJob
 from roadpace.jobs.topic_windows import ArrivalMeanJob, GroupedSpeedsJob, TumblingSpeedJob
 from roadpace.plans import jobs, records, streams
 from roadpace.plans.inputs import READINGS_SQL, window_sql
 from roadpace.sources.files import Location
+from roadpace.sources.store import Store
 from roadpace.streaming.closing import ClosedWindowMeans
 from roadpace.streaming.episodes import JamEpisodes
 from roadpace.streaming.landing import DropResends, LandReadings
@@ -116,6 +120,41 @@ def test_a_batch_that_crashes_counts_once(spark, tmp_path, awkward_dir, monkeypa
     assert_matches_sql(feed.run(third), streams.STREAM_ROUTE_AVG_SQL, awkward_dir)
 
 
+def test_a_job_goes_on_after_its_output_was_compacted(spark, tmp_path, awkward_dir, capsys):
+    feed = Feed(spark, tmp_path, TumblingSpeedJob(), "topic_records")
+    first, second, third = thirds(awkward_rows()["topic_records"], shuffled=True)
+    feed.run(first, second)
+    report = feed.lines("route_report")
+    main(["compact", feed.output])
+    obsolete = [folder.removeprefix("file:") for folder in capsys.readouterr().out.split()]
+    assert obsolete and feed.lines("route_report") == report
+    result = feed.run(third)
+    assert not any(folder in file for folder in obsolete for file in result.inputFiles())
+    assert_matches_sql(result, jobs.TUMBLING_SPEED_JOB_SQL, awkward_dir)
+
+
+def test_a_live_job_picks_up_input_until_it_is_stopped(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LandReadings(), "sensor_readings")
+    locations = feed.source, feed.output, feed.progress
+    with ThreadPoolExecutor() as pool:
+        live = pool.submit(feed.job.run, spark, *locations, every_s=0.2)
+        try:
+            for batch_id in range(2):
+                feed.deliver(punctual((0, batch_id, [1.0])))
+                wait_for_batch(feed, batch_id)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert live.result().count() == 2
+
+
+def wait_for_batch(feed, batch_id):
+    deadline = time.monotonic() + 120
+    while Store(feed.spark, feed.output).state.get("batch_id") != batch_id:
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 def test_a_source_without_files_gives_an_empty_result_and_can_fill_later(spark, tmp_path):
     feed = Feed(spark, tmp_path, LandReadings(), "sensor_readings")
     assert feed.run().collect() == []

@@ -55,7 +55,7 @@ def test_arrival_job_audits_everything_and_cleans_nothing(feed_for):
     lines = ["no time;a;0.1;0.2;-0.3", line_at(0, "a"), line_at(0, "a", "x"), None]
     result = feed.run([record(offset, 31, line) for offset, line in enumerate(lines)])
     assert_rows(result, [(30 * SECOND, 60 * SECOND, "a", 1, 3, 0.0)])
-    audit = [("Sensoren", 0, offset, "SpeedSensor", line) for offset, line in enumerate(lines)]
+    audit = [("Sensoren", 0, n, "SpeedSensor", line, 31 * SECOND) for n, line in enumerate(lines)]
     assert_rows(feed.read("audit"), audit)
     assert feed.lines("sensor_report") == ["Average for a: 0.0"]
 

@@ -75,16 +75,16 @@ def test_the_last_mean_of_a_millisecond_is_kept(spark):
 
 
 def test_the_threshold_is_compared_at_six_decimals(spark):
-    differences = {20.0: False, 20.0000004: False, 20.0000006: True, math.inf: True, math.nan: False}
+    differences = [20.0, 20.0000004, 20.0000006, math.inf, math.nan]
     found = spark.range(1).select(*(exceeds(F.lit(value), 20) for value in differences)).first()
-    assert list(found) == list(differences.values())
+    assert list(found) == [False, False, True, True, False]
 
 
 def test_alerts_on_a_series_with_its_own_columns(spark):
     tanks = spark.sql(
         """SELECT n, `tank name`, timestamp_seconds(s) AS at, litres
-        FROM VALUES (1, 'a', 0, 10), (2, 'a', 9, 30), (3, 'a', 19, 90) AS t(n, `tank name`, s, litres)
-        """
+        FROM VALUES (1, 'a', 0, 10), (2, 'a', 9, 30), (3, 'a', 19, 90)
+        AS t(n, `tank name`, s, litres)"""
     )
     alerts = series_alerts(tanks, "tank name", "at", "litres", "n", width_s=10, threshold=5)
     assert alerts.columns == ["n", "tank name", "ts_ms", "min_avg", "max_avg"]
@@ -97,7 +97,7 @@ def tangled_rows():
     rows = []
     for seq in chance.sample(range(-5_000, 5_000), 500):
         ts_ms = chance.choice((41, chance.randint(-300, 300), chance.randint(-30, 30) * 10))
-        length = chance.choice((1, 1, 2, 3, 16, 17) if seq % 5 else (1, 35))
+        length = chance.choice((1, 1, 2, 3, 6, 7, 12) if seq % 5 else (1, 35))
         values = [chance.uniform(1, 100) for _ in range(length)]
         values[0] = chance.choice([values[0]] * 150 + [math.inf, 1e30])
         rows.append((chance.choice((1, 1, 1, 1, 2, chance.randint(3, 30))), ts_ms, seq, values))
