@@ -11,6 +11,7 @@ from roadpace.operators.anchored import AnchoredWindows, anchored_sensor_means,
 from roadpace.operators.means import SENSOR_WINDOW, with_window_end
 from roadpace.operators.offsets import AUDIT_COLUMNS, parse_records
 from roadpace.operators.readings import keep_valid, single_speeds
+from roadpace.session import on_all_cores
 from roadpace.sources.store import Store, hours_of
 from roadpace.streaming.job import TopicJob
 
@@ -32,7 +33,7 @@ class AnchoredRouteJob(TopicJob):
         def audit(records: DataFrame) -> None:
             store.append("audit", keep_valid(records), "ts")
 
-        screen(parse_records(batch), store, audit, carry=AUDIT_COLUMNS)
+        screen(parse_records(on_all_cores(batch)), store, audit, carry=AUDIT_COLUMNS)
         new = store.written("audit")
         windows = AnchoredWindows.covering(new, self.width_s, self.open_start)
         before = AnchoredWindows(**store.state["windows"]) if "windows" in store.state else None

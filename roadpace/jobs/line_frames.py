@@ -12,14 +12,13 @@ from roadpace.operators.alerts import JAM_THRESHOLD_KMH, jam_alerts, latest_mean
 from roadpace.operators.lines import parse_lines
 from roadpace.operators.means import route_means
 from roadpace.operators.readings import keep_valid
-from roadpace.session import cached, side_by_side
+from roadpace.session import cached, on_all_cores, side_by_side
 from roadpace.sources.logs import stream_logs, with_line_ids
 from roadpace.sources.store import Store
 from roadpace.sources.tables import stream_parquet
-from roadpace.streaming.frames import BLOCK, recompute_batch, remember
+from roadpace.streaming.frames import SPEED_KEY, recompute_batch, remember
 from roadpace.streaming.job import StreamJob
 
-_ALERT_KEY = (*BLOCK, "seq", "pos")
 _INSTANT = "timestamp_millis(ts_ms)"
 
 
@@ -41,7 +40,7 @@ class _LinesJob(StreamJob):
         def keep(readings: DataFrame) -> None:
             remember(store, keep_valid(readings).withColumnRenamed("line_id", "seq"), self.width_s)
 
-        lines = with_line_ids(batch) if self.plain_text else batch
+        lines = with_line_ids(batch) if self.plain_text else on_all_cores(batch)
         screen(parse_lines(lines, integer_ids=True), store, keep, carry=["line_id"])
 
 
@@ -65,10 +64,10 @@ class JamAlertJob(_LinesJob):
         if store.has("alerts"):
             with cached(alerts), cached(store.lookup("alerts", affected)) as before:
                 withdrawn, raised = _missing_from(before, alerts), _missing_from(alerts, before)
-                store.upsert("alerts", raised, _ALERT_KEY, "block_start", instead_of=withdrawn)
+                store.upsert("alerts", raised, SPEED_KEY, "block_start", instead_of=withdrawn)
                 store.append_text("withdrawn_report", withdrawn.select(alert_line()))
         else:
-            store.upsert("alerts", alerts, _ALERT_KEY, "block_start")
+            store.upsert("alerts", alerts, SPEED_KEY, "block_start")
         store.append_text("alert_report", store.written("alerts").select(alert_line()))
 
     def result(self, store: Store) -> DataFrame:
@@ -77,7 +76,7 @@ class JamAlertJob(_LinesJob):
 
 def _missing_from(alerts: DataFrame, others: DataFrame) -> DataFrame:
     """The alerts that ``others`` lacks, or has with a range that differs by more than noise."""
-    same_speed = [f"own.{name} = other.{name}" for name in _ALERT_KEY]
+    same_speed = [f"own.{name} = other.{name}" for name in SPEED_KEY]
     same_range = [
         f"(own.{name} = other.{name} OR abs(own.{name} / other.{name} - 1) < 1e-12)"
         for name in ("min_speed", "max_speed")

@@ -19,7 +19,7 @@ from roadpace.operators.means import (
 )
 from roadpace.operators.offsets import AUDIT_COLUMNS, parse_records
 from roadpace.operators.readings import MAX_DELAY_S, is_delayed, single_speeds, valid_speeds
-from roadpace.session import side_by_side
+from roadpace.session import on_all_cores, side_by_side
 from roadpace.sources.store import Store
 from roadpace.sources.topic import decode_records
 from roadpace.streaming.job import TopicJob
@@ -48,7 +48,7 @@ class TumblingSpeedJob(TopicJob):
             store.append_text("route_report", store.written("route_means").select(route_line()))
 
         error = F.coalesce("error", F.when(is_delayed(self.max_delay_s, "record_ts"), "delayed"))
-        screen(parse_records(batch).withColumn("error", error), store, merge_means)
+        screen(parse_records(on_all_cores(batch)).withColumn("error", error), store, merge_means)
         lines = store.written("sensor_means").select(sensor_line())
         side_by_side(store.spark, update_routes, lambda: store.append_text("sensor_report", lines))
 
@@ -73,7 +73,7 @@ class GroupedSpeedsJob(TopicJob):
             tallies = tally_speeds(valid_speeds(readings), self.width_s)
             store.append("speed_tallies", tallies, "window_start")
 
-        screen(parse_records(batch, integer_ids=True), store, append_tallies)
+        screen(parse_records(on_all_cores(batch), integer_ids=True), store, append_tallies)
 
     def result(self, store: Store) -> DataFrame:
         return with_window_end(gather_speeds(store.read("speed_tallies")), self.width_s)
@@ -91,7 +91,8 @@ class ArrivalMeanJob(TopicJob):
     width_s: int = WINDOW_S
 
     def process(self, batch: DataFrame, store: Store) -> None:
-        store.append("audit", decode_records(batch).select(*AUDIT_COLUMNS, "record_ts"))
+        records = decode_records(on_all_cores(batch))
+        store.append("audit", records.select(*AUDIT_COLUMNS, "record_ts"))
         speeds = single_speeds(read_fields(store.written("audit"), "record_value"))
         totals = arrival_totals(speeds, "record_ts", self.width_s)
         merge_sensor_means(store, totals, F.expr("sum(n_readings) AS n_readings"))

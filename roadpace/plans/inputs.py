@@ -114,13 +114,13 @@ def parsed_sql(lines: str) -> str:
 def frames_sql(speeds: str = "single", width_ms: int = 30_000) -> str:
     """SQL for the tables ``frames`` and ``alerts``: the moving means of ``speeds`` and their range.
 
-    ``place`` leaves a million positions for the speeds of each millisecond, and as many between.
+    ``place`` leaves a billion positions for the speeds of each millisecond, and as many between.
     """
     frame = f"""(PARTITION BY sensor_id ORDER BY place
-        RANGE BETWEEN {width_ms * 2_000_000 - 1_000_000} PRECEDING AND CURRENT ROW)"""
+        RANGE BETWEEN {(2 * width_ms - 1) * 10**9} PRECEDING AND CURRENT ROW)"""
     return f"""
     placed AS (
-        SELECT *, ts_ms::HUGEINT * 2000000
+        SELECT *, ts_ms::HUGEINT * {2 * 10**9}
             + row_number() OVER (PARTITION BY sensor_id, ts_ms ORDER BY seq, pos) AS place
         FROM {speeds}),
     moving AS (

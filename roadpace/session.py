@@ -56,6 +56,12 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread input that comes in too few pieces to occupy the cores, before costly work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the cache while several actions use them."""

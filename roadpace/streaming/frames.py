@@ -7,16 +7,22 @@ the same operators that serve stored tables. No sensor's frames have to fit one
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.functions.times import plus_seconds, window_start
 from roadpace.sources.store import Store
 
 BLOCK = ("sensor_id", "block_start")
+SPEED_KEY = (*BLOCK, "seq", "pos")
 _READING = ("seq", "ts", "sensor_id", "speeds")
 
 
+def with_block(results: DataFrame, width_s: int) -> DataFrame:
+    """Add the ``block_start`` of each result's ``ts_ms``."""
+    return results.withColumn("block_start", window_start(F.timestamp_millis("ts_ms"), width_s))
+
+
 def remember(store: Store, readings: DataFrame, width_s: int) -> None:
     """Add valid readings to the table ``readings``."""
     block = window_start("ts", width_s).alias("block_start")
@@ -37,7 +43,7 @@ def recompute_after(
     """
     affected = _blocks_around(changed, width_s, 0, reach)
     context = store.lookup("readings", _blocks_around(changed, width_s, -reach, reach))
-    results = compute(context).withColumn("block_start", _block_start(width_s))
+    results = with_block(compute(context), width_s)
     return results.join(affected, list(BLOCK), "left_semi").select(*results.columns), affected
 
 
@@ -47,14 +53,10 @@ def recompute_batch(
     """``recompute_after`` the readings that the running commit stored."""
     new = store.written("readings")
     if store.is_new("readings"):
-        return compute(new).withColumn("block_start", _block_start(width_s)), new.select(*BLOCK)
+        return with_block(compute(new), width_s), new.select(*BLOCK)
     return recompute_after(store, new, compute, width_s, reach)
 
 
-def _block_start(width_s: int) -> Column:
-    return window_start(F.timestamp_millis("ts_ms"), width_s)
-
-
 def _blocks_around(readings: DataFrame, width_s: int, first: int, last: int) -> DataFrame:
     steps = f"explode(sequence({first}, {last})) AS step"
     start = plus_seconds("block_start", F.col("step") * width_s).alias("block_start")

@@ -12,7 +12,7 @@ from roadpace.operators.alerts import JAM_THRESHOLD_KMH, jam_alerts, moving_spee
 from roadpace.operators.readings import MAX_DELAY_S, is_delayed, keep_valid
 from roadpace.session import side_by_side
 from roadpace.sources.store import Store
-from roadpace.streaming.frames import recompute_after, remember
+from roadpace.streaming.frames import BLOCK, SPEED_KEY, recompute_after, remember, with_block
 from roadpace.streaming.job import ReadingsJob
 
 
@@ -25,7 +25,7 @@ class _SettledFrames(ReadingsJob):
     sensors too. Readings dated after the frontier wait for it.
 
     Each result is written once as long as the source keeps the order of arrival. If a reading in
-    time turns up behind the frontier, the results it affects are corrected under their keys.
+    time turns up behind the frontier, the results it affects are replaced.
     """
 
     table: ClassVar[str]
@@ -50,45 +50,52 @@ class _SettledFrames(ReadingsJob):
         ).first()
         store.state["last_ms"] = _greatest(store.state.get("last_ms"), last_ms)
         frontier_ms = None if clock_ms is None else clock_ms - self.max_delay_s * MS_PER_S
-        self._advance(store, frontier_ms, self._corrections(store))
+        stragglers = self._behind_frontier(store)
+        results = self._advance(store, frontier_ms)
+        if stragglers is None:
+            store.upsert(self.table, results, SPEED_KEY, "block_start")
+        else:
+            self._correct(store, results, stragglers)
 
     def finish(self, store: Store, progress: str) -> None:
         """Move the frontier past the last reading."""
         last_ms = store.state["last_ms"]
+
+        def flush() -> None:
+            store.upsert(self.table, self._advance(store, last_ms + 1), SPEED_KEY, "block_start")
+
         if last_ms is not None and last_ms >= store.state["frontier_ms"]:
-            store.commit(lambda: self._advance(store, last_ms + 1))
+            store.commit(flush)
 
     def result(self, store: Store) -> DataFrame:
-        return store.read(self.table)
-
-    def _corrections(self, store: Store) -> DataFrame | None:
-        """Results behind the frontier that the batch's readings change, if there are any."""
-        frontier_ms = store.state.get("frontier_ms")
-        if frontier_ms is None:
-            return None
-        behind = store.written("readings").where(f"ts < timestamp_millis({frontier_ms})")
-        if behind.isEmpty():
-            return None
-        results, _ = recompute_after(store, behind, self.compute, self.width_s, self.reach)
-        return results.where(f"ts_ms < {frontier_ms}").drop("block_start")
+        return store.read(self.table).drop("block_start")
 
-    def _advance(
-        self, store: Store, frontier_ms: int | None, corrections: DataFrame | None = None
-    ) -> None:
-        """Write the results between the saved frontier and the new one, which never moves back."""
+    def _advance(self, store: Store, frontier_ms: int | None) -> DataFrame:
+        """Move the frontier, though never back, and return the results that it passed."""
         previous_ms = store.state.get("frontier_ms")
         frontier_ms = store.state["frontier_ms"] = _greatest(previous_ms, frontier_ms)
         settled = F.col("ts") < F.timestamp_millis(F.lit(frontier_ms).cast("long"))
         if previous_ms is None:
-            results = self.compute(store.read("readings").where(settled))
-        else:
-            since_s = previous_ms // MS_PER_S - self.reach * self.width_s
-            recent = store.read_from("readings", since_s).where(settled)
-            results = self.compute(recent.where(f"ts >= timestamp_seconds({since_s})"))
-            results = results.where(f"ts_ms >= {previous_ms}")
-        if corrections is not None:
-            results = results.unionByName(corrections)
-        store.upsert(self.table, results, ["ts_ms", "seq", "pos"], "timestamp_millis(ts_ms)")
+            return with_block(self.compute(store.read("readings").where(settled)), self.width_s)
+        since_s = previous_ms // MS_PER_S - self.reach * self.width_s
+        recent = store.read_from("readings", since_s).where(f"ts >= timestamp_seconds({since_s})")
+        results = self.compute(recent.where(settled)).where(f"ts_ms >= {previous_ms}")
+        return with_block(results, self.width_s)
+
+    def _behind_frontier(self, store: Store) -> DataFrame | None:
+        """The batch's readings that the frontier has already passed, if there are any."""
+        frontier_ms = store.state.get("frontier_ms")
+        if frontier_ms is None:
+            return None
+        behind = store.written("readings").where(f"ts < timestamp_millis({frontier_ms})")
+        return None if behind.isEmpty() else behind
+
+    def _correct(self, store: Store, results: DataFrame, stragglers: DataFrame) -> None:
+        """Write new results, and replace those in the blocks that stragglers affect."""
+        redone, blocks = recompute_after(store, stragglers, self.compute, self.width_s, self.reach)
+        redone = redone.where(f"ts_ms < {store.state['frontier_ms']}")
+        elsewhere = results.join(blocks, list(BLOCK), "left_anti")
+        store.replace(self.table, redone.unionByName(elsewhere), SPEED_KEY, "block_start", blocks)
 
 
 def _greatest(*times: int | None) -> int | None:
