@@ -65,7 +65,7 @@ def shortest_decimal(value: ColumnOrName) -> Column:
     value = as_column(value)
     writer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
     scientific = F.reflect(writer, F.lit("toString"), value, F.lit(True))
-    return F.when(F.abs(value).between(1e-3, 1e7), value.cast("string")).otherwise(scientific)
+    return F.when(~F.abs(value).between(1e-3, 1e7), scientific).otherwise(value.cast("string"))
 
 
 def two_decimals(value: ColumnOrName) -> Column:
@@ -85,7 +85,7 @@ def two_decimals(value: ColumnOrName) -> Column:
         .otherwise(shortest)
     )
     negative = (value <= 0) & value.cast("string").startswith("-")
-    return F.concat_ws("", F.when(negative, "-"), unsigned)
+    return F.concat(F.when(negative, "-").otherwise(""), unsigned)
 
 
 def write_line(ts: ColumnOrName, sensor_id: ColumnOrName, speeds: ColumnOrName) -> Column:

@@ -40,8 +40,10 @@ class _LinesJob(StreamJob):
         def keep(readings: DataFrame) -> None:
             remember(store, keep_valid(readings).withColumnRenamed("line_id", "seq"), self.width_s)
 
-        lines = with_line_ids(batch) if self.plain_text else on_all_cores(batch)
-        screen(parse_lines(lines, integer_ids=True), store, keep, carry=["line_id"])
+        if self.plain_text:
+            first_id = store.state.get("next_line_id", 0)
+            batch, store.state["next_line_id"] = with_line_ids(batch, first_id)
+        screen(parse_lines(on_all_cores(batch), integer_ids=True), store, keep, carry=["line_id"])
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from roadpace.functions.speeds import exceeds, finite_positive
+from roadpace.functions.speeds import KMH_PER_MPS, exceeds, finite_positive
 from roadpace.functions.times import MS_PER_S, WINDOW_S, assume_utc
-from roadpace.operators.readings import in_kmh, single_speeds
+from roadpace.operators.readings import single_speeds
 from roadpace.operators.running import Measure
 from roadpace.operators.trailing import Series, moving_means, moving_ranges, trailing_totals
 
@@ -17,19 +17,23 @@ JAM_THRESHOLD_KMH = 20.0
 _SPEED = ("seq", "pos", "ts_ms", "sensor_id")
 
 
-def _as_series(readings: DataFrame) -> DataFrame:
-    return in_kmh(readings).withColumn("ts_ms", F.unix_millis("ts"))
+def _in_millis(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("ts_ms", F.unix_millis("ts"))
+
+
+def _kmh_series(width_ms: int | str, key: tuple[str, ...] = ("sensor_id",)) -> Series:
+    return Series(width_ms, key, values="speeds", factor=KMH_PER_MPS)
 
 
 def moving_speeds(readings: DataFrame, width_s: int = WINDOW_S) -> DataFrame:
     """For every speed of valid readings, the size and the mean of its frame, in km/h."""
-    means = moving_means(_as_series(readings), Series(width_s * MS_PER_S))
+    means = moving_means(_in_millis(readings), _kmh_series(width_s * MS_PER_S))
     return means.selectExpr(*_SPEED, "frame_size AS n_speeds", "moving_mean AS avg_speed")
 
 
 def speed_ranges(readings: DataFrame, width_s: int = WINDOW_S) -> DataFrame:
     """For every speed of valid readings, its moving mean and the range of those in its frame."""
-    return moving_ranges(_as_series(readings), Series(width_s * MS_PER_S)).selectExpr(
+    return moving_ranges(_in_millis(readings), _kmh_series(width_s * MS_PER_S)).selectExpr(
         *_SPEED,
         "moving_mean AS avg_speed",
         "lowest_mean AS min_speed",
@@ -85,11 +89,13 @@ def sweep_thresholds(
 ) -> DataFrame:
     """For every width and threshold, how many alerts the rule raises and on how many sensors."""
     widths = F.explode(F.lit([width * MS_PER_S for width in widths_s])).alias("width_ms")
-    series = Series("width_ms", key=("sensor_id", "width_ms"))
-    ranges = moving_ranges(_as_series(readings).select("*", widths), series)
+    series = _kmh_series("width_ms", key=("sensor_id", "width_ms"))
+    ranges = moving_ranges(_in_millis(readings).select("*", widths), series)
+    difference = F.expr("highest_mean - lowest_mean")
     alerts = (
-        ranges.select("*", F.explode(F.lit(list(thresholds_kmh))).alias("threshold_kmh"))
-        .where(exceeds(F.expr("highest_mean - lowest_mean"), F.col("threshold_kmh")))
+        ranges.where(exceeds(difference, min(thresholds_kmh)))
+        .select("*", F.explode(F.lit(list(thresholds_kmh))).alias("threshold_kmh"))
+        .where(exceeds(difference, F.col("threshold_kmh")))
         .groupBy(F.expr(f"int(width_ms div {MS_PER_S}) AS width_s"), "threshold_kmh")
         .agg(F.expr("count(*) AS n_alerts"), F.expr("count(DISTINCT sensor_id) AS n_sensors"))
     )
@@ -108,8 +114,8 @@ def series_alerts(
     """The alert rule on any keyed series of single values, which are used as they are.
 
     Rows count if they have a key, a time and a finite value above zero; a time without zone is
-    read as UTC. Ties in time are ordered by the numeric ``row_id``, then by value. Returns the
-    alerting rows' id, key, ``ts_ms``, and lowest and highest moving mean.
+    read as UTC. Ties in time are ordered by ``row_id``, then by value. Returns the alerting rows'
+    id, key, ``ts_ms``, and lowest and highest moving mean.
     """
     zoneless = isinstance(rows.schema[time].dataType, TimestampNTZType)
     usable = rows.where(F.isnotnull(key) & F.isnotnull(time) & finite_positive(value)).select(

@@ -1,17 +1,26 @@
 """Spike-proof means: discard speeds far from the mean, again and again, until none is left to go.
 
 Speeds are tallied by value first, which leaves even a busy sensor with a few thousand rows per
-window. Such a tally is clipped within its row. Larger tallies are clipped by passes over the table.
+window. Such a tally is clipped in one go inside a task. Larger tallies never meet in one place;
+they are clipped by passes over the table.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpace.operators.kernels import clip_groups
 from roadpace.operators.means import tally_speeds
 from roadpace.session import materialize
 
 _GROUP = ["sensor_id", "window_start"]
 _RESULT = (*_GROUP, "n_speeds", "n_kept", "avg_speed", "n_rounds")
+_RESULT_SCHEMA = (
+    "sensor_id bigint, window_start timestamp, n_speeds bigint, n_kept bigint, avg_speed double, "
+    "n_rounds int"
+)
 # Keeps floating-point noise from removing a speed that lies exactly on the limit.
 _SLACK = 1e-9
 
@@ -35,37 +44,20 @@ def clipped_means(
 
 
 def _clip_in_rows(tallies: DataFrame, deviations: float) -> DataFrame:
-    def moments(values: str) -> str:
-        return f"""aggregate({values}, named_struct('n', 0L, 'mean', 0D, 'squares', 0D),
-            (m, v) -> named_struct(
-                'n', m.n + v.n,
-                'mean', m.mean + (v.x - m.mean) * (v.n / (m.n + v.n)),
-                'squares', m.squares
-                    + (v.x - m.mean) * (m.n / (m.n + v.n)) * v.n * (v.x - m.mean)))"""
+    """Gather each group's tally, which the caller knows to be small, and clip it to the end."""
 
-    reach = f"{deviations}D * sqrt(s.stats.squares / s.stats.n) + {_SLACK}D"
-    near = f"filter(s.kept, v -> abs(v.x - s.stats.mean) <= {reach})"
-    # A step removes at least one distinct value, so one step per value is always enough.
-    clipped = f"""aggregate(tally,
-        named_struct('kept', tally, 'stats', {moments("tally")}, 'steps', 0, 'settled', false),
-        (s, _) -> if(s.settled, s, transform(array({near}), kept -> named_struct(
-            'kept', kept, 'stats', {moments("kept")}, 'steps', s.steps + 1,
-            'settled', size(kept) = size(s.kept)))[0]))"""
-    return (
-        tallies.groupBy(*_GROUP)
-        .agg(
-            F.expr("sum(n_speeds) AS n_speeds"),
-            F.expr("sort_array(collect_list(struct(speed_kmh AS x, n_speeds AS n))) AS tally"),
-        )
-        .selectExpr("*", f"inline(array({clipped}))")
-        .selectExpr(
-            *_GROUP,
-            "n_speeds",
-            "stats.n AS n_kept",
-            "stats.mean AS avg_speed",
-            "steps - 1 AS n_rounds",
-        )
+    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            speeds, counts = (field.to_numpy() for field in batch["tally"].flatten().flatten())
+            lengths = batch["tally"].value_lengths().to_numpy()
+            outcome = clip_groups(speeds, counts, lengths, deviations, _SLACK)
+            yield pa.record_batch([*batch.drop_columns("tally").columns, *outcome], list(_RESULT))
+
+    gathered = tallies.groupBy(*_GROUP).agg(
+        F.expr("sum(n_speeds) AS n_speeds"),
+        F.expr("collect_list(struct(speed_kmh, n_speeds)) AS tally"),
     )
+    return gathered.mapInArrow(clip, _RESULT_SCHEMA)
 
 
 def _clip_in_passes(tallies: DataFrame, deviations: float) -> DataFrame:

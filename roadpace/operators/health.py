@@ -1,12 +1,12 @@
-"""How well the sensors work: rejects, delays, late data, frozen values and silences."""
+"""How well the sensors work: rejects, delays, late data and silences."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpace.functions.times import US_PER_S, WINDOW_S, micros_between, window_start
-from roadpace.operators.readings import MAX_DELAY_S, rejection_reason, single_speeds
+from roadpace.operators.readings import MAX_DELAY_S, rejection_reason
 from roadpace.operators.running import Measure, running_before
 
 _REJECTIONS = ("no_time", "empty", "unreadable", "non_positive")
@@ -68,13 +68,12 @@ def delay_profile(
         .withColumn("rank_in_bin", F.expr("(percent * n_readings + 99) div 100 - n_below"))
         .where("rank_in_bin BETWEEN 1 AND n")
     )
-    ranked = (
+    in_bin = "OVER (PARTITION BY sensor_id, bin, percent ORDER BY delay)"
+    return (
         delays.groupBy("sensor_id", "bin", "delay")
         .count()
-        .selectExpr("*", "sum(count) OVER (PARTITION BY sensor_id, bin ORDER BY delay) AS n_up_to")
-    )
-    return (
-        ranked.join(targets, ["sensor_id", "bin"])
+        .join(targets, ["sensor_id", "bin"])
+        .selectExpr("*", f"sum(count) {in_bin} AS n_up_to")
         .where("n_up_to >= rank_in_bin")
         .groupBy("sensor_id", "n_readings", "n_ahead", "n_over_limit")
         .agg(
@@ -113,64 +112,6 @@ def lateness_losses(
     return per_mean.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
-def stuck_runs(readings: DataFrame, min_speeds: int = 10) -> DataFrame:
-    """The runs of at least ``min_speeds`` successive equal speeds of a sensor in valid readings.
-
-    Readings are cut into evenly filled ranges, so a busy sensor spans many. Runs are found inside
-    each range; those at a sensor's edge of a range are then joined with their neighbours.
-    """
-    ranged = (
-        readings.select("sensor_id", "ts", "seq", "speeds")
-        .repartitionByRange("sensor_id", "ts", "seq")
-        .withColumn("piece", F.spark_partition_id())
-        .repartition("sensor_id", "piece")
-    )
-    speeds = single_speeds(ranged).selectExpr(
-        "sensor_id",
-        "piece",
-        "speed_mps",
-        "ts AS first_ts",
-        "seq AS first_seq",
-        "pos AS first_pos",
-        "ts AS last_ts",
-        "1L AS n_speeds",
-    )
-    local = _join_runs(speeds, ["sensor_id", "piece"], F.lit(True))
-    candidates = local.where(f"opens OR closes OR n_speeds >= {min_speeds}")
-    runs = _join_runs(candidates, ["sensor_id"], F.col("opens"))
-    return runs.where(f"n_speeds >= {min_speeds}").select(
-        "first_seq", "first_pos", "sensor_id", "first_ts", "last_ts", "speed_mps", "n_speeds"
-    )
-
-
-def _join_runs(runs: DataFrame, group: Sequence[str], may_continue: Column) -> DataFrame:
-    """Join successive runs of one speed; ``opens`` and ``closes`` mark a group's outermost runs."""
-    start = ("first_ts", "first_seq", "first_pos")
-    in_order = Window.partitionBy(*group).orderBy(*start)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    continues = may_continue & F.col("speed_mps").eqNullSafe(F.lag("speed_mps").over(in_order))
-    head = F.struct(*start, F.expr("n_so_far - n_speeds AS n_before"))
-    return (
-        runs.withColumns({"continues": continues, "n_so_far": F.sum("n_speeds").over(so_far)})
-        .withColumns(
-            {
-                "head": F.last(F.when(~F.col("continues"), head), ignorenulls=True).over(so_far),
-                "goes_on": F.lead("continues").over(in_order),
-            }
-        )
-        .where("goes_on IS NOT TRUE")
-        .selectExpr(
-            "sensor_id",
-            "speed_mps",
-            *(f"head.{name}" for name in start),
-            "last_ts",
-            "n_so_far - head.n_before AS n_speeds",
-            "head.n_before = 0 AS opens",
-            "goes_on IS NULL AS closes",
-        )
-    )
-
-
 def active_spans(readings: DataFrame, silence_s: int) -> DataFrame:
     """Per sensor, stretches from ``first_ts`` to ``last_ts`` that are too short for a silence."""
     timed = readings.where("ts IS NOT NULL AND sensor_id IS NOT NULL")

@@ -1,4 +1,4 @@
-"""The two small NumPy routines that run inside tasks, on batches that Spark hands them."""
+"""The small NumPy routines that run inside tasks, on batches that Spark hands them."""
 
 import sys
 
@@ -21,6 +21,30 @@ def lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.nd
     return root
 
 
+def clip_groups(
+    values: np.ndarray, counts: np.ndarray, lengths: np.ndarray, deviations: float, slack: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Clip groups of positive values, laid end to end with their counts, until none is an outlier.
+
+    Returns each group's remaining count, its mean, and the number of steps that removed something.
+    """
+    n_groups = len(lengths)
+    group = np.repeat(np.arange(n_groups), lengths)
+    steps = np.zeros(n_groups, dtype=np.int32)
+    while True:
+        n_kept = np.bincount(group, counts, n_groups)
+        share = counts / n_kept[group]
+        mean = np.bincount(group, share * values, n_groups)
+        distance = np.abs(values - mean[group])
+        # Distances are squared as multiples of the mean, so that a huge spike cannot overflow.
+        spread = np.sqrt(np.bincount(group, share * (distance / mean[group]) ** 2, n_groups))
+        far = distance > (deviations * spread * mean)[group] + slack
+        if not far.any():
+            return n_kept.astype(np.int64), mean, steps
+        steps[np.unique(group[far])] += 1
+        group, values, counts = group[~far], values[~far], counts[~far]
+
+
 def cheapest_splits(
     values: np.ndarray, lengths: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,11 @@
 """Bookkeeping on broker records: positions, lag, missing offsets and the audit trail."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.operators.lines import is_accepted, parse_lines
 from roadpace.operators.running import Measure, running_before
+from roadpace.session import materialize
 from roadpace.sources.topic import decode_records
 
 PARTITION = ("topic", "partition_no")
@@ -37,19 +38,25 @@ def start_offsets(commits: DataFrame, group_name: str, topic: str) -> dict[int,
 def pending_records(commits: DataFrame, records: DataFrame) -> DataFrame:
     """How many records each group has yet to read per partition, and when the oldest arrived.
 
-    The groups' positions are sorted in among the records and everything is added up from the
-    newest offset down, so the cost does not grow with the number of groups.
+    Records are counted per word of 64 offsets before the shuffle, and stay single only in the words
+    where some group stands. The groups' positions are then sorted in among those counts, which are
+    added up from the newest offset down. So the cost does not grow with the number of groups.
     """
-    unique = (
-        records.groupBy(*POSITION)
-        .agg(F.expr("min(record_ts) AS record_ts"))
-        .selectExpr(*PARTITION, "~record_offset AS back", "record_ts", "1L AS n_records")
+    positions = materialize(committed_positions(commits), "positions")
+    stops = positions.select(*PARTITION, _word("next_offset"), F.lit(True).alias("has_stop"))
+    counts = (
+        records.select("*", _word("record_offset"))
+        .join(stops.distinct(), [*PARTITION, "word"], "left")
+        .groupBy(*PARTITION, F.expr("if(has_stop, record_offset, word * 64) AS from_offset"))
+        .agg(F.bit_count(_bitmap()).alias("n_records"), F.min("record_ts").alias("record_ts"))
     )
-    positions = committed_positions(commits).selectExpr("*", "~next_offset AS back")
-    timeline = unique.unionByName(positions, allowMissingColumns=True)
+    timeline = counts.unionByName(
+        positions.withColumn("from_offset", F.col("next_offset")), allowMissingColumns=True
+    ).withColumn("newest_first", F.bitwise_not("from_offset"))
+    order = ["newest_first", "group_name NULLS FIRST"]
     ahead = Measure("sum", "n_records", "n_ahead"), Measure("min", "record_ts", "oldest_pending_ts")
     return (
-        running_before(timeline, PARTITION, ["back", "group_name NULLS FIRST"], ahead, (20,))
+        running_before(timeline, PARTITION, order, ahead, piece_bits=(20,))
         .where("group_name IS NOT NULL")
         .selectExpr(
             "group_name",
@@ -64,12 +71,11 @@ def pending_records(commits: DataFrame, records: DataFrame) -> DataFrame:
 def offset_coverage(records: DataFrame) -> DataFrame:
     """Per partition of distinct records: their range, size, and the offsets missing in between.
 
-    A gap ends at each offset, other than the first, whose predecessor is absent. Offsets are
-    packed into 64-bit words before the shuffle, so finding gaps needs no sort of a partition.
+    There is one gap fewer than there are unbroken runs of offsets. Runs are counted in bitmaps of
+    64 offsets, which are built before the shuffle, so no partition is ever sorted.
     """
-    bit = "shiftleft(1L, int(record_offset & 63))"
-    words = records.groupBy(*PARTITION, F.expr("shiftright(record_offset, 6) AS word")).agg(
-        F.expr(f"bit_or({bit}) AS bits"),
+    words = records.groupBy(*PARTITION, _word("record_offset")).agg(
+        _bitmap().alias("bits"),
         F.expr("min(record_offset) AS first_offset"),
         F.expr("max(record_offset) AS last_offset"),
         F.expr("sum(coalesce(length(record_value), 0)) AS value_bytes"),
@@ -98,6 +104,16 @@ def offset_coverage(records: DataFrame) -> DataFrame:
     )
 
 
+def _word(offset: str) -> Column:
+    """The number of the stretch of 64 offsets that an offset lies in."""
+    return F.shiftright(offset, 6).alias("word")
+
+
+def _bitmap() -> Column:
+    """The aggregate that sets one bit for each offset of a word, however often it occurs."""
+    return F.expr("bit_or(shiftleft(1L, int(record_offset & 63)))")
+
+
 def merge_feeds(records: DataFrame, lines: DataFrame) -> DataFrame:
     """The distinct accepted readings of a topic and of log lines, and how often each feed has them.
 

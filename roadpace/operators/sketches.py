@@ -59,17 +59,10 @@ def hourly_percentiles(summaries: DataFrame, percents: Sequence[int] = (50, 85))
     )
 
 
-def sensor_coverage(readings: DataFrame, width_s: int) -> DataFrame:
-    """Per window, the number of readings and a HyperLogLog summary of their sensors."""
-    return readings.groupBy(window_start("ts", width_s).alias("window_start")).agg(
-        F.expr("count(*) AS n_readings"),
-        F.hll_sketch_agg("sensor_id", _REGISTER_BITS).alias("sensors"),
-    )
-
-
-def merged_coverage() -> list[Column]:
-    """The aggregates that merge rows made by ``sensor_coverage``."""
-    return [F.expr("sum(n_readings) AS n_readings"), F.expr("hll_union_agg(sensors) AS sensors")]
+def approx_sensors() -> Column:
+    """The aggregate ``approx_sensors``: a HyperLogLog estimate of the distinct sensors."""
+    summary = F.hll_sketch_agg("sensor_id", _REGISTER_BITS)
+    return F.hll_sketch_estimate(summary).alias("approx_sensors")
 
 
 def busiest_sensors(readings: DataFrame, share: float = 0.0075) -> DataFrame:

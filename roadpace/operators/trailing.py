@@ -10,10 +10,18 @@ full the frames are. Nothing is ever subtracted, so an infinite or huge value le
 frames that do not hold it.
 
 Rows are shuffled once, by key and *chunk* of blocks, with copies of the blocks that the chunk looks
-back on. Chunks too crowded for one task are spread by millisecond instead, and within that by
-*lanes* of the first tie-breaker; only their totals per millisecond and lane pass through a block.
+back on::
+
+    chunk:  | copied | copied || block 0 | block 1 | ... | block 15 |
+    frame:                           (----+---]
+                        end of the previous block, start of its own
+
+A chunk too crowded for one task is cut into evenly filled *lanes* instead, which can split even a
+single millisecond or a heap of equal rows. Only totals per millisecond and lane then pass through
+the blocks, and are joined back as each lane's starting values. Both ways are exact.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -21,17 +29,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.operators.running import Measure, resume_scan, scan_groups, totals_by
+from roadpace.session import materialize
 
-CROWDED_ROWS = 500_000
+CROWDED_ROWS = 2_000_000
 
 _BLOCKS_PER_CHUNK = 16
 _SAMPLED_ROWS_PER_CROWD = 200
-# Only so many of the most crowded chunks are spread, which bounds their broadcast. Any other chunk
-# holds less than this fraction of the input and gets the same exact result in a task of its own.
-_MOST_CROWDS = 100_000
-# Rows are cut into parts of this many values, so that sums within a part can be written out term by
-# term. Those compile, whereas functions over arrays are interpreted.
+# A longer list of crowded chunks is joined as a table instead of being broadcast.
+_BROADCAST_CROWDS = 100_000
+# Rows are cut into parts of this many values, each in a column of its own. Arithmetic on columns
+# compiles, whereas functions over arrays are interpreted, and there are fewer parts than values.
 _PART_VALUES = 6
+_VALUES = [f"value_{index}" for index in range(_PART_VALUES)]
+_MEANS = [f"mean_{index}" for index in range(_PART_VALUES)]
 
 _TOTALS = (Measure("sum", "part_size", "n_before"), Measure("sum", "part_sum", "sum_before"))
 _EXTREMES = (Measure("min", "part_min", "min_before"), Measure("max", "part_max", "max_before"))
@@ -43,8 +53,8 @@ _FrameScan = Callable[[DataFrame, "Series", Sequence[str], Sequence[Measure]], D
 class Series:
     """Which columns of a table form the series, and how wide its frames are.
 
-    ``time_ms`` holds epoch milliseconds and ``values`` a non-empty array of doubles. ``order``
-    breaks ties in time and starts with a numeric column. None of the columns may be null.
+    ``time_ms`` holds epoch milliseconds and ``values`` a non-empty array of doubles, each of which
+    is multiplied by ``factor``. ``order`` breaks ties in time. None of the columns may be null.
     ``width_ms`` is a number, or the name of a key column that holds one. A chunk counts as crowded
     above ``crowded_rows`` rows, which affects speed only.
     """
@@ -54,6 +64,7 @@ class Series:
     time_ms: str = "ts_ms"
     order: tuple[str, ...] = ("seq",)
     values: str = "speeds_kmh"
+    factor: float = 1.0
     crowded_rows: int = CROWDED_ROWS
 
     @property
@@ -97,38 +108,44 @@ def trailing_totals(ticks: DataFrame, series: Series, measures: Sequence[Measure
 
 
 def _per_value(parts: DataFrame) -> DataFrame:
-    # No part is empty. The outer form only keeps Spark from computing the means twice to check.
-    return parts.selectExpr("*", "posexplode_outer(means) AS (index, moving_mean)")
-
-
-def _sum_of_first(n_values: int) -> str:
-    return " + ".join(f"coalesce(get(part, {index}), 0D)" for index in range(n_values))
+    """One row per value of a part, with its ``index``, ``moving_mean`` and the part's ``means``."""
+    means = f"slice(array({', '.join(_MEANS)}), 1, part_size) AS means"
+    # No part is empty. The outer form only keeps Spark from building the array twice to check.
+    per_value = "posexplode_outer(means) AS (index, moving_mean)"
+    return parts.selectExpr("*", means).selectExpr("*", per_value)
+
+
+def _in_parts(rows: DataFrame, series: Series) -> DataFrame:
+    """Cut each row's values into parts that begin at ``first_pos`` and are padded with zeros."""
+    n_values = F.size(series.values)
+    first_pos = F.explode(F.sequence(F.lit(0), n_values - 1, F.lit(_PART_VALUES)))
+    values = {
+        name: F.expr(f"coalesce(get({series.values}, first_pos + {index}), 0D)") * series.factor
+        for index, name in enumerate(_VALUES)
+    }
+    part_size = F.least(n_values - F.col("first_pos"), F.lit(_PART_VALUES))
+    return (
+        rows.withColumn("first_pos", first_pos)
+        .withColumns({**values, "part_size": part_size})
+        .withColumn("part_sum", F.expr(" + ".join(_VALUES)))
+        .drop(series.values)
+    )
 
 
 def _with_means(rows: DataFrame, series: Series, scan: _FrameScan) -> DataFrame:
-    """Cut rows into parts and add the moving mean of each value in a part, as ``means``."""
-    starts = f"explode(sequence(0, size({series.values}) - 1, {_PART_VALUES})) AS first_pos"
-    parts = (
-        rows.selectExpr("*", starts)
-        .selectExpr("*", f"slice({series.values}, first_pos + 1, {_PART_VALUES}) AS part")
-        .selectExpr("*", "size(part) AS part_size", f"{_sum_of_first(_PART_VALUES)} AS part_sum")
-    )
-    means = ", ".join(
-        f"(coalesce(sum_before, 0D) + {_sum_of_first(n)}) / (n_before + {n})"
-        for n in range(1, _PART_VALUES + 1)
-    )
-    return (
-        scan(parts, series, [*series.order, "first_pos"], _TOTALS)
-        .withColumn("n_before", F.expr("coalesce(n_before, 0)"))
-        .selectExpr("*", f"slice(array({means}), 1, size(part)) AS means")
-    )
+    """Cut rows into parts and add the moving mean of each value in a part."""
+    means = {}
+    for n, name in enumerate(_MEANS, 1):
+        frame_sum = " + ".join(["sum_before", *_VALUES[:n]])
+        means[name] = F.expr(f"if(part_size >= {n}, ({frame_sum}) / (n_before + {n}), NULL)")
+    parts = scan(_in_parts(rows, series), series, [*series.order, "first_pos"], _TOTALS)
+    return parts.fillna(0, ["n_before", "sum_before"]).withColumns(means).drop(*_VALUES)
 
 
 def _with_extremes(rows: DataFrame, series: Series, scan: _FrameScan) -> DataFrame:
-    """Add ``means`` and the lowest and highest mean of the earlier parts in the frame."""
-    parts = _with_means(rows, series, scan).selectExpr(
-        "*", "array_min(means) AS part_min", "array_max(means) AS part_max"
-    )
+    """Add the means, and the lowest and highest mean of the earlier parts in the frame."""
+    extremes = {"part_min": F.least(*_MEANS), "part_max": F.greatest(*_MEANS)}
+    parts = _with_means(rows, series, scan).withColumns(extremes)
     # Rows that are equal throughout must keep the order in which their means were taken.
     return scan(parts, series, [*series.order, "n_before"], _EXTREMES)
 
@@ -145,8 +162,7 @@ def _in_chunks(
     crowds = _find_crowds(ordinary, series)
     if crowds is None:
         return compute(ordinary.repartition(*chunk), series, _scan_blocks).where("at_home")
-    lane = f"coalesce(width_bucket({series.order[0]}, lowest, highest, n_lanes), 0) AS lane"
-    crowded = ordinary.join(crowds, chunk).selectExpr(*ordinary.columns, lane)
+    crowded = _in_lanes(ordinary, crowds, series)
     ordinary = ordinary.join(crowds, chunk, "left_anti").repartition(*chunk)
     return (
         compute(ordinary, series, _scan_blocks)
@@ -166,22 +182,36 @@ def _copy_to_chunks(rows: DataFrame, series: Series, blocks_back: int) -> DataFr
 
 
 def _find_crowds(chunks: DataFrame, series: Series) -> DataFrame | None:
-    """The crowded chunks and how to cut them into lanes, judged by a sample; ``None`` if none."""
+    """The crowded chunks with their ``n_rows``, as a sample estimates them; ``None`` if none."""
     share = min(1.0, _SAMPLED_ROWS_PER_CROWD / series.crowded_rows)
     crowds = (
         chunks.sample(share, seed=0)
         .groupBy(*series.key, "chunk")
-        .agg(
-            F.expr(f"ceil(count(*) / {share * series.crowded_rows}D) AS n_lanes"),
-            F.expr(f"min({series.order[0]}) AS lowest"),
-            F.expr(f"max({series.order[0]}) AS highest"),
-        )
-        .where("n_lanes > 1")
-        .orderBy(F.desc("n_lanes"))
-        .limit(_MOST_CROWDS)
-        .toArrow()
+        .agg((F.count("*") / share).alias("n_rows"))
+        .where(F.col("n_rows") > series.crowded_rows)
+    )
+    first = crowds.limit(_BROADCAST_CROWDS + 1).toArrow()
+    if first.num_rows > _BROADCAST_CROWDS:
+        return materialize(crowds, "crowds")
+    return F.broadcast(chunks.sparkSession.createDataFrame(first)) if first.num_rows else None
+
+
+def _in_lanes(chunks: DataFrame, crowds: DataFrame, series: Series) -> DataFrame:
+    """The rows of the crowded chunks, with a ``lane`` that rises along their order.
+
+    Spark draws the bounds of ranges at random, so the rows are stored to keep them in their lanes.
+    """
+    chunk = [*series.key, "chunk"]
+    (n_rows,) = crowds.agg(F.sum("n_rows")).first()
+    n_lanes = math.ceil(n_rows / series.crowded_rows)
+    order = [*chunk, series.time_ms, *series.order, "copy"]
+    lanes = (
+        chunks.join(crowds, chunk, "left_semi")
+        .withColumn("copy", F.monotonically_increasing_id())
+        .repartitionByRange(n_lanes, *order)
+        .withColumn("lane", F.spark_partition_id())
     )
-    return F.broadcast(chunks.sparkSession.createDataFrame(crowds)) if crowds.num_rows else None
+    return materialize(lanes.drop("copy"), "lanes")
 
 
 def _scan_blocks(
@@ -190,8 +220,7 @@ def _scan_blocks(
     """Add each measure over the earlier rows of the frame, one block at a time."""
     time, width = series.time_ms, f"bigint({series.width_ms})"
     block = [*series.key, "chunk", "block"]
-    arrays = [name for name, kind in rows.dtypes if kind.startswith("array")]
-    # A row visits the next block, without its arrays, at the time when it leaves the frames there.
+    # A copy of each row visits the next block, at the time when the row leaves the frames there.
     # Scanning backwards, a row meets exactly the visitors that leave after its own time.
     visits = (
         rows.selectExpr("*", "explode(array(false, true)) AS visiting")
@@ -201,7 +230,6 @@ def _scan_blocks(
             f"moment - pmod(moment, {width}) AS block",
             *(f"if(visiting, {m.source}, NULL) AS visiting_{m.source}" for m in measures),
         )
-        .withColumns({name: F.expr(f"if(visiting, NULL, {name})") for name in arrays})
     )
     carried = [replace(m.partial(), source=f"visiting_{m.source}") for m in measures]
     started = scan_groups(visits, block, ["moment DESC", "visiting"], carried).where("NOT visiting")
@@ -216,5 +244,5 @@ def _scan_lanes(
     lane = [*series.key, "chunk", series.time_ms, "lane"]
     partials = [measure.partial() for measure in measures]
     starts = _scan_blocks(totals_by(rows, lane, measures), series, ["lane"], partials)
-    started = rows.join(starts.select(*lane, *(m.name for m in partials)), lane)
-    return resume_scan(started, lane, ties, measures)
+    starts = materialize(starts.select(*lane, *(m.name for m in partials)), "lane-starts")
+    return resume_scan(rows.join(starts, lane), lane, ties, measures)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpace.operators.health import delay_profile, lateness_losses, quality_report, stuck_runs
+from roadpace.operators.health import delay_profile, lateness_losses, quality_report
+from roadpace.operators.stuck import stuck_runs
 from roadpace.plans.inputs import READINGS_SQL, valid_readings, window_sql
 from roadpace.sources.tables import read_table
 

@@ -1,10 +1,13 @@
 """Plain-text sensor logs, as rows of ``file_name`` and ``line_text``."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.sources.tables import file_stream
 
+# The range that ``monotonically_increasing_id`` reserves for each partition.
+_IDS_PER_PARTITION = 2**33
+
 
 def read_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all log files in a folder."""
@@ -16,14 +19,13 @@ def stream_logs(spark: SparkSession, folder: str, batch_limit: int | None = None
     return _as_lines(file_stream(spark, batch_limit).text(folder))
 
 
-def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Give the lines of whole files a ``line_id`` that does not depend on how they were read.
+def with_line_ids(lines: DataFrame, first_id: int) -> tuple[DataFrame, int]:
+    """Give lines a ``line_id`` from ``first_id`` on that rises within each file, with gaps.
 
-    Text has no arrival numbers, so the id is a hash of the file, the line, and which copy of the
-    line within the file it is.
+    Text has no arrival numbers of its own. Also returns the first id that is free for later lines.
     """
-    copy = F.row_number().over(Window.partitionBy("file_name", "line_text").orderBy("line_text"))
-    return lines.withColumn("line_id", F.xxhash64("file_name", "line_text", copy))
+    numbered = lines.withColumn("line_id", F.monotonically_increasing_id() + first_id)
+    return numbered, first_id + lines.rdd.getNumPartitions() * _IDS_PER_PARTITION
 
 
 def _as_lines(text: DataFrame) -> DataFrame:

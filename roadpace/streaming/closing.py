@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,11 +30,10 @@ class ClosedWindowMeans(ReadingsJob):
     lateness_s: int = MAX_DELAY_S
     disorder_s: int = 0
 
-    def read(self, spark: SparkSession, source: str, batch_limit: int | None) -> DataFrame:
-        readings = super().read(spark, source, batch_limit)
-        in_time = readings.where(~missed_its_window(self.width_s, self.lateness_s))
+    def transform(self, stream: DataFrame) -> DataFrame:
+        in_time = stream.where(~missed_its_window(self.width_s, self.lateness_s))
         speeds = valid_speeds(in_time).select(self._shifted("ts", "ts"), "sensor_id", "speed_kmh")
-        arrivals = readings.select(self._shifted("arrival_ts", "ts"))
+        arrivals = stream.select(self._shifted("arrival_ts", "ts"))
         return (
             _watermarked_by(speeds, arrivals, self.lateness_s + self.disorder_s)
             .groupBy(F.window("ts", f"{self.width_s} seconds"), "sensor_id")

@@ -3,6 +3,7 @@
 import json
 from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,23 +13,39 @@ from roadpace.sources.store import Store, no_rows
 from roadpace.sources.tables import stream_parquet
 from roadpace.sources.topic import SENSOR_TOPIC, stream_records
 
+# Unless the session says otherwise, state lives on disk and only its changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True, kw_only=True)
 class StreamJob(ABC):
     """A job that folds a stream into the tables of an output folder; its fields are parameters.
 
-    Spark records under ``progress`` which input each micro-batch covers, and the batch's writes are
-    committed together with its number. So after any failure, a batch is either repeated from a
-    clean slate or skipped.
+    It is one Structured Streaming query: ``read``, ``transform``, and ``process`` as its
+    ``foreachBatch`` sink. Spark records under ``progress`` which input each micro-batch covers, and
+    the batch's writes are committed together with its number. So after any failure, a batch is
+    either written anew or skipped.
     """
 
+    output_mode: ClassVar[str] = "append"
+
     @abstractmethod
     def read(self, spark: SparkSession, source: str, batch_limit: int | None) -> DataFrame:
         """Open the stream."""
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The steps whose state Spark keeps, if the job has any."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, store: Store) -> None:
-        """Apply one micro-batch to the stored tables."""
+        """Apply one micro-batch of the transformed stream to the stored tables."""
 
     @abstractmethod
     def result(self, store: Store) -> DataFrame:
@@ -60,7 +77,9 @@ class StreamJob(ABC):
         """
         store = Store(spark, output)
         self._check_resumable(store, progress)
-        stream = self.read(spark, source, batch_limit)
+        for setting, value in _STATE_SETTINGS.items():
+            spark.conf.set(setting, spark.conf.get(setting, value))
+        stream = self.transform(self.read(spark, source, batch_limit))
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             def change() -> None:
@@ -70,10 +89,13 @@ class StreamJob(ABC):
 
             if not store.state or batch_id > store.state["batch_id"]:
                 store.commit(change)
+            else:
+                # The tables have this batch, but Spark's state advances only if it is run.
+                batch.write.format("noop").mode("append").save()
 
         trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)
-        query = writer.foreachBatch(commit_batch).start()
+        query = writer.outputMode(self.output_mode).foreachBatch(commit_batch).start()
         try:
             self.wait(query)
         finally:

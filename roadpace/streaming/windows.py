@@ -1,12 +1,12 @@
-"""Window results that stay open: late input of any age revises them."""
+"""Window results that stay open: streaming aggregates in update mode, revised by late input."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.functions.times import WINDOW_S, epoch_us
-from roadpace.operators.means import SENSOR_WINDOW, route_means, sensor_means, with_window_end
+from roadpace.functions.times import WINDOW_S, epoch_us, window_start
+from roadpace.operators.means import SENSOR_WINDOW, mean_of, route_means, with_window_end
 from roadpace.operators.readings import (
     MAX_DELAY_S,
     keep_valid,
@@ -15,11 +15,10 @@ from roadpace.operators.readings import (
     valid_speeds,
 )
 from roadpace.operators.roads import named_route_means
-from roadpace.operators.sketches import merged_coverage, sensor_coverage
+from roadpace.operators.sketches import approx_sensors
 from roadpace.sources.store import Store
 from roadpace.sources.tables import read_parquet
-from roadpace.streaming.job import ReadingsJob, SpeedEventsJob
-from roadpace.streaming.merging import merge_into, merge_sensor_means
+from roadpace.streaming.job import ReadingsJob, SpeedEventsJob, StreamJob
 
 
 def refresh_route_means(store: Store) -> None:
@@ -29,62 +28,81 @@ def refresh_route_means(store: Store) -> None:
 
 
 @dataclass(frozen=True, kw_only=True)
-class RevisedMeans(ReadingsJob):
+class _OpenWindows(StreamJob):
+    """Aggregates windows in Spark's state and upserts the changed rows into ``sensor_means``.
+
+    By default no input is too late, so the state keeps one row per aggregate. ``forget_after_s``
+    bounds it with a watermark: a window is forgotten, and its late input dropped, once any sensor
+    has reported a window that starts so much later.
+    """
+
+    output_mode = "update"
+
+    width_s: int = WINDOW_S
+    forget_after_s: float | None = None
+
+    def in_windows(self, rows: DataFrame, anchor_us: int = 0) -> DataFrame:
+        """Add ``window_start`` by ``ts``, with the watermark if there is one."""
+        placed = rows.withColumn("window_start", window_start("ts", self.width_s, anchor_us))
+        if self.forget_after_s is None:
+            return placed
+        return placed.withWatermark("window_start", f"{self.forget_after_s} seconds")
+
+    def process(self, batch: DataFrame, store: Store) -> None:
+        store.upsert("sensor_means", batch, SENSOR_WINDOW, "window_start")
+
+
+@dataclass(frozen=True, kw_only=True)
+class RevisedMeans(_OpenWindows, ReadingsJob):
     """Keep all window means, revise them as late readings arrive, and show the corrections.
 
     A reading is late if it arrives ``lateness_s`` or more after the end of its window.
     """
 
-    width_s: int = WINDOW_S
     lateness_s: int = MAX_DELAY_S
 
-    def process(self, batch: DataFrame, store: Store) -> None:
-        late = missed_its_window(self.width_s, self.lateness_s)
-        totals = {
-            "n_late": "count_if(late AND pos = 0)",
-            "n_on_time": "count_if(NOT late)",
-            "on_time_sum": "sum(speed_kmh) FILTER (WHERE NOT late)",
-        }
-        means = sensor_means(
-            valid_speeds(batch).withColumn("late", late),
-            *(F.expr(f"{total} AS {name}") for name, total in totals.items()),
-            width_s=self.width_s,
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return (
+            self.in_windows(valid_speeds(stream))
+            .withColumn("late", missed_its_window(self.width_s, self.lateness_s))
+            .groupBy(*SENSOR_WINDOW)
+            .agg(
+                F.expr("count_if(late AND pos = 0) AS n_late"),
+                F.expr("avg(speed_kmh) FILTER (WHERE NOT late) AS on_time_avg"),
+                *mean_of(),
+            )
         )
-        merge_sensor_means(store, means, *(F.sum(name).alias(name) for name in totals))
 
     def result(self, store: Store) -> DataFrame:
-        corrected = store.read("sensor_means").where("n_late > 0")
-        on_time = "try_divide(on_time_sum, n_on_time) AS on_time_avg"
-        return corrected.selectExpr(*SENSOR_WINDOW, "n_late", on_time, "n_speeds", "avg_speed")
+        return store.read("sensor_means").where("n_late > 0").drop("speed_sum")
 
 
 @dataclass(frozen=True, kw_only=True)
-class AnchoredMeans(SpeedEventsJob):
+class AnchoredMeans(_OpenWindows, SpeedEventsJob):
     """Keep sensor means in windows that tile time, in both directions, from the instant ``anchor``.
 
     The anchor is saved with the output, and a restart with another one is refused.
     """
 
     anchor: str
-    width_s: int = WINDOW_S
 
-    def process(self, batch: DataFrame, store: Store) -> None:
-        speeds = usable_events(batch)
-        means = sensor_means(speeds, width_s=self.width_s, anchor_us=epoch_us(self.anchor))
-        merge_sensor_means(store, means)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        speeds = self.in_windows(usable_events(stream), epoch_us(self.anchor))
+        return speeds.groupBy(*SENSOR_WINDOW).agg(*mean_of())
 
     def result(self, store: Store) -> DataFrame:
         return with_window_end(store.read("sensor_means").drop("speed_sum"), self.width_s)
 
 
 @dataclass(frozen=True, kw_only=True)
-class RouteMeans(SpeedEventsJob):
+class RouteMeans(_OpenWindows, SpeedEventsJob):
     """Keep the route speed of every window current as single speeds stream in."""
 
-    width_s: int = WINDOW_S
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return self.in_windows(usable_events(stream)).groupBy(*SENSOR_WINDOW).agg(*mean_of())
 
     def process(self, batch: DataFrame, store: Store) -> None:
-        merge_sensor_means(store, sensor_means(usable_events(batch), width_s=self.width_s))
+        super().process(batch, store)
         refresh_route_means(store)
 
     def result(self, store: Store) -> DataFrame:
@@ -92,14 +110,16 @@ class RouteMeans(SpeedEventsJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class NamedRouteMeans(ReadingsJob):
+class NamedRouteMeans(_OpenWindows, ReadingsJob):
     """Keep the speed of every route in the registry at ``sites``, which each batch reads anew."""
 
     sites: str
-    width_s: int = WINDOW_S
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return self.in_windows(valid_speeds(stream)).groupBy(*SENSOR_WINDOW).agg(*mean_of())
 
     def process(self, batch: DataFrame, store: Store) -> None:
-        merge_sensor_means(store, sensor_means(valid_speeds(batch), width_s=self.width_s))
+        super().process(batch, store)
         sites = read_parquet(store.spark, self.sites, "sensor_sites")
         routes = named_route_means(store.touched("sensor_means", "window_start"), sites)
         windows = store.written("sensor_means").select("window_start")
@@ -110,15 +130,17 @@ class NamedRouteMeans(ReadingsJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class ActiveSensors(ReadingsJob):
+class ActiveSensors(_OpenWindows, ReadingsJob):
     """Estimate how many distinct sensors deliver valid readings in each window."""
 
     width_s: int = 300
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        windows = self.in_windows(keep_valid(stream)).groupBy("window_start")
+        return windows.agg(F.expr("count(*) AS n_readings"), approx_sensors())
+
     def process(self, batch: DataFrame, store: Store) -> None:
-        coverage = sensor_coverage(keep_valid(batch), self.width_s)
-        merge_into(store, "coverage", coverage, ["window_start"], merged_coverage(), "window_start")
+        store.upsert("coverage", batch, ["window_start"], "window_start")
 
     def result(self, store: Store) -> DataFrame:
-        estimate = "hll_sketch_estimate(sensors) AS approx_sensors"
-        return store.read("coverage").selectExpr("window_start", "n_readings", estimate)
+        return store.read("coverage")

@@ -6,10 +6,10 @@ from itertools import groupby
 import pyarrow.parquet as pq
 import pytest
 
-from roadpace.operators.health import stuck_runs
 from roadpace.operators.offsets import offset_coverage
 from roadpace.operators.ordering import export_sorted
 from roadpace.operators.running import Measure, running_before
+from roadpace.operators.stuck import stuck_runs
 from roadpace.plans import health
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.tables import frame, punctual

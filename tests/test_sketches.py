@@ -5,10 +5,10 @@ import math
 import pytest
 
 from roadpace.operators.sketches import (
+    approx_sensors,
     busiest_sensors,
     hourly_percentiles,
     route_summaries,
-    sensor_coverage,
 )
 from roadpace.plans import estimates
 from roadpace.plans.inputs import EVENTS_SQL, window_sql
@@ -59,10 +59,8 @@ def test_a_route_summary_stays_small(spark):
 
 
 def test_distinct_sensors_of_a_large_fleet(spark):
-    readings = spark.range(600_000).selectExpr(
-        "id div 2 AS sensor_id", "timestamp_seconds(0) AS ts"
-    )
-    (estimate,) = sensor_coverage(readings, 300).selectExpr("hll_sketch_estimate(sensors)").first()
+    readings = spark.range(600_000).selectExpr("id div 2 AS sensor_id")
+    (estimate,) = readings.agg(approx_sensors()).first()
     assert estimate == pytest.approx(300_000, rel=0.05)
 
 

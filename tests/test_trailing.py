@@ -127,3 +127,14 @@ def test_frames_match_brute_force(spark, width_ms, crowded_rows):
     expected = brute_force(rows, width_ms)
     assert_rows(moving_means(table, series), [(*at, n, mean) for at, n, mean, *_ in expected])
     assert_rows(moving_ranges(table, series), [(*at, *means) for at, _, *means in expected])
+
+
+def test_a_heap_of_equal_rows_is_spread_and_any_number_of_chunks_may_be_crowded(spark, monkeypatch):
+    monkeypatch.setattr("roadpace.operators.trailing._BROADCAST_CROWDS", 1)
+    heaps = [(sensor, 5, "b", [90.0]) for sensor in (1, 2, 3)] * 40
+    rows = [(1, 0, "a", [10.0, 20.0]), *heaps, (1, 5, "c", [1.0]), (1, 14, "a", [5.0])]
+    table = spark.createDataFrame(
+        rows, "sensor_id int, ts_ms bigint, seq string, speeds_kmh array<double>"
+    )
+    expected = [(*at, *means) for at, _, *means in brute_force(rows, 10)]
+    assert_rows(moving_ranges(table, Series(10, crowded_rows=12)), expected)
