@@ -1,13 +1,14 @@
-"""How well the sensors work: rejects, delays, late data and silences."""
+"""How well the sensors work: rejects, delays, wrong clocks, outages, late data and silences."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpace.functions.times import US_PER_S, WINDOW_S, micros_between, window_start
+from roadpace.functions.times import US_PER_S, WINDOW_S, micros_between, window_index, window_start
 from roadpace.operators.readings import MAX_DELAY_S, rejection_reason
 from roadpace.operators.running import Measure, running_before
+from roadpace.session import materialize
 
 _REJECTIONS = ("no_time", "empty", "unreadable", "non_positive")
 
@@ -83,6 +84,49 @@ def delay_profile(
     )
 
 
+def clock_errors(readings: DataFrame, limit_s: int = MAX_DELAY_S) -> DataFrame:
+    """The sensors whose clock is off by more than ``limit_s``, and the ``error_us`` it lags by.
+
+    Deliveries are quick and only some are late, so a sensor's median delay is its clock's error.
+    """
+    medians = delay_profile(readings, percents=(50,)).selectExpr("sensor_id", "p50_us AS error_us")
+    return medians.where(F.abs("error_us") > limit_s * US_PER_S)
+
+
+def correct_clocks(readings: DataFrame, errors: DataFrame) -> DataFrame:
+    """Move ``ts`` by the sensor's ``error_us``, which is added and is 0 for a sound clock."""
+    # Stored, the errors have a known size, so Spark can spare the readings a shuffle if it allows.
+    known = readings.join(materialize(errors, "clock-errors"), "sensor_id", "left")
+    corrected = F.timestamp_micros(F.unix_micros("ts") + F.col("error_us"))
+    return known.fillna(0, ["error_us"]).withColumn("ts", corrected)
+
+
+def outages(readings: DataFrame, width_s: int = WINDOW_S, share: float = 0.25) -> DataFrame:
+    """The spells in which the feed as a whole was down, by arrival time.
+
+    A window is *up* if more than ``share`` as many sensors report in it as in the best window. An
+    outage is the time between two such windows that do not touch.
+    """
+    windows = (
+        readings.where("sensor_id IS NOT NULL")
+        .groupBy(window_index("arrival_ts", width_s).alias("window_no"))
+        .agg(F.count_distinct("sensor_id").alias("n_sensors"))
+    )
+    windows = materialize(windows, "coverage")
+    up = windows.where(F.col("n_sensors") > share * windows.select(F.max("n_sensors")).scalar())
+    last_up = Measure("max", "window_no", "last_up")
+    return (
+        running_before(up, (), ["window_no"], [last_up], piece_bits=(20,))
+        .where("window_no > last_up + 1")
+        .selectExpr(
+            f"timestamp_seconds((last_up + 1) * {width_s}) AS start_ts",
+            f"timestamp_seconds(window_no * {width_s}) AS end_ts",
+            f"(window_no - last_up - 1) * {width_s} AS down_s",
+            "n_sensors AS n_sensors_back",
+        )
+    )
+
+
 def lateness_losses(
     readings: DataFrame, allowances_s: Sequence[int], width_s: int = WINDOW_S
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from roadpace.plans import (
     series,
     storage,
     streams,
+    traffic,
     windows,
 )
 
@@ -32,6 +33,7 @@ _MODULES = (
     series,
     storage,
     streams,
+    traffic,
     windows,
 )
 

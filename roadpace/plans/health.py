@@ -1,8 +1,18 @@
 """Queries on the health of sensors and of the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from roadpace.operators.health import delay_profile, lateness_losses, quality_report
+from pyspark.sql import functions as F
+
+from roadpace.operators.health import (
+    clock_errors,
+    correct_clocks,
+    delay_profile,
+    lateness_losses,
+    outages,
+    quality_report,
+)
+from roadpace.operators.means import sensor_means
+from roadpace.operators.readings import valid_speeds
 from roadpace.operators.stuck import stuck_runs
 from roadpace.plans.inputs import READINGS_SQL, valid_readings, window_sql
 from roadpace.sources.tables import read_table
@@ -46,6 +56,46 @@ FROM (SELECT sensor_id, epoch_us(arrival_ts) - epoch_us(ts) AS delay FROM sensor
 WHERE sensor_id IS NOT NULL AND delay IS NOT NULL GROUP BY sensor_id"""
 
 
+def clock_corrected_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-second sensor means after putting wrong clocks right.
+
+    A sensor whose clock is an hour behind files its speeds under the wrong hour. Where a sensor's
+    median delay is beyond five seconds either way, its times are moved by that median. One row per
+    ``window_start`` and ``sensor_id``; ``error_us`` is the correction that was applied.
+    """
+    readings = read_table(spark, data_dir, "sensor_readings")
+    speeds = valid_speeds(correct_clocks(readings, clock_errors(readings)))
+    return sensor_means(speeds, F.max("error_us").alias("error_us")).drop("speed_sum")
+
+
+CLOCK_CORRECTED_AVG_SQL = f"""
+WITH {READINGS_SQL},
+errors AS (
+    SELECT sensor_id, if(abs(p50_us) > 5000000, p50_us, 0) AS error_us
+    FROM ({ARRIVAL_DELAY_PROFILE_SQL}))
+SELECT {window_sql("ts + to_microseconds(error_us)")} AS window_start, sensor_id, error_us,
+       count(*) AS n_speeds, avg(kmh) AS avg_speed
+FROM single JOIN errors USING (sensor_id) GROUP BY ALL"""
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the whole feed was down, so that a blackout is not blamed on every sensor in turn.
+
+    The feed is down while at most a quarter of its peak number of sensors gets a reading through in
+    30 seconds. One row per outage that has ended, with its start, end and length.
+    """
+    return outages(read_table(spark, data_dir, "sensor_readings"))
+
+
+FEED_OUTAGES_SQL = f"""
+WITH up AS (
+    SELECT {window_sql("arrival_ts")} AS opens, count(DISTINCT sensor_id) AS n
+    FROM sensor_readings GROUP BY 1 QUALIFY 4 * n > max(n) OVER ())
+SELECT lag(opens) OVER (ORDER BY opens) + INTERVAL 30 SECOND AS start_ts, opens AS end_ts,
+       date_diff('second', start_ts, end_ts) AS down_s, n AS n_sensors_back
+FROM up QUALIFY down_s > 0"""
+
+
 def lateness_loss_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings each allowed lateness would lose if windows closed by event time."""
     return lateness_losses(valid_readings(spark, data_dir), SWEPT_ALLOWANCES_S)
