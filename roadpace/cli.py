@@ -69,10 +69,16 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     args = build_parser().parse_args(argv)
+    if args.command == "queries":
+        print(_describe_queries(args.name))
+        return
     logging.basicConfig()
     logging.getLogger("roadpace").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"roadpace {args.command}")
     result = args.run(spark, args)
+    if result is not None and args.save:
+        result.write.parquet(args.save)
+        result = spark.read.parquet(args.save)
     if result is not None and args.show:
         result.show(args.show, truncate=False)
 
@@ -88,6 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
         for location in locations:
             command.add_argument(location)
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        command.add_argument("--save", help="a new folder for the result, as plain Parquet")
         command.set_defaults(run=run)
         return command
 
@@ -98,17 +105,21 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--end-of-input", action="store_true", help="emit what is held back")
         _add_parameters(command, job)
     for name, job in LOAD_JOBS.items():
-        _add_parameters(add(name, job, partial(_run_loads, job), "source", "output"), job)
+        command = add(name, job, partial(_run_loads, job), "source", "output")
+        command.add_argument("--until", help="leave out slots that end after this ISO instant")
+        _add_parameters(command, job)
     add("publish", publish_readings, _publish, "source", "destination", "output")
     add("load-logs", load_logs, _load_logs, "source", "output")
     add("load-whole-files", load_whole_files, _load_whole_files, "source", "output")
     command = add("generate", SyntheticFeed, _generate, "destination")
     command.add_argument("rows", type=int)
     _add_parameters(command, SyntheticFeed)
+    names = {"choices": sorted(all_queries()), "metavar": "name"}
     command = add("query", _query, _query)
-    command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    command.add_argument("name", help="as listed by the command queries", **names)
     command.add_argument("data_dir")
-    command.add_argument("--save", help="a new folder for the result, as Parquet")
+    command = commands.add_parser("queries", help=inspect.getdoc(_describe_queries))
+    command.add_argument("name", nargs="?", **names)
     add("read", _read, _read, "output", "table")
     add("compact", _compact, _compact, "output")
     return parser
@@ -157,7 +168,7 @@ def _run_stream(job: type, spark: SparkSession, args: argparse.Namespace) -> Dat
 
 def _run_loads(job: type, spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     readings = read_parquet(spark, args.source, "sensor_readings")
-    return _configured(job, args).run(readings, args.output)
+    return _configured(job, args).run(readings, args.output, args.until)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -181,11 +192,15 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    if not args.save:
-        return result
-    result.write.parquet(args.save)
-    return spark.read.parquet(args.save)
+    return all_queries()[args.name](spark, args.data_dir)
+
+
+def _describe_queries(name: str | None) -> str:
+    """List the ready-made queries, or describe one of them in full."""
+    texts = {known: inspect.getdoc(query) for known, query in sorted(all_queries().items())}
+    if name:
+        return texts[name]
+    return "\n".join(f"{known}: {text.splitlines()[0]}" for known, text in texts.items())
 
 
 def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

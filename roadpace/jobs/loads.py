@@ -2,14 +2,15 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.functions.times import DAY_S, WINDOW_S, utc_date, window_start
+from roadpace.functions.times import DAY_S, US_PER_S, WINDOW_S, epoch_us, utc_date, window_start
 from roadpace.operators.means import SENSOR_WINDOW, mean_of, merged_mean
 from roadpace.operators.readings import valid_speeds
-from roadpace.session import side_by_side, work_folder
+from roadpace.session import materialize, side_by_side
 from roadpace.sources.store import Store
 from roadpace.streaming.merging import merge_into
 
@@ -32,20 +33,24 @@ class LoadJob(ABC):
     def result(self, store: Store) -> DataFrame:
         """The stored table."""
 
-    def run(self, readings: DataFrame, output: str) -> DataFrame:
+    def run(self, readings: DataFrame, output: str, until: str | None = None) -> DataFrame:
         """Apply the loads in ``readings`` that the output lacks, and return the stored table.
 
-        A load must be offered whole. However many there are, the readings are scanned once.
+        A load must be offered whole, and one that comes again with more speeds is an error. While
+        the source still fills, give the instant ``until`` to leave out slots that end after it.
+        However many loads there are, the readings are scanned once.
         """
         spark = readings.sparkSession
         store = Store(spark, output)
-        totals = self._totals(readings)
-        staging = work_folder(spark, "loads")
-        totals.write.partitionBy("load_s").parquet(staging)
-        staged = spark.read.schema(totals.schema).parquet(staging)
-        offered = {load_s for (load_s,) in staged.select("load_s").distinct().collect()}
-        for load_s in sorted(offered.difference(store.state.get("loads", ()))):
-            self._commit(staged.where(f"load_s = {load_s}").drop("load_s"), load_s, store)
+        if until:
+            end_us = epoch_us(until) - epoch_us(until) % (self.slot_s * US_PER_S)
+            readings = readings.where(F.col("arrival_ts") < F.timestamp_micros(F.lit(end_us)))
+        staged = materialize(self._totals(readings), "loads", partition_by=["load_s"])
+        offered = staged.groupBy("load_s").agg(F.sum("n_speeds"))
+        for load_s, n_speeds in sorted(offered.collect()):
+            if self._is_due(store, load_s, n_speeds):
+                load = staged.where(F.col("load_s") == load_s).drop("load_s")
+                store.commit(partial(self._apply_and_note, load, store, load_s, n_speeds))
         if not store.tables:
             store.commit(lambda: self.apply(staged.drop("load_s"), store))
         return self.result(store)
@@ -57,16 +62,20 @@ class LoadJob(ABC):
         groups = valid_speeds(readings).groupBy(load, window, "sensor_id")
         return groups.agg(*mean_of(), *extremes).withColumn("load_s", F.unix_seconds("load_start"))
 
-    def _commit(self, load: DataFrame, load_s: int, store: Store) -> None:
-        applied = store.state.get("loads", [])
-        if applied and load_s < applied[-1]:
+    def _is_due(self, store: Store, load_s: int, n_speeds: int) -> bool:
+        """Whether a load is new; fails if passing over it or applying it would be wrong."""
+        applied = dict(store.state.get("loads", ()))
+        if load_s in applied:
+            if n_speeds > applied[load_s]:
+                raise ValueError(f"the load at epoch second {load_s} grew after it was applied")
+            return False
+        if applied and load_s < max(applied):
             raise ValueError(f"the load at epoch second {load_s} comes after a later one")
+        return True
 
-        def change() -> None:
-            self.apply(load, store)
-            store.state["loads"] = [*applied, load_s]
-
-        store.commit(change)
+    def _apply_and_note(self, load: DataFrame, store: Store, load_s: int, n_speeds: int) -> None:
+        self.apply(load, store)
+        store.state["loads"] = [*store.state.get("loads", ()), [load_s, n_speeds]]
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -1,5 +1,15 @@
 """Ready-made queries. Each takes a session and a folder of input tables and returns a DataFrame.
 
+Their descriptions share these terms:
+
+- A reading is *valid*, and a line *passes cleaning*, with a time, a sensor and at least one speed,
+  all above zero. Null and NaN speeds fail. A speed event is *usable* if it is also finite.
+- Repeated rows count every time, unless a query says that it removes them.
+- *Windows* are aligned to the epoch, include their start and exclude their end, unless they are
+  anchored. Means are in km/h and unrounded, and every speed weighs the same in a sensor's mean.
+- A sensor's speeds are ordered by millisecond, arrival number and index in the reading. A speed's
+  *frame* is itself and the earlier speeds that are less than 30 seconds older.
+
 A query that writes does so in a fresh folder under ``spark.checkpoint.dir``; to choose the place,
 call its job directly. The ``..._SQL`` constant beside a query states the same result in DuckDB's
 dialect, as plainly as possible, and the tests hold the query to it.

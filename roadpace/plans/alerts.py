@@ -23,7 +23,13 @@ SWEPT_THRESHOLDS_KMH = (10, 20, 30, 40)
 
 
 def sliding_sensor_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every single speed, its sensor's mean over the trailing 30 seconds."""
+    """For every single speed, its sensor's mean over the trailing 30 seconds.
+
+    It follows traffic vehicle by vehicle, where a tumbling mean answers only twice a minute. One
+    row per speed of a valid reading, named by ``seq`` and its index ``pos``, with the size
+    ``n_speeds`` and the mean ``avg_speed`` of its frame. The speeds of one reading enter one at a
+    time.
+    """
     return moving_speeds(valid_readings(spark, data_dir))
 
 
@@ -35,7 +41,9 @@ SELECT seq, pos, ts_ms, sensor_id, n_speeds, avg_speed FROM moving"""
 def sliding_avg_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every single speed, the range of its sensor's moving means in the trailing 30 seconds.
 
-    A range under a millionth is floating-point noise and reads 0.
+    This is the quantity that the jam rule tests, shown for every speed so that near misses can be
+    studied. One row per ``seq`` and ``pos``, with ``min_speed``, ``max_speed`` and their
+    ``speed_difference``. A difference under a millionth is floating-point noise and reads 0.
     """
     difference = F.expr("if(speed_difference < 1e-6, 0D, speed_difference)")
     ranges = speed_ranges(valid_readings(spark, data_dir))
@@ -50,7 +58,13 @@ FROM frames"""
 
 
 def speed_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The speeds at which a sensor's moving mean spans more than 20 km/h within 30 seconds."""
+    """The speeds at which a sensor's moving mean spans more than 20 km/h within 30 seconds.
+
+    It raises the jam alerts of stored readings, for days on which no live job ran. One row per
+    alerting ``seq`` and ``pos``, with the range of moving means behind it. The rule has no
+    direction and no memory: a recovery alerts like a slowdown, and so does every further speed
+    while the range stays wide.
+    """
     return jam_alerts(valid_readings(spark, data_dir))
 
 
@@ -60,7 +74,12 @@ SELECT seq, pos, ts_ms, sensor_id, min_speed, max_speed, speed_difference FROM a
 
 
 def speed_fall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The speeds at which a moving mean lies more than 20 km/h below its 30-second peak."""
+    """The speeds at which a moving mean lies more than 20 km/h below its 30-second peak.
+
+    Unlike the plain jam rule it stays quiet when traffic speeds up again. One row per alerting
+    ``seq`` and ``pos``, with its moving mean ``avg_speed``, the frame's ``peak_speed`` and the
+    ``speed_fall`` between them.
+    """
     return fall_alerts(valid_readings(spark, data_dir))
 
 
@@ -72,7 +91,12 @@ FROM frames WHERE round(speed_fall, 6) > 20 AND NOT isnan(speed_fall)"""
 
 
 def latest_sensor_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last moving mean of each millisecond and sensor."""
+    """The last moving mean of each millisecond and sensor.
+
+    A history keyed by time has room for one value only, and that is the mean after the
+    millisecond's last speed. One row per ``ts_ms`` and ``sensor_id``; ``last_seq`` names the
+    reading that had the last word and ``n_updates`` counts the speeds.
+    """
     return latest_means(valid_readings(spark, data_dir))
 
 
@@ -84,7 +108,11 @@ FROM moving GROUP BY ALL"""
 
 
 def route_avg_instant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route speed at each reported millisecond, over the sensors that reported just then."""
+    """The route speed at each reported millisecond, over the sensors that reported just then.
+
+    One row per ``ts_ms``, with ``n_sensors`` and the unweighted mean of their latest moving means.
+    Most milliseconds have a single sensor, so for a steady signal prefer ``route_avg_carried``.
+    """
     return route_means(latest_means(valid_readings(spark, data_dir)), by=("ts_ms",))
 
 
@@ -94,7 +122,12 @@ FROM ({LATEST_SENSOR_AVG_SQL}) GROUP BY ALL"""
 
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many alerts the jam rule would raise with other frame widths and thresholds."""
+    """How many alerts the jam rule would raise with other frame widths and thresholds.
+
+    It shows the noise that a change of the rule would bring before the change is made. One row for
+    each pair of ``width_s`` and ``threshold_kmh``, even one that never fires, with the number of
+    alerts and of sensors that raise any.
+    """
     return sweep_thresholds(valid_readings(spark, data_dir), SWEPT_WIDTHS_S, SWEPT_THRESHOLDS_KMH)
 
 
@@ -111,7 +144,13 @@ ALERT_THRESHOLD_SWEEP_SQL = " UNION ALL ".join(
 
 
 def alert_report_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the jams that people reported the rule caught, and how soon."""
+    """Which of the jams that people reported the rule caught, and how soon.
+
+    One row per report that has a sensor and a start no later than its end. ``n_alerts`` counts that
+    sensor's alerts from a minute before the start up to the end, and overlapping reports each count
+    them. ``delay_ms`` is how long after the start the first came: negative if the rule was quicker
+    than people, null if it missed the jam.
+    """
     reports = read_table(spark, data_dir, "jam_reports")
     return match_reports(jam_alerts(valid_readings(spark, data_dir)), reports)
 
@@ -128,7 +167,12 @@ GROUP BY ALL"""
 
 
 def jam_spread_upstream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each jam that begins within five minutes of one at the next sensor downstream."""
+    """Each jam that begins within five minutes of one at the next sensor downstream.
+
+    Queues grow against the direction of travel, and the lag tells how fast. A jam begins with an
+    alert after at least 30 quiet seconds. One row per such ``onset_ms`` of a sensor that follows
+    one at its ``next_sensor_id``, with the ``lag_ms`` to the most recent of those.
+    """
     episodes = fold_episodes(alert_blocks(jam_alerts(valid_readings(spark, data_dir))))
     return upstream_spread(episodes, read_table(spark, data_dir, "sensor_sites"))
 
@@ -147,7 +191,12 @@ GROUP BY ALL"""
 
 
 def keyed_series_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert rule on another series: each user's event values, over 24 hours."""
+    """The alert rule on another series: each user's event values, over 24 hours.
+
+    Nothing in the rule is tied to roads, and ``series_alerts`` takes any columns, width and
+    threshold. One row per event with a finite positive value at which the user's moving means span
+    more than 20, with the lowest and highest of them.
+    """
     events = spark.read.parquet(table_path(data_dir, "events"))
     return series_alerts(events, "user_id", "ts", "value", "event_id", width_s=DAY_S, threshold=20)
 

@@ -18,7 +18,12 @@ from roadpace.sources.tables import read_table
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log line as a typed reading, or with the reason why it is malformed."""
+    """Every log line as a typed reading, or with the reason why it is malformed.
+
+    One bad line must not stop a load, so it gets an ``error`` (``too_short``, ``bad_time`` or
+    ``bad_speed``) and a null reading. One row per ``line_id``. The sensor stays text as sent, and
+    speeds stay in m/s, unjudged. To fail instead, call ``parse_lines`` with ``strict``.
+    """
     parsed = parse_lines(read_table(spark, data_dir, "sensor_lines"))
     return parsed.select("line_id", "ts", "sensor_id", "speeds", "error")
 
@@ -29,7 +34,11 @@ SELECT line_id, ts, sensor_id, speeds, error FROM parsed"""
 
 
 def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log line's event time, from its first field alone; null where that is unreadable."""
+    """Every log line's event time, from its first field alone; null where that is unreadable.
+
+    It places a line in time even if its speeds are damaged. One row per ``line_id``, with the
+    instant ``ts`` and its epoch milliseconds ``ts_ms``.
+    """
     ts = wire.read_time(F.substring_index("line_text", wire.SEPARATOR, 1))
     timed = read_table(spark, data_dir, "sensor_lines").select("line_id", ts.alias("ts"))
     return timed.withColumn("ts_ms", F.unix_millis("ts"))
@@ -44,7 +53,11 @@ SELECT line_id, ts, floor(epoch_us(ts) / 1000)::BIGINT AS ts_ms FROM parsed"""
 
 
 def filter_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that hold at least one speed."""
+    """The readings that hold at least one speed.
+
+    A sensor that saw no vehicle still reports, with an empty list. This is the first half of
+    cleaning on its own; a null list counts as empty.
+    """
     return drop_empty(read_table(spark, data_dir, "sensor_readings")).drop("arrival_ts")
 
 
@@ -53,7 +66,11 @@ WITH {READINGS_SQL} SELECT seq, ts, sensor_id, speeds FROM readings WHERE len(sp
 
 
 def filter_all_positive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings in which no speed is null, NaN, zero or negative."""
+    """The readings in which no speed is null, NaN, zero or negative.
+
+    One impossible speed casts doubt on the whole reading. This is the second half of cleaning on
+    its own, so empty readings pass.
+    """
     return drop_non_positive(read_table(spark, data_dir, "sensor_readings")).drop("arrival_ts")
 
 
@@ -64,7 +81,12 @@ WHERE coalesce(len([s FOR s IN speeds IF s IS NULL OR isnan(s) OR s <= 0]), 0) =
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid readings, whole and in km/h."""
+    """The valid readings, whole and in km/h.
+
+    This is the input that means and alerts trust. A reading is dropped entirely if it lacks a time,
+    a sensor or speeds, or if any speed is not above zero. One row per remaining ``seq``, resent
+    ones too, with ``speeds_kmh`` in the order measured.
+    """
     return in_kmh(valid_readings(spark, data_dir)).drop("arrival_ts")
 
 
@@ -74,7 +96,10 @@ SELECT seq, ts, sensor_id, [s * 3.6::DOUBLE FOR s IN speeds] AS speeds_kmh FROM
 
 
 def convert_kmh_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All readings, valid or not, whole and in km/h."""
+    """All readings, valid or not, whole and in km/h.
+
+    It serves to inspect rejected readings in a familiar unit. One row per ``seq``; nulls stay null.
+    """
     return in_kmh(read_table(spark, data_dir, "sensor_readings")).drop("arrival_ts")
 
 
@@ -84,7 +109,11 @@ SELECT seq, ts, sensor_id, [s * 3.6::DOUBLE FOR s IN speeds] AS speeds_kmh FROM
 
 
 def explode_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per speed of every reading, in both units and unfiltered."""
+    """One row per speed of every reading, in both units and unfiltered.
+
+    It suits tools that cannot work with lists. ``seq`` and the index ``pos`` name a speed. Readings
+    without speeds give no row, while null and impossible speeds are passed on as they are.
+    """
     speeds = single_speeds(read_table(spark, data_dir, "sensor_readings"))
     return speeds.select("seq", "pos", "ts", "sensor_id", "speed_mps", "speed_kmh")
 
@@ -97,7 +126,11 @@ FROM readings"""
 
 
 def convert_kmh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The speeds of valid readings as single events in km/h, with times in epoch milliseconds."""
+    """The speeds of valid readings as single events in km/h, with times in epoch milliseconds.
+
+    It gives readings the shape of ``speed_events``, so that queries on that table can run on them.
+    One row per ``seq`` and ``pos``.
+    """
     ts_ms = F.unix_millis("ts").alias("ts_ms")
     return reading_speeds(spark, data_dir).select("seq", "pos", "sensor_id", ts_ms, "speed_kmh")
 
@@ -107,18 +140,31 @@ WITH {READINGS_SQL} SELECT seq, pos, sensor_id, ts_ms, kmh AS speed_kmh FROM sin
 
 
 def encode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading without nulls as a sensor line, its speeds with two decimals."""
+    """Every reading without nulls as a sensor line, its speeds with two decimals.
+
+    These are the lines that publishing would send. One row per ``seq``; times are in UTC, speeds
+    stay in m/s, and nothing is cleaned.
+    """
     readings = read_table(spark, data_dir, "sensor_readings")
     return publishing.encode_readings(readings).select("seq", "line")
 
 
 def rewrite_lines_kmh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted log lines with their speeds in km/h, for readers that expect lines."""
+    """The accepted log lines with their speeds in km/h, for readers that expect lines.
+
+    One row per ``line_id`` that passes cleaning. Time and sensor keep their exact spelling. Speeds
+    are not rounded but written with as few digits as identify them.
+    """
     return rewrite_in_kmh(read_table(spark, data_dir, "sensor_lines")).select("line_id", "line_kmh")
 
 
 def key_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensor texts in the logs, and which of them merge when read as integers."""
+    """The sensor texts in the logs, and which of them merge when read as integers.
+
+    Some jobs key by the text and some by the integer, and this shows where they will disagree. One
+    row per ``sensor_text`` of a well-formed line, with its ``n_lines``. If it is an integer,
+    ``n_spellings`` and ``n_lines_merged`` count all texts and lines of that ``sensor_int``.
+    """
     return sensor_spellings(parse_lines(read_table(spark, data_dir, "sensor_lines")))
 
 
@@ -134,7 +180,12 @@ FROM spellings LEFT JOIN merged USING (sensor_int)"""
 
 
 def timestamp_skew_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings whose own time lies more than five seconds behind their arrival."""
+    """The readings whose own time lies more than five seconds behind their arrival.
+
+    They were held up or come from a slow clock, and live jobs set them aside. One row per such
+    ``seq``, valid or not, with the gap ``behind_us``. ``guard_delay`` takes other limits and can
+    also drop these readings or fail on them.
+    """
     flagged = guard_delay(read_table(spark, data_dir, "sensor_readings"))
     return flagged.where("breach").select("seq", "sensor_id", "ts", "arrival_ts", "behind_us")
 

@@ -23,12 +23,22 @@ DEFAULT_TRAIN_UNTIL = "2025-03-12T00:20:00Z"
 
 
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's 15th, 50th and 85th percentile speed, which spikes do not distort."""
+    """Each sensor's 15th, 50th and 85th percentile speed, which spikes do not distort.
+
+    The 85th is what limits are set by. One row per sensor with usable speeds, with their exact
+    number. The estimates are off by at most a thousandth in rank and take bounded memory however
+    busy the sensor is.
+    """
     return speed_percentiles(event_speeds(spark, data_dir))
 
 
 def approx_route_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly speed percentiles per route, answered from stored quarter-hour summaries."""
+    """Hourly speed percentiles per route, answered from stored quarter-hour summaries.
+
+    Percentiles cannot be averaged, but summaries can be merged, so the raw speeds need not be kept.
+    One row per ``route_id`` and ``hour_start``, with the exact ``n_speeds`` and estimates of
+    ``p50`` and ``p85``. Unregistered sensors have no route and are left out.
+    """
     sites = read_table(spark, data_dir, "sensor_sites")
     summaries = route_summaries(event_speeds(spark, data_dir), sites)
     dated = summaries.withColumn("event_date", utc_date("window_start"))
@@ -37,37 +47,66 @@ def approx_route_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many distinct sensors deliver valid readings every five minutes."""
+    """How many distinct sensors deliver valid readings every five minutes.
+
+    A fall in this number warns that route speeds rest on fewer sensors. The readings are streamed,
+    and late ones count. One row per ``window_start``, with the exact ``n_readings`` and
+    ``approx_sensors``, whose standard error is under one percent.
+    """
     return stream_through(ActiveSensors(), spark, data_dir, "sensor_readings")
 
 
 def approx_busiest_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors that flood the feed; none with over one percent of its rows is missed."""
+    """The sensors that flood the feed; none with over one percent of its rows is missed.
+
+    All readings with a sensor count, valid or not. One row per sensor estimated to send over 0.75
+    percent of the exact ``n_total``, with that estimate as ``approx_readings``.
+    """
     return busiest_sensors(read_table(spark, data_dir, "sensor_readings"))
 
 
 def forecast_sensor_speed(
     spark: SparkSession, data_dir: str, train_until: str = DEFAULT_TRAIN_UNTIL
 ) -> DataFrame:
-    """A forecast of each sensor's next five-minute mean, for the time after training."""
+    """A forecast of each sensor's next five-minute mean, for the time after training.
+
+    The model learns from the speeds before ``train_until`` only. One row per later window of a
+    sensor that also reported in the window before, with ``predicted_speed`` beside ``actual_speed``
+    and beside ``previous_speed``, the guess that it has to beat.
+    """
     return forecast_speeds(event_speeds(spark, data_dir), train_until)
 
 
 def classify_jam_windows(
     spark: SparkSession, data_dir: str, train_until: str = DEFAULT_TRAIN_UNTIL
 ) -> DataFrame:
-    """A jam score for each sensor's minutes after training, learned from reported jams."""
+    """A jam score for each sensor's minutes after training, learned from reported jams.
+
+    The fixed rule fires only while speeds change; this also recognises a jam that stands. One row
+    per sensor and minute from ``train_until`` on, with a ``jam_score`` between 0 and 1 and, for
+    comparison, whether a jam was ``reported`` at the minute's middle.
+    """
     reports = read_table(spark, data_dir, "jam_reports")
     return score_jams(event_speeds(spark, data_dir), reports, train_until)
 
 
 def cluster_sensor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four groups of sensors, by the time of day at which they slow down."""
+    """Four groups of sensors, by the time of day at which they slow down.
+
+    Sensors that jam together can share a signal plan or a warning. A profile is a sensor's mean in
+    each quarter hour of the UTC day, relative to its overall mean. One row per sensor, with its
+    ``cluster_id`` and its ``distance`` from the group's mean profile.
+    """
     return cluster_profiles(daily_profiles(event_speeds(spark, data_dir)))
 
 
 def score_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sensors ranked for maintenance, with the symptoms behind each rank."""
+    """All sensors ranked for maintenance, with the symptoms behind each rank.
+
+    What is normal is learned from the fleet itself, as no faults are labelled. One row per
+    registered or reporting sensor, with its ``priority`` (1 is the most urgent), ``fault_score``,
+    ``main_symptom`` and the value of every symptom.
+    """
     readings = read_table(spark, data_dir, "sensor_readings")
     sites = read_table(spark, data_dir, "sensor_sites")
     return rank_for_maintenance(sensor_symptoms(readings, sites))

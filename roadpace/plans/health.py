@@ -21,7 +21,12 @@ SWEPT_ALLOWANCES_S = (0, 5, 30, 120, 600)
 
 
 def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor, silent and unregistered ones too, how many readings cleaning drops and why."""
+    """Per sensor, silent and unregistered ones too, how many readings cleaning drops and why.
+
+    Cleaning is silent, so without this a broken sensor just looks quiet. Each reading counts under
+    its first defect (``n_no_time``, ``n_empty``, ``n_unreadable``, ``n_non_positive``) or under
+    ``n_valid``. ``valid_share`` is null for a sensor that never reported.
+    """
     readings = read_table(spark, data_dir, "sensor_readings")
     return quality_report(readings, read_table(spark, data_dir, "sensor_sites"))
 
@@ -43,7 +48,12 @@ FROM classed FULL JOIN sensor_sites USING (sensor_id) GROUP BY sensor_id, route_
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's delivery delay, to find wrong clocks and to weigh the five-second limit."""
+    """Each sensor's delivery delay, to find wrong clocks and to weigh the five-second limit.
+
+    A delay is arrival less the reading's own time, in microseconds, whatever its speeds. One row
+    per sensor, with the exact median, 99th percentile and maximum, and the numbers of readings
+    dated after their arrival (``n_ahead``) or beyond the limit (``n_over_limit``).
+    """
     return delay_profile(read_table(spark, data_dir, "sensor_readings"))
 
 
@@ -97,7 +107,12 @@ FROM up QUALIFY down_s > 0"""
 
 
 def lateness_loss_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many readings each allowed lateness would lose if windows closed by event time."""
+    """How many readings each allowed lateness would lose if windows closed by event time.
+
+    It replays the order of arrival to put a price on a watermark before one is chosen. One row per
+    ``allowance_s``, with the valid readings lost, their share, and ``n_means_hit``, the window
+    means that would be wrong or missing.
+    """
     return lateness_losses(valid_readings(spark, data_dir), SWEPT_ALLOWANCES_S)
 
 
@@ -115,7 +130,12 @@ LEFT JOIN clocked ON age_us >= (30 + allowance_s) * 1000000 GROUP BY allowance_s
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of ten or more equal speeds: a frozen sensor passes cleaning and hides jams."""
+    """Runs of ten or more equal speeds: a frozen sensor passes cleaning and hides jams.
+
+    A sensor's speeds are taken in order of time, ``seq`` and index, across pauses and past invalid
+    readings. One row per run, named by its first speed's ``first_seq`` and ``first_pos``, with its
+    times, its value in m/s and its length.
+    """
     return stuck_runs(valid_readings(spark, data_dir))
 
 

@@ -19,7 +19,13 @@ from roadpace.sources.tables import read_table
 
 
 def tumbling_speed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the topic to 30-second means per sensor and for the route, with history and reports."""
+    """From the topic to 30-second means per sensor and for the route, with history and reports.
+
+    This is the everyday view of the road. Lines count if they pass cleaning and are at most five
+    seconds behind the broker's time; sensors are told apart by their exact text. One row per window
+    and sensor, with the window's ``n_sensors`` and ``route_avg`` beside its own mean.
+    ``TumblingSpeedJob`` lists what else is written.
+    """
     return stream_through(TumblingSpeedJob(), spark, data_dir, "topic_records")
 
 
@@ -34,7 +40,12 @@ FROM single GROUP BY window_start, sensor_id WINDOW route AS (PARTITION BY windo
 
 
 def grouped_speeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the topic to all km/h speeds per integer sensor and 30-second window."""
+    """From the topic to all km/h speeds per integer sensor and 30-second window.
+
+    It keeps what a mean throws away, for studies of the distribution. Lines count if they pass
+    cleaning and have an integer sensor, however late they are. One row per window and sensor, with
+    ``speeds_kmh`` ascending and equal speeds kept. See ``GroupedSpeedsJob``.
+    """
     return stream_through(GroupedSpeedsJob(), spark, data_dir, "topic_records")
 
 
@@ -48,7 +59,12 @@ FROM single GROUP BY ALL"""
 
 
 def anchored_route_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the topic to a gapless route series in windows that start at the earliest line."""
+    """From the topic to a gapless route series in windows that start at the earliest line.
+
+    A chart needs a value for every step, so an empty window reads 0.0 with ``n_sensors`` 0. One row
+    per 30 seconds from the earliest to the latest line that passes cleaning. A line exactly on a
+    boundary counts in no window. ``AnchoredRouteJob`` lists what else is written.
+    """
     return stream_through(AnchoredRouteJob(), spark, data_dir, "topic_records")
 
 
@@ -69,7 +85,12 @@ FROM means GROUP BY ALL"""
 
 
 def arrival_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the topic to each sensor's raw mean in m/s per 30 seconds of arrival time."""
+    """From the topic to each sensor's raw mean in m/s per 30 seconds of arrival time.
+
+    It shows what the feed delivers before anything is cleaned, and does not rely on sensor clocks.
+    Every line with readable speeds counts, negative and NaN ones too. One row per window and sensor
+    text, with ``n_lines``, ``n_speeds`` and ``avg_mps``. See ``ArrivalMeanJob``.
+    """
     return stream_through(ArrivalMeanJob(), spark, data_dir, "topic_records")
 
 
@@ -88,7 +109,13 @@ FROM single GROUP BY ALL"""
 
 
 def jam_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw log lines to traffic-jam alerts."""
+    """From raw log lines to traffic-jam alerts.
+
+    A sudden change in a sensor's moving mean is the first sign of a jam. Lines count if they pass
+    cleaning and have an integer sensor, however late they are. One row per alerting speed, named by
+    ``line_id`` and ``pos``, with the range of moving means behind it. ``JamAlertJob`` also writes
+    each alert as a line of text.
+    """
     return stream_through(JamAlertJob(), spark, data_dir, "sensor_lines")
 
 
@@ -104,7 +131,12 @@ SELECT seq AS line_id, pos, ts_ms, sensor_id, min_speed, max_speed, speed_differ
 
 
 def instant_route_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw log lines to moving means and the route speed at each reported millisecond."""
+    """From raw log lines to moving means and the route speed at each reported millisecond.
+
+    It gives the finest history that the feed allows, from the same lines as the jam alerts. One row
+    per ``ts_ms``, with the unweighted mean of the moving means of the ``n_sensors`` that reported
+    just then. See ``InstantRouteJob``.
+    """
     return stream_through(InstantRouteJob(), spark, data_dir, "sensor_lines")
 
 
@@ -116,7 +148,12 @@ GROUP BY ALL"""
 
 
 def publish_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the readings as keyed records in a folder, and read them back."""
+    """Publish the readings as keyed records in a folder, and read them back.
+
+    It feeds stored readings to the jobs that listen on the topic, unclean ones too; only readings
+    with a null are held back. One row per ``seq`` sent, with its topic, partition, key and line.
+    ``publish_readings`` can send to a broker as well.
+    """
     folder = work_folder(spark, "publish")
     readings = read_table(spark, data_dir, "sensor_readings")
     return publish_readings(readings, f"{folder}/records", f"{folder}/output")

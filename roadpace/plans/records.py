@@ -15,7 +15,12 @@ REPLAY_GROUP = "night_replay"
 
 
 def record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the sensor topic, decoded, and whether cleaning accepts it."""
+    """Every record of the sensor topic, decoded, and whether cleaning accepts it.
+
+    It answers why a given record is or is not in the means. One row per record as fetched, so a
+    refetched one appears again, with its position, its key and value as whole text, and
+    ``accepted``.
+    """
     return audit_trail(read_records(spark, table_path(data_dir, "topic_records")))
 
 
@@ -27,12 +32,20 @@ FROM parsed"""
 
 
 def broker_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings as the very rows that publishing hands to the Kafka connector."""
+    """The readings as the very rows that publishing hands to the Kafka connector.
+
+    It lets a delivery be checked without a broker. One row per reading without nulls, with topic,
+    partition, key, value, and its ``seq`` as a header.
+    """
     return to_connector(to_records(read_table(spark, data_dir, "sensor_readings")))
 
 
 def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensor topic streamed from its beginning, each record once and as text."""
+    """The sensor topic streamed from its beginning, each record once and as text.
+
+    A new reader starts this way. One row per ``partition_no`` and ``record_offset``; lines are not
+    parsed or judged.
+    """
     return stream_through(ReplayTopic(), spark, data_dir, "topic_records")
 
 
@@ -42,7 +55,11 @@ FROM {TOPIC_LINES_SQL}"""
 
 
 def resume_topic(spark: SparkSession, data_dir: str, group_name: str = REPLAY_GROUP) -> DataFrame:
-    """The sensor topic's records from where a reader group left off, each once."""
+    """The sensor topic's records from where a reader group left off, each once.
+
+    Each partition starts at the group's last commit, even if that was a rewind, and at the
+    beginning if there is none. The rows are those of ``replay_topic``.
+    """
     start = start_offsets(read_table(spark, data_dir, "offset_commits"), group_name, SENSOR_TOPIC)
     return stream_through(ReplayTopic(start=start), spark, data_dir, "topic_records")
 
@@ -57,7 +74,12 @@ WHERE next_offset IS NULL OR record_offset >= next_offset"""
 
 
 def archive_topic_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all records exactly once, and report the missing offsets per partition."""
+    """Archive all records exactly once, and report the missing offsets per partition.
+
+    A broker forgets old records, and the archive is what later replays rest on. One row per topic
+    and partition, with the number, offset range and ``value_bytes`` of its records, the offsets
+    absent in between (``n_missing``) and the stretches that they form (``n_gaps``).
+    """
     return stream_through(ArchiveRecords(), spark, data_dir, "topic_records")
 
 
@@ -74,7 +96,12 @@ FROM steps GROUP BY ALL"""
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each reader group would have to catch up on after a restart."""
+    """How much each reader group would have to catch up on after a restart.
+
+    One row per group and partition with a commit. ``next_offset`` is that of the last commit,
+    ``n_pending`` counts the distinct records from there on, and ``oldest_pending_ts`` tells how
+    long they have waited; it is null for a group that is up to date.
+    """
     commits = read_table(spark, data_dir, "offset_commits")
     return pending_records(commits, read_table(spark, data_dir, "topic_records"))
 
@@ -91,7 +118,12 @@ GROUP BY ALL"""
 
 
 def merge_topic_and_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic and the logs as one stored set of readings, with how often each feed has them."""
+    """The topic and the logs as one stored set of readings, with how often each feed has them.
+
+    Either feed loses and repeats lines, so only both together are complete. One row per distinct
+    time, sensor text and list of speeds among the lines that pass cleaning. A 0 in ``n_topic`` or
+    ``n_files`` shows what that feed missed.
+    """
     records = read_records(spark, table_path(data_dir, "topic_records"))
     merged = merge_feeds(records, read_table(spark, data_dir, "sensor_lines"))
     return save_table(merged, work_folder(spark, "merged-feeds"), "readings")

@@ -9,7 +9,12 @@ from roadpace.sources.tables import read_table
 
 
 def slowest_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten worst bottlenecks every five minutes, by mean speed relative to the limit."""
+    """The ten worst bottlenecks every five minutes, by mean speed relative to the limit.
+
+    Going by ``speed_ratio`` keeps slow town streets from crowding out a jammed motorway, so only
+    sensors with a limit take part. One row per ``window_start`` and ``place``, where 1 is the
+    slowest.
+    """
     means = sensor_means(event_speeds(spark, data_dir), width_s=300)
     return bottlenecks(means, read_table(spark, data_dir, "sensor_sites"))
 
@@ -25,7 +30,12 @@ FROM means JOIN sensor_sites USING (sensor_id) WHERE limit_kmh > 0 QUALIFY place
 
 
 def route_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's travel time every five minutes, over the stretches that reported."""
+    """Each route's travel time every five minutes, over the stretches that reported.
+
+    Drivers ask for minutes rather than speeds. One row per ``route_id`` and ``window_start``.
+    Silent stretches are not guessed at, so compare ``covered_m`` with the whole length ``route_m``
+    before quoting ``travel_s``.
+    """
     means = sensor_means(event_speeds(spark, data_dir), width_s=300)
     return travel_times(means, read_table(spark, data_dir, "sensor_sites"))
 
@@ -41,7 +51,13 @@ FROM means JOIN stretches USING (sensor_id) GROUP BY ALL"""
 
 
 def travel_time_to_exit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From every registered sensor, the distance and time to the end of the road."""
+    """From every registered sensor, the distance and time to the end of the road.
+
+    The way follows the registry's links across routes, at each sensor's mean speed over all time.
+    One row per sensor, with its ``exit_sensor_id`` and the totals of the way; ``n_unmeasured``
+    counts the stretches that add no time for lack of speeds. A way into a ring road has no end and
+    only nulls.
+    """
     means = pooled_means(event_speeds(spark, data_dir))
     return paths_to_exit(means, read_table(spark, data_dir, "sensor_sites"))
 
@@ -66,7 +82,13 @@ FROM (SELECT sensor_id FROM sensor_sites) LEFT JOIN paths USING (sensor_id)"""
 
 
 def jam_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole jams: slow minutes that touch in time or along the road, with extent and duration."""
+    """Whole jams: slow minutes that touch in time or along the road, with extent and duration.
+
+    One jam shows at many sensors for many minutes, and this counts it once. A minute is slow at
+    under half the sensor's limit. One row per jam, named by its ``start_ts`` and the lowest sensor
+    slow at that time, with its end, its numbers of slow minutes (``n_cells``) and sensors, and its
+    lowest mean.
+    """
     means = sensor_means(event_speeds(spark, data_dir), width_s=60)
     return slow_regions(means, read_table(spark, data_dir, "sensor_sites"), width_s=60)
 

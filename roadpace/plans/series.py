@@ -10,7 +10,12 @@ from roadpace.plans.inputs import event_means_sql, event_speeds
 
 
 def route_avg_carried(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A steadier route speed that carries each sensor's last mean for up to five minutes."""
+    """A steadier route speed that carries each sensor's last mean for up to five minutes.
+
+    Otherwise the route speed jumps whenever a fast or slow sensor skips a window. One row per
+    30-second window with any value, up to the last one with speeds; ``n_fresh`` and ``n_carried``
+    say how many sensors measured and how many were carried.
+    """
     return carried_route_means(sensor_means(event_speeds(spark, data_dir)))
 
 
@@ -26,7 +31,12 @@ FROM latest WHERE window_start <= (SELECT max(window_start) FROM means) GROUP BY
 
 
 def fill_window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's 30-second means, with gaps of up to five minutes interpolated."""
+    """Each sensor's 30-second means, with gaps of up to five minutes interpolated.
+
+    Models and charts want an even series, and a zero would look like a standstill. One row per
+    sensor and ``window_start``, with ``interpolated`` marking the filled ones. Longer gaps stay
+    open.
+    """
     return interpolate_gaps(sensor_means(event_speeds(spark, data_dir)))
 
 
@@ -44,7 +54,12 @@ FROM (SELECT *, unnest(range(1, steps)) AS step FROM pairs WHERE steps <= 11)"""
 
 
 def smoothed_sensor_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's 30-second means, smoothed exponentially with a half-life of a minute."""
+    """Each sensor's 30-second means, smoothed exponentially with a half-life of a minute.
+
+    A mean of two or three vehicles is noisy. One row per sensor and window with speeds, with
+    ``smoothed_speed`` beside ``avg_speed``. Weights go by elapsed time, so after a long gap the
+    past counts for little.
+    """
     return smooth(sensor_means(event_speeds(spark, data_dir)))
 
 
@@ -64,10 +79,20 @@ FROM steps JOIN smoothed USING (sensor_id, n)"""
 
 
 def clipped_sensor_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's quarter-hour mean after repeatedly discarding outliers."""
+    """Each sensor's quarter-hour mean after repeatedly discarding outliers.
+
+    A spike passes cleaning and can move a mean by many km/h. Speeds over three standard deviations
+    from the mean are discarded until none is left. One row per sensor and ``window_start``, with
+    the speeds before (``n_speeds``) and after (``n_kept``) and the number of steps it took.
+    """
     return clipped_means(event_speeds(spark, data_dir))
 
 
 def speed_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's minute means, split into stretches of steady speed."""
+    """Each sensor's minute means, split into stretches of steady speed.
+
+    It also finds changes that are too gradual for the jam rule. One row per sensor, with the
+    ``stretch_starts`` of the best split and its ``total_cost``: 1000 for each stretch, plus the
+    squared distances of the minute means from their stretch's mean.
+    """
     return steady_stretches(sensor_means(event_speeds(spark, data_dir), width_s=60))

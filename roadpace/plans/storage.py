@@ -27,7 +27,12 @@ loads AS (SELECT *, {window_sql("arrival_ts", 1800)} AS slot FROM single)"""
 
 
 def sink_average_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of sensor means after upserting each half hour's load; the last write wins."""
+    """The history of sensor means after upserting each half hour's load; the last write wins.
+
+    This is the cheapest way to keep a history, but a load of a few late readings replaces a full
+    mean; ``replace_history_windows`` combines them instead. One row per 30-second window and
+    sensor, with the ``load_start`` that wrote it last and its ``n_writes``.
+    """
     readings = read_table(spark, data_dir, "sensor_readings")
     return UpsertMeans().run(readings, work_folder(spark, "history"))
 
@@ -41,7 +46,12 @@ WINDOW entry AS (PARTITION BY window_start, sensor_id) QUALIFY slot = max(slot)
 
 
 def replace_history_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of sensor means after each load replaced, whole, the windows it touches."""
+    """The history of sensor means after each load replaced, whole, the windows it touches.
+
+    Late readings thus end up in the right means, and a reader never sees a window half revised. One
+    row per 30-second window and sensor. ``load_start`` and ``n_versions`` tell which half hour's
+    load last replaced the window, and how many did.
+    """
     readings = read_table(spark, data_dir, "sensor_readings")
     return ReplaceWindows().run(readings, work_folder(spark, "history"))
 
@@ -58,7 +68,12 @@ FROM means JOIN versions USING (window_start)"""
 
 
 def merge_sensor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's daily totals, merged load by load."""
+    """Each sensor's daily totals, merged load by load.
+
+    Only the totals are kept between loads, so old readings can be let go. One row per UTC
+    ``event_date`` and sensor, with the count, mean, lowest and highest of its speeds in km/h, and
+    the ``n_loads`` of half an hour that brought any.
+    """
     readings = read_table(spark, data_dir, "sensor_readings")
     return DailyTotals().run(readings, work_folder(spark, "totals"))
 
@@ -71,7 +86,11 @@ FROM loads GROUP BY ALL"""
 
 
 def scan_average_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history of sensor means, and list it from storage with one row per window."""
+    """Store the history of sensor means, and list it from storage with one row per window.
+
+    It is the snapshot from which a map of one moment is drawn. ``sensor_means`` holds the 30-second
+    window's ``n_sensors`` pairs of sensor and mean, by ascending sensor.
+    """
     means = sensor_means(reading_speeds(spark, data_dir))
     dated = means.withColumn("event_date", utc_date("window_start"))
     history = save_table(dated, work_folder(spark, "history"), "sensor_means", ["event_date"])
@@ -87,12 +106,21 @@ GROUP BY ALL"""
 
 
 def sink_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write 30-second sensor and route means as text reports, and return their lines."""
+    """Write 30-second sensor and route means as text reports, and return their lines.
+
+    The reports are for people and tools that cannot read Parquet. One row per ``line``, with the
+    values that it spells; ``kind`` is ``sensor``, or ``route`` with a null sensor.
+    """
     return write_report(sensor_means(event_speeds(spark, data_dir)), work_folder(spark, "report"))
 
 
 def speed_rollup_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensor speeds per five minutes, hour and day, stored by width and UTC date."""
+    """Sensor speeds per five minutes, hour and day, stored by width and UTC date.
+
+    A dashboard over months then reads days instead of vehicles. One row per ``width_s``,
+    ``window_start`` and sensor, with count, mean, lowest and highest speed. Coarse means weigh
+    every speed the same; they are not means of finer means.
+    """
     levels = roll_up(event_speeds(spark, data_dir))
     dated = levels.withColumn("event_date", utc_date("window_start"))
     stored = save_table(dated, work_folder(spark, "rollup"), "levels", ["width_s", "event_date"])
@@ -107,7 +135,11 @@ FROM (SELECT *, unnest([300, 3600, 86400]) AS width_s FROM usable) GROUP BY ALL"
 
 
 def sort_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the valid readings in event-time order, ties by arrival, and number them."""
+    """Export the valid readings in event-time order, ties by arrival, and number them.
+
+    Read one after the other, the files replay the traffic as it happened. One row per reading, with
+    its place ``replay_no`` among all of them, from 1.
+    """
     folder = work_folder(spark, "replay")
     numbered = export_sorted(valid_readings(spark, data_dir), ["ts", "seq"], folder, "replay_no")
     return numbered.select("replay_no", "seq", "ts", "sensor_id")
@@ -119,7 +151,12 @@ SELECT row_number() OVER (ORDER BY ts, seq) AS replay_no, seq, ts, sensor_id FRO
 
 
 def load_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only the log files without a malformed line, and give the verdict on each file."""
+    """Load only the log files without a malformed line, and give the verdict on each file.
+
+    A damaged line suggests a damaged file, which is better fetched again than loaded in part. One
+    row per ``file_name``, with its numbers of lines and malformed lines, the ``first_bad_line_id``,
+    and whether it was ``loaded``. ``n_loaded`` counts its lines that also passed cleaning.
+    """
     lines = read_table(spark, data_dir, "sensor_lines")
     return load_whole_files(lines, work_folder(spark, "strict-load"))
 
@@ -133,5 +170,10 @@ FROM parsed GROUP BY file_name"""
 
 
 def generate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A synthetic feed for load tests, with as many rows as the real readings."""
+    """A synthetic feed for load tests, with as many rows as the real readings.
+
+    Ten sensors send three speeds every one to two seconds, with some readings empty and some speeds
+    negative. One row per ``line_no``, typed and as a ``line``. ``SyntheticFeed`` has the
+    parameters.
+    """
     return SyntheticFeed().generate(spark, read_table(spark, data_dir, "sensor_readings").count())

@@ -12,7 +12,7 @@ from roadpace.plans.inputs import (
     window_sql,
 )
 from roadpace.sources.tables import table_path
-from roadpace.streaming.closing import ClosedWindowMeans
+from roadpace.streaming.closing import ClosedWindowMeans, file_disorder_s
 from roadpace.streaming.episodes import JamEpisodes
 from roadpace.streaming.landing import DropResends, LandReadings
 from roadpace.streaming.moving import LiveJamAlerts, LiveMovingMeans
@@ -23,7 +23,12 @@ DEFAULT_ANCHOR = "2025-03-11T23:00:17Z"
 
 
 def source_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land typed readings in a validated table, and sum up what it holds per date and sensor."""
+    """Land typed readings in a validated table, and sum up what it holds per date and sensor.
+
+    Later queries can then skip cleaning and read only the dates they need. Every reading goes once
+    to the table or to a quarantine. One row per UTC ``event_date`` and sensor, with its numbers of
+    readings and speeds and its first and last time.
+    """
     return stream_through(LandReadings(), spark, data_dir, "sensor_readings")
 
 
@@ -35,8 +40,16 @@ FROM single GROUP BY ALL"""
 
 
 def stream_tumbling_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's 30-second mean as it stood when the window closed, 5 seconds after its end."""
-    return stream_through(ClosedWindowMeans(), spark, data_dir, "sensor_readings")
+    """Each sensor's 30-second mean as it stood when the window closed, 5 seconds after its end.
+
+    It is for readers that cannot take a value back: each mean is written once, and readings that
+    arrive after the closing are dropped. Closing goes by arrival time, so a sensor whose clock runs
+    ahead harms no other. One row per window and sensor; the windows still open at the end of the
+    table are closed too.
+    """
+    disorder_s = file_disorder_s(spark, table_path(data_dir, "sensor_readings"))
+    job = ClosedWindowMeans(disorder_s=disorder_s)
+    return stream_through(job, spark, data_dir, "sensor_readings")
 
 
 STREAM_TUMBLING_AVG_SQL = f"""
@@ -47,7 +60,13 @@ FROM single WHERE arrival_ts < window_start + INTERVAL 35 SECOND GROUP BY ALL"""
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window means that late readings corrected, before and after."""
+    """The window means that late readings corrected, before and after.
+
+    It shows what closing windows early would have cost. A reading is late from five seconds after
+    its window's end, and none is dropped. One row per 30-second window and sensor with late
+    readings, with ``n_late``, the mean without them (``on_time_avg``, null if all were late) and
+    the final ``avg_speed``.
+    """
     return stream_through(RevisedMeans(), spark, data_dir, "sensor_readings")
 
 
@@ -60,7 +79,11 @@ GROUP BY ALL HAVING n_late > 0"""
 
 
 def stream_route_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route speed per 30-second window, kept current as single speeds stream in."""
+    """The route speed per 30-second window, kept current as single speeds stream in.
+
+    Late speeds revise their sensor's mean and with it the route's. One row per window, with the
+    unweighted ``route_avg`` of its ``n_sensors``.
+    """
     return stream_through(RouteMeans(), spark, data_dir, "speed_events")
 
 
@@ -72,7 +95,12 @@ FROM means GROUP BY ALL"""
 
 
 def stream_named_route_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The speed of every registered route per 30-second window."""
+    """The speed of every registered route per 30-second window.
+
+    One job thus serves a whole network. Late readings count, and unregistered sensors do not. One
+    row per ``window_start`` and ``route_id``; ``n_sensors`` out of ``n_sites`` tells how much of
+    the route stands behind ``route_avg``.
+    """
     job = NamedRouteMeans(sites=table_path(data_dir, "sensor_sites"))
     return stream_through(job, spark, data_dir, "sensor_readings")
 
@@ -88,7 +116,12 @@ FROM means JOIN sites USING (sensor_id) GROUP BY ALL"""
 def stream_anchored_avg(
     spark: SparkSession, data_dir: str, anchor: str = DEFAULT_ANCHOR
 ) -> DataFrame:
-    """Sensor means in 30-second windows aligned to a given instant."""
+    """Sensor means in 30-second windows aligned to a given instant.
+
+    Windows can thus line up with an event such as a lane closure. They also run backwards from the
+    ``anchor``, and late speeds count. One row per window and sensor, with ``n_speeds`` and
+    ``avg_speed``.
+    """
     return stream_through(AnchoredMeans(anchor=anchor), spark, data_dir, "speed_events")
 
 
@@ -101,7 +134,11 @@ GROUP BY ALL"""
 
 
 def stream_sliding_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trailing 30-second mean of every speed that arrives at most 5 seconds late."""
+    """The trailing 30-second mean of every speed that arrives at most 5 seconds late.
+
+    The bound on the delay is what lets a live job emit a mean for good. Later readings are set
+    aside and enter no frame. The rows are shaped like those of ``sliding_sensor_avg``.
+    """
     return stream_through(LiveMovingMeans(), spark, data_dir, "sensor_readings")
 
 
@@ -114,7 +151,11 @@ WITH {_PUNCTUAL_FRAMES_SQL} SELECT seq, pos, ts_ms, sensor_id, n_speeds, avg_spe
 
 
 def stream_speed_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The jam alerts of the speeds that arrive at most 5 seconds late."""
+    """The jam alerts of the speeds that arrive at most 5 seconds late.
+
+    An alert is emitted as soon as no reading in time can change it. The rows are shaped like those
+    of ``speed_drop_alerts``.
+    """
     return stream_through(LiveJamAlerts(), spark, data_dir, "sensor_readings")
 
 
@@ -124,7 +165,12 @@ SELECT seq, pos, ts_ms, sensor_id, min_speed, max_speed, speed_difference FROM a
 
 
 def stream_jam_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One episode per sensor and incident, in place of the flood of repeated alerts."""
+    """One episode per sensor and incident, in place of the flood of repeated alerts.
+
+    An operator wants to be called once. An episode lasts until its sensor has not alerted for 30
+    seconds, and late readings count. One row per sensor and ``start_ms``, running episodes too,
+    with ``end_ms``, ``n_alerts`` and the widest range of means, ``max_difference``.
+    """
     return stream_through(JamEpisodes(), spark, data_dir, "sensor_readings")
 
 
@@ -141,7 +187,12 @@ FROM numbered GROUP BY sensor_id, episode"""
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silence of a sensor that lasts more than three minutes."""
+    """Every silence of a sensor that lasts more than three minutes.
+
+    Without it, a dead sensor and a blocked road look alike. Any reading with a time ends a silence,
+    even an invalid one. One row per sensor and ``silent_from``. ``resumed_ts`` is null while the
+    silence lasts, and ``silent_us`` then runs to the latest time of any sensor.
+    """
     return stream_through(SilentSensors(), spark, data_dir, "sensor_readings")
 
 
@@ -154,7 +205,11 @@ FROM readings WHERE ts IS NOT NULL AND sensor_id IS NOT NULL QUALIFY silent_us >
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid readings without those that a sender transmitted again."""
+    """The valid readings without those that a sender transmitted again.
+
+    A resent reading has a new ``seq`` and would weigh twice in every mean. One row per distinct
+    sensor, time and list of speeds, with the ``seq`` and ``arrival_ts`` of its first copy.
+    """
     return stream_through(DropResends(), spark, data_dir, "sensor_readings")
 
 
@@ -165,7 +220,12 @@ FROM valid QUALIFY seq = min(seq) OVER (PARTITION BY sensor_id, ts, speeds)"""
 
 
 def stream_sensor_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's mean over the 30 seconds up to its latest speed."""
+    """Each sensor's mean over the 30 seconds up to its latest speed.
+
+    This is the table behind a live map. One row per sensor, idle ones too, with the time
+    ``last_ms`` of its latest speed, the count and mean of that frame, and ``n_total`` speeds ever
+    seen. A late speed can enter the frame but never moves it back.
+    """
     return stream_through(SensorBoard(), spark, data_dir, "speed_events")
 
 

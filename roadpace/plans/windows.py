@@ -32,7 +32,12 @@ from roadpace.sources.tables import read_table
 
 
 def tumbling_sensor_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's mean speed in km/h per 30-second window."""
+    """Each sensor's mean speed in km/h per 30-second window.
+
+    This is the basic history, computed afresh from stored readings whenever they arrived. One row
+    per window and sensor with valid readings, with their number, that of their speeds, and
+    ``avg_speed``.
+    """
     means = sensor_means(reading_speeds(spark, data_dir), count_readings())
     return with_window_end(means.drop("speed_sum"))
 
@@ -45,7 +50,11 @@ FROM single GROUP BY ALL"""
 
 
 def tumbling_collect_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's speeds in km/h per 30-second window, ascending."""
+    """Each sensor's speeds in km/h per 30-second window, ascending.
+
+    It is the stored-table form of ``grouped_speeds_job``. One row per window and sensor with valid
+    readings; equal speeds are all kept.
+    """
     return with_window_end(gather_speeds(tally_speeds(reading_speeds(spark, data_dir))))
 
 
@@ -57,7 +66,11 @@ FROM single GROUP BY ALL"""
 
 
 def pooled_sensor_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's mean over all its speeds, every speed weighing the same."""
+    """Each sensor's mean over all its speeds, every speed weighing the same.
+
+    It is the level against which a sensor's windows look fast or slow. One row per sensor with
+    valid readings, with ``n_readings``, ``n_speeds`` and ``avg_speed`` in km/h.
+    """
     return pooled_means(reading_speeds(spark, data_dir), count_readings()).drop("speed_sum")
 
 
@@ -68,7 +81,11 @@ FROM single GROUP BY ALL"""
 
 
 def route_avg_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route speed per 30-second window: the unweighted mean of the sensor means."""
+    """The route speed per 30-second window: the unweighted mean of the sensor means.
+
+    Pooling all speeds instead would let the busiest sensor speak for the whole road. One row per
+    window with valid readings; the route is the ``n_sensors`` that reported in it.
+    """
     return with_window_end(route_means(sensor_means(reading_speeds(spark, data_dir))))
 
 
@@ -78,7 +95,11 @@ FROM ({TUMBLING_SENSOR_AVG_SQL}) GROUP BY ALL"""
 
 
 def event_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time range of the valid readings, and whether it spans a full window."""
+    """The time range of the valid readings, and whether it spans a full window.
+
+    It tells how large a backfill will be, and shows clocks that are far off. Always one row;
+    ``n_windows`` is the number of 30-second windows that cover the range, or 0 without readings.
+    """
     return time_bounds(valid_readings(spark, data_dir))
 
 
@@ -92,7 +113,12 @@ FROM valid"""
 
 
 def anchored_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensor means in windows that start at the earliest valid reading and exclude both ends."""
+    """Sensor means in windows that start at the earliest valid reading and exclude both ends.
+
+    It suits a recording whose start means more than the clock does. One row per 30-second window
+    and sensor. Readings exactly on a boundary, the very first included, count nowhere;
+    ``AnchoredWindows`` can also keep them.
+    """
     readings = valid_readings(spark, data_dir)
     windows = AnchoredWindows.covering(readings, open_start=True)
     means = anchored_sensor_means(single_speeds(readings), windows)
@@ -113,7 +139,11 @@ FROM anchored WHERE ts > window_start GROUP BY ALL"""
 
 
 def route_avg_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless, zero-filled route series from the earliest valid reading that loses no reading."""
+    """A gapless, zero-filled route series from the earliest valid reading that loses no reading.
+
+    One row per 30 seconds up to the latest valid reading, each window including its start. An empty
+    window reads 0.0, and its ``n_sensors`` and ``n_speeds`` of 0 tell it from a standstill.
+    """
     readings = valid_readings(spark, data_dir)
     windows = AnchoredWindows.covering(readings)
     means = anchored_sensor_means(single_speeds(readings), windows)
@@ -132,7 +162,11 @@ FROM starts LEFT JOIN means USING (window_start) GROUP BY ALL"""
 
 
 def processing_time_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's uncleaned mean in m/s per 30 seconds of arrival time."""
+    """Each sensor's uncleaned mean in m/s per 30 seconds of arrival time.
+
+    It is the stored-table form of ``arrival_mean_job``. One row per window and sensor with speeds;
+    negative and NaN speeds count, and null ones are passed over.
+    """
     readings = read_table(spark, data_dir, "sensor_readings").where("sensor_id IS NOT NULL")
     return with_window_end(raw_means(arrival_totals(single_speeds(readings), "arrival_ts")))
 
@@ -148,7 +182,12 @@ FROM single GROUP BY ALL"""
 
 
 def event_vs_arrival_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensor means by measurement time beside those by arrival time."""
+    """Sensor means by measurement time beside those by arrival time.
+
+    It shows how much a job that goes by its own clock would distort. One row per 30-second window
+    and sensor with valid readings by either time, with a count and a mean for each; a side without
+    speeds has 0 and null.
+    """
     return means_by_both_clocks(reading_speeds(spark, data_dir))
 
 

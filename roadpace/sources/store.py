@@ -1,12 +1,14 @@
 """A job's output folder: Parquet tables and text reports that change together.
 
-Every change is a numbered commit, such as a micro-batch or a load. It adds its files in folders
-of its own and then creates one marker; readers ignore folders that have no marker::
+This is the sink behind ``foreachBatch`` and the load jobs. Spark may hand a batch over twice or die
+halfway through it, and plain Parquet has no ``MERGE``. So every change is a numbered commit that
+Spark appends as a partition of its own, followed by one marker::
 
-    output/_commits/7_3f2a9c1d.json
     output/sensor_means/epoch_hour=483815/commit=7_3f2a9c1d/part-*.parquet
+    output/_commits/7_3f2a9c1d.json
 
-So a change that stops halfway leaves nothing visible and can simply be made again. Nothing is
+Readers take only partitions that have a marker and, in a table with a key, each key's latest row.
+A change that stops halfway leaves nothing visible and can simply be made again. Nothing is
 overwritten or removed. A write costs as much as the rows it changes, and a lookup reads only the
 hours it asks for. One process writes to a folder at a time.
 """
@@ -89,11 +91,13 @@ class Store:
 
         ``change`` writes to each table at most once and can read what it wrote.
         """
-        version = len(self._commits)
+        version = max(self._commits, default=-1) + 1
         before = copy.deepcopy((self.state, self._layouts))
         self._open = name = f"{version}_{uuid.uuid4().hex[:8]}"
         try:
             change()
+            if self._folder.glob(f"_commits/{version}_*.json"):
+                raise RuntimeError(f"another process has written to {self._folder.path}")
             tables = {table: asdict(layout) for table, layout in self._layouts.items()}
             marker = json.dumps({"state": self.state, "tables": tables})
             self._folder.create_text(f"_commits/{name}.json", marker)

@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpace.functions.times import DAY_S, WINDOW_S, plus_seconds
+from roadpace.functions.times import DAY_S, US_PER_S, WINDOW_S, micros_between, plus_seconds
 from roadpace.operators.readings import MAX_DELAY_S, missed_its_window, valid_speeds
 from roadpace.sources.files import Location
 from roadpace.sources.store import Store
+from roadpace.sources.tables import read_parquet
 from roadpace.streaming.job import ReadingsJob
 
 _CHECK_EVERY_S = 1
@@ -23,7 +24,7 @@ class ClosedWindowMeans(ReadingsJob):
 
     A window closes when the receiver's clock is ``lateness_s`` past its end; readings that arrive
     from then on are dropped. ``disorder_s`` is how far the source may hand over readings out of
-    their order of arrival. It delays the output but does not change it.
+    their order of arrival; see ``file_disorder_s``. It delays the output but does not change it.
     """
 
     width_s: int = WINDOW_S
@@ -81,6 +82,27 @@ class ClosedWindowMeans(ReadingsJob):
         return plus_seconds(ts, -whole_windows_s if back else whole_windows_s).alias(name)
 
 
+def file_disorder_s(spark: SparkSession, source: str) -> int:
+    """The ``disorder_s`` under which no split of the source's present files can lose a reading.
+
+    A stream takes files by age. So this is how far a file's first arrival lies behind the last
+    arrival of any other file that is no younger. Only one row per file is brought together.
+    """
+    files = (
+        read_parquet(spark, source, "sensor_readings")
+        .groupBy("_metadata.file_path", F.col("_metadata.file_modification_time").alias("written"))
+        .agg(F.min("arrival_ts").alias("first_ts"), F.max("arrival_ts").alias("last_ts"))
+    )
+    # Files of equal age may come in either order, so both are tried.
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    clocks = (
+        F.max("last_ts").over(before.orderBy("written", tie))
+        for tie in (F.asc("file_path"), F.desc("file_path"))
+    )
+    behind = files.select(micros_between("first_ts", F.greatest(*clocks)).alias("behind_us"))
+    return behind.selectExpr(f"greatest(ceil(max(behind_us) / {US_PER_S}), 0)").first()[0]
+
+
 def _watermarked_by(rows: DataFrame, clock: DataFrame, delay_s: int) -> DataFrame:
     """Give ``rows`` a watermark on ``ts`` that follows the ``ts`` of ``clock``, not their own.
 

@@ -1,6 +1,7 @@
 """What all streaming jobs share: starting, resuming, and committing each micro-batch once."""
 
 import json
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass
 from typing import ClassVar
@@ -13,12 +14,13 @@ from roadpace.sources.store import Store, no_rows
 from roadpace.sources.tables import stream_parquet
 from roadpace.sources.topic import SENSOR_TOPIC, stream_records
 
-# Unless the session says otherwise, state lives on disk and only its changes are checkpointed.
+logger = logging.getLogger(__name__)
+
+# Unless the session says otherwise, state lives on disk rather than on the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -89,6 +91,7 @@ class StreamJob(ABC):
 
             if not store.state or batch_id > store.state["batch_id"]:
                 store.commit(change)
+                logger.info("%s committed batch %d to %s", type(self).__name__, batch_id, output)
             else:
                 # The tables have this batch, but Spark's state advances only if it is run.
                 batch.write.format("noop").mode("append").save()

@@ -51,6 +51,18 @@ def test_a_new_load_from_the_past_is_refused(spark, tmp_path):
         UpsertMeans().run(frame(spark, "sensor_readings", punctual((0, 1, [1.0]))), str(tmp_path))
 
 
+def test_a_slot_that_still_fills_is_held_back_and_never_cut_short_silently(spark, tmp_path):
+    def load(n_readings, until=None):
+        readings = punctual(*((second, 1, [1.0]) for second in (0, 1_800, 1_900, 2_000)))
+        offered = frame(spark, "sensor_readings", readings[:n_readings])
+        return DailyTotals().run(offered, str(tmp_path), until).select("n_speeds", "n_loads")
+
+    assert_rows(load(2, until="1970-01-01T00:31:00Z"), [(1, 1)])
+    assert_rows(load(3), [(3, 2)])
+    with pytest.raises(ValueError, match="grew after"):
+        load(4)
+
+
 def test_text_logs_load_by_date_with_a_quarantine(spark, tmp_path):
     logs, output = tmp_path / "logs", tmp_path / "output"
     logs.mkdir()

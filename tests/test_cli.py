@@ -3,6 +3,7 @@
 import pytest
 
 from roadpace.cli import LOAD_JOBS, STREAM_JOBS, build_parser, main
+from roadpace.plans.catalog import all_queries
 
 
 def test_from_generated_logs_to_a_report(spark, tmp_path, capsys):
@@ -12,6 +13,8 @@ def test_from_generated_logs_to_a_report(spark, tmp_path, capsys):
     assert "speed_difference" in capsys.readouterr().out
     main(["read", output, "alert_report"])
     assert "SpeedDrop: " in capsys.readouterr().out
+    main(["read", output, "alerts", "--save", str(tmp_path / "snapshot")])
+    assert spark.read.parquet(str(tmp_path / "snapshot")).first().speed_difference > 50
     with pytest.raises(SystemExit, match="alert_report"):
         main(["read", output, "no_such_table"])
 
@@ -21,6 +24,13 @@ def test_a_query_can_be_saved(spark, sample_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "bounds")).first().spans_window
 
 
+def test_queries_are_listed_and_described(capsys):
+    main(["queries"])
+    assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
+    main(["queries", "consumer_lag"])
+    assert "n_pending" in capsys.readouterr().out
+
+
 def test_parameters_are_read_by_their_types():
     parse = build_parser().parse_args
     assert parse(["replay-topic", "a", "b", "c", "--start", "0=5,1=7"]).start == {0: 5, 1: 7}

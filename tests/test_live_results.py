@@ -11,6 +11,7 @@ from roadpace.streaming.episodes import JamEpisodes
 from roadpace.streaming.landing import LandReadings
 from roadpace.streaming.moving import LiveMovingMeans
 from roadpace.streaming.sensors import SilentSensors
+from roadpace.streaming.windows import RouteMeans
 from tests.compare import assert_rows
 from tests.feeds import Feed
 from tests.tables import SECOND, awkward_rows, line_at, punctual
@@ -48,6 +49,17 @@ def test_slack_lets_windows_wait_for_a_disorderly_source(spark, tmp_path):
     assert feed.run([reading(0, 1, 1, [10.0], 1)], end_of_input=True).count() == 2
 
 
+@pytest.mark.parametrize(("forget_after_s", "first_mean"), [(None, 60.0), (120, 40.0)])
+def test_late_speeds_revise_a_window_unless_it_was_forgotten(
+    spark, tmp_path, forget_after_s, first_mean
+):
+    feed = Feed(spark, tmp_path, RouteMeans(forget_after_s=forget_after_s), "speed_events")
+    feed.run([(1, 30_000, 40.0), (1, 240_000, 10.0), (2, 300_000, 50.0)])
+    result = feed.run([(1, 31_000, 80.0), (1, 241_000, 30.0)])
+    expected = [(30, first_mean), (240, 20.0), (300, 50.0)]
+    assert_rows(result.selectExpr("unix_seconds(window_start)", "route_avg"), expected)
+
+
 def test_moving_means_are_written_once_and_idle_sensors_do_not_wait(spark, tmp_path):
     feed = Feed(spark, tmp_path, LiveMovingMeans(), "sensor_readings")
     assert_rows(feed.run([], [reading(0, 10, 1, [10.0], 10)]), [])

@@ -86,3 +86,11 @@ def test_a_keyed_table_without_time_does_not_pile_up_versions(store, rows):
 def test_writing_outside_a_commit_is_refused(store, rows):
     with pytest.raises(RuntimeError, match="only inside"):
         store.append("t", rows((1, "a")))
+
+
+def test_a_second_writer_cannot_hide_the_commit_of_the_first(spark, folder, store, rows):
+    stale = Store(spark, str(folder))
+    store.commit(lambda: store.append("t", rows((1, "first"))))
+    with pytest.raises(RuntimeError, match="another process"):
+        stale.commit(lambda: stale.append("t", rows((1, "second"))))
+    assert_rows(Store(spark, str(folder)).read("t"), [(1, "first")])

@@ -15,7 +15,7 @@ from roadpace.plans import jobs, records, streams
 from roadpace.plans.inputs import READINGS_SQL, window_sql
 from roadpace.sources.files import Location
 from roadpace.sources.store import Store
-from roadpace.streaming.closing import ClosedWindowMeans
+from roadpace.streaming.closing import ClosedWindowMeans, file_disorder_s
 from roadpace.streaming.episodes import JamEpisodes
 from roadpace.streaming.landing import DropResends, LandReadings
 from roadpace.streaming.moving import LiveJamAlerts, LiveMovingMeans
@@ -97,6 +97,16 @@ def test_rows_in_arrival_order_across_a_restart(spark, tmp_path, awkward_dir, jo
     assert_matches_sql(result, sql, awkward_dir)
 
 
+@pytest.mark.parametrize("shuffled", [False, True], ids=["in arrival order", "in any order"])
+def test_closing_windows_wait_for_the_measured_disorder(spark, tmp_path, awkward_dir, shuffled):
+    feed = Feed(spark, tmp_path, ClosedWindowMeans(), "sensor_readings")
+    for rows in thirds(awkward_rows()[feed.table], shuffled):
+        feed.deliver(rows)
+    feed.job = ClosedWindowMeans(disorder_s=file_disorder_s(spark, feed.source))
+    assert (feed.job.disorder_s > 0) == shuffled
+    assert_matches_sql(feed.run(end_of_input=True), streams.STREAM_TUMBLING_AVG_SQL, awkward_dir)
+
+
 def test_named_routes_across_a_restart(spark, tmp_path, awkward_dir):
     job = NamedRouteMeans(sites=f"{awkward_dir}/sensor_sites.parquet")
     result = run_with_restart(Feed(spark, tmp_path, job, "sensor_readings"), shuffled=True)
