@@ -15,11 +15,13 @@ from roadpace.jobs.loads import DailyTotals, ReplaceWindows, UpsertMeans
 from roadpace.jobs.log_files import load_logs, load_whole_files
 from roadpace.jobs.publishing import publish_readings
 from roadpace.jobs.topic_windows import ArrivalMeanJob, GroupedSpeedsJob, TumblingSpeedJob
+from roadpace.operators.offsets import start_offsets
 from roadpace.plans.catalog import all_queries
 from roadpace.session import build_session
 from roadpace.sources.store import Store
 from roadpace.sources.synthetic import SyntheticFeed
 from roadpace.sources.tables import read_parquet
+from roadpace.sources.topic import PARTITIONS, SENSOR_TOPIC
 from roadpace.streaming.closing import ClosedWindowMeans
 from roadpace.streaming.episodes import JamEpisodes
 from roadpace.streaming.landing import DropResends, LandReadings
@@ -98,12 +100,18 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    for name, job in STREAM_JOBS.items():
-        command = add(name, job, partial(_run_stream, job), "source", "output", "progress")
+    def add_stream(name: str, about: object, run: Command, *more: str) -> argparse.ArgumentParser:
+        command = add(name, about, run, "source", "output", "progress", *more)
         command.add_argument("--every-s", type=float, help="keep running, at this interval")
         command.add_argument("--batch-limit", type=int, help="files or offsets per micro-batch")
         command.add_argument("--end-of-input", action="store_true", help="emit what is held back")
-        _add_parameters(command, job)
+        return command
+
+    for name, job in STREAM_JOBS.items():
+        _add_parameters(add_stream(name, job, partial(_run_stream, job)), job)
+    command = add_stream("resume-topic", _resume_topic, _resume_topic, "commits", "group")
+    command.add_argument("--topic", default=SENSOR_TOPIC, help="default: %(default)s")
+    command.add_argument("--partitions", type=int, default=PARTITIONS, help="default: %(default)s")
     for name, job in LOAD_JOBS.items():
         command = add(name, job, partial(_run_loads, job), "source", "output")
         command.add_argument("--until", help="leave out slots that end after this ISO instant")
@@ -166,6 +174,13 @@ def _run_stream(job: type, spark: SparkSession, args: argparse.Namespace) -> Dat
     )
 
 
+def _resume_topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Deliver a topic from where a reader group left off, as a table of commits records it."""
+    commits = read_parquet(spark, args.commits, "offset_commits")
+    args.start = start_offsets(commits, args.group, args.topic)
+    return _run_stream(ReplayTopic, spark, args)
+
+
 def _run_loads(job: type, spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     readings = read_parquet(spark, args.source, "sensor_readings")
     return _configured(job, args).run(readings, args.output, args.until)

@@ -15,7 +15,8 @@ from roadpace.operators.alerts import (
 )
 from roadpace.operators.episodes import alert_blocks, fold_episodes, match_reports, upstream_spread
 from roadpace.operators.means import route_means
-from roadpace.plans.inputs import READINGS_SQL, frames_sql, valid_readings
+from roadpace.plans.inputs import valid_readings
+from roadpace.plans.shared_sql import READINGS_SQL, frames_sql
 from roadpace.sources.tables import read_table, table_path
 
 SWEPT_WIDTHS_S = (15, 30, 60)

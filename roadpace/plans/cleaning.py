@@ -13,7 +13,8 @@ from roadpace.operators.readings import (
     in_kmh,
     single_speeds,
 )
-from roadpace.plans.inputs import READINGS_SQL, parsed_sql, reading_speeds, valid_readings
+from roadpace.plans.inputs import reading_speeds, valid_readings
+from roadpace.plans.shared_sql import READINGS_SQL, parsed_sql
 from roadpace.sources.tables import read_table
 
 

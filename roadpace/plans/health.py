@@ -14,7 +14,8 @@ from roadpace.operators.health import (
 from roadpace.operators.means import sensor_means
 from roadpace.operators.readings import valid_speeds
 from roadpace.operators.stuck import stuck_runs
-from roadpace.plans.inputs import READINGS_SQL, valid_readings, window_sql
+from roadpace.plans.inputs import valid_readings
+from roadpace.plans.shared_sql import READINGS_SQL, window_sql
 from roadpace.sources.tables import read_table
 
 SWEPT_ALLOWANCES_S = (0, 5, 30, 120, 600)

@@ -6,13 +6,13 @@ from roadpace.jobs.anchored_route import AnchoredRouteJob
 from roadpace.jobs.line_frames import InstantRouteJob, JamAlertJob
 from roadpace.jobs.publishing import publish_readings
 from roadpace.jobs.topic_windows import ArrivalMeanJob, GroupedSpeedsJob, TumblingSpeedJob
-from roadpace.plans.inputs import (
+from roadpace.plans.inputs import stream_through
+from roadpace.plans.shared_sql import (
     ACCEPTED_SQL,
     SINGLE_SPEEDS_SQL,
     TOPIC_LINES_SQL,
     frames_sql,
     parsed_sql,
-    stream_through,
 )
 from roadpace.session import work_folder
 from roadpace.sources.tables import read_table

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpace.jobs.exports import save_table
 from roadpace.jobs.publishing import to_records
 from roadpace.operators.offsets import audit_trail, merge_feeds, pending_records, start_offsets
-from roadpace.plans.inputs import ACCEPTED_SQL, TOPIC_LINES_SQL, parsed_sql, stream_through
+from roadpace.plans.inputs import stream_through
+from roadpace.plans.shared_sql import ACCEPTED_SQL, TOPIC_LINES_SQL, parsed_sql
 from roadpace.session import work_folder
 from roadpace.sources.tables import read_table, table_path
 from roadpace.sources.topic import SENSOR_TOPIC, read_records, to_connector

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpace.operators.means import pooled_means, sensor_means
 from roadpace.operators.roads import bottlenecks, paths_to_exit, slow_regions, travel_times
-from roadpace.plans.inputs import EVENTS_SQL, event_means_sql, event_speeds
+from roadpace.plans.inputs import event_speeds
+from roadpace.plans.shared_sql import EVENTS_SQL, event_means_sql
 from roadpace.sources.tables import read_table
 
 

@@ -6,7 +6,8 @@ from roadpace.operators.changes import steady_stretches
 from roadpace.operators.clipping import clipped_means
 from roadpace.operators.means import sensor_means
 from roadpace.operators.series import carried_route_means, interpolate_gaps, smooth
-from roadpace.plans.inputs import event_means_sql, event_speeds
+from roadpace.plans.inputs import event_speeds
+from roadpace.plans.shared_sql import event_means_sql
 
 
 def route_avg_carried(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,8 @@ from roadpace.jobs.loads import DailyTotals, ReplaceWindows, UpsertMeans
 from roadpace.jobs.log_files import load_whole_files
 from roadpace.operators.means import means_by_window, roll_up, sensor_means
 from roadpace.operators.ordering import export_sorted
-from roadpace.plans.inputs import (
-    ACCEPTED_SQL,
-    EVENTS_SQL,
-    READINGS_SQL,
-    event_speeds,
-    parsed_sql,
-    reading_speeds,
-    valid_readings,
-    window_sql,
-)
+from roadpace.plans.inputs import event_speeds, reading_speeds, valid_readings
+from roadpace.plans.shared_sql import ACCEPTED_SQL, EVENTS_SQL, READINGS_SQL, parsed_sql, window_sql
 from roadpace.session import work_folder
 from roadpace.sources.synthetic import SyntheticFeed
 from roadpace.sources.tables import read_table

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpace.functions.times import epoch_us
-from roadpace.plans.inputs import (
+from roadpace.plans.inputs import stream_through
+from roadpace.plans.shared_sql import (
     EVENTS_SQL,
     READINGS_SQL,
     event_means_sql,
     frames_sql,
-    stream_through,
     window_sql,
 )
 from roadpace.sources.tables import table_path

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpace.operators.means import sensor_means
 from roadpace.operators.traffic import queue_heads, route_delays, speeding, traffic_states
-from roadpace.plans.inputs import EVENTS_SQL, event_means_sql, event_speeds, window_sql
+from roadpace.plans.inputs import event_speeds
+from roadpace.plans.shared_sql import EVENTS_SQL, event_means_sql, window_sql
 from roadpace.sources.tables import read_table
 
 

@@ -11,7 +11,6 @@ from roadpace.operators.anchored import (
 from roadpace.operators.means import (
     arrival_totals,
     count_readings,
-    gather_speeds,
     means_by_both_clocks,
     pooled_means,
     raw_means,
@@ -21,13 +20,8 @@ from roadpace.operators.means import (
     with_window_end,
 )
 from roadpace.operators.readings import single_speeds
-from roadpace.plans.inputs import (
-    READINGS_SQL,
-    SINGLE_SPEEDS_SQL,
-    reading_speeds,
-    valid_readings,
-    window_sql,
-)
+from roadpace.plans.inputs import reading_speeds, valid_readings
+from roadpace.plans.shared_sql import READINGS_SQL, SINGLE_SPEEDS_SQL, window_sql
 from roadpace.sources.tables import read_table
 
 
@@ -50,18 +44,19 @@ FROM single GROUP BY ALL"""
 
 
 def tumbling_collect_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's speeds in km/h per 30-second window, ascending.
+    """All of each sensor's speeds in km/h per 30-second window, as a tally.
 
-    It is the stored-table form of ``grouped_speeds_job``. One row per window and sensor with valid
-    readings; equal speeds are all kept.
+    It is the stored-table form of ``grouped_speeds_job``, for windows too full for one list. One
+    row per window, sensor and distinct ``speed_kmh``, which ``n_speeds`` vehicles drove.
+    ``gather_speeds`` turns any part of it into lists.
     """
-    return with_window_end(gather_speeds(tally_speeds(reading_speeds(spark, data_dir))))
+    return with_window_end(tally_speeds(reading_speeds(spark, data_dir)))
 
 
 TUMBLING_COLLECT_SPEEDS_SQL = f"""
 WITH {READINGS_SQL}
 SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, sensor_id,
-       count(*) AS n_speeds, list(kmh ORDER BY kmh) AS speeds_kmh
+       kmh AS speed_kmh, count(*) AS n_speeds
 FROM single GROUP BY ALL"""
 
 

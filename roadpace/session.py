@@ -18,7 +18,19 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch runs the same plans as the one before; these let it reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
+# A stream's state lives on disk rather than on the executors' heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_FEWEST_CLUSTER_PARTITIONS = 200
 
 
 def build_session(
@@ -26,7 +38,23 @@ def build_session(
 ) -> SparkSession:
     """Start a session with the recommended settings; ``spark-submit`` picks the master if unset."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark.conf.set(_PARTITIONS, spark.conf.get(_PARTITIONS, _fitting_partitions(spark)))
+    return spark
+
+
+@contextmanager
+def streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset about state, for the queries started inside."""
+    defaults = {**_STATE_SETTINGS, _PARTITIONS: _fitting_partitions(spark)}
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, defaults[setting])
+    try:
+        yield
+    finally:
+        for setting in unset:
+            spark.conf.unset(setting)
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -38,7 +66,7 @@ def work_folder(spark: SparkSession, name: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="roadpace-"))
         shared = context.getCheckpointDir()
@@ -78,3 +106,13 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def _fitting_partitions(spark: SparkSession) -> str:
+    """One partition per core, with a floor for a cluster that may not have its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    return str(cores if _is_local(spark) else max(cores, _FEWEST_CLUSTER_PARTITIONS))

@@ -37,7 +37,11 @@ _UPSERTS_BETWEEN_REWRITES = 16
 
 @dataclass
 class _Layout:
-    """What a reader must know about a table. Commits before ``since`` no longer count."""
+    """What a reader must know about a table.
+
+    Commits before ``since`` no longer count. ``revisions`` is the number of later ones that may
+    have written a key again; without any, reading the table needs no shuffle.
+    """
 
     schema: dict
     file_format: str
@@ -45,7 +49,7 @@ class _Layout:
     time: str | None
     partition_by: list[str]
     since: int
-    writes: int
+    revisions: int = 0
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -118,6 +122,11 @@ class Store:
         """Add the column ``line`` to a plain-text report."""
         self._write(report, lines.select("line", *partition_by), "text", (), None, partition_by)
 
+    def insert(self, table: str, rows: DataFrame, key: Sequence[str], time: str) -> None:
+        """Add rows to a table with a key, given that it holds none of their keys yet."""
+        rows = _versioned(rows, self._open_version(), removed=False)
+        self._write(table, rows, "parquet", key, time, ())
+
     def upsert(
         self,
         table: str,
@@ -136,9 +145,11 @@ class Store:
             removals = _versioned(instead_of.select(*rows.columns), version, removed=True)
             changes = _latest(changes.unionByName(removals), key)
         layout = self._layouts.get(table)
-        if layout and time is None and layout.writes >= _UPSERTS_BETWEEN_REWRITES:
-            changes = _latest(changes.unionByName(self._scan(table, None)), key)
-            self.start_over(table)
+        if layout:
+            layout.revisions += 1
+            if time is None and layout.revisions >= _UPSERTS_BETWEEN_REWRITES:
+                changes = _latest(changes.unionByName(self._scan(table, None)), key)
+                self.start_over(table)
         self._write(table, changes, "parquet", key, time, ())
 
     def replace(
@@ -230,8 +241,8 @@ class Store:
         writer = rows.withColumns(folders).write.partitionBy(*partition_by, *folders)
         writer.mode("append").format(file_format).save(f"{self._folder.path}/{table}")
         schema = rows.schema.jsonValue()
-        first = _Layout(schema, file_format, list(key), time, list(partition_by), version, 0)
-        self._layouts.setdefault(table, first).writes += 1
+        first = _Layout(schema, file_format, list(key), time, list(partition_by), version)
+        self._layouts.setdefault(table, first)
 
     def _folders(self, table: str, hours: Collection[int] | None, commit: str) -> list[str]:
         layout = self._layouts[table]
@@ -263,7 +274,7 @@ class Store:
         layout = self._layouts[table]
         if not layout.key:
             return rows
-        return _without_removed(_latest(rows, layout.key) if layout.writes > 1 else rows)
+        return _without_removed(_latest(rows, layout.key) if layout.revisions else rows)
 
 
 def _version(commit: str) -> int:

@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roadpace.session import streaming_defaults
 from roadpace.sources.files import Location
 from roadpace.sources.store import Store, no_rows
 from roadpace.sources.tables import stream_parquet
@@ -16,14 +17,6 @@ from roadpace.sources.topic import SENSOR_TOPIC, stream_records
 
 logger = logging.getLogger(__name__)
 
-# Unless the session says otherwise, state lives on disk rather than on the executors' heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True, kw_only=True)
 class StreamJob(ABC):
@@ -79,8 +72,6 @@ class StreamJob(ABC):
         """
         store = Store(spark, output)
         self._check_resumable(store, progress)
-        for setting, value in _STATE_SETTINGS.items():
-            spark.conf.set(setting, spark.conf.get(setting, value))
         stream = self.transform(self.read(spark, source, batch_limit))
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -98,7 +89,8 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)
-        query = writer.outputMode(self.output_mode).foreachBatch(commit_batch).start()
+        with streaming_defaults(spark):
+            query = writer.outputMode(self.output_mode).foreachBatch(commit_batch).start()
         try:
             self.wait(query)
         finally:

@@ -53,7 +53,7 @@ class _SettledFrames(ReadingsJob):
         stragglers = self._behind_frontier(store)
         results = self._advance(store, frontier_ms)
         if stragglers is None:
-            store.upsert(self.table, results, SPEED_KEY, "block_start")
+            store.insert(self.table, results, SPEED_KEY, "block_start")
         else:
             self._correct(store, results, stragglers)
 
@@ -62,7 +62,7 @@ class _SettledFrames(ReadingsJob):
         last_ms = store.state["last_ms"]
 
         def flush() -> None:
-            store.upsert(self.table, self._advance(store, last_ms + 1), SPEED_KEY, "block_start")
+            store.insert(self.table, self._advance(store, last_ms + 1), SPEED_KEY, "block_start")
 
         if last_ms is not None and last_ms >= store.state["frontier_ms"]:
             store.commit(flush)

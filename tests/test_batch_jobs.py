@@ -14,7 +14,7 @@ from roadpace.jobs.topic_windows import ArrivalMeanJob
 from roadpace.operators.means import sensor_means
 from roadpace.operators.readings import usable_events
 from roadpace.plans import cleaning, jobs, storage
-from roadpace.plans.inputs import event_means_sql
+from roadpace.plans.shared_sql import event_means_sql
 from roadpace.sources.files import Location
 from roadpace.sources.store import Store
 from roadpace.sources.tables import read_table

@@ -4,6 +4,9 @@ import pytest
 
 from roadpace.cli import LOAD_JOBS, STREAM_JOBS, build_parser, main
 from roadpace.plans.catalog import all_queries
+from roadpace.plans.records import REPLAY_GROUP, RESUME_TOPIC_SQL
+from roadpace.sources.tables import table_path
+from tests.compare import assert_matches_sql
 
 
 def test_from_generated_logs_to_a_report(spark, tmp_path, capsys):
@@ -24,6 +27,13 @@ def test_a_query_can_be_saved(spark, sample_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "bounds")).first().spans_window
 
 
+def test_a_topic_resumes_from_a_groups_commits(spark, awkward_dir, tmp_path):
+    topic, commits = (table_path(awkward_dir, name) for name in ("topic_records", "offset_commits"))
+    output, progress, saved = (str(tmp_path / name) for name in ("output", "progress", "saved"))
+    main(["resume-topic", topic, output, progress, commits, REPLAY_GROUP, "--save", saved])
+    assert_matches_sql(spark.read.parquet(saved), RESUME_TOPIC_SQL, awkward_dir)
+
+
 def test_queries_are_listed_and_described(capsys):
     main(["queries"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

@@ -14,7 +14,8 @@ from roadpace.learning.jams import score_jams
 from roadpace.learning.profiles import cluster_profiles
 from roadpace.plans import estimates
 from roadpace.plans.estimates import DEFAULT_TRAIN_UNTIL
-from roadpace.plans.inputs import EVENTS_SQL, event_means_sql, event_speeds
+from roadpace.plans.inputs import event_speeds
+from roadpace.plans.shared_sql import EVENTS_SQL, event_means_sql
 from roadpace.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.tables import SECOND, frame

@@ -14,7 +14,7 @@ from roadpace.jobs.publishing import encode_readings
 from roadpace.operators.lines import is_accepted, parse_lines, rewrite_in_kmh
 from roadpace.operators.offsets import audit_trail
 from roadpace.plans import cleaning
-from roadpace.plans.inputs import ACCEPTED_SQL, parsed_sql
+from roadpace.plans.shared_sql import ACCEPTED_SQL, parsed_sql
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.tables import SECOND, frame
 

@@ -15,7 +15,7 @@ from roadpace.operators.means import sensor_means
 from roadpace.operators.readings import usable_events
 from roadpace.operators.series import smooth
 from roadpace.plans import series
-from roadpace.plans.inputs import EVENTS_SQL, event_means_sql, window_sql
+from roadpace.plans.shared_sql import EVENTS_SQL, event_means_sql, window_sql
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.tables import frame
 

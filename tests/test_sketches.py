@@ -11,7 +11,7 @@ from roadpace.operators.sketches import (
     route_summaries,
 )
 from roadpace.plans import estimates
-from roadpace.plans.inputs import EVENTS_SQL, window_sql
+from roadpace.plans.shared_sql import EVENTS_SQL, window_sql
 from tests.compare import rows_of, run_sql
 from tests.tables import frame
 

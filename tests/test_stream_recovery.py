@@ -12,7 +12,7 @@ from roadpace.jobs.anchored_route import AnchoredRouteJob
 from roadpace.jobs.line_frames import InstantRouteJob, JamAlertJob
 from roadpace.jobs.topic_windows import ArrivalMeanJob, GroupedSpeedsJob, TumblingSpeedJob
 from roadpace.plans import jobs, records, streams
-from roadpace.plans.inputs import READINGS_SQL, window_sql
+from roadpace.plans.shared_sql import READINGS_SQL, window_sql
 from roadpace.sources.files import Location
 from roadpace.sources.store import Store
 from roadpace.streaming.closing import ClosedWindowMeans, file_disorder_s

@@ -138,3 +138,16 @@ def test_a_heap_of_equal_rows_is_spread_and_any_number_of_chunks_may_be_crowded(
     )
     expected = [(*at, *means) for at, _, *means in brute_force(rows, 10)]
     assert_rows(moving_ranges(table, Series(10, crowded_rows=12)), expected)
+
+
+@pytest.mark.parametrize(
+    ("ts_ms", "seq"),
+    [("id * 1000", "id"), ("0L", "id * id * id"), ("0L", "0L")],
+    ids=["over hours", "in one millisecond", "as copies of one row"],
+)
+def test_no_task_gets_most_of_a_busy_sensor(spark, many_partitions, ts_ms, seq):
+    columns = "1 AS sensor_id", f"{ts_ms} AS ts_ms", f"{seq} AS seq", "array(50D) AS speeds_kmh"
+    flood = spark.range(60_000, numPartitions=1).selectExpr(*columns)
+    means = moving_means(flood, Series(crowded_rows=1_000)).where("moving_mean = 50")
+    per_task = [n for _, n in means.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_000 and max(per_task) < 60_000 / 3
