@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.columns import ColumnOrName, as_column
 
+# Sensors measure in m/s, and results are in km/h.
 KMH_PER_MPS = 3.6
 
 

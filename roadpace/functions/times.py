@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.columns import ColumnOrName, as_column
 
+# The default width of windows and of trailing frames.
 WINDOW_S = 30
+
 HOUR_S = 3_600
 DAY_S = 86_400
 MS_PER_S = 1_000

@@ -32,7 +32,7 @@ def load_logs(spark: SparkSession, folder: str, output: str) -> DataFrame:
 def load_whole_files(lines: DataFrame, output: str) -> DataFrame:
     """Load the accepted lines of each file in which no line is malformed, and none of the others.
 
-    Files that were loaded before are passed over, while refused ones are judged again. Returns the
+    Files that were loaded before are passed over, while refused ones are checked again. Returns the
     table ``files``, which has the verdict on every file and where a refused one first fails.
     """
     store = Store(lines.sparkSession, output)
@@ -41,7 +41,7 @@ def load_whole_files(lines: DataFrame, output: str) -> DataFrame:
 
     def load() -> None:
         with cached(parse_lines(lines).drop("line_text")) as parsed:
-            store.upsert("files", _judge_files(parsed), ["file_name"])
+            store.upsert("files", _check_files(parsed), ["file_name"])
             sound = store.written("files").where("loaded")
             accepted = parsed.where(is_accepted()).drop("error")
             _append_readings(store, accepted.join(sound, "file_name", "left_semi"))
@@ -50,7 +50,7 @@ def load_whole_files(lines: DataFrame, output: str) -> DataFrame:
     return store.read("files")
 
 
-def _judge_files(parsed: DataFrame) -> DataFrame:
+def _check_files(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("file_name").agg(
         F.expr("count(*) AS n_lines"),
         F.expr("count(error) AS n_malformed"),

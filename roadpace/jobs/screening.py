@@ -16,7 +16,8 @@ def screen(
     """Write lines with an ``error`` to ``quarantine`` as they came, and ``use`` the others.
 
     ``use`` gets their readings and the columns ``carry``. The source is read and parsed once, and
-    the raw text is cached only for the few lines that need it.
+    the raw text is cached only for the few lines that need it. Those are gathered into a few files
+    rather than one per task.
     """
     raw = [name for name in parsed.columns if name not in (*READING, "error")]
     evidence = {name: F.expr(f"nvl2(error, {name}, NULL)") for name in raw if name not in carry}
@@ -24,6 +25,6 @@ def screen(
         failed = rows.where("error IS NOT NULL").selectExpr(*raw, "error AS reason")
         side_by_side(
             store.spark,
-            lambda: store.append("quarantine", failed),
+            lambda: store.append("quarantine", failed.hint("rebalance")),
             lambda: use(rows.where("error IS NULL").select(*carry, *READING)),
         )

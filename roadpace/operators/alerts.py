@@ -12,6 +12,7 @@ from roadpace.operators.readings import single_speeds
 from roadpace.operators.running import Measure
 from roadpace.operators.trailing import Series, moving_means, moving_ranges, trailing_totals
 
+# The widest range of moving means in a frame that does not yet raise an alert.
 JAM_THRESHOLD_KMH = 20.0
 
 _SPEED = ("seq", "pos", "ts_ms", "sensor_id")

@@ -27,7 +27,10 @@ def alert_blocks(alerts: DataFrame, gap_s: int = WINDOW_S) -> DataFrame:
 
 
 def fold_episodes(blocks: DataFrame, gap_s: int = WINDOW_S) -> DataFrame:
-    """Join alert blocks into episodes, in which successive alerts are under ``gap_s`` apart."""
+    """Join alert blocks into episodes, in which successive alerts are under ``gap_s`` apart.
+
+    A sensor has at most one block per ``gap_s`` however many alerts it raises, so none is heavy.
+    """
     in_time = Window.partitionBy("sensor_id").orderBy("start_ms")
     continues = F.col("start_ms") - F.lag("end_ms").over(in_time) < gap_s * MS_PER_S
     return (

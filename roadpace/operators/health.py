@@ -39,8 +39,9 @@ def delay_profile(
 ) -> DataFrame:
     """Per sensor, exact percentiles of arrival minus own time, and counts of suspect delays.
 
-    A histogram per sensor tells in which bin each wanted rank lies. Only the distinct delays of
-    those bins are then sorted, and a bin has at most 65,536 of them.
+    A histogram per sensor, with about 15 bins to a second of delay, tells in which bin each wanted
+    rank lies. Only the distinct delays of those bins are then sorted, and a bin has at most 65,536
+    of them. Neither grows with the number of readings that a sensor sends.
     """
     delays = (
         readings.where("ts IS NOT NULL AND sensor_id IS NOT NULL")
@@ -164,7 +165,10 @@ def active_spans(readings: DataFrame, silence_s: int) -> DataFrame:
 
 
 def silences_between(spans: DataFrame, silence_s: int) -> DataFrame:
-    """The gaps of more than ``silence_s`` between a sensor's active spans, which may overlap."""
+    """The gaps of more than ``silence_s`` between a sensor's active spans, which may overlap.
+
+    A sensor has about one span per ``silence_s`` however much it sends, so none is heavy.
+    """
     earlier = (
         Window.partitionBy("sensor_id")
         .orderBy("first_ts")

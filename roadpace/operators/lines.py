@@ -30,7 +30,7 @@ def parse_lines(
 
     ``error`` is null for a well-formed line. Otherwise it is the first of ``too_short``,
     ``bad_time``, ``bad_speed`` and, with ``integer_ids``, ``bad_sensor``; the reading is then
-    null. Speeds stay in m/s and are not judged. With ``strict``, a malformed line fails the query.
+    null. Speeds stay in m/s and are not checked. With ``strict``, a malformed line fails the query.
     """
     sensor_id = wire.read_integer_id("sensor_id") if integer_ids else F.col("sensor_id")
     error = (

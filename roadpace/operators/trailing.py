@@ -204,11 +204,13 @@ def _in_lanes(chunks: DataFrame, crowds: DataFrame, series: Series) -> DataFrame
     chunk = [*series.key, "chunk"]
     (n_rows,) = crowds.agg(F.sum("n_rows")).first()
     n_lanes = math.ceil(n_rows / series.crowded_rows)
-    order = [*chunk, series.time_ms, *series.order, "copy"]
+    order = [*chunk, series.time_ms, *series.order]
+    # ``copy`` tells equal rows apart. Sorting first gives a retried task the same numbers.
     lanes = (
         chunks.join(crowds, chunk, "left_semi")
+        .sortWithinPartitions(*order)
         .withColumn("copy", F.monotonically_increasing_id())
-        .repartitionByRange(n_lanes, *order)
+        .repartitionByRange(n_lanes, *order, "copy")
         .withColumn("lane", F.spark_partition_id())
     )
     return materialize(lanes.drop("copy"), "lanes")

@@ -23,7 +23,7 @@ def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One bad line must not stop a load, so it gets an ``error`` (``too_short``, ``bad_time`` or
     ``bad_speed``) and a null reading. One row per ``line_id``. The sensor stays text as sent, and
-    speeds stay in m/s, unjudged. To fail instead, call ``parse_lines`` with ``strict``.
+    speeds stay in m/s, unchecked. To fail instead, call ``parse_lines`` with ``strict``.
     """
     parsed = parse_lines(read_table(spark, data_dir, "sensor_lines"))
     return parsed.select("line_id", "ts", "sensor_id", "speeds", "error")

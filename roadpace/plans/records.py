@@ -45,7 +45,7 @@ def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor topic streamed from its beginning, each record once and as text.
 
     A new reader starts this way. One row per ``partition_no`` and ``record_offset``; lines are not
-    parsed or judged.
+    parsed or checked.
     """
     return stream_through(ReplayTopic(), spark, data_dir, "topic_records")
 

@@ -33,7 +33,7 @@ FROM means JOIN sensor_sites USING (sensor_id) WHERE limit_kmh > 0 QUALIFY place
 def route_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's travel time every five minutes, over the stretches that reported.
 
-    Drivers ask for minutes rather than speeds. One row per ``route_id`` and ``window_start``.
+    People ask for minutes rather than speeds. One row per ``route_id`` and ``window_start``.
     Silent stretches are not guessed at, so compare ``covered_m`` with the whole length ``route_m``
     before quoting ``travel_s``.
     """

@@ -51,7 +51,7 @@ FROM driven GROUP BY ALL"""
 
 
 def speeding_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where drivers ignore the limit, to decide where to enforce it.
+    """Where motorists ignore the limit, to decide where to enforce it.
 
     One row per sensor with a limit and usable speeds: its vehicles, those above the limit, those
     more than 10 and 20 km/h above it, and ``speeding_share``.

@@ -193,13 +193,16 @@ class Store:
         hours = {int(_folder_value(folder)) for folder in folders}
         return self.read(table, [hour for hour in hours if hour >= epoch_s // HOUR_S])
 
+    def read_around(self, table: str, others: DataFrame) -> DataFrame:
+        """The current rows in the hours that ``others`` fall in, and within their range of time."""
+        return self._current(table, self._scan_around(table, others))
+
     def lookup(self, table: str, wanted: DataFrame) -> DataFrame:
         """The current rows that equal a row of ``wanted`` in all of its columns.
 
         These columns must include those of the table's time and must not change under a key.
         """
-        time = self._layouts[table].time
-        rows = self._scan(table, hours_of(wanted, time) if time else None)
+        rows = self._scan_around(table, wanted)
         return self._current(table, rows.join(wanted.distinct(), wanted.columns, "left_semi"))
 
     def written(self, table: str) -> DataFrame:
@@ -270,6 +273,20 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", f"{self._folder.path}/{table}")
         return reader.format(layout.file_format).load(folders).select(*schema.names)
 
+    def _scan_around(self, table: str, others: DataFrame) -> DataFrame:
+        """Prune folders by hour, and the files of earlier batches by their Parquet statistics."""
+        time = self._layouts[table].time
+        if time is None:
+            return self._scan(table, None)
+        micros = F.unix_micros(F.expr(time))
+        per_hour = others.groupBy(window_index(F.expr(time), HOUR_S))
+        spans = per_hour.agg(F.min(micros), F.max(micros)).collect()
+        if not spans:
+            return self._scan(table, [])
+        hours, firsts, lasts = zip(*spans, strict=True)
+        bounds = (F.timestamp_micros(F.lit(bound)) for bound in (min(firsts), max(lasts)))
+        return self._scan(table, hours).where(F.expr(time).between(*bounds))
+
     def _current(self, table: str, rows: DataFrame) -> DataFrame:
         layout = self._layouts[table]
         if not layout.key:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.times import utc_date
 from roadpace.operators.offsets import PARTITION, POSITION, offset_coverage
-from roadpace.sources.store import Store, hours_of
+from roadpace.sources.store import Store
 from roadpace.sources.topic import PARTITIONS, decode_records, stream_records
 from roadpace.streaming.job import StreamJob, TopicJob
 
@@ -15,18 +15,18 @@ from roadpace.streaming.job import StreamJob, TopicJob
 def _not_yet_stored(store: Store, records: DataFrame) -> DataFrame:
     """Each record once, unless the table ``records`` has it.
 
-    A repeat has its original's ``record_ts``, so only the positions in those hours are read.
+    A repeat has its original's ``record_ts``, so only the positions from that time are read.
     """
     unique = records.distinct()
     if not store.has("records"):
         return unique
-    stored = _read_records(store, hours_of(records, "record_ts"))
+    stored = _with_topic(store.read_around("records", records))
     return unique.join(stored, list(POSITION), "left_anti")
 
 
-def _read_records(store: Store, hours: list[int] | None = None) -> DataFrame:
+def _with_topic(stored: DataFrame) -> DataFrame:
     # Spark reads an empty partition value back as null, which a topic never is.
-    return store.read("records", hours).fillna("", ["topic"])
+    return stored.fillna("", ["topic"])
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -42,7 +42,7 @@ class ArchiveRecords(StreamJob):
 
     def result(self, store: Store) -> DataFrame:
         """What the archive holds and lacks per partition."""
-        return offset_coverage(_read_records(store))
+        return offset_coverage(_with_topic(store.read("records")))
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -1,5 +1,8 @@
 """Output folders: commits are all or nothing, the last write wins, and nothing is deleted."""
 
+import re
+from functools import partial
+
 import pytest
 
 from roadpace.sources.store import Store
@@ -41,6 +44,24 @@ def test_reads_by_time_open_only_their_hours(store, rows):
     assert_rows(store.read("t", []), [])
 
 
+def test_a_lookup_pushes_its_range_of_time_into_the_scan(spark, store, capsys):
+    seconds = spark.range(100).selectExpr("timestamp_seconds(id) AS ts", "id")
+    store.commit(lambda: store.append("t", seconds, "ts"))
+    found = store.lookup("t", seconds.where("id IN (40, 42)").select("ts"))
+    assert_rows(found.select("id"), [(40,), (42,)])
+    found.explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts", capsys.readouterr().out)
+
+
+def test_inserted_rows_are_read_without_a_shuffle_until_one_is_revised(store, rows, capsys):
+    for hour in (1, 2):
+        store.commit(partial(store.insert, "t", rows((hour, "first")), ["hour"], TIME))
+    store.read("t").explain()
+    assert "Exchange" not in capsys.readouterr().out
+    store.commit(lambda: store.upsert("t", rows((1, "revised")), ["hour"], TIME))
+    assert_rows(store.read("t"), [(1, "revised"), (2, "first")])
+
+
 def test_replacing_a_group_removes_its_rows_that_are_not_written_again(store, rows):
     key, first_hour = ["hour", "word"], rows((1, "")).select("hour")
     store.commit(lambda: store.upsert("t", rows((1, "a"), (1, "b"), (2, "c")), key, TIME))
