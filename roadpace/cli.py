@@ -65,6 +65,16 @@ LOAD_JOBS = {
     "daily-totals": DailyTotals,
 }
 
+_ARGUMENTS = {
+    "source": "the input: a file, a folder, or kafka://host:port for a topic",
+    "output": "the folder of the job's tables and reports",
+    "progress": "the folder of the stream's checkpoint",
+    "destination": "where the result goes",
+    "commits": "the Parquet table of the readers' commits",
+    "group": "the name of the reader group",
+    "table": "the name of the table or report",
+}
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
@@ -91,10 +101,15 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
 
     def add(name: str, about: object, run: Command, *locations: str) -> argparse.ArgumentParser:
-        text = inspect.getdoc(about)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        text = _description(about)
+        command = commands.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for location in locations:
-            command.add_argument(location)
+            command.add_argument(location, help=_ARGUMENTS[location])
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         command.add_argument("--save", help="a new folder for the result, as plain Parquet")
         command.set_defaults(run=run)
@@ -133,6 +148,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _description(about: object) -> str:
+    """A command's docstring, and those of the base classes from which a job has parameters."""
+    bases = about.__mro__[1:] if inspect.isclass(about) else ()
+    with_parameters = [
+        base for base in bases if dataclasses.is_dataclass(base) and dataclasses.fields(base)
+    ]
+    return "\n\n".join(map(inspect.getdoc, [about, *with_parameters]))
+
+
 def _limit(text: str) -> float | None:
     return None if text == "none" else float(text)
 
@@ -227,8 +251,8 @@ def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files of a stopped job's output, and list the folders no longer needed."""
+    """Merge the small files of a stopped job's output, and list the paths no longer needed."""
     store = Store(spark, args.output)
     for table in store.tables:
         store.commit(partial(store.compact, table))
-    print(*store.obsolete_folders(), sep="\n")
+    print(*store.obsolete_folders(), *store.obsolete_markers(), sep="\n")

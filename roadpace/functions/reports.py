@@ -8,14 +8,21 @@ from roadpace.functions.times import iso_instant
 
 # The layouts that readers of the reports expect.
 SENSOR_LINE = "Average for %s: %s"
+INTERVAL_LINE = "Time: %s, Average for %s: %s"
 ROUTE_LINE = "Time: %s, Average: %s"
 MOVING_MEAN_LINE = "AverageSpeed: %s;%s;%s"
 ALERT_LINE = "SpeedDrop: %s;%s;%s;%s;%s"
 
 
-def sensor_line(mean: ColumnOrName = "avg_speed") -> Column:
+def sensor_line() -> Column:
     """A sensor's mean speed."""
-    return F.format_string(SENSOR_LINE, "sensor_id", mean).alias("line")
+    return F.format_string(SENSOR_LINE, "sensor_id", "avg_speed").alias("line")
+
+
+def interval_line() -> Column:
+    """A sensor's raw mean in m/s, with the start of the interval in which the speeds arrived."""
+    start = iso_instant("window_start")
+    return F.format_string(INTERVAL_LINE, start, "sensor_id", "avg_mps").alias("line")
 
 
 def route_line(ts: ColumnOrName = "window_start") -> Column:

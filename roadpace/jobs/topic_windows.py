@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.functions.reports import route_line, sensor_line
+from roadpace.functions.reports import interval_line, route_line, sensor_line
 from roadpace.functions.times import WINDOW_S
 from roadpace.jobs.screening import screen
 from roadpace.operators.lines import read_fields
@@ -85,7 +85,8 @@ class ArrivalMeanJob(TopicJob):
 
     Nothing is cleaned or converted, and a line's own time is ignored. Only records without
     readable speeds are skipped; ``audit`` lists those too. Windows follow the broker's timestamps
-    rather than the job's clock, so a replay gives the same means.
+    rather than the job's clock, so a replay gives the same means. Writes the table
+    ``sensor_means``, and a line in ``sensor_report`` whenever a mean appears or changes.
     """
 
     width_s: int = WINDOW_S
@@ -97,7 +98,7 @@ class ArrivalMeanJob(TopicJob):
         totals = arrival_totals(speeds, "record_ts", self.width_s)
         merge_sensor_means(store, totals, F.expr("sum(n_readings) AS n_readings"))
         changed = raw_means(store.written("sensor_means"))
-        store.append_text("sensor_report", changed.select(sensor_line("avg_mps")))
+        store.append_text("sensor_report", changed.select(interval_line()))
 
     def result(self, store: Store) -> DataFrame:
         means = raw_means(store.read("sensor_means")).withColumnRenamed("n_readings", "n_lines")

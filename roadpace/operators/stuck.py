@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpace.operators.readings import single_speeds
+from roadpace.session import shuffle_partitions
 
 
 def stuck_runs(readings: DataFrame, min_speeds: int = 10) -> DataFrame:
@@ -38,7 +39,7 @@ def stuck_runs(readings: DataFrame, min_speeds: int = 10) -> DataFrame:
 
 def _in_pieces(readings: DataFrame) -> DataFrame:
     """Cut the order of sensor, time and ``seq`` into ranges, numbered ``piece``, one per task."""
-    n_pieces = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_pieces = shuffle_partitions(readings.sparkSession)
     return (
         readings.select("sensor_id", "ts", "seq", "speeds")
         .repartitionByRange(n_pieces, "sensor_id", "ts", "seq")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.operators.running import Measure, resume_scan, scan_groups, totals_by
-from roadpace.session import materialize
+from roadpace.session import materialize, shuffle_partitions
 
 CROWDED_ROWS = 2_000_000
 
@@ -37,6 +37,8 @@ _BLOCKS_PER_CHUNK = 16
 _SAMPLED_ROWS_PER_CROWD = 200
 # A longer list of crowded chunks is joined as a table instead of being broadcast.
 _BROADCAST_CROWDS = 100_000
+# Lanes are hashed to shuffle partitions, and more of them would not even those out any further.
+_LANES_PER_PARTITION = 8
 # Rows are cut into parts of this many values, each in a column of its own. Arithmetic on columns
 # compiles, whereas functions over arrays are interpreted, and there are fewer parts than values.
 _PART_VALUES = 6
@@ -203,7 +205,8 @@ def _in_lanes(chunks: DataFrame, crowds: DataFrame, series: Series) -> DataFrame
     """
     chunk = [*series.key, "chunk"]
     (n_rows,) = crowds.agg(F.sum("n_rows")).first()
-    n_lanes = math.ceil(n_rows / series.crowded_rows)
+    most_lanes = _LANES_PER_PARTITION * shuffle_partitions(chunks.sparkSession)
+    n_lanes = min(math.ceil(n_rows / series.crowded_rows), most_lanes)
     order = [*chunk, series.time_ms, *series.order]
     # ``copy`` tells equal rows apart. Sorting first gives a retried task the same numbers.
     lanes = (

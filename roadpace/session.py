@@ -84,6 +84,11 @@ def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start from."""
+    return int(spark.conf.get(_PARTITIONS))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread input that comes in too few pieces to occupy the cores, before costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

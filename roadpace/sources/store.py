@@ -224,6 +224,12 @@ class Store:
             if not self._counts(table, _folder_value(folder))
         ]
 
+    def obsolete_markers(self) -> list[str]:
+        """Markers of the commits from before every table was last rewritten."""
+        oldest = min((layout.since for layout in self._layouts.values()), default=0)
+        names = (name for version, name in self._commits.items() if version < oldest)
+        return [f"{self._folder.path}/_commits/{name}.json" for name in names]
+
     def _open_version(self) -> int:
         if self._open is None:
             raise RuntimeError("tables can be changed only inside Store.commit")

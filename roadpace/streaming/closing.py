@@ -1,6 +1,6 @@
 """Window means that are emitted once, when a watermark closes their window."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,12 +24,13 @@ class ClosedWindowMeans(ReadingsJob):
 
     A window closes when the receiver's clock is ``lateness_s`` past its end; readings that arrive
     from then on are dropped. ``disorder_s`` is how far the source may hand over readings out of
-    their order of arrival; see ``file_disorder_s``. It delays the output but does not change it.
+    their order of arrival; see ``file_disorder_s``. It delays the output but does not change it,
+    so a restart may raise it.
     """
 
     width_s: int = WINDOW_S
     lateness_s: int = MAX_DELAY_S
-    disorder_s: int = 0
+    disorder_s: int = field(default=0, compare=False)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         in_time = stream.where(~missed_its_window(self.width_s, self.lateness_s))

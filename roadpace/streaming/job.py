@@ -3,7 +3,7 @@
 import json
 import logging
 from abc import ABC, abstractmethod
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, fields
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,7 +103,9 @@ class StreamJob(ABC):
         return self.result(store)
 
     def _identity(self) -> str:
-        return json.dumps([type(self).__name__, asdict(self)], sort_keys=True)
+        """The job and the parameters that shape its result, which a restart must keep."""
+        fixed = {field.name: getattr(self, field.name) for field in fields(self) if field.compare}
+        return json.dumps([type(self).__name__, fixed], sort_keys=True)
 
     def _check_resumable(self, store: Store, progress: str) -> None:
         """Refuse a start that would mix parameters, or lose or recount input."""

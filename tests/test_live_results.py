@@ -49,6 +49,15 @@ def test_slack_lets_windows_wait_for_a_disorderly_source(spark, tmp_path):
     assert feed.run([reading(0, 1, 1, [10.0], 1)], end_of_input=True).count() == 2
 
 
+def test_a_restart_may_allow_more_disorder(spark, tmp_path):
+    feed = Feed(spark, tmp_path, ClosedWindowMeans(), "sensor_readings")
+    feed.run([reading(0, 1, 1, [10.0], 1)])
+    feed.job = ClosedWindowMeans(disorder_s=100)
+    ahead, behind = reading(2, 100, 1, [10.0], 100), reading(1, 2, 1, [20.0], 2)
+    result = feed.run([ahead], [behind], end_of_input=True)
+    assert_rows(result.select("avg_speed"), [(54.0,), (36.0,)])
+
+
 @pytest.mark.parametrize(("forget_after_s", "first_mean"), [(None, 60.0), (120, 40.0)])
 def test_late_speeds_revise_a_window_unless_it_was_forgotten(
     spark, tmp_path, forget_after_s, first_mean

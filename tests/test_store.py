@@ -1,7 +1,9 @@
 """Output folders: commits are all or nothing, the last write wins, and nothing is deleted."""
 
 import re
+import shutil
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -104,6 +106,19 @@ def test_a_keyed_table_without_time_does_not_pile_up_versions(store, rows):
     assert len(store.read("t").inputFiles()) <= 3
 
 
+def test_a_compacted_folder_works_without_its_obsolete_paths(spark, tmp_path, rows):
+    store = Store(spark, str(tmp_path / "full"))
+    for word in ("old", "new"):
+        store.commit(partial(store.upsert, "t", rows((1, word)), ["hour"], TIME))
+    store.commit(partial(store.compact, "t"))
+    obsolete = [Path(path).name for path in store.obsolete_folders() + store.obsolete_markers()]
+    shutil.copytree(tmp_path / "full", tmp_path / "lean", ignore=shutil.ignore_patterns(*obsolete))
+    lean = Store(spark, str(tmp_path / "lean"))
+    lean.commit(partial(lean.upsert, "t", rows((2, "more")), ["hour"], TIME))
+    assert len(obsolete) == 4
+    assert_rows(Store(spark, str(tmp_path / "lean")).read("t"), [(1, "new"), (2, "more")])
+
+
 def test_writing_outside_a_commit_is_refused(store, rows):
     with pytest.raises(RuntimeError, match="only inside"):
         store.append("t", rows((1, "a")))

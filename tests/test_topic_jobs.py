@@ -57,7 +57,7 @@ def test_arrival_job_audits_everything_and_cleans_nothing(feed_for):
     assert_rows(result, [(30 * SECOND, 60 * SECOND, "a", 1, 3, 0.0)])
     audit = [("Sensoren", 0, n, "SpeedSensor", line, 31 * SECOND) for n, line in enumerate(lines)]
     assert_rows(feed.read("audit"), audit)
-    assert feed.lines("sensor_report") == ["Average for a: 0.0"]
+    assert feed.lines("sensor_report") == ["Time: 1970-01-01T00:00:30Z, Average for a: 0.0"]
 
 
 def test_anchored_job_keeps_its_anchor_until_an_older_line_comes(feed_for):
