@@ -245,7 +245,7 @@ def _describe_queries(name: str | None) -> str:
 def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a table or report of a job's output folder."""
     store = Store(spark, args.output)
-    if not store.has(args.table):
+    if args.table not in store.tables:
         raise SystemExit(f"{args.output} holds only: {', '.join(store.tables) or 'nothing'}")
     return store.read(args.table)
 

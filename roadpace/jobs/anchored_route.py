@@ -3,18 +3,23 @@
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadpace.functions.reports import route_line
-from roadpace.functions.times import HOUR_S, WINDOW_S
+from roadpace.functions.times import HOUR_S, WINDOW_S, plus_seconds
 from roadpace.jobs.screening import screen
 from roadpace.operators.anchored import AnchoredWindows, anchored_sensor_means, route_series
-from roadpace.operators.means import SENSOR_WINDOW, with_window_end
+from roadpace.operators.means import with_window_end
 from roadpace.operators.offsets import AUDIT_COLUMNS, parse_records
 from roadpace.operators.readings import keep_valid, single_speeds
 from roadpace.session import on_all_cores
-from roadpace.sources.store import Store, hours_of
+from roadpace.sources.outputs import ROUTE_REPORT, SENSOR_MEANS, Table
+from roadpace.sources.store import Store
 from roadpace.streaming.job import TopicJob
 
+AUDIT = Table("audit", time="ts")
+ROUTE_SERIES = Table("route_series", key=("window_start",), time="window_start")
+
 
 @dataclass(frozen=True, kw_only=True)
 class AnchoredRouteJob(TopicJob):
@@ -31,10 +36,10 @@ class AnchoredRouteJob(TopicJob):
 
     def process(self, batch: DataFrame, store: Store) -> None:
         def audit(records: DataFrame) -> None:
-            store.append("audit", keep_valid(records), "ts")
+            store.append(AUDIT, keep_valid(records))
 
         screen(parse_records(on_all_cores(batch)), store, audit, carry=AUDIT_COLUMNS)
-        new = store.written("audit")
+        new = store.written(AUDIT)
         windows = AnchoredWindows.covering(new, self.width_s, self.open_start)
         before = AnchoredWindows(**store.state["windows"]) if "windows" in store.state else None
         windows = windows.joined_with(before) if before else windows
@@ -42,21 +47,21 @@ class AnchoredRouteJob(TopicJob):
         if before and before.first_us == windows.first_us:
             self._replace_touched(store, new, windows, before.count)
         else:
-            for table in ("sensor_means", "route_series", "route_report"):
-                store.start_over(table)
-            self._write(store, store.read("audit"), windows, windows.starts(store.spark))
+            store.start_over(SENSOR_MEANS, ROUTE_SERIES, ROUTE_REPORT)
+            self._write(store, store.read(AUDIT), windows, windows.starts(store.spark))
 
     def result(self, store: Store) -> DataFrame:
-        return with_window_end(store.read("route_series").drop("n_speeds"), self.width_s)
+        return with_window_end(store.read(ROUTE_SERIES).drop("n_speeds"), self.width_s)
 
     def _replace_touched(
         self, store: Store, new: DataFrame, windows: AnchoredWindows, n_reported: int
     ) -> None:
         """Write the windows that hold new readings, and the empty ones that the series gained."""
         touched = windows.assign(new).select("window_start").distinct()
-        overhang = range(self.width_s // HOUR_S + 2)
-        hours = {hour + more for hour in hours_of(touched, "window_start") for more in overhang}
-        nearby = windows.assign(store.read("audit", hours))
+        # One instant in every hour that a window overlaps tells the store what to read.
+        steps_s = (*range(0, self.width_s, HOUR_S), self.width_s)
+        instants = F.explode(F.array(*(plus_seconds("window_start", step) for step in steps_s)))
+        nearby = windows.assign(store.read_around(AUDIT, touched.select(instants.alias("ts"))))
         starts = touched.union(windows.starts(store.spark, n_reported)).distinct()
         self._write(store, nearby.join(touched, "window_start", "left_semi"), windows, starts)
 
@@ -64,8 +69,6 @@ class AnchoredRouteJob(TopicJob):
         self, store: Store, readings: DataFrame, windows: AnchoredWindows, starts: DataFrame
     ) -> None:
         """Write the windows ``starts`` whole, from all the readings that they hold."""
-        means = anchored_sensor_means(single_speeds(readings), windows)
-        store.upsert("sensor_means", means, SENSOR_WINDOW, "window_start")
-        series = route_series(store.written("sensor_means"), starts)
-        store.upsert("route_series", series, ["window_start"], "window_start")
-        store.append_text("route_report", store.written("route_series").select(route_line()))
+        store.upsert(SENSOR_MEANS, anchored_sensor_means(single_speeds(readings), windows))
+        store.upsert(ROUTE_SERIES, route_series(store.written(SENSOR_MEANS), starts))
+        store.append(ROUTE_REPORT, store.written(ROUTE_SERIES).select(route_line()))

@@ -7,18 +7,23 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.reports import route_line, sensor_line
 from roadpace.operators.means import route_means
+from roadpace.sources.outputs import Table, text_report
 from roadpace.sources.store import Store
 
+REPORT = text_report("report", partition_by=("kind",))
+REPORT_ROWS = Table("report_rows")
+
 
 def save_table(
-    rows: DataFrame, output: str, table: str, partition_by: Sequence[str] = ()
+    rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Make ``rows`` the content of a table under ``output`` and return them as stored."""
     store = Store(rows.sparkSession, output)
+    table = Table(name, partition_by=partition_by)
 
     def save() -> None:
         store.start_over(table)
-        store.append(table, rows, partition_by=partition_by)
+        store.append(table, rows)
 
     store.commit(save)
     return store.read(table)
@@ -38,10 +43,9 @@ def write_report(means: DataFrame, output: str) -> DataFrame:
     store = Store(means.sparkSession, output)
 
     def write() -> None:
-        store.start_over("report_rows")
-        store.start_over("report")
-        store.append("report_rows", sensors.unionByName(routes, allowMissingColumns=True))
-        store.append_text("report", store.written("report_rows"), partition_by=["kind"])
+        store.start_over(REPORT_ROWS, REPORT)
+        store.append(REPORT_ROWS, sensors.unionByName(routes, allowMissingColumns=True))
+        store.append(REPORT, store.written(REPORT_ROWS).select("line", "kind"))
 
     store.commit(write)
-    return store.read("report_rows")
+    return store.read(REPORT_ROWS)

@@ -14,6 +14,7 @@ from roadpace.operators.means import route_means
 from roadpace.operators.readings import keep_valid
 from roadpace.session import cached, on_all_cores, side_by_side
 from roadpace.sources.logs import stream_logs, with_line_ids
+from roadpace.sources.outputs import ROUTE_REPORT, Table, text_report
 from roadpace.sources.store import Store
 from roadpace.sources.tables import stream_parquet
 from roadpace.streaming.frames import SPEED_KEY, recompute_batch, remember
@@ -21,6 +22,13 @@ from roadpace.streaming.job import StreamJob
 
 _INSTANT = "timestamp_millis(ts_ms)"
 
+ALERTS = Table("alerts", key=SPEED_KEY, time="block_start")
+ALERT_REPORT = text_report("alert_report")
+WITHDRAWN_REPORT = text_report("withdrawn_report")
+MOVING_MEANS = Table("moving_means", key=("ts_ms", "sensor_id"), time=_INSTANT)
+INSTANT_ROUTES = Table("route_means", key=("ts_ms",), time=_INSTANT)
+MEAN_REPORT = text_report("mean_report")
+
 
 @dataclass(frozen=True, kw_only=True)
 class _LinesJob(StreamJob):
@@ -63,17 +71,17 @@ class JamAlertJob(_LinesJob):
 
         self.ingest(batch, store)
         alerts, affected = recompute_batch(store, alerts_of, self.width_s, reach=2)
-        if store.has("alerts"):
-            with cached(alerts), cached(store.lookup("alerts", affected)) as before:
+        if store.has(ALERTS):
+            with cached(alerts), cached(store.lookup(ALERTS, affected)) as before:
                 withdrawn, raised = _missing_from(before, alerts), _missing_from(alerts, before)
-                store.upsert("alerts", raised, SPEED_KEY, "block_start", instead_of=withdrawn)
-                store.append_text("withdrawn_report", withdrawn.select(alert_line()))
+                store.upsert(ALERTS, raised, instead_of=withdrawn)
+                store.append(WITHDRAWN_REPORT, withdrawn.select(alert_line()))
         else:
-            store.upsert("alerts", alerts, SPEED_KEY, "block_start")
-        store.append_text("alert_report", store.written("alerts").select(alert_line()))
+            store.append(ALERTS, alerts)
+        store.append(ALERT_REPORT, store.written(ALERTS).select(alert_line()))
 
     def result(self, store: Store) -> DataFrame:
-        return store.read("alerts").drop("block_start").withColumnRenamed("seq", "line_id")
+        return store.read(ALERTS).drop("block_start").withColumnRenamed("seq", "line_id")
 
 
 def _missing_from(alerts: DataFrame, others: DataFrame) -> DataFrame:
@@ -101,16 +109,16 @@ class InstantRouteJob(_LinesJob):
 
         self.ingest(batch, store)
         means, _ = recompute_batch(store, means_of, self.width_s, reach=1)
-        store.upsert("moving_means", means.drop("block_start"), ["ts_ms", "sensor_id"], _INSTANT)
-        mean_lines = store.written("moving_means").select(moving_mean_line())
-        routes = route_means(store.touched("moving_means", "ts_ms"), by=("ts_ms",))
+        store.upsert(MOVING_MEANS, means.drop("block_start"))
+        mean_lines = store.written(MOVING_MEANS).select(moving_mean_line())
+        routes = route_means(store.touched(MOVING_MEANS, "ts_ms"), by=("ts_ms",))
         side_by_side(
             store.spark,
-            lambda: store.append_text("mean_report", mean_lines),
-            lambda: store.upsert("route_means", routes, ["ts_ms"], _INSTANT),
+            lambda: store.append(MEAN_REPORT, mean_lines),
+            lambda: store.upsert(INSTANT_ROUTES, routes),
         )
-        route_lines = store.written("route_means").select(route_line(F.expr(_INSTANT)))
-        store.append_text("route_report", route_lines)
+        route_lines = store.written(INSTANT_ROUTES).select(route_line(F.expr(_INSTANT)))
+        store.append(ROUTE_REPORT, route_lines)
 
     def result(self, store: Store) -> DataFrame:
-        return store.read("route_means")
+        return store.read(INSTANT_ROUTES)

@@ -11,9 +11,13 @@ from roadpace.functions.times import DAY_S, US_PER_S, WINDOW_S, epoch_us, utc_da
 from roadpace.operators.means import SENSOR_WINDOW, mean_of, merged_mean
 from roadpace.operators.readings import valid_speeds
 from roadpace.session import materialize, side_by_side
+from roadpace.sources.outputs import SENSOR_MEANS, Table
 from roadpace.sources.store import Store
 from roadpace.streaming.merging import merge_into
 
+VERSIONS = Table("versions", key=("window_start",), time="window_start")
+SENSOR_TOTALS = Table("sensor_totals", key=SENSOR_WINDOW, time="window_start")
+
 
 @dataclass(frozen=True, kw_only=True)
 class LoadJob(ABC):
@@ -87,10 +91,10 @@ class UpsertMeans(LoadJob):
         last_write = [F.max_by(name, "load_start").alias(name) for name in entry]
         aggregates = [*last_write, F.expr("sum(n_writes) AS n_writes")]
         means = load.selectExpr(*SENSOR_WINDOW, *entry, "1L AS n_writes")
-        merge_into(store, "sensor_means", means, SENSOR_WINDOW, aggregates, "window_start")
+        merge_into(store, SENSOR_MEANS, means, aggregates)
 
     def result(self, store: Store) -> DataFrame:
-        return store.read("sensor_means")
+        return store.read(SENSOR_MEANS)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -106,19 +110,19 @@ class ReplaceWindows(LoadJob):
 
         def replace_means() -> None:
             means = load.select(*SENSOR_WINDOW, "n_speeds", "speed_sum", "avg_speed")
-            if store.has("sensor_means"):
-                stored = store.lookup("sensor_means", touched.select("window_start"))
+            if store.has(SENSOR_MEANS):
+                stored = store.lookup(SENSOR_MEANS, touched.select("window_start"))
                 means = stored.unionByName(means).groupBy(*SENSOR_WINDOW).agg(*merged_mean())
-            store.upsert("sensor_means", means, SENSOR_WINDOW, "window_start")
+            store.upsert(SENSOR_MEANS, means)
 
         def count_versions() -> None:
-            merge_into(store, "versions", touched, ["window_start"], latest, "window_start")
+            merge_into(store, VERSIONS, touched, latest)
 
         side_by_side(store.spark, replace_means, count_versions)
 
     def result(self, store: Store) -> DataFrame:
-        means = store.read("sensor_means").drop("speed_sum")
-        return means.join(store.read("versions"), "window_start")
+        means = store.read(SENSOR_MEANS).drop("speed_sum")
+        return means.join(store.read(VERSIONS), "window_start")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -135,9 +139,9 @@ class DailyTotals(LoadJob):
             F.expr("sum(n_loads) AS n_loads"),
         ]
         totals = load.drop("load_start").selectExpr("*", "1L AS n_loads")
-        merge_into(store, "sensor_totals", totals, SENSOR_WINDOW, aggregates, "window_start")
+        merge_into(store, SENSOR_TOTALS, totals, aggregates)
 
     def result(self, store: Store) -> DataFrame:
-        totals = store.read("sensor_totals").drop("speed_sum")
+        totals = store.read(SENSOR_TOTALS).drop("speed_sum")
         dated = totals.withColumn("window_start", utc_date("window_start"))
         return dated.withColumnRenamed("window_start", "event_date")

@@ -10,8 +10,12 @@ from roadpace.jobs.screening import screen
 from roadpace.operators.lines import is_accepted, parse_lines
 from roadpace.session import cached
 from roadpace.sources.logs import read_logs
+from roadpace.sources.outputs import QUARANTINE, Table
 from roadpace.sources.store import Store
 
+READINGS = Table("readings", partition_by=("event_date",))
+FILES = Table("files", key=("file_name",))
+
 
 def load_logs(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load every well-formed line of the text files in a folder, and quarantine the others.
@@ -21,12 +25,11 @@ def load_logs(spark: SparkSession, folder: str, output: str) -> DataFrame:
     store = Store(spark, output)
 
     def load() -> None:
-        store.start_over("readings")
-        store.start_over("quarantine")
+        store.start_over(READINGS, QUARANTINE)
         screen(parse_lines(read_logs(spark, folder)), store, partial(_append_readings, store))
 
     store.commit(load)
-    return store.read("readings")
+    return store.read(READINGS)
 
 
 def load_whole_files(lines: DataFrame, output: str) -> DataFrame:
@@ -36,18 +39,18 @@ def load_whole_files(lines: DataFrame, output: str) -> DataFrame:
     table ``files``, which has the verdict on every file and where a refused one first fails.
     """
     store = Store(lines.sparkSession, output)
-    if store.has("files"):
-        lines = lines.join(store.read("files").where("loaded"), "file_name", "left_anti")
+    if store.has(FILES):
+        lines = lines.join(store.read(FILES).where("loaded"), "file_name", "left_anti")
 
     def load() -> None:
         with cached(parse_lines(lines).drop("line_text")) as parsed:
-            store.upsert("files", _check_files(parsed), ["file_name"])
-            sound = store.written("files").where("loaded")
+            store.upsert(FILES, _check_files(parsed))
+            sound = store.written(FILES).where("loaded")
             accepted = parsed.where(is_accepted()).drop("error")
             _append_readings(store, accepted.join(sound, "file_name", "left_semi"))
 
     store.commit(load)
-    return store.read("files")
+    return store.read(FILES)
 
 
 def _check_files(parsed: DataFrame) -> DataFrame:
@@ -61,5 +64,4 @@ def _check_files(parsed: DataFrame) -> DataFrame:
 
 
 def _append_readings(store: Store, readings: DataFrame) -> None:
-    dated = readings.select(utc_date("ts").alias("event_date"), "*")
-    store.append("readings", dated, partition_by=["event_date"])
+    store.append(READINGS, readings.select(utc_date("ts").alias("event_date"), "*"))

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from roadpace.functions.wire import write_line
 from roadpace.session import side_by_side
 from roadpace.sources import topic as broker
+from roadpace.sources.outputs import QUARANTINE, Table
 from roadpace.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
+OUTCOMES = Table("outcomes")
+
 _OBSTACLE = """CASE
     WHEN ts IS NULL THEN 'no_time'
     WHEN sensor_id IS NULL THEN 'no_sensor'
@@ -68,7 +71,7 @@ def publish_readings(
         side_by_side(
             spark,
             lambda: broker.send_records(records, destination),
-            lambda: store.append("quarantine", held_back),
+            lambda: store.append(QUARANTINE, held_back),
         )
         n_sent, n_quarantined = sending.get["n"], holding.get["n"]
         logger.info("sent %d records to %s, quarantined %d", n_sent, destination, n_quarantined)
@@ -79,7 +82,7 @@ def publish_readings(
             F.expr(f"{n_sent}L AS n_sent"),
             F.expr(f"{n_quarantined}L AS n_quarantined"),
         )
-        store.append("outcomes", outcome)
+        store.append(OUTCOMES, outcome)
 
     store.commit(publish)
     published = broker.decode_records(broker.read_sent_records(spark, destination, topic))

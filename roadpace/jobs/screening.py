@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpace.operators.lines import READING
 from roadpace.session import cached, side_by_side
+from roadpace.sources.outputs import QUARANTINE
 from roadpace.sources.store import Store
 
 
@@ -25,6 +26,6 @@ def screen(
         failed = rows.where("error IS NOT NULL").selectExpr(*raw, "error AS reason")
         side_by_side(
             store.spark,
-            lambda: store.append("quarantine", failed.hint("rebalance")),
+            lambda: store.append(QUARANTINE, failed.hint("rebalance")),
             lambda: use(rows.where("error IS NULL").select(*carry, *READING)),
         )

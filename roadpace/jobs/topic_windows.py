@@ -20,11 +20,14 @@ from roadpace.operators.means import (
 from roadpace.operators.offsets import AUDIT_COLUMNS, parse_records
 from roadpace.operators.readings import MAX_DELAY_S, is_delayed, single_speeds, valid_speeds
 from roadpace.session import on_all_cores, side_by_side
+from roadpace.sources.outputs import ROUTE_MEANS, ROUTE_REPORT, SENSOR_MEANS, SENSOR_REPORT, Table
 from roadpace.sources.store import Store
 from roadpace.sources.topic import decode_records
 from roadpace.streaming.job import TopicJob
-from roadpace.streaming.merging import merge_sensor_means
-from roadpace.streaming.windows import refresh_route_means
+from roadpace.streaming.merging import merge_sensor_means, refresh_route_means
+
+SPEED_TALLIES = Table("speed_tallies", time="window_start")
+AUDIT = Table("audit")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -45,17 +48,17 @@ class TumblingSpeedJob(TopicJob):
 
         def update_routes() -> None:
             refresh_route_means(store)
-            store.append_text("route_report", store.written("route_means").select(route_line()))
+            store.append(ROUTE_REPORT, store.written(ROUTE_MEANS).select(route_line()))
 
         error = F.coalesce("error", F.when(is_delayed(self.max_delay_s, "record_ts"), "delayed"))
         screen(parse_records(on_all_cores(batch)).withColumn("error", error), store, merge_means)
-        lines = store.written("sensor_means").select(sensor_line())
-        side_by_side(store.spark, update_routes, lambda: store.append_text("sensor_report", lines))
+        lines = store.written(SENSOR_MEANS).select(sensor_line())
+        side_by_side(store.spark, update_routes, lambda: store.append(SENSOR_REPORT, lines))
 
     def result(self, store: Store) -> DataFrame:
         """Every sensor mean, beside the route speed of its window."""
-        means = store.read("sensor_means").drop("speed_sum")
-        return with_window_end(means.join(store.read("route_means"), "window_start"), self.width_s)
+        means = store.read(SENSOR_MEANS).drop("speed_sum")
+        return with_window_end(means.join(store.read(ROUTE_MEANS), "window_start"), self.width_s)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -70,13 +73,12 @@ class GroupedSpeedsJob(TopicJob):
 
     def process(self, batch: DataFrame, store: Store) -> None:
         def append_tallies(readings: DataFrame) -> None:
-            tallies = tally_speeds(valid_speeds(readings), self.width_s)
-            store.append("speed_tallies", tallies, "window_start")
+            store.append(SPEED_TALLIES, tally_speeds(valid_speeds(readings), self.width_s))
 
         screen(parse_records(on_all_cores(batch), integer_ids=True), store, append_tallies)
 
     def result(self, store: Store) -> DataFrame:
-        return with_window_end(gather_speeds(store.read("speed_tallies")), self.width_s)
+        return with_window_end(gather_speeds(store.read(SPEED_TALLIES)), self.width_s)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -93,13 +95,13 @@ class ArrivalMeanJob(TopicJob):
 
     def process(self, batch: DataFrame, store: Store) -> None:
         records = decode_records(on_all_cores(batch))
-        store.append("audit", records.select(*AUDIT_COLUMNS, "record_ts"))
-        speeds = single_speeds(read_fields(store.written("audit"), "record_value"))
+        store.append(AUDIT, records.select(*AUDIT_COLUMNS, "record_ts"))
+        speeds = single_speeds(read_fields(store.written(AUDIT), "record_value"))
         totals = arrival_totals(speeds, "record_ts", self.width_s)
         merge_sensor_means(store, totals, F.expr("sum(n_readings) AS n_readings"))
-        changed = raw_means(store.written("sensor_means"))
-        store.append_text("sensor_report", changed.select(interval_line()))
+        changed = raw_means(store.written(SENSOR_MEANS))
+        store.append(SENSOR_REPORT, changed.select(interval_line()))
 
     def result(self, store: Store) -> DataFrame:
-        means = raw_means(store.read("sensor_means")).withColumnRenamed("n_readings", "n_lines")
+        means = raw_means(store.read(SENSOR_MEANS)).withColumnRenamed("n_readings", "n_lines")
         return with_window_end(means, self.width_s)

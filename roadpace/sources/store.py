@@ -19,12 +19,13 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpace.functions.times import HOUR_S, window_index
 from roadpace.sources.files import Location, escape_glob
+from roadpace.sources.outputs import Table
 
 _HOUR = "epoch_hour"
 _COMMIT = "commit"
@@ -36,18 +37,15 @@ _UPSERTS_BETWEEN_REWRITES = 16
 
 
 @dataclass
-class _Layout:
-    """What a reader must know about a table.
+class _Entry:
+    """What a marker records about a table.
 
     Commits before ``since`` no longer count. ``revisions`` is the number of later ones that may
     have written a key again; without any, reading the table needs no shuffle.
     """
 
+    table: Table
     schema: dict
-    file_format: str
-    key: list[str]
-    time: str | None
-    partition_by: list[str]
     since: int
     revisions: int = 0
 
@@ -58,12 +56,6 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).where("false")
 
 
-def hours_of(rows: DataFrame, time: str) -> list[int]:
-    """The epoch hours in which a timestamp expression falls: one number per table partition."""
-    hours = rows.select(window_index(F.expr(time), HOUR_S)).distinct()
-    return [hour for (hour,) in hours.collect()]
-
-
 class Store:
     """The tables of an output folder, as of its last commit when it was opened.
 
@@ -74,7 +66,7 @@ class Store:
         self.spark = spark
         self.state: dict = {}
         self._folder = Location(spark, path)
-        self._layouts: dict[str, _Layout] = {}
+        self._entries: dict[str, _Entry] = {}
         self._open: str | None = None
         markers = self._folder.glob("_commits/*.json")
         names = sorted(marker.rpartition("/")[2].removesuffix(".json") for marker in markers)
@@ -83,12 +75,16 @@ class Store:
             last = self._commits[max(self._commits)]
             saved = json.loads(self._folder.read_text(f"_commits/{last}.json"))
             self.state = saved["state"]
-            self._layouts = {name: _Layout(**fields) for name, fields in saved["tables"].items()}
+            for entry in saved["tables"]:
+                table = Table(**entry.pop("table"))
+                self._entries[table.name] = _Entry(table, **entry)
 
     @property
     def tables(self) -> list[str]:
         """The names of the tables and reports."""
-        return sorted(self._layouts)
+        return sorted(self._entries)
+
+    # Writing
 
     def commit(self, change: Callable[[], object]) -> None:
         """Run ``change`` and publish all that it wrote, or nothing if it fails.
@@ -96,46 +92,29 @@ class Store:
         ``change`` writes to each table at most once and can read what it wrote.
         """
         version = max(self._commits, default=-1) + 1
-        before = copy.deepcopy((self.state, self._layouts))
+        before = copy.deepcopy((self.state, self._entries))
         self._open = name = f"{version}_{uuid.uuid4().hex[:8]}"
         try:
             change()
             if self._folder.glob(f"_commits/{version}_*.json"):
                 raise RuntimeError(f"another process has written to {self._folder.path}")
-            tables = {table: asdict(layout) for table, layout in self._layouts.items()}
+            tables = [asdict(entry) for entry in self._entries.values()]
             marker = json.dumps({"state": self.state, "tables": tables})
             self._folder.create_text(f"_commits/{name}.json", marker)
         except BaseException:
-            self.state, self._layouts = before
+            self.state, self._entries = before
             raise
         finally:
             self._open = None
         self._commits[version] = name
 
-    def append(
-        self, table: str, rows: DataFrame, time: str | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Add rows, split by ``partition_by`` and the hour of the timestamp expression ``time``."""
-        self._write(table, rows, "parquet", (), time, partition_by)
-
-    def append_text(self, report: str, lines: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add the column ``line`` to a plain-text report."""
-        self._write(report, lines.select("line", *partition_by), "text", (), None, partition_by)
-
-    def insert(self, table: str, rows: DataFrame, key: Sequence[str], time: str) -> None:
-        """Add rows to a table with a key, given that it holds none of their keys yet."""
-        rows = _versioned(rows, self._open_version(), removed=False)
-        self._write(table, rows, "parquet", key, time, ())
-
-    def upsert(
-        self,
-        table: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        time: str | None = None,
-        instead_of: DataFrame | None = None,
-    ) -> None:
-        """Write rows under their keys, where the last write wins; the key must determine ``time``.
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows. If the table has a key, it must hold none of their keys yet."""
+        version = self._open_version()
+        self._write(table, _versioned(rows, version, removed=False) if table.key else rows)
+
+    def upsert(self, table: Table, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
+        """Write rows under their keys, where the last write wins.
 
         The stored rows given as ``instead_of`` disappear unless their keys are written again.
         """
@@ -143,61 +122,51 @@ class Store:
         changes = _versioned(rows, version, removed=False)
         if instead_of is not None:
             removals = _versioned(instead_of.select(*rows.columns), version, removed=True)
-            changes = _latest(changes.unionByName(removals), key)
-        layout = self._layouts.get(table)
-        if layout:
-            layout.revisions += 1
-            if time is None and layout.revisions >= _UPSERTS_BETWEEN_REWRITES:
-                changes = _latest(changes.unionByName(self._scan(table, None)), key)
+            changes = _latest(changes.unionByName(removals), table.key)
+        if entry := self._entries.get(table.name):
+            entry.revisions += 1
+            if table.time is None and entry.revisions >= _UPSERTS_BETWEEN_REWRITES:
+                changes = _latest(changes.unionByName(self._scan(table)), table.key)
                 self.start_over(table)
-        self._write(table, changes, "parquet", key, time, ())
+        self._write(table, changes)
 
-    def replace(
-        self, table: str, rows: DataFrame, key: Sequence[str], time: str, groups: DataFrame
-    ) -> None:
+    def replace(self, table: Table, rows: DataFrame, groups: DataFrame) -> None:
         """Upsert rows in place of all that ``lookup`` finds for ``groups``."""
-        self.upsert(table, rows, key, time, self.lookup(table, groups) if self.has(table) else None)
+        self.upsert(table, rows, self.lookup(table, groups) if self.has(table) else None)
 
-    def start_over(self, table: str) -> None:
-        """Let the next write to a table or report replace all that it holds."""
+    def start_over(self, *tables: Table) -> None:
+        """Let the next write to each table replace all that it holds."""
         self._open_version()
-        self._layouts.pop(table, None)
+        for table in tables:
+            self._entries.pop(table.name, None)
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table as one commit of well-filled files, without outdated rows."""
-        layout, rows = self._layouts[table], self.read(table)
-        hour = [window_index(F.expr(layout.time), HOUR_S)] if layout.time else []
-        folders = rows.withColumn("folder", F.xxhash64(F.lit(table), *layout.partition_by, *hour))
-        rows = folders.hint("rebalance", "folder").drop("folder")
-        if layout.key:
-            rows = _versioned(rows, self._open_version(), removed=False)
-        self.start_over(table)
-        self._write(table, rows, layout.file_format, layout.key, layout.time, layout.partition_by)
+    # Reading
 
-    def has(self, table: str) -> bool:
+    def has(self, table: Table) -> bool:
         """Whether the table was written, if only with no rows."""
-        return table in self._layouts
+        return table.name in self._entries
 
-    def is_new(self, table: str) -> bool:
+    def is_new(self, table: Table) -> bool:
         """Whether all that the table holds comes from the running commit."""
-        return self._layouts[table].since == self._open_version()
+        return self._entries[table.name].since == self._open_version()
 
-    def read(self, table: str, hours: Collection[int] | None = None) -> DataFrame:
-        """The current rows of a table, or those in the given epoch hours."""
+    def read(self, table: Table | str, hours: Collection[int] | None = None) -> DataFrame:
+        """The current rows of a table or the table of that name, or those in some epoch hours."""
+        if isinstance(table, str):
+            table = self._entries[table].table
         return self._current(table, self._scan(table, hours))
 
-    def read_from(self, table: str, epoch_s: int) -> DataFrame:
-        """The current rows of a table in the hour of ``epoch_s`` and in all later hours."""
-        levels = "*/" * len(self._layouts[table].partition_by)
-        folders = self._folder.glob(f"{table}/{levels}{_HOUR}=*")
+    def read_from(self, table: Table, epoch_s: int) -> DataFrame:
+        """The current rows in the hour of ``epoch_s`` and in all later hours."""
+        folders = self._folder.glob(f"{table.name}/{'*/' * len(table.partition_by)}{_HOUR}=*")
         hours = {int(_folder_value(folder)) for folder in folders}
         return self.read(table, [hour for hour in hours if hour >= epoch_s // HOUR_S])
 
-    def read_around(self, table: str, others: DataFrame) -> DataFrame:
+    def read_around(self, table: Table, others: DataFrame) -> DataFrame:
         """The current rows in the hours that ``others`` fall in, and within their range of time."""
         return self._current(table, self._scan_around(table, others))
 
-    def lookup(self, table: str, wanted: DataFrame) -> DataFrame:
+    def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The current rows that equal a row of ``wanted`` in all of its columns.
 
         These columns must include those of the table's time and must not change under a key.
@@ -205,28 +174,39 @@ class Store:
         rows = self._scan_around(table, wanted)
         return self._current(table, rows.join(wanted.distinct(), wanted.columns, "left_semi"))
 
-    def written(self, table: str) -> DataFrame:
+    def written(self, table: Table) -> DataFrame:
         """The rows that the running commit wrote to a table."""
-        rows = self._scan(table, None, self._open)
-        return _without_removed(rows) if self._layouts[table].key else rows
+        rows = self._scan(table, commit=self._open)
+        return _without_removed(rows) if table.key else rows
 
-    def touched(self, table: str, *group: str) -> DataFrame:
+    def touched(self, table: Table, *group: str) -> DataFrame:
         """All current rows of the groups in which the running commit wrote a row."""
         written = self.written(table)
         return written if self.is_new(table) else self.lookup(table, written.select(*group))
 
+    # Housekeeping
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one commit of well-filled files, without outdated rows."""
+        table = self._entries[name].table
+        hour = [_hour_of(table)] if table.time else []
+        folder = F.xxhash64(F.lit(name), *table.partition_by, *hour)
+        rows = self.read(table).withColumn("folder", folder).hint("rebalance", "folder")
+        self.start_over(table)
+        self.append(table, rows.drop("folder"))
+
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced tables and unfinished commits, safe to clear while no job runs."""
         return [
             folder
-            for table in self.tables
-            for folder in self._folders(table, None, "*")
-            if not self._counts(table, _folder_value(folder))
+            for entry in self._entries.values()
+            for folder in self._folders(entry.table, None, "*")
+            if not self._counts(entry.table, _folder_value(folder))
         ]
 
     def obsolete_markers(self) -> list[str]:
         """Markers of the commits from before every table was last rewritten."""
-        oldest = min((layout.since for layout in self._layouts.values()), default=0)
+        oldest = min((entry.since for entry in self._entries.values()), default=0)
         names = (name for version, name in self._commits.items() if version < oldest)
         return [f"{self._folder.path}/_commits/{name}.json" for name in names]
 
@@ -235,40 +215,30 @@ class Store:
             raise RuntimeError("tables can be changed only inside Store.commit")
         return _version(self._open)
 
-    def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        file_format: str,
-        key: Sequence[str],
-        time: str | None,
-        partition_by: Sequence[str],
-    ) -> None:
-        version = self._open_version()
-        folders = {_HOUR: window_index(F.expr(time), HOUR_S)} if time else {}
+    def _write(self, table: Table, rows: DataFrame) -> None:
+        folders = {_HOUR: _hour_of(table)} if table.time else {}
         folders[_COMMIT] = F.lit(self._open)
-        writer = rows.withColumns(folders).write.partitionBy(*partition_by, *folders)
-        writer.mode("append").format(file_format).save(f"{self._folder.path}/{table}")
-        schema = rows.schema.jsonValue()
-        first = _Layout(schema, file_format, list(key), time, list(partition_by), version)
-        self._layouts.setdefault(table, first)
-
-    def _folders(self, table: str, hours: Collection[int] | None, commit: str) -> list[str]:
-        layout = self._layouts[table]
-        levels = [f"{column}=*" for column in layout.partition_by]
-        if layout.time:
+        writer = rows.withColumns(folders).write.partitionBy(*table.partition_by, *folders)
+        writer.mode("append").format(table.file_format).save(f"{self._folder.path}/{table.name}")
+        first = _Entry(table, rows.schema.jsonValue(), self._open_version())
+        self._entries.setdefault(table.name, first)
+
+    def _folders(self, table: Table, hours: Collection[int] | None, commit: str) -> list[str]:
+        levels = [f"{column}=*" for column in table.partition_by]
+        if table.time:
             choice = "*" if hours is None else "{" + ",".join(map(str, hours)) + "}"
             levels.append(f"{_HOUR}={choice}")
-        return self._folder.glob("/".join([table, *levels, f"{_COMMIT}={commit}"]))
+        return self._folder.glob("/".join([table.name, *levels, f"{_COMMIT}={commit}"]))
 
-    def _counts(self, table: str, commit: str) -> bool:
+    def _counts(self, table: Table, commit: str) -> bool:
         version = _version(commit)
         published = commit in (self._open, self._commits.get(version))
-        return published and version >= self._layouts[table].since
+        return published and version >= self._entries[table.name].since
 
-    def _scan(self, table: str, hours: Collection[int] | None, commit: str = "*") -> DataFrame:
-        layout = self._layouts[table]
-        schema = StructType.fromJson(layout.schema)
+    def _scan(
+        self, table: Table, hours: Collection[int] | None = None, commit: str = "*"
+    ) -> DataFrame:
+        schema = StructType.fromJson(self._entries[table.name].schema)
         folders = [
             escape_glob(folder)
             for folder in self._folders(table, hours, commit)
@@ -276,28 +246,35 @@ class Store:
         ]
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self._folder.path}/{table}")
-        return reader.format(layout.file_format).load(folders).select(*schema.names)
-
-    def _scan_around(self, table: str, others: DataFrame) -> DataFrame:
-        """Prune folders by hour, and the files of earlier batches by their Parquet statistics."""
-        time = self._layouts[table].time
-        if time is None:
-            return self._scan(table, None)
-        micros = F.unix_micros(F.expr(time))
-        per_hour = others.groupBy(window_index(F.expr(time), HOUR_S))
-        spans = per_hour.agg(F.min(micros), F.max(micros)).collect()
+        reader = self.spark.read.schema(schema).format(table.file_format)
+        base = f"{self._folder.path}/{table.name}"
+        return reader.option("basePath", base).load(folders).select(*schema.names)
+
+    def _scan_around(self, table: Table, others: DataFrame) -> DataFrame:
+        """Prune folders by hour, and the files of earlier batches by their Parquet statistics.
+
+        Only one row per hour is collected.
+        """
+        if table.time is None:
+            return self._scan(table)
+        time = F.expr(table.time)
+        micros = F.unix_micros(time)
+        spans = others.groupBy(_hour_of(table)).agg(F.min(micros), F.max(micros)).collect()
         if not spans:
             return self._scan(table, [])
         hours, firsts, lasts = zip(*spans, strict=True)
         bounds = (F.timestamp_micros(F.lit(bound)) for bound in (min(firsts), max(lasts)))
-        return self._scan(table, hours).where(F.expr(time).between(*bounds))
+        return self._scan(table, hours).where(time.between(*bounds))
 
-    def _current(self, table: str, rows: DataFrame) -> DataFrame:
-        layout = self._layouts[table]
-        if not layout.key:
+    def _current(self, table: Table, rows: DataFrame) -> DataFrame:
+        if not table.key:
             return rows
-        return _without_removed(_latest(rows, layout.key) if layout.revisions else rows)
+        revised = self._entries[table.name].revisions > 0
+        return _without_removed(_latest(rows, table.key) if revised else rows)
+
+
+def _hour_of(table: Table) -> Column:
+    return window_index(F.expr(table.time), HOUR_S)
 
 
 def _version(commit: str) -> int:

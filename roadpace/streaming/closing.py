@@ -9,10 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpace.functions.times import DAY_S, US_PER_S, WINDOW_S, micros_between, plus_seconds
 from roadpace.operators.readings import MAX_DELAY_S, missed_its_window, valid_speeds
 from roadpace.sources.files import Location
+from roadpace.sources.outputs import Table
 from roadpace.sources.store import Store
 from roadpace.sources.tables import read_parquet
 from roadpace.streaming.job import ReadingsJob
 
+CLOSED_MEANS = Table("sensor_means", time="window_start")
+
 _CHECK_EVERY_S = 1
 # A watermark starts at 1970 and drops all that is older, so times run later inside the stream.
 _SHIFT_S = 2_000 * 366 * DAY_S
@@ -61,7 +64,7 @@ class ClosedWindowMeans(ReadingsJob):
             F.expr("count AS n_speeds"),
             F.expr("sum / count AS avg_speed"),
         )
-        store.append("sensor_means", means, "window_start")
+        store.append(CLOSED_MEANS, means)
 
     def finish(self, store: Store, progress: str) -> None:
         """Close the windows that are still in the stream's state."""
@@ -76,7 +79,7 @@ class ClosedWindowMeans(ReadingsJob):
             store.commit(close)
 
     def result(self, store: Store) -> DataFrame:
-        return store.read("sensor_means")
+        return store.read(CLOSED_MEANS)
 
     def _shifted(self, ts: str, name: str, back: bool = False) -> Column:
         whole_windows_s = _SHIFT_S - _SHIFT_S % self.width_s

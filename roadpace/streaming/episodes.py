@@ -8,13 +8,14 @@ from roadpace.functions.times import MS_PER_S, WINDOW_S
 from roadpace.operators.alerts import JAM_THRESHOLD_KMH, jam_alerts
 from roadpace.operators.episodes import alert_blocks, fold_episodes
 from roadpace.operators.readings import keep_valid
+from roadpace.sources.outputs import Table
 from roadpace.sources.store import Store
-from roadpace.streaming.frames import BLOCK, recompute_batch, remember
+from roadpace.streaming.frames import BLOCK, READINGS, recompute_batch, remember
 from roadpace.streaming.job import ReadingsJob
 
+ALERT_BLOCKS = Table("alert_blocks", key=BLOCK, time="block_start")
 # Episodes are filed by their end, so that those a batch may change are found in recent hours.
-_EPISODE_KEY = ("sensor_id", "end_ms")
-_EPISODE_TIME = "timestamp_millis(end_ms)"
+EPISODES = Table("episodes", key=("sensor_id", "end_ms"), time="timestamp_millis(end_ms)")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -35,15 +36,14 @@ class JamEpisodes(ReadingsJob):
         remember(store, keep_valid(batch), self.width_s)
         alerts, affected = recompute_batch(store, alerts_of, self.width_s, reach=2)
         blocks = alert_blocks(alerts, self.width_s)
-        store.replace("alert_blocks", blocks, BLOCK, "block_start", affected)
-        if store.has("episodes"):
-            self._refold(store, store.written("readings"))
+        store.replace(ALERT_BLOCKS, blocks, affected)
+        if store.has(EPISODES):
+            self._refold(store, store.written(READINGS))
         else:
-            episodes = fold_episodes(store.written("alert_blocks"), self.width_s)
-            store.upsert("episodes", episodes, _EPISODE_KEY, _EPISODE_TIME)
+            store.append(EPISODES, fold_episodes(store.written(ALERT_BLOCKS), self.width_s))
 
     def result(self, store: Store) -> DataFrame:
-        return store.read("episodes")
+        return store.read(EPISODES)
 
     def _refold(self, store: Store, new_readings: DataFrame) -> None:
         """Rebuild the batch's sensors' episodes that come within reach of its earliest reading."""
@@ -53,12 +53,12 @@ class JamEpisodes(ReadingsJob):
         since_s = earliest_s - self.width_s
         sensors = new_readings.select("sensor_id").distinct()
 
-        def within_reach(table: str, from_s: int) -> DataFrame:
+        def within_reach(table: Table, from_s: int) -> DataFrame:
             recent = store.read_from(table, from_s).where(f"end_ms >= {from_s * MS_PER_S}")
             return recent.join(sensors, "sensor_id", "left_semi")
 
-        outdated = within_reach("episodes", since_s)
+        outdated = within_reach(EPISODES, since_s)
         (start_ms,) = outdated.selectExpr(f"least(min(start_ms), {since_s * MS_PER_S})").first()
-        episodes = fold_episodes(within_reach("alert_blocks", start_ms // MS_PER_S), self.width_s)
+        episodes = fold_episodes(within_reach(ALERT_BLOCKS, start_ms // MS_PER_S), self.width_s)
         episodes = episodes.where(f"end_ms >= {since_s * MS_PER_S}")
-        store.upsert("episodes", episodes, _EPISODE_KEY, _EPISODE_TIME, instead_of=outdated)
+        store.upsert(EPISODES, episodes, instead_of=outdated)

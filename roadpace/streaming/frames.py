@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.functions.times import plus_seconds, window_start
+from roadpace.sources.outputs import Table
 from roadpace.sources.store import Store
 
 BLOCK = ("sensor_id", "block_start")
 SPEED_KEY = (*BLOCK, "seq", "pos")
+READINGS = Table("readings", time="block_start")
+
 _READING = ("seq", "ts", "sensor_id", "speeds")
 
 
@@ -26,7 +29,7 @@ def with_block(results: DataFrame, width_s: int) -> DataFrame:
 def remember(store: Store, readings: DataFrame, width_s: int) -> None:
     """Add valid readings to the table ``readings``."""
     block = window_start("ts", width_s).alias("block_start")
-    store.append("readings", readings.select(*_READING, block), "block_start")
+    store.append(READINGS, readings.select(*_READING, block))
 
 
 def recompute_after(
@@ -42,7 +45,7 @@ def recompute_after(
     Returns the results, with ``block_start``, and the blocks whose earlier results they replace.
     """
     affected = _blocks_around(changed, width_s, 0, reach)
-    context = store.lookup("readings", _blocks_around(changed, width_s, -reach, reach))
+    context = store.lookup(READINGS, _blocks_around(changed, width_s, -reach, reach))
     results = with_block(compute(context), width_s)
     return results.join(affected, list(BLOCK), "left_semi").select(*results.columns), affected
 
@@ -51,8 +54,8 @@ def recompute_batch(
     store: Store, compute: Callable[[DataFrame], DataFrame], width_s: int, reach: int
 ) -> tuple[DataFrame, DataFrame]:
     """``recompute_after`` the readings that the running commit stored."""
-    new = store.written("readings")
-    if store.is_new("readings"):
+    new = store.written(READINGS)
+    if store.is_new(READINGS):
         return with_block(compute(new), width_s), new.select(*BLOCK)
     return recompute_after(store, new, compute, width_s, reach)
 

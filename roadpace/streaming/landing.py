@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from roadpace.functions.times import utc_date
 from roadpace.operators.readings import is_valid, keep_valid, rejection_reason
 from roadpace.session import side_by_side
+from roadpace.sources.outputs import QUARANTINE, Table
 from roadpace.sources.store import Store
 from roadpace.streaming.job import ReadingsJob
 from roadpace.streaming.merging import merge_into
 
+DATED_READINGS = Table("readings", partition_by=("event_date",))
+DISTINCT_READINGS = Table("readings", key=("sensor_id", "ts", "speeds"), time="ts")
+
 
 @dataclass(frozen=True, kw_only=True)
 class LandReadings(ReadingsJob):
@@ -22,14 +26,14 @@ class LandReadings(ReadingsJob):
         rejected = batch.where(~is_valid()).withColumn("reason", rejection_reason())
         side_by_side(
             store.spark,
-            lambda: store.append("readings", valid, partition_by=["event_date"]),
-            lambda: store.append("quarantine", rejected),
+            lambda: store.append(DATED_READINGS, valid),
+            lambda: store.append(QUARANTINE, rejected),
         )
 
     def result(self, store: Store) -> DataFrame:
         """What the table holds per date and sensor."""
         return (
-            store.read("readings")
+            store.read(DATED_READINGS)
             .groupBy("event_date", "sensor_id")
             .agg(
                 F.expr("count(*) AS n_readings"),
@@ -48,10 +52,9 @@ class DropResends(ReadingsJob):
     """
 
     def process(self, batch: DataFrame, store: Store) -> None:
-        content = ("sensor_id", "ts", "speeds")
         first_copy = [F.expr("min(seq) AS seq"), F.expr("min_by(arrival_ts, seq) AS arrival_ts")]
-        firsts = keep_valid(batch).groupBy(*content).agg(*first_copy)
-        merge_into(store, "readings", firsts, content, first_copy, "ts")
+        firsts = keep_valid(batch).groupBy(*DISTINCT_READINGS.key).agg(*first_copy)
+        merge_into(store, DISTINCT_READINGS, firsts, first_copy)
 
     def result(self, store: Store) -> DataFrame:
-        return store.read("readings").select("seq", "sensor_id", "ts", "speeds", "arrival_ts")
+        return store.read(DISTINCT_READINGS).select("seq", *DISTINCT_READINGS.key, "arrival_ts")

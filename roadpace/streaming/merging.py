@@ -1,39 +1,40 @@
 """Aggregates that live in a stored table rather than in the stream's state.
 
-Spark can forget state only by refusing late rows. A job that accepts any lateness would keep all
-history in executor state, so it keeps its aggregates in its output table instead, and reads back
-only the keys that a batch touches.
+A streaming aggregate has one output, and a load has no stream at all. So jobs that also write a
+quarantine or an audit from the same read, and jobs whose state would be as large as their input,
+keep their aggregates in their output table and read back the keys that a batch touches.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from roadpace.operators.means import SENSOR_WINDOW, merged_mean
+from roadpace.operators.means import merged_mean, route_means
 from roadpace.session import cached
+from roadpace.sources.outputs import ROUTE_MEANS, SENSOR_MEANS, Table
 from roadpace.sources.store import Store
 
 
 def merge_into(
-    store: Store,
-    table: str,
-    partials: DataFrame,
-    key: Sequence[str],
-    aggregates: Sequence[Column],
-    time: str,
+    store: Store, table: Table, partials: DataFrame, aggregates: Sequence[Column]
 ) -> None:
     """Combine a batch's partial aggregates with the stored ones and upsert the outcome.
 
     ``aggregates`` must turn several rows of a key into one with the same columns.
     """
     if not store.has(table):
-        store.upsert(table, partials, key, time)
+        store.append(table, partials)
         return
     with cached(partials):
-        stored = store.lookup(table, partials.select(*key))
-        store.upsert(table, stored.unionByName(partials).groupBy(*key).agg(*aggregates), key, time)
+        stored = store.lookup(table, partials.select(*table.key))
+        store.upsert(table, stored.unionByName(partials).groupBy(*table.key).agg(*aggregates))
 
 
 def merge_sensor_means(store: Store, means: DataFrame, *more: Column) -> None:
     """Merge a batch's window means, and ``more`` aggregates, into the table ``sensor_means``."""
-    merge_into(store, "sensor_means", means, SENSOR_WINDOW, [*more, *merged_mean()], "window_start")
+    merge_into(store, SENSOR_MEANS, means, [*more, *merged_mean()])
+
+
+def refresh_route_means(store: Store) -> None:
+    """Recompute ``route_means`` for the windows whose sensor means the running commit changed."""
+    store.upsert(ROUTE_MEANS, route_means(store.touched(SENSOR_MEANS, "window_start")))

@@ -11,10 +11,20 @@ from roadpace.functions.times import MS_PER_S, WINDOW_S
 from roadpace.operators.alerts import JAM_THRESHOLD_KMH, jam_alerts, moving_speeds
 from roadpace.operators.readings import MAX_DELAY_S, is_delayed, keep_valid
 from roadpace.session import side_by_side
+from roadpace.sources.outputs import Table
 from roadpace.sources.store import Store
-from roadpace.streaming.frames import BLOCK, SPEED_KEY, recompute_after, remember, with_block
+from roadpace.streaming.frames import (
+    BLOCK,
+    READINGS,
+    SPEED_KEY,
+    recompute_after,
+    remember,
+    with_block,
+)
 from roadpace.streaming.job import ReadingsJob
 
+SET_ASIDE = Table("set_aside")
+
 
 @dataclass(frozen=True, kw_only=True)
 class _SettledFrames(ReadingsJob):
@@ -28,7 +38,7 @@ class _SettledFrames(ReadingsJob):
     time turns up behind the frontier, the results it affects are replaced.
     """
 
-    table: ClassVar[str]
+    table: ClassVar[Table]
     reach: ClassVar[int]
 
     width_s: int = WINDOW_S
@@ -42,7 +52,7 @@ class _SettledFrames(ReadingsJob):
         valid, delayed = keep_valid(batch), is_delayed(self.max_delay_s)
         side_by_side(
             store.spark,
-            lambda: store.append("set_aside", valid.where(delayed)),
+            lambda: store.append(SET_ASIDE, valid.where(delayed)),
             lambda: remember(store, valid.where(~delayed), self.width_s),
         )
         clock_ms, last_ms = batch.selectExpr(
@@ -53,7 +63,7 @@ class _SettledFrames(ReadingsJob):
         stragglers = self._behind_frontier(store)
         results = self._advance(store, frontier_ms)
         if stragglers is None:
-            store.insert(self.table, results, SPEED_KEY, "block_start")
+            store.append(self.table, results)
         else:
             self._correct(store, results, stragglers)
 
@@ -62,7 +72,7 @@ class _SettledFrames(ReadingsJob):
         last_ms = store.state["last_ms"]
 
         def flush() -> None:
-            store.insert(self.table, self._advance(store, last_ms + 1), SPEED_KEY, "block_start")
+            store.append(self.table, self._advance(store, last_ms + 1))
 
         if last_ms is not None and last_ms >= store.state["frontier_ms"]:
             store.commit(flush)
@@ -76,9 +86,9 @@ class _SettledFrames(ReadingsJob):
         frontier_ms = store.state["frontier_ms"] = _greatest(previous_ms, frontier_ms)
         settled = F.col("ts") < F.timestamp_millis(F.lit(frontier_ms).cast("long"))
         if previous_ms is None:
-            return with_block(self.compute(store.read("readings").where(settled)), self.width_s)
+            return with_block(self.compute(store.read(READINGS).where(settled)), self.width_s)
         since_s = previous_ms // MS_PER_S - self.reach * self.width_s
-        recent = store.read_from("readings", since_s).where(f"ts >= timestamp_seconds({since_s})")
+        recent = store.read_from(READINGS, since_s).where(f"ts >= timestamp_seconds({since_s})")
         results = self.compute(recent.where(settled)).where(f"ts_ms >= {previous_ms}")
         return with_block(results, self.width_s)
 
@@ -87,7 +97,7 @@ class _SettledFrames(ReadingsJob):
         frontier_ms = store.state.get("frontier_ms")
         if frontier_ms is None:
             return None
-        behind = store.written("readings").where(f"ts < timestamp_millis({frontier_ms})")
+        behind = store.written(READINGS).where(f"ts < timestamp_millis({frontier_ms})")
         return None if behind.isEmpty() else behind
 
     def _correct(self, store: Store, results: DataFrame, stragglers: DataFrame) -> None:
@@ -95,7 +105,7 @@ class _SettledFrames(ReadingsJob):
         redone, blocks = recompute_after(store, stragglers, self.compute, self.width_s, self.reach)
         redone = redone.where(f"ts_ms < {store.state['frontier_ms']}")
         elsewhere = results.join(blocks, list(BLOCK), "left_anti")
-        store.replace(self.table, redone.unionByName(elsewhere), SPEED_KEY, "block_start", blocks)
+        store.replace(self.table, redone.unionByName(elsewhere), blocks)
 
 
 def _greatest(*times: int | None) -> int | None:
@@ -106,7 +116,7 @@ def _greatest(*times: int | None) -> int | None:
 class LiveMovingMeans(_SettledFrames):
     """Emit the trailing mean of every speed of a live stream, tolerating a short delay."""
 
-    table = "moving_means"
+    table = Table("moving_means", key=SPEED_KEY, time="block_start")
     reach = 1
 
     def compute(self, readings: DataFrame) -> DataFrame:
@@ -117,7 +127,7 @@ class LiveMovingMeans(_SettledFrames):
 class LiveJamAlerts(_SettledFrames):
     """Emit the jam alerts of a live stream of typed readings, tolerating a short delay."""
 
-    table = "alerts"
+    table = Table("alerts", key=SPEED_KEY, time="block_start")
     reach = 2
 
     threshold_kmh: float = JAM_THRESHOLD_KMH

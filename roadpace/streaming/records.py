@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.times import utc_date
 from roadpace.operators.offsets import PARTITION, POSITION, offset_coverage
+from roadpace.sources.outputs import Table
 from roadpace.sources.store import Store
 from roadpace.sources.topic import PARTITIONS, decode_records, stream_records
 from roadpace.streaming.job import StreamJob, TopicJob
 
+ARCHIVE = Table("records", time="record_ts", partition_by=("topic", "record_date"))
+DELIVERED = Table("records", time="record_ts")
+POSITIONS = Table("positions", key=PARTITION)
 
-def _not_yet_stored(store: Store, records: DataFrame) -> DataFrame:
-    """Each record once, unless the table ``records`` has it.
+
+def _not_yet_stored(store: Store, table: Table, records: DataFrame) -> DataFrame:
+    """Each record once, unless the table has it.
 
     A repeat has its original's ``record_ts``, so only the positions from that time are read.
     """
     unique = records.distinct()
-    if not store.has("records"):
+    if not store.has(table):
         return unique
-    stored = _with_topic(store.read_around("records", records))
+    stored = _with_topic(store.read_around(table, records))
     return unique.join(stored, list(POSITION), "left_anti")
 
 
@@ -37,12 +42,12 @@ class ArchiveRecords(StreamJob):
         return stream_records(spark, source, None, batch_limit)
 
     def process(self, batch: DataFrame, store: Store) -> None:
-        new = _not_yet_stored(store, batch).withColumn("record_date", utc_date("record_ts"))
-        store.append("records", new, "record_ts", partition_by=["topic", "record_date"])
+        new = _not_yet_stored(store, ARCHIVE, batch)
+        store.append(ARCHIVE, new.withColumn("record_date", utc_date("record_ts")))
 
     def result(self, store: Store) -> DataFrame:
         """What the archive holds and lacks per partition."""
-        return offset_coverage(_with_topic(store.read("records")))
+        return offset_coverage(_with_topic(store.read(ARCHIVE)))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -60,15 +65,15 @@ class ReplayTopic(TopicJob):
         return stream_records(spark, source, self.topic, batch_limit, self.start, self.partitions)
 
     def process(self, batch: DataFrame, store: Store) -> None:
-        store.append("records", decode_records(_not_yet_stored(store, batch)), "record_ts")
-        delivered = store.written("records")
+        store.append(DELIVERED, decode_records(_not_yet_stored(store, DELIVERED, batch)))
+        delivered = store.written(DELIVERED)
         reached = delivered.selectExpr(*PARTITION, "record_offset + 1 AS next_offset")
-        if store.has("positions"):
-            reached = reached.unionByName(store.read("positions"))
+        if store.has(POSITIONS):
+            reached = reached.unionByName(store.read(POSITIONS))
         positions = reached.groupBy(*PARTITION).agg(F.expr("max(next_offset) AS next_offset"))
-        store.upsert("positions", positions, PARTITION)
+        store.upsert(POSITIONS, positions)
 
     def result(self, store: Store) -> DataFrame:
-        return store.read("records").select(
+        return store.read(DELIVERED).select(
             "partition_no", "record_offset", "record_ts", "record_key", "record_value"
         )

@@ -10,9 +10,14 @@ from roadpace.operators.health import active_spans, silences_between
 from roadpace.operators.means import merged_mean
 from roadpace.operators.readings import usable_events
 from roadpace.session import cached, side_by_side
+from roadpace.sources.outputs import Table
 from roadpace.sources.store import Store
 from roadpace.streaming.job import ReadingsJob, SpeedEventsJob
 
+BOARD = Table("board", key=("sensor_id",))
+SENSORS = Table("sensors", key=("sensor_id",))
+SILENCES = Table("silences", key=("sensor_id", "resumed_ts"), time="resumed_ts")
+
 
 @dataclass(frozen=True, kw_only=True)
 class SensorBoard(SpeedEventsJob):
@@ -28,15 +33,15 @@ class SensorBoard(SpeedEventsJob):
         ticks = usable_events(batch).selectExpr(
             "sensor_id", "ts_ms", "1L AS n_speeds", "speed_kmh AS speed_sum", "1L AS n_total"
         )
-        if store.has("board"):
-            stored = store.lookup("board", ticks.select("sensor_id"))
+        if store.has(BOARD):
+            stored = store.lookup(BOARD, ticks.select("sensor_id"))
             frames = stored.selectExpr("sensor_id", "last_ms", "n_total", "inline(frame)")
             counted_once = frames.withColumn("n_total", F.expr("if(ts_ms = last_ms, n_total, 0)"))
             ticks = ticks.unionByName(counted_once.drop("last_ms"))
-        store.upsert("board", self._board(ticks), ["sensor_id"])
+        store.upsert(BOARD, self._board(ticks))
 
     def result(self, store: Store) -> DataFrame:
-        board = store.read("board")
+        board = store.read(BOARD)
         return board.select("sensor_id", "last_ms", "n_speeds", "avg_speed", "n_total")
 
     def _board(self, ticks: DataFrame) -> DataFrame:
@@ -73,38 +78,37 @@ class SilentSensors(ReadingsJob):
 
     def process(self, batch: DataFrame, store: Store) -> None:
         spans = active_spans(batch, self.silence_s)
-        if not store.has("sensors"):
+        if not store.has(SENSORS):
             self._write(store, spans, None)
             return
         with cached(spans):
             (earliest_s,) = spans.selectExpr("unix_seconds(min(first_ts))").first()
             if earliest_s is not None:
-                sensors = store.lookup("sensors", spans.select("sensor_id"))
-                recent = store.read_from("silences", earliest_s)
+                sensors = store.lookup(SENSORS, spans.select("sensor_id"))
+                recent = store.read_from(SILENCES, earliest_s)
                 outdated = recent.join(sensors, "sensor_id", "left_semi")
                 self._write(store, spans.unionByName(_spans_around(outdated, sensors)), outdated)
 
     def result(self, store: Store) -> DataFrame:
         """The silences that ended, and those that last up to the latest time of any sensor."""
-        sensors = store.read("sensors")
+        sensors = store.read(SENSORS)
         now = sensors.select(F.max("last_ts")).scalar()
         lasting = sensors.select(
             "sensor_id",
             F.col("last_ts").alias("silent_from"),
             micros_between("last_ts", now).alias("silent_us"),
         ).where(f"silent_us > {self.silence_s * US_PER_S}")
-        return store.read("silences").unionByName(lasting, allowMissingColumns=True)
+        return store.read(SILENCES).unionByName(lasting, allowMissingColumns=True)
 
     def _write(self, store: Store, spans: DataFrame, outdated: DataFrame | None) -> None:
         silences = silences_between(spans, self.silence_s)
         ranges = spans.groupBy("sensor_id").agg(
             F.expr("min(first_ts) AS first_ts"), F.expr("max(last_ts) AS last_ts")
         )
-        key = ["sensor_id", "resumed_ts"]
         side_by_side(
             store.spark,
-            lambda: store.upsert("silences", silences, key, "resumed_ts", instead_of=outdated),
-            lambda: store.upsert("sensors", ranges, ["sensor_id"]),
+            lambda: store.upsert(SILENCES, silences, instead_of=outdated),
+            lambda: store.upsert(SENSORS, ranges),
         )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.functions.times import WINDOW_S, epoch_us, window_start
-from roadpace.operators.means import SENSOR_WINDOW, mean_of, route_means, with_window_end
+from roadpace.operators.means import SENSOR_WINDOW, mean_of, with_window_end
 from roadpace.operators.readings import (
     MAX_DELAY_S,
     keep_valid,
@@ -16,15 +16,14 @@ from roadpace.operators.readings import (
 )
 from roadpace.operators.roads import named_route_means
 from roadpace.operators.sketches import approx_sensors
+from roadpace.sources.outputs import ROUTE_MEANS, SENSOR_MEANS, Table
 from roadpace.sources.store import Store
 from roadpace.sources.tables import read_parquet
 from roadpace.streaming.job import ReadingsJob, SpeedEventsJob, StreamJob
+from roadpace.streaming.merging import refresh_route_means
 
-
-def refresh_route_means(store: Store) -> None:
-    """Recompute ``route_means`` for the windows whose sensor means the running commit changed."""
-    routes = route_means(store.touched("sensor_means", "window_start"))
-    store.upsert("route_means", routes, ["window_start"], "window_start")
+NAMED_ROUTE_MEANS = Table("route_means", key=("window_start", "route_id"), time="window_start")
+COVERAGE = Table("coverage", key=("window_start",), time="window_start")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -49,7 +48,7 @@ class _OpenWindows(StreamJob):
         return placed.withWatermark("window_start", f"{self.forget_after_s} seconds")
 
     def process(self, batch: DataFrame, store: Store) -> None:
-        store.upsert("sensor_means", batch, SENSOR_WINDOW, "window_start")
+        store.upsert(SENSOR_MEANS, batch)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -74,7 +73,7 @@ class RevisedMeans(_OpenWindows, ReadingsJob):
         )
 
     def result(self, store: Store) -> DataFrame:
-        return store.read("sensor_means").where("n_late > 0").drop("speed_sum")
+        return store.read(SENSOR_MEANS).where("n_late > 0").drop("speed_sum")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -91,7 +90,7 @@ class AnchoredMeans(_OpenWindows, SpeedEventsJob):
         return speeds.groupBy(*SENSOR_WINDOW).agg(*mean_of())
 
     def result(self, store: Store) -> DataFrame:
-        return with_window_end(store.read("sensor_means").drop("speed_sum"), self.width_s)
+        return with_window_end(store.read(SENSOR_MEANS).drop("speed_sum"), self.width_s)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -106,7 +105,7 @@ class RouteMeans(_OpenWindows, SpeedEventsJob):
         refresh_route_means(store)
 
     def result(self, store: Store) -> DataFrame:
-        return with_window_end(store.read("route_means"), self.width_s)
+        return with_window_end(store.read(ROUTE_MEANS), self.width_s)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -121,12 +120,12 @@ class NamedRouteMeans(_OpenWindows, ReadingsJob):
     def process(self, batch: DataFrame, store: Store) -> None:
         super().process(batch, store)
         sites = read_parquet(store.spark, self.sites, "sensor_sites")
-        routes = named_route_means(store.touched("sensor_means", "window_start"), sites)
-        windows = store.written("sensor_means").select("window_start")
-        store.replace("route_means", routes, ["window_start", "route_id"], "window_start", windows)
+        routes = named_route_means(store.touched(SENSOR_MEANS, "window_start"), sites)
+        windows = store.written(SENSOR_MEANS).select("window_start")
+        store.replace(NAMED_ROUTE_MEANS, routes, windows)
 
     def result(self, store: Store) -> DataFrame:
-        return store.read("route_means")
+        return store.read(NAMED_ROUTE_MEANS)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -140,7 +139,7 @@ class ActiveSensors(_OpenWindows, ReadingsJob):
         return windows.agg(F.expr("count(*) AS n_readings"), approx_sensors())
 
     def process(self, batch: DataFrame, store: Store) -> None:
-        store.upsert("coverage", batch, ["window_start"], "window_start")
+        store.upsert(COVERAGE, batch)
 
     def result(self, store: Store) -> DataFrame:
-        return store.read("coverage")
+        return store.read(COVERAGE)

@@ -7,10 +7,14 @@ from pathlib import Path
 
 import pytest
 
+from roadpace.sources.outputs import Table
 from roadpace.sources.store import Store
 from tests.compare import assert_rows
 
 TIME = "timestamp_seconds(hour * 3600)"
+PLAIN = Table("t")
+TIMED = Table("t", time=TIME)
+KEYED = Table("t", key=("hour",), time=TIME)
 
 
 @pytest.fixture
@@ -32,24 +36,25 @@ def rows(spark):
 
 
 def test_the_last_write_of_a_key_wins_also_after_reopening(spark, folder, store, rows):
-    store.commit(lambda: store.upsert("t", rows((-1, "old"), (2, "kept")), ["hour"], TIME))
-    store.commit(lambda: store.upsert("t", rows((-1, "new"), (3, "added")), ["hour"], TIME))
+    store.commit(lambda: store.upsert(KEYED, rows((-1, "old"), (2, "kept"))))
+    store.commit(lambda: store.upsert(KEYED, rows((-1, "new"), (3, "added"))))
     assert_rows(Store(spark, str(folder)).read("t"), [(-1, "new"), (2, "kept"), (3, "added")])
 
 
 def test_reads_by_time_open_only_their_hours(store, rows):
-    store.commit(lambda: store.append("t", rows((-1, "a"), (1, "b"), (10, "c")), TIME))
-    found = store.lookup("t", rows((1, ""), (7, "")).select("hour"))
+    store.commit(lambda: store.append(TIMED, rows((-1, "a"), (1, "b"), (10, "c"))))
+    found = store.lookup(TIMED, rows((1, ""), (7, "")).select("hour"))
     assert_rows(found, [(1, "b")])
     assert all("epoch_hour=1/" in file for file in found.inputFiles())
-    assert_rows(store.read_from("t", 3_601), [(1, "b"), (10, "c")])
+    assert_rows(store.read_from(TIMED, 3_601), [(1, "b"), (10, "c")])
     assert_rows(store.read("t", []), [])
 
 
 def test_a_lookup_pushes_its_range_of_time_into_the_scan(spark, store, capsys):
     seconds = spark.range(100).selectExpr("timestamp_seconds(id) AS ts", "id")
-    store.commit(lambda: store.append("t", seconds, "ts"))
-    found = store.lookup("t", seconds.where("id IN (40, 42)").select("ts"))
+    table = Table("t", time="ts")
+    store.commit(lambda: store.append(table, seconds))
+    found = store.lookup(table, seconds.where("id IN (40, 42)").select("ts"))
     assert_rows(found.select("id"), [(40,), (42,)])
     found.explain("formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts", capsys.readouterr().out)
@@ -57,32 +62,33 @@ def test_a_lookup_pushes_its_range_of_time_into_the_scan(spark, store, capsys):
 
 def test_inserted_rows_are_read_without_a_shuffle_until_one_is_revised(store, rows, capsys):
     for hour in (1, 2):
-        store.commit(partial(store.insert, "t", rows((hour, "first")), ["hour"], TIME))
+        store.commit(partial(store.append, KEYED, rows((hour, "first"))))
     store.read("t").explain()
     assert "Exchange" not in capsys.readouterr().out
-    store.commit(lambda: store.upsert("t", rows((1, "revised")), ["hour"], TIME))
+    store.commit(lambda: store.upsert(KEYED, rows((1, "revised"))))
     assert_rows(store.read("t"), [(1, "revised"), (2, "first")])
 
 
 def test_replacing_a_group_removes_its_rows_that_are_not_written_again(store, rows):
-    key, first_hour = ["hour", "word"], rows((1, "")).select("hour")
-    store.commit(lambda: store.upsert("t", rows((1, "a"), (1, "b"), (2, "c")), key, TIME))
-    store.commit(lambda: store.replace("t", rows((1, "b"), (1, "d")), key, TIME, first_hour))
+    table = Table("t", key=("hour", "word"), time=TIME)
+    first_hour = rows((1, "")).select("hour")
+    store.commit(lambda: store.upsert(table, rows((1, "a"), (1, "b"), (2, "c"))))
+    store.commit(lambda: store.replace(table, rows((1, "b"), (1, "d")), first_hour))
     assert_rows(store.read("t"), [(1, "b"), (1, "d"), (2, "c")])
 
 
 def test_a_change_that_fails_halfway_leaves_nothing_visible(spark, folder, store, rows):
-    store.commit(lambda: store.append("t", rows((1, "a"))))
+    store.commit(lambda: store.append(PLAIN, rows((1, "a"))))
 
     def change():
-        store.append("t", rows((2, "lost")))
-        store.append("other", rows((2, "lost")))
+        store.append(PLAIN, rows((2, "lost")))
+        store.append(Table("other"), rows((2, "lost")))
         store.state["clock"] = 5
         raise OSError("disk full")
 
     with pytest.raises(OSError, match="disk full"):
         store.commit(change)
-    store.commit(lambda: store.append("t", rows((2, "b"))))
+    store.commit(lambda: store.append(PLAIN, rows((2, "b"))))
     for view in (store, Store(spark, str(folder))):
         assert (view.tables, view.state) == (["t"], {})
         assert_rows(view.read("t"), [(1, "a"), (2, "b")])
@@ -90,18 +96,19 @@ def test_a_change_that_fails_halfway_leaves_nothing_visible(spark, folder, store
 
 
 def test_starting_over_hides_old_rows_but_deletes_no_file(folder, store, rows):
-    store.commit(lambda: store.append("t", rows((1, "old"))))
+    store.commit(lambda: store.append(PLAIN, rows((1, "old"))))
     files = set(folder.rglob("*"))
-    store.commit(lambda: (store.start_over("t"), store.append("t", rows((1, "new")))))
+    store.commit(lambda: (store.start_over(PLAIN), store.append(PLAIN, rows((1, "new")))))
     assert_rows(store.read("t"), [(1, "new")])
     assert files < set(folder.rglob("*"))
     assert len(store.obsolete_folders()) == 1
 
 
 def test_a_keyed_table_without_time_does_not_pile_up_versions(store, rows):
-    store.commit(lambda: store.upsert("t", rows((0, "kept")), ["hour"]))
+    table = Table("t", key=("hour",))
+    store.commit(lambda: store.upsert(table, rows((0, "kept"))))
     for number in range(17):
-        store.commit(lambda n=number: store.upsert("t", rows((1, str(n))), ["hour"]))
+        store.commit(lambda n=number: store.upsert(table, rows((1, str(n)))))
     assert_rows(store.read("t"), [(0, "kept"), (1, "16")])
     assert len(store.read("t").inputFiles()) <= 3
 
@@ -109,24 +116,24 @@ def test_a_keyed_table_without_time_does_not_pile_up_versions(store, rows):
 def test_a_compacted_folder_works_without_its_obsolete_paths(spark, tmp_path, rows):
     store = Store(spark, str(tmp_path / "full"))
     for word in ("old", "new"):
-        store.commit(partial(store.upsert, "t", rows((1, word)), ["hour"], TIME))
+        store.commit(partial(store.upsert, KEYED, rows((1, word))))
     store.commit(partial(store.compact, "t"))
     obsolete = [Path(path).name for path in store.obsolete_folders() + store.obsolete_markers()]
     shutil.copytree(tmp_path / "full", tmp_path / "lean", ignore=shutil.ignore_patterns(*obsolete))
     lean = Store(spark, str(tmp_path / "lean"))
-    lean.commit(partial(lean.upsert, "t", rows((2, "more")), ["hour"], TIME))
+    lean.commit(partial(lean.upsert, KEYED, rows((2, "more"))))
     assert len(obsolete) == 4
     assert_rows(Store(spark, str(tmp_path / "lean")).read("t"), [(1, "new"), (2, "more")])
 
 
 def test_writing_outside_a_commit_is_refused(store, rows):
     with pytest.raises(RuntimeError, match="only inside"):
-        store.append("t", rows((1, "a")))
+        store.append(PLAIN, rows((1, "a")))
 
 
 def test_a_second_writer_cannot_hide_the_commit_of_the_first(spark, folder, store, rows):
     stale = Store(spark, str(folder))
-    store.commit(lambda: store.append("t", rows((1, "first"))))
+    store.commit(lambda: store.append(PLAIN, rows((1, "first"))))
     with pytest.raises(RuntimeError, match="another process"):
-        stale.commit(lambda: stale.append("t", rows((1, "second"))))
+        stale.commit(lambda: stale.append(PLAIN, rows((1, "second"))))
     assert_rows(Store(spark, str(folder)).read("t"), [(1, "first")])
