@@ -69,6 +69,14 @@ def test_late_speeds_revise_a_window_unless_it_was_forgotten(
     assert_rows(result.selectExpr("unix_seconds(window_start)", "route_avg"), expected)
 
 
+def test_state_goes_to_disk_without_changing_the_session(spark, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    feed = Feed(spark.newSession(), tmp_path, RouteMeans(), "speed_events")
+    feed.run([(1, 0, 40.0)])
+    assert "RocksDBStateStoreProvider" in Path(feed.progress, "offsets/0").read_text()
+    assert feed.spark.conf.get(setting, None) is None
+
+
 def test_moving_means_are_written_once_and_idle_sensors_do_not_wait(spark, tmp_path):
     feed = Feed(spark, tmp_path, LiveMovingMeans(), "sensor_readings")
     assert_rows(feed.run([], [reading(0, 10, 1, [10.0], 10)]), [])
