@@ -4,8 +4,8 @@ Each task merges what its own edges connect. A node that several tasks saw then
 nodes, and those links are the next, smaller graph. Every level is written to the shared folder.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,41 +17,37 @@ from roadpace.operators.kernels import lowest_connected
 from roadpace.session import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the string edges ``(a, b)`` with one node of its ``component``."""
-    levels = []
-    for level in count():
-        merged = materialize(_merge_within_tasks(edges, level), "components")
-        labels = merged.groupBy("node").agg(F.min("root").alias("component"))
-        levels.append(labels)
-        edges = (
-            merged.join(labels, "node")
-            .where("root != component")
-            .selectExpr("root AS a", "component AS b")
-            .distinct()
-        )
-        if edges.isEmpty():
-            break
-    labels = levels.pop()
-    while levels:
-        coarser = labels.selectExpr("node AS component", "component AS merged")
-        finer = levels.pop().join(coarser, "component", "left")
-        labels = finer.selectExpr("node", "coalesce(merged, component) AS component")
-        labels = materialize(labels, "components") if levels else labels
-    return labels
-
-
-def _merge_within_tasks(edges: DataFrame, level: int) -> DataFrame:
-    """For every batch of edges, its nodes and the ``root`` that the batch connects each one to.
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
+    """Label each ``node`` of the edges ``(a, b)`` with one node of its ``component``."""
+    return _contract(edges, edges_per_task, level=0)
+
+
+def _contract(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
+    edges = materialize(edges, "edges")
+    n_tasks = math.ceil(edges.count() / edges_per_task)
+    merged = materialize(_merge_within_tasks(edges, n_tasks, level), "components")
+    if n_tasks <= 1:
+        return merged.withColumnRenamed("root", "component")
+    labels = merged.groupBy("node").agg(F.min("root").alias("component"))
+    bridges = merged.join(labels, "node").where("root != component")
+    bridges = bridges.selectExpr("root AS a", "component AS b").distinct()
+    coarser = _contract(bridges, edges_per_task, level + 1).toDF("component", "merged")
+    return labels.join(coarser, "component", "left").selectExpr(
+        "node", "coalesce(merged, component) AS component"
+    )
+
+
+def _merge_within_tasks(edges: DataFrame, n_tasks: int, level: int) -> DataFrame:
+    """For every task's edges, their nodes and the ``root`` that they connect each one to.
 
     Roots are chosen by a hash that changes from level to level, so that a fixed share of nodes
-    disappears whatever the shape of the graph. Sorting keeps a node's edges together, and a node
-    with very many is spread over several ranges.
+    disappears whatever the shape of the graph. Ranges keep a node's edges together, and a node
+    with very many is spread over several.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = pa.concat_arrays([batch["low"], batch["high"]])
+        if batches := list(batches):
+            ends = pa.concat_arrays([batch[end] for end in ("low", "high") for batch in batches])
             nodes = ends.sort().field("node").unique()
             numbers = pc.index_in(ends.field("node"), nodes).to_numpy()
             roots = lowest_connected(*np.split(numbers, 2), len(nodes))
@@ -59,4 +55,9 @@ def _merge_within_tasks(edges: DataFrame, level: int) -> DataFrame:
 
     a, b = (f"named_struct('rank', xxhash64({end}, {level}), 'node', {end})" for end in "ab")
     ranked = edges.selectExpr(f"least({a}, {b}) AS low", f"greatest({a}, {b}) AS high")
-    return ranked.orderBy("high.rank", "low.rank").mapInArrow(merge, "node string, root string")
+    if n_tasks > 1:
+        ranked = ranked.repartitionByRange(n_tasks, "high.rank", "low.rank")
+    else:
+        ranked = ranked.coalesce(1)
+    kind = edges.schema["a"].dataType.simpleString()
+    return ranked.mapInArrow(merge, f"node {kind}, root {kind}")
