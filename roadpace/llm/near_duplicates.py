@@ -2,12 +2,12 @@
 
 1. One hash function gives each text a sketch. Texts with equal sets become one *node*.
 2. Near copies share many retained values. So with a sketch's values ordered from rare to frequent,
-   they share one of the first few, its *prefix*, and only those go into the inverted lists. A
-   passage that many texts quote thus makes no list long.
-3. Lists are cut into *tiles* of bounded size. A task estimates the similarity within a tile from
+   they share one of the first few, its *prefix*, and only those go into the inverted lists.
+3. A list becomes *tiles* of bounded size. One task estimates the similarities within a tile from
    union sketches, and another checks what is left by exact Jaccard and emits a spanning forest.
-4. Large groups of near copies are connected first, from a linear number of tiles, so that step 3
-   compares only what that left apart. No list is capped.
+4. No list is capped. The nodes whose prefix reaches a long list, the *crowd*, are first connected
+   as far as a linear number of tiles allows. Then their lists are drawn from the full sets, whose
+   exact bounds tell a near copy from a text that only quotes the same passage or template.
 """
 
 from functools import partial
@@ -33,6 +33,8 @@ from roadpace.session import materialize
 _SKETCH = "n_shingles bigint, fingerprint binary, sketch array<bigint>"
 # In how many crowded lists a node first looks for its group.
 _FIRST_TRIES = 3
+# How many of its earlier values a node takes along, to skip the pairs that met in their lists.
+_EARLIER_VALUES = 24
 
 
 def near_duplicate_groups(
@@ -84,6 +86,32 @@ def _row_key() -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id, F.xxhash64("text").alias("text_hash"))
 
 
+def _prefixes(nodes: DataFrame, values: str, needed: Column) -> DataFrame:
+    """For the nodes that have the ``needed`` number of values in common with others, those values.
+
+    ``shared`` lists them with their counts from rare to frequent. Two nodes that share as many as
+    each needs share one of its ``prefix``. Unshared values would come first, and link none.
+    """
+    sizes = F.size(values).cast("bigint").alias("size"), F.ceil(needed).cast("int").alias("needed")
+    held = nodes.select("node", *sizes, values).withColumn("value", F.explode(values))
+    shared = materialize(held.groupBy("value").count().where("count > 1"), "shared")
+    return (
+        held.join(shared, "value")
+        .groupBy("node", "size", "needed")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
+        .where("size(shared) >= needed")
+        .withColumn("prefix", F.expr("slice(shared, 1, size(shared) - needed + 1)"))
+    )
+
+
+def _entries(nodes: DataFrame) -> DataFrame:
+    """One row per ``value`` of a node's prefix, with its ``place`` and some ``earlier`` values."""
+    n_earlier = f"least(place, {_EARLIER_VALUES})"
+    earlier = F.expr(f"slice(prefix, place - {n_earlier} + 1, {n_earlier})")
+    entries = nodes.select("*", F.posexplode("prefix").alias("place", "value"))
+    return entries.withColumn("earlier", earlier)
+
+
 class _Search:
     """The steps of one search. Whatever is used twice is stored in the shared folder."""
 
@@ -100,8 +128,10 @@ class _Search:
         rows = rows.withColumn("node", F.coalesce("node", "row"))
         suspects = self._suspects(rows.where("n_shingles > 0 AND node = row"))
         rows = self._with_component(rows, self._links(suspects))
-        firsts = rows.groupBy("component").agg(F.min("key").alias("first"))
-        return rows.join(firsts, "component").select("key", "n_shingles", "first")
+        firsts = rows.groupBy("component").agg(F.min("key").alias("first"), F.count("*").alias("n"))
+        firsts = self._small(materialize(firsts.where("n > 1").drop("n"), "firsts"))
+        first = F.coalesce("first", "key").alias("first")
+        return rows.join(firsts, "component", "left").select("key", "n_shingles", first)
 
     def _small(self, keys: DataFrame) -> DataFrame:
         return broadcast_if_few(keys, self._most_broadcast)
@@ -114,39 +144,40 @@ class _Search:
         return materialize(rows.select(number, "key", "of_text.*"), "sketches")
 
     def _suspects(self, nodes: DataFrame) -> DataFrame:
-        """The nodes that share enough values with others, their ``prefix`` and crowded values."""
+        """The nodes that share enough retained values with others.
+
+        ``prefix`` has those of short lists, and ``crowded`` some others if it goes on in long ones.
+        """
         share = self._likeness.least_shared() * F.size("sketch") / self._likeness.sketch_size
-        nodes = nodes.select("node", "key", "sketch", F.ceil(share).cast("int").alias("needed"))
-        retained = nodes.select("node", "needed", F.explode("sketch").alias("value"))
-        shared = materialize(retained.groupBy("value").count().where("count > 1"), "shared")
-        ranked = (
-            retained.join(shared, "value")
-            .groupBy("node", "needed")
-            .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("ranked"))
-            .where("size(ranked) >= needed")
-        )
-        # Values that no other node has would come first, and can be left out of the lists.
-        prefix = F.slice("ranked.value", 1, F.size("ranked") - F.col("needed") + 1)
-        crowded = F.filter("ranked", lambda entry: entry["count"] > self._block)
+        in_short_list = F.filter("prefix", lambda entry: entry["count"] <= self._block)
+        crowded = F.filter("shared", lambda entry: entry["count"] > self._block)
         crowded = F.transform(crowded, lambda entry: F.struct(entry["value"], entry["count"]))
         crowded = F.slice(F.sort_array(crowded), 1, _FIRST_TRIES)
-        found = ranked.select("node", prefix.alias("prefix"), crowded.alias("crowded"))
-        return materialize(nodes.drop("needed").join(found, "node"), "suspects")
+        found = _prefixes(nodes, "sketch", share).select(
+            "node",
+            in_short_list["value"].alias("prefix"),
+            F.when(F.size(in_short_list) < F.size("prefix"), crowded).alias("crowded"),
+        )
+        return materialize(nodes.select("node", "key", "sketch").join(found, "node"), "suspects")
 
     def _links(self, suspects: DataFrame) -> DataFrame:
         """Confirmed links ``(a, b)`` that connect whatever all links would connect."""
-        sets = self._full_sets(suspects)
-        first_links = self._confirm(self._estimate(self._crowd_tiles(suspects)), sets)
-        first_links = materialize(first_links, "links")
-        tiles = self._list_tiles(self._with_component(suspects, first_links))
-        return first_links.union(self._confirm(self._estimate(tiles), sets))
+        sets, crowd = self._full_sets(suspects), suspects.where("crowded IS NOT NULL")
+        entries = _entries(suspects).select("node", "value", "earlier")
+        if crowd.isEmpty():
+            tiles = self._list_tiles(entries.withColumn("component", F.col("node")), suspects)
+            return self._confirm(self._estimate(tiles), sets)
+        links = materialize(self._confirm(self._estimate(self._crowd_tiles(crowd)), sets), "links")
+        crowd_sets = sets.join(self._small(crowd.select("node")), "node", "semi")
+        entries = self._with_component(entries.union(self._exact_entries(crowd_sets)), links)
+        return links.union(self._confirm(self._estimate(self._list_tiles(entries, suspects)), sets))
 
     def _full_sets(self, suspects: DataFrame) -> DataFrame:
         kernel = partial(shingle_sets, width=self._likeness.shingle_words)
         texts = self._texts.join(self._small(suspects.select("key", "node")), "key")
         # Rows that repeat both id and text have the same key.
         texts = texts.select("node", "text").dropDuplicates(["node"])
-        values = apply_kernel(lambda: kernel, text_or_empty(), "binary")
+        values = apply_kernel(lambda: kernel, text_or_empty(), "array<bigint>")
         return materialize(texts.select("node", values.alias("values")), "sets")
 
     def _with_component(self, nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -166,14 +197,33 @@ class _Search:
             F.array().cast("array<bigint>").alias("earlier"),
         )
 
-    def _list_tiles(self, suspects: DataFrame) -> DataFrame:
+    def _exact_entries(self, sets: DataFrame) -> DataFrame:
+        """The entries of the full sets' prefixes that can be the first common value of a link.
+
+        From there on, a node has only so many shingles left to share, and its partner is at least
+        as large as the list's smallest set (positional filtering; Xiao et al., 2008).
+        """
+        percent, size = self._likeness.percent, F.col("size")
+        prefixes = _prefixes(sets, "values", F.size("values") * float(percent) / 100).select(
+            "node",
+            "size",
+            F.size("shared").alias("n_shared"),
+            # These lists are kept apart from those of the sketches.
+            F.transform("prefix.value", lambda value: F.bitwise_not(value)).alias("prefix"),
+        )
+        entries = _entries(materialize(prefixes, "prefixes"))
+        smallest = materialize(entries.groupBy("value").agg(F.min(size).alias("smallest")), "lists")
+        left = F.col("n_shared") - F.col("place")
+        can_link = 100 * left >= percent * (size + F.greatest(F.col("smallest") - left, F.lit(0)))
+        return entries.join(smallest, "value").where(can_link).select("node", "value", "earlier")
+
+    def _list_tiles(self, entries: DataFrame, suspects: DataFrame) -> DataFrame:
         """Tiles that cover each pair of an inverted list that is not settled yet.
 
         Nodes of one component are settled, and so are those that met in the list of their previous
         value. The largest such *clan* of a list meets only the blocks of outsiders.
         """
-        entries = suspects.select("*", F.posexplode("prefix").alias("place", "value"))
-        previous = F.get("prefix", F.col("place") - 1)
+        previous = F.try_element_at("earlier", F.lit(-1))
         clans = F.array_compact(
             F.array(
                 F.array(F.lit(0), "component"),
@@ -186,7 +236,8 @@ class _Search:
             F.sum(F.when(F.col("clan")[0] == 0, F.col("count"))).alias("n"),
             F.max(F.struct("count", "clan")).alias("largest"),
         )
-        entries = entries.join(lists.where("largest.count < n"), "value")
+        unsettled = self._small(materialize(lists.where("largest.count < n"), "lists"))
+        entries = entries.join(unsettled, "value").join(suspects.select("node", "sketch"), "node")
         # A short list is a single block of outsiders.
         n_inside = F.when(F.col("n") > self._block, F.col("largest.count")).otherwise(0)
         inside = (n_inside > 0) & F.array_contains("clans", F.col("largest.clan"))
@@ -196,7 +247,6 @@ class _Search:
             {
                 "block": F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)),
                 "n_met": F.when(inside, outer).otherwise(outer + inner),
-                "earlier": F.slice("prefix", 1, F.col("place")),
             }
         )
         meetings = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))

@@ -1,6 +1,6 @@
 """Sets of word shingles and their bottom-k sketches, as they are handled inside one task.
 
-A set is a blob of the ascending 64-bit hashes of its shingles, and its sketch is their first k.
+A set is a list of the ascending 64-bit hashes of its shingles, and its sketch is their first k.
 """
 
 import math
@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from roadpace.llm.batches import blobs, bounds_of, flat_bytes, list_totals, owners, split_words
+from roadpace.llm.batches import bounds_of, list_totals, owners, split_words
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PAIRS_AT_ONCE = 4096
@@ -71,7 +71,8 @@ def shingle_sets(texts: pa.Array, width: int) -> pa.Array:
     is_new = np.ones(len(ordered) + 1, bool)
     is_new[1:-1] = ordered[1:] != ordered[:-1]
     is_new[bounds] = True
-    return blobs(ordered[is_new[:-1]], bounds_of(list_totals(is_new[:-1], bounds)))
+    is_new = is_new[:-1]
+    return pa.ListArray.from_arrays(bounds_of(list_totals(is_new, bounds)), ordered[is_new])
 
 
 def sketch_texts(texts: pa.Array, likeness: Likeness) -> pa.Array:
@@ -82,7 +83,7 @@ def sketch_texts(texts: pa.Array, likeness: Likeness) -> pa.Array:
     smallest = values[np.arange(kept[-1]) + (bounds - kept)[owners(kept)]]
     fields = {
         "n_shingles": np.diff(bounds),
-        "fingerprint": pa.array(map(xxhash.xxh3_128_digest, sets.to_pylist()), pa.binary()),
+        "fingerprint": pa.array(map(xxhash.xxh3_128_digest, np.split(values, bounds[1:-1]))),
         "sketch": pa.ListArray.from_arrays(kept, smallest),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -92,8 +93,8 @@ def similar_sketches(
     sketches: pa.Array, left: np.ndarray, right: np.ndarray, size: int, least_shared: int
 ) -> np.ndarray:
     """For pairs of sketches, whether enough of the smallest values of their union lie in both."""
-    bounds = sketches.offsets.to_numpy() - sketches.offsets[0].as_py()
-    _, ranks = np.unique(sketches.flatten().to_numpy(), return_inverse=True)
+    values, bounds = _flat_sets(sketches)
+    _, ranks = np.unique(values, return_inverse=True)
     absent, rows = len(ranks), owners(bounds)
     padded = np.full((len(sketches), size), absent, np.int32)
     padded[rows, np.arange(len(ranks)) - bounds[rows]] = ranks
@@ -110,8 +111,8 @@ def similar_sketches(
 
 def overlapping(lists: pa.Array) -> np.ndarray:
     """A square matrix that tells which two of the lists have a value in common."""
-    bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-    _, codes, counts = np.unique(lists.flatten(), return_inverse=True, return_counts=True)
+    values, bounds = _flat_sets(lists)
+    _, codes, counts = np.unique(values, return_inverse=True, return_counts=True)
     common = counts > 1
     holds = np.zeros((len(lists), common.sum()), np.float32)
     holds[owners(bounds)[common[codes]], (np.cumsum(common) - 1)[codes[common[codes]]]] = 1
@@ -143,5 +144,5 @@ def link_exactly(sets: pa.Array, partners: list[np.ndarray], percent: int) -> np
 
 
 def _flat_sets(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = flat_bytes(sets)
-    return data.view(np.int64), bounds // 8
+    bounds = sets.offsets.to_numpy().astype(np.int64)
+    return sets.values.to_numpy()[bounds[0] : bounds[-1]], bounds - bounds[0]
