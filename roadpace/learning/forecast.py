@@ -24,17 +24,20 @@ _FEATURES = (
 _RECENCY_DOUBLINGS = 15
 
 
-def forecast_speeds(speeds: DataFrame, train_until: str, width_s: int = 300) -> DataFrame:
+def forecast_speeds(
+    speeds: DataFrame, train_until: str, width_s: int = 300, largest_kmh: float = 150
+) -> DataFrame:
     """Learn from the speeds before the instant ``train_until`` and forecast every later window.
 
     A window is scored if its sensor has speeds in it and in the window before. The model is a
     ridge regression, shared by all sensors, on the change from the previous mean; without anything
-    to learn from it forecasts no change.
+    to learn from it forecasts no change. It learns from every earlier window, with differences of
+    more than ``largest_kmh`` counted as that much.
     """
     examples = materialize(_examples(speeds, width_s), "forecast-examples")
     start_us, until_us = F.unix_micros("window_start"), epoch_us(train_until)
     earlier = examples.where(start_us + width_s * US_PER_S <= until_us)
-    training = training_set(earlier, _FEATURES, "actual_speed - previous_speed")
+    training = training_set(earlier, _FEATURES, "actual_speed - previous_speed", largest_kmh)
     forecast = previous = F.col("previous_speed")
     if not training.isEmpty():
         model = LinearRegression(solver="normal", regParam=0.1).fit(training)

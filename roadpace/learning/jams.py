@@ -26,7 +26,7 @@ def score_jams(
     """
     examples = materialize(_examples(speeds, reports, width_s), "jam-examples")
     is_earlier = F.unix_micros("window_start") < epoch_us(train_until)
-    training = training_set(examples.where(is_earlier), _FEATURES, "reported")
+    training = training_set(examples.where(is_earlier), _FEATURES, "reported", largest=1_000)
     log_odds = F.expr(_UNTRAINED_LOG_ODDS)
     if training.selectExpr("min(label) < max(label)").first()[0]:
         model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-3).fit(training)

@@ -10,16 +10,20 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A value this large comes from a corrupt speed, and one such row would decide the whole fit.
-_LARGEST_PLAUSIBLE = 1e4
 
+def training_set(
+    examples: DataFrame, features: Sequence[str], label: str, largest: float
+) -> DataFrame:
+    """Every example as ``features`` and ``label``, both given as SQL expressions.
 
-def training_set(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """The plausible examples as ``features`` and ``label``, both given as SQL expressions."""
-    values = examples.selectExpr(f"array({', '.join(features)}) AS x", f"double({label}) AS label")
-    largest = "greatest(array_max(x), -array_min(x), abs(label))"
-    plausible = values.where(f"{largest} < {_LARGEST_PLAUSIBLE}")
-    return plausible.select(array_to_vector("x").alias("features"), "label")
+    Values are clipped to plus or minus ``largest``, so that no corrupt speed decides the whole fit.
+    """
+
+    def clipped(value: str) -> Column:
+        return F.expr(f"greatest(least(double({value}), {largest}D), -{largest}D)")
+
+    vector = array_to_vector(F.array(*map(clipped, features)))
+    return examples.select(vector.alias("features"), clipped(label).alias("label"))
 
 
 def weighted_sum(

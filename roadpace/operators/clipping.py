@@ -69,11 +69,14 @@ def _clip_in_passes(tallies: DataFrame, deviations: float) -> DataFrame:
         F.expr("min(speed_kmh) AS lowest"),
         F.expr("max(speed_kmh) AS highest"),
     )
-    reach = f"{deviations}D * sqrt(sum(n * pow(speed_kmh - avg_speed, 2)) / sum(n)) + {_SLACK}D"
+    # Speeds are added as shares and squared as multiples of the mean, so no spike can overflow.
+    mean = "sum(n / n_speeds * speed_kmh) / sum(n / n_speeds) AS avg_speed"
+    spread = "sqrt(sum(n * pow((speed_kmh - avg_speed) / avg_speed, 2)) / sum(n))"
+    reach = f"{deviations}D * {spread} * avg_speed + {_SLACK}D"
     loses = "(slowest < avg_speed - reach OR fastest > avg_speed + reach)"
     while True:
         kept = tallies.join(groups, _GROUP).where("speed_kmh BETWEEN lowest AND highest")
-        means = kept.groupBy(*_GROUP).agg(F.expr("sum(n * speed_kmh) / sum(n) AS avg_speed"))
+        means = kept.groupBy(*_GROUP).agg(F.expr(mean))
         step = (
             kept.join(means, _GROUP)
             .groupBy(*_GROUP, "n_speeds", "n_rounds", "avg_speed")

@@ -52,6 +52,13 @@ def test_clipping_peels_outliers_one_step_at_a_time(spark, values_per_row):
     assert_rows(clipped_means(speeds, values_per_row=values_per_row), expected)
 
 
+@pytest.mark.parametrize("values_per_row", [1_000, 2], ids=["in rows", "in passes"])
+def test_a_huge_spike_overflows_neither_way_of_clipping(spark, values_per_row):
+    events = [(1, 0, speed) for speed in [50.0, 51.0, 52.0] * 10 + [1e200, 1.7e308, 1.7e308]]
+    speeds = usable_events(frame(spark, "speed_events", events))
+    assert_rows(clipped_means(speeds, values_per_row=values_per_row), [(1, 0, 33, 30, 51.0, 2)])
+
+
 def test_smoothing_over_days_with_long_gaps_and_a_huge_value(spark):
     chance = random.Random(4)
     second, smoothed, events, expected = -200_000 * 30, 0.0, [], []
