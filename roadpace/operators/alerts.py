@@ -22,8 +22,8 @@ def _in_millis(readings: DataFrame) -> DataFrame:
     return readings.withColumn("ts_ms", F.unix_millis("ts"))
 
 
-def _kmh_series(width_ms: int | str, key: tuple[str, ...] = ("sensor_id",)) -> Series:
-    return Series(width_ms, key, values="speeds", factor=KMH_PER_MPS)
+def _kmh_series(width_ms: int) -> Series:
+    return Series(width_ms, values="speeds", factor=KMH_PER_MPS)
 
 
 def moving_speeds(readings: DataFrame, width_s: int = WINDOW_S) -> DataFrame:
@@ -89,9 +89,8 @@ def sweep_thresholds(
     readings: DataFrame, widths_s: Sequence[int], thresholds_kmh: Sequence[float]
 ) -> DataFrame:
     """For every width and threshold, how many alerts the rule raises and on how many sensors."""
-    widths = F.explode(F.lit([width * MS_PER_S for width in widths_s])).alias("width_ms")
-    series = _kmh_series("width_ms", key=("sensor_id", "width_ms"))
-    ranges = moving_ranges(_in_millis(readings).select("*", widths), series)
+    widths_ms = [width * MS_PER_S for width in widths_s]
+    ranges = moving_ranges(_in_millis(readings), _kmh_series(max(widths_ms)), widths_ms)
     difference = F.expr("highest_mean - lowest_mean")
     alerts = (
         ranges.where(exceeds(difference, min(thresholds_kmh)))

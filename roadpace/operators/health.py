@@ -70,9 +70,11 @@ def delay_profile(
         .withColumn("rank_in_bin", F.expr("(percent * n_readings + 99) div 100 - n_below"))
         .where("rank_in_bin BETWEEN 1 AND n")
     )
+    targets = materialize(targets, "delay-bins")
     in_bin = "OVER (PARTITION BY sensor_id, bin, percent ORDER BY delay)"
     return (
-        delays.groupBy("sensor_id", "bin", "delay")
+        delays.join(targets, ["sensor_id", "bin"], "left_semi")
+        .groupBy("sensor_id", "bin", "delay")
         .count()
         .join(targets, ["sensor_id", "bin"])
         .selectExpr("*", f"sum(count) {in_bin} AS n_up_to")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.operators.running import Measure, scan_groups
+from roadpace.session import materialize
 
 
 def export_sorted(rows: DataFrame, order: Sequence[str], folder: str, number: str) -> DataFrame:
@@ -26,7 +27,8 @@ def export_sorted(rows: DataFrame, order: Sequence[str], folder: str, number: st
         *(F.max(first_of_file[name]).alias(name) for name in order),
     )
     files = scan_groups(files, (), order, [Measure("sum", "n_rows", "rows_before")])
-    # The sort writes one file per shuffle partition, so that setting bounds this broadcast.
-    offsets = F.broadcast(files.select("file_name", "rows_before"))
+    offsets = files.select("file_name", "rows_before")
+    # Stored, the offsets have a known size, by which Spark decides whether to broadcast them.
+    offsets = materialize(offsets, "file-offsets")
     numbering = f"coalesce(rows_before, 0) + row_index + 1 AS {number}"
     return stored.join(offsets, "file_name").selectExpr(numbering, *rows.columns)

@@ -11,6 +11,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpace.session import materialize
+
 _COMBINE = {
     "sum": "coalesce({0} + {1}, {0}, {1})",
     "min": "least({0}, {1})",
@@ -84,8 +86,10 @@ def running_before(
     in_piece = [*group, piece]
     pieces = rows.withColumn(piece, F.shiftright(order[0], piece_bits[0]))
     partials = [measure.partial() for measure in measures]
-    starts = running_before(
-        totals_by(pieces, in_piece, measures), group, [piece], partials, piece_bits[1:]
-    )
+    totals = totals_by(pieces, in_piece, measures)
+    if piece_bits[1:]:
+        # The next level reads the totals twice.
+        totals = materialize(totals, "piece-totals")
+    starts = running_before(totals, group, [piece], partials, piece_bits[1:])
     started = pieces.join(starts.select(*in_piece, *(m.name for m in partials)), in_piece)
     return resume_scan(started, in_piece, order, measures).drop(piece)

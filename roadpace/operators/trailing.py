@@ -29,12 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.operators.running import Measure, resume_scan, scan_groups, totals_by
-from roadpace.session import materialize, shuffle_partitions
+from roadpace.session import input_bytes, materialize, shuffle_partitions
 
 CROWDED_ROWS = 2_000_000
 
 _BLOCKS_PER_CHUNK = 16
 _SAMPLED_ROWS_PER_CROWD = 200
+# Input too small to hold one crowd of rows of this size is not sampled.
+_LEAST_ROW_BYTES = 8
 # A longer list of crowded chunks is joined as a table instead of being broadcast.
 _BROADCAST_CROWDS = 100_000
 # Lanes are hashed to shuffle partitions, and more of them would not even those out any further.
@@ -85,14 +87,24 @@ def moving_means(rows: DataFrame, series: Series = Series()) -> DataFrame:
     )
 
 
-def moving_ranges(rows: DataFrame, series: Series = Series()) -> DataFrame:
+def moving_ranges(
+    rows: DataFrame, series: Series = Series(), widths_ms: Sequence[int] = ()
+) -> DataFrame:
     """One row per value: identity, ``pos``, ``moving_mean``, ``lowest_mean`` and ``highest_mean``.
 
     The last two are taken over the moving means of all values in the frame, so a result depends
-    on two widths of history.
+    on two widths of history. With ``widths_ms``, none above the series' own, there is such a row
+    for each ``width_ms``, and all share one shuffle.
     """
-    return _per_value(_in_chunks(rows, series, 2, _with_extremes)).selectExpr(
-        *series.row_columns,
+    framed = replace(series, width_ms="width_ms", key=(*series.key, "width_ms"))
+
+    def at_each_width(chunks: DataFrame, _widest: Series, scan: _FrameScan) -> DataFrame:
+        widened = chunks.withColumn("width_ms", F.explode(F.lit(list(widths_ms))))
+        return _with_extremes(widened, framed, scan)
+
+    parts = _in_chunks(rows, series, 2, at_each_width if widths_ms else _with_extremes)
+    return _per_value(parts).selectExpr(
+        *(framed if widths_ms else series).row_columns,
         "first_pos + index AS pos",
         "moving_mean",
         "least(min_before, array_min(slice(means, 1, index + 1))) AS lowest_mean",
@@ -185,6 +197,8 @@ def _copy_to_chunks(rows: DataFrame, series: Series, blocks_back: int) -> DataFr
 
 def _find_crowds(chunks: DataFrame, series: Series) -> DataFrame | None:
     """The crowded chunks with their ``n_rows``, as a sample estimates them; ``None`` if none."""
+    if input_bytes(chunks) < series.crowded_rows * _LEAST_ROW_BYTES:
+        return None
     share = min(1.0, _SAMPLED_ROWS_PER_CROWD / series.crowded_rows)
     crowds = (
         chunks.sample(share, seed=0)

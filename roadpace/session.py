@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Parquet keeps statistics, by which lookups skip data, only for this type of timestamp.
+_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Results depend on none of these settings; they only make jobs run better.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,7 +18,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **_TIMESTAMPS,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch runs the same plans as the one before; these let it reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -46,7 +48,7 @@ def build_session(
 @contextmanager
 def streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in what the session leaves unset about state, for the queries started inside."""
-    defaults = {**_STATE_SETTINGS, _PARTITIONS: _fitting_partitions(spark)}
+    defaults = {**_STATE_SETTINGS, **_TIMESTAMPS, _PARTITIONS: _fitting_partitions(spark)}
     unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
     for setting in unset:
         spark.conf.set(setting, defaults[setting])
@@ -89,6 +91,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_PARTITIONS))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all tables that ``rows`` are computed from, as Spark knows it without a scan."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(tables.apply(n).computeStats().sizeInBytes()) for n in range(tables.size()))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread input that comes in too few pieces to occupy the cores, before costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

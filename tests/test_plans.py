@@ -53,6 +53,19 @@ def test_range_questions_are_answered_without_all_pairs(plan_of, query):
     assert not re.search("Cartesian|NestedLoop", plan_of(query))
 
 
+def test_a_sweep_shuffles_its_readings_once_for_all_widths(plan_of):
+    above, _, below = plan_of(alerts.alert_threshold_sweep).rpartition("Exchange")
+    assert "explode([15000,30000,60000])" in above and "width_ms" not in below
+
+
+def test_a_running_clock_reads_the_readings_once_more_after_its_totals(plan_of):
+    assert plan_of(health.lateness_loss_sweep).count("speeds:array<double>") == 1
+
+
+def test_delays_are_narrowed_to_their_bins_before_they_are_grouped(plan_of):
+    assert "LeftSemi" in plan_of(health.arrival_delay_profile).rpartition("partial_count")[2]
+
+
 def test_means_prune_and_aggregate_before_the_shuffle(plan_of):
     below_shuffle = plan_of(windows.tumbling_sensor_avg).partition("Exchange")[2]
     assert "partial_sum" in below_shuffle

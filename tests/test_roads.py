@@ -23,7 +23,8 @@ def test_components_that_no_task_sees_whole(spark, many_partitions):
         (loop[0], loop[0]),
     ]
     found = defaultdict(list)
-    for node, component in connected_components(spark.createDataFrame(edges, ["a", "b"])).collect():
+    graph = spark.createDataFrame(edges, ["a", "b"])
+    for node, component in connected_components(graph, edges_per_task=len(edges) // 6).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, parts))
     assert all(component in nodes for component, nodes in found.items())
