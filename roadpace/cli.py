@@ -10,20 +10,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpace.jobs.anchored_route import AnchoredRouteJob
+from roadpace.jobs.history import list_history
 from roadpace.jobs.line_frames import InstantRouteJob, JamAlertJob
 from roadpace.jobs.loads import DailyTotals, ReplaceWindows, UpsertMeans
 from roadpace.jobs.log_files import load_logs, load_whole_files
-from roadpace.jobs.publishing import publish_readings
+from roadpace.jobs.publishing import PublishStream, publish_readings
+from roadpace.jobs.reader_groups import GroupReader
+from roadpace.jobs.repairs import repair_quarantine
 from roadpace.jobs.topic_windows import ArrivalMeanJob, GroupedSpeedsJob, TumblingSpeedJob
 from roadpace.operators.offsets import start_offsets
 from roadpace.plans.catalog import all_queries
 from roadpace.session import build_session
+from roadpace.sources.files import Location
+from roadpace.sources.reports import EDITIONS, read_report
 from roadpace.sources.store import Store
 from roadpace.sources.synthetic import SyntheticFeed
 from roadpace.sources.tables import read_parquet
 from roadpace.sources.topic import PARTITIONS, SENSOR_TOPIC
 from roadpace.streaming.closing import ClosedWindowMeans
 from roadpace.streaming.episodes import JamEpisodes
+from roadpace.streaming.job import CATCH_UP_S
 from roadpace.streaming.landing import DropResends, LandReadings
 from roadpace.streaming.moving import LiveJamAlerts, LiveMovingMeans
 from roadpace.streaming.records import ArchiveRecords, ReplayTopic
@@ -43,6 +49,7 @@ STREAM_JOBS = {
     "arrival-mean": ArrivalMeanJob,
     "jam-alert": JamAlertJob,
     "instant-route": InstantRouteJob,
+    "publish-stream": PublishStream,
     "replay-topic": ReplayTopic,
     "archive-records": ArchiveRecords,
     "land-readings": LandReadings,
@@ -116,9 +123,10 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     def add_stream(name: str, about: object, run: Command, *more: str) -> argparse.ArgumentParser:
-        command = add(name, about, run, "source", "output", "progress", *more)
-        command.add_argument("--every-s", type=float, help="keep running, at this interval")
-        command.add_argument("--batch-limit", type=int, help="files or offsets per micro-batch")
+        command = _with_pace(add(name, about, run, "source", "output", "progress", *more))
+        command.add_argument(
+            "--catch-up-s", type=float, default=CATCH_UP_S, help="longest wait of a correction"
+        )
         command.add_argument("--end-of-input", action="store_true", help="emit what is held back")
         return command
 
@@ -127,12 +135,15 @@ def build_parser() -> argparse.ArgumentParser:
     command = add_stream("resume-topic", _resume_topic, _resume_topic, "commits", "group")
     command.add_argument("--topic", default=SENSOR_TOPIC, help="default: %(default)s")
     command.add_argument("--partitions", type=int, default=PARTITIONS, help="default: %(default)s")
+    command = add("consume-topic", GroupReader, _consume_topic, "source", "output", "commits")
+    _add_parameters(_with_pace(command), GroupReader)
     for name, job in LOAD_JOBS.items():
         command = add(name, job, partial(_run_loads, job), "source", "output")
         command.add_argument("--until", help="leave out slots that end after this ISO instant")
         _add_parameters(command, job)
     add("publish", publish_readings, _publish, "source", "destination", "output")
     add("load-logs", load_logs, _load_logs, "source", "output")
+    add("repair", repair_quarantine, _repair, "output")
     add("load-whole-files", load_whole_files, _load_whole_files, "source", "output")
     command = add("generate", SyntheticFeed, _generate, "destination")
     command.add_argument("rows", type=int)
@@ -144,10 +155,17 @@ def build_parser() -> argparse.ArgumentParser:
     command = commands.add_parser("queries", help=inspect.getdoc(_describe_queries))
     command.add_argument("name", nargs="?", **names)
     add("read", _read, _read, "output", "table")
+    add("history", list_history, _history, "output")
     add("compact", _compact, _compact, "output")
     return parser
 
 
+def _with_pace(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    command.add_argument("--every-s", type=float, help="keep running, at this interval")
+    command.add_argument("--batch-limit", type=int, help="files or offsets per micro-batch")
+    return command
+
+
 def _description(about: object) -> str:
     """A command's docstring, and those of the base classes from which a job has parameters."""
     bases = about.__mro__[1:] if inspect.isclass(about) else ()
@@ -195,6 +213,7 @@ def _run_stream(job: type, spark: SparkSession, args: argparse.Namespace) -> Dat
         every_s=args.every_s,
         batch_limit=args.batch_limit,
         end_of_input=args.end_of_input,
+        catch_up_s=args.catch_up_s,
     )
 
 
@@ -205,6 +224,11 @@ def _resume_topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _run_stream(ReplayTopic, spark, args)
 
 
+def _consume_topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    pace = {"every_s": args.every_s, "batch_limit": args.batch_limit}
+    return _configured(GroupReader, args).run(spark, args.source, args.output, args.commits, **pace)
+
+
 def _run_loads(job: type, spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     readings = read_parquet(spark, args.source, "sensor_readings")
     return _configured(job, args).run(readings, args.output, args.until)
@@ -219,6 +243,10 @@ def _load_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_logs(spark, args.source, args.output)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return repair_quarantine(spark, args.output, args.output)
+
+
 def _load_whole_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_whole_files(read_parquet(spark, args.source, "sensor_lines"), args.output)
 
@@ -245,9 +273,17 @@ def _describe_queries(name: str | None) -> str:
 def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a table or report of a job's output folder."""
     store = Store(spark, args.output)
-    if args.table not in store.tables:
-        raise SystemExit(f"{args.output} holds only: {', '.join(store.tables) or 'nothing'}")
-    return store.read(args.table)
+    if args.table in store.tables:
+        return store.read(args.table)
+    reports = [path.rpartition("/")[2] for path in Location(spark, args.output).glob("*report")]
+    if args.table in reports:
+        return read_report(spark, args.output, args.table)
+    known = ", ".join(sorted({*store.tables, *reports}))
+    raise SystemExit(f"{args.output} holds only: {known or 'nothing'}")
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return list_history(spark, args.output)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -255,4 +291,5 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.output)
     for table in store.tables:
         store.commit(partial(store.compact, table))
-    print(*store.obsolete_folders(), *store.obsolete_markers(), sep="\n")
+    editions = Location(spark, args.output).glob(f"{EDITIONS}/*")
+    print(*store.obsolete_folders(), *store.obsolete_markers(), *editions, sep="\n")

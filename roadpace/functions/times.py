@@ -13,6 +13,7 @@ WINDOW_S = 30
 HOUR_S = 3_600
 DAY_S = 86_400
 MS_PER_S = 1_000
+US_PER_MS = 1_000
 US_PER_S = 1_000_000
 
 _EPOCH_WITHOUT_ZONE = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"

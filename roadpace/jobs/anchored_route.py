@@ -3,72 +3,66 @@
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadpace.functions.reports import route_line
-from roadpace.functions.times import HOUR_S, WINDOW_S, plus_seconds
 from roadpace.jobs.screening import screen
 from roadpace.operators.anchored import AnchoredWindows, anchored_sensor_means, route_series
-from roadpace.operators.means import with_window_end
+from roadpace.operators.means import SENSOR_WINDOW, merged_mean, with_window_end
 from roadpace.operators.offsets import AUDIT_COLUMNS, parse_records
 from roadpace.operators.readings import keep_valid, single_speeds
 from roadpace.session import on_all_cores
-from roadpace.sources.outputs import ROUTE_REPORT, SENSOR_MEANS, Table
+from roadpace.sources.outputs import SENSOR_MEANS, Table
 from roadpace.sources.store import Store
 from roadpace.streaming.job import TopicJob
+from roadpace.streaming.revising import RevisingJob, mirror_as_text
 
 AUDIT = Table("audit", time="ts")
 ROUTE_SERIES = Table("route_series", key=("window_start",), time="window_start")
 
 
 @dataclass(frozen=True, kw_only=True)
-class AnchoredRouteJob(TopicJob):
+class AnchoredRouteJob(RevisingJob, TopicJob):
     """Keep and report the route speed in windows that start at the topic's earliest kept line.
 
     By default windows exclude both ends, so lines on a boundary count nowhere; turn ``open_start``
     off to lose none. The table ``audit`` holds every kept record with its reading, and a batch
     replaces the windows it touches in ``sensor_means`` and ``route_series``. A line older than the
-    anchor moves every window, so then both tables and ``route_report`` are rebuilt.
+    anchor moves every window, so then both tables are rebuilt. The text ``route_report`` has one
+    line for each window of the series.
     """
 
-    width_s: int = WINDOW_S
     open_start: bool = True
 
     def process(self, batch: DataFrame, store: Store) -> None:
-        def audit(records: DataFrame) -> None:
-            store.append(AUDIT, keep_valid(records))
+        def take(records: DataFrame) -> None:
+            self.take(keep_valid(records), store)
 
-        screen(parse_records(on_all_cores(batch)), store, audit, carry=AUDIT_COLUMNS)
+        screen(parse_records(on_all_cores(batch)), store, take, carry=AUDIT_COLUMNS)
+
+    def apply(self, readings: DataFrame, store: Store) -> None:
+        store.append(AUDIT, readings)
         new = store.written(AUDIT)
         windows = AnchoredWindows.covering(new, self.width_s, self.open_start)
         before = AnchoredWindows(**store.state["windows"]) if "windows" in store.state else None
         windows = windows.joined_with(before) if before else windows
         store.state["windows"] = asdict(windows)
         if before and before.first_us == windows.first_us:
-            self._replace_touched(store, new, windows, before.count)
+            means = anchored_sensor_means(single_speeds(new), windows)
+            touched = means.select("window_start")
+            means = store.lookup(SENSOR_MEANS, touched).unionByName(means)
+            means = means.groupBy(*SENSOR_WINDOW).agg(*merged_mean())
+            # The series also gains the empty windows up to its new end.
+            starts = touched.union(windows.starts(store.spark, before.count)).distinct()
+            write = store.upsert
         else:
-            store.start_over(SENSOR_MEANS, ROUTE_SERIES, ROUTE_REPORT)
-            self._write(store, store.read(AUDIT), windows, windows.starts(store.spark))
+            store.start_over(SENSOR_MEANS, ROUTE_SERIES)
+            means = anchored_sensor_means(single_speeds(store.read(AUDIT)), windows)
+            starts, write = windows.starts(store.spark), store.append
+        write(SENSOR_MEANS, means)
+        write(ROUTE_SERIES, route_series(store.written(SENSOR_MEANS), starts))
+
+    def report(self, store: Store) -> None:
+        mirror_as_text(store, ROUTE_SERIES, route_line(), "route_report")
 
     def result(self, store: Store) -> DataFrame:
         return with_window_end(store.read(ROUTE_SERIES).drop("n_speeds"), self.width_s)
-
-    def _replace_touched(
-        self, store: Store, new: DataFrame, windows: AnchoredWindows, n_reported: int
-    ) -> None:
-        """Write the windows that hold new readings, and the empty ones that the series gained."""
-        touched = windows.assign(new).select("window_start").distinct()
-        # One instant in every hour that a window overlaps tells the store what to read.
-        steps_s = (*range(0, self.width_s, HOUR_S), self.width_s)
-        instants = F.explode(F.array(*(plus_seconds("window_start", step) for step in steps_s)))
-        nearby = windows.assign(store.read_around(AUDIT, touched.select(instants.alias("ts"))))
-        starts = touched.union(windows.starts(store.spark, n_reported)).distinct()
-        self._write(store, nearby.join(touched, "window_start", "left_semi"), windows, starts)
-
-    def _write(
-        self, store: Store, readings: DataFrame, windows: AnchoredWindows, starts: DataFrame
-    ) -> None:
-        """Write the windows ``starts`` whole, from all the readings that they hold."""
-        store.upsert(SENSOR_MEANS, anchored_sensor_means(single_speeds(readings), windows))
-        store.upsert(ROUTE_SERIES, route_series(store.written(SENSOR_MEANS), starts))
-        store.append(ROUTE_REPORT, store.written(ROUTE_SERIES).select(route_line()))

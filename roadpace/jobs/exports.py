@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from roadpace.functions.reports import route_line, sensor_line
 from roadpace.operators.means import route_means
-from roadpace.sources.outputs import Table, text_report
+from roadpace.sources.outputs import Table
+from roadpace.sources.reports import replace_report
 from roadpace.sources.store import Store
 
-REPORT = text_report("report", partition_by=("kind",))
 REPORT_ROWS = Table("report_rows")
 
 
@@ -43,9 +43,9 @@ def write_report(means: DataFrame, output: str) -> DataFrame:
     store = Store(means.sparkSession, output)
 
     def write() -> None:
-        store.start_over(REPORT_ROWS, REPORT)
+        store.start_over(REPORT_ROWS)
         store.append(REPORT_ROWS, sensors.unionByName(routes, allowMissingColumns=True))
-        store.append(REPORT, store.written(REPORT_ROWS).select("line", "kind"))
+        replace_report(store.written(REPORT_ROWS), output, "report", "kind")
 
     store.commit(write)
     return store.read(REPORT_ROWS)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.functions.reports import alert_line, moving_mean_line, route_line
-from roadpace.functions.times import WINDOW_S
 from roadpace.jobs.screening import screen
 from roadpace.operators.alerts import JAM_THRESHOLD_KMH, jam_alerts, latest_means
 from roadpace.operators.lines import parse_lines
@@ -14,27 +13,27 @@ from roadpace.operators.means import route_means
 from roadpace.operators.readings import keep_valid
 from roadpace.session import cached, on_all_cores, side_by_side
 from roadpace.sources.logs import stream_logs, with_line_ids
-from roadpace.sources.outputs import ROUTE_REPORT, Table, text_report
+from roadpace.sources.outputs import Table, text_report
 from roadpace.sources.store import Store
 from roadpace.sources.tables import stream_parquet
 from roadpace.streaming.frames import SPEED_KEY, recompute_batch, remember
-from roadpace.streaming.job import StreamJob
+from roadpace.streaming.revising import RevisingJob, mirror_as_text
 
-_INSTANT = "timestamp_millis(ts_ms)"
-
-ALERTS = Table("alerts", key=SPEED_KEY, time="block_start")
-ALERT_REPORT = text_report("alert_report")
-WITHDRAWN_REPORT = text_report("withdrawn_report")
-MOVING_MEANS = Table("moving_means", key=("ts_ms", "sensor_id"), time=_INSTANT)
-INSTANT_ROUTES = Table("route_means", key=("ts_ms",), time=_INSTANT)
+ALERTS = Table("alerts", key=SPEED_KEY, time="block_start", clustered=True)
+RAISED_LOG = text_report("raised_log")
+WITHDRAWN_LOG = text_report("withdrawn_log")
+MOVING_MEANS = Table("moving_means", key=("ts_ms", "sensor_id"), time="instant", clustered=True)
+INSTANT_ROUTES = Table("route_means", key=("ts_ms",), time="instant")
 MEAN_REPORT = text_report("mean_report")
 
 
 @dataclass(frozen=True, kw_only=True)
-class _LinesJob(StreamJob):
-    """A job on Parquet files of sensor lines or, with ``plain_text``, on log files."""
+class _LinesJob(RevisingJob):
+    """Reads Parquet files of sensor lines or, with ``plain_text``, log files.
+
+    Malformed lines and those with an id that is no integer go to ``quarantine``.
+    """
 
-    width_s: int = WINDOW_S
     plain_text: bool = False
 
     def read(self, spark: SparkSession, source: str, batch_limit: int | None) -> DataFrame:
@@ -42,43 +41,44 @@ class _LinesJob(StreamJob):
             return stream_logs(spark, source, batch_limit)
         return stream_parquet(spark, source, "sensor_lines", batch_limit)
 
-    def ingest(self, batch: DataFrame, store: Store) -> None:
-        """Store the accepted lines' readings; quarantine malformed lines and non-integer ids."""
-
-        def keep(readings: DataFrame) -> None:
-            remember(store, keep_valid(readings).withColumnRenamed("line_id", "seq"), self.width_s)
+    def process(self, batch: DataFrame, store: Store) -> None:
+        def take(readings: DataFrame) -> None:
+            self.take(keep_valid(readings).withColumnRenamed("line_id", "seq"), store)
 
         if self.plain_text:
             first_id = store.state.get("next_line_id", 0)
             batch, store.state["next_line_id"] = with_line_ids(batch, first_id)
-        screen(parse_lines(on_all_cores(batch), integer_ids=True), store, keep, carry=["line_id"])
+        screen(parse_lines(on_all_cores(batch), integer_ids=True), store, take, carry=["line_id"])
 
 
 @dataclass(frozen=True, kw_only=True)
 class JamAlertJob(_LinesJob):
     """Raise an alert for every speed whose sensor's moving mean spans more than the threshold.
 
-    Keeps the table ``alerts`` and writes each alert to ``alert_report``. If a late line changes or
-    cancels an alert, its old line goes to ``withdrawn_report``; so the first report less the second
-    always equals the table.
+    Keeps the table ``alerts``, and the text ``alert_report`` with one line for each. Every batch
+    also notes its new alerts in ``raised_log``, and in ``withdrawn_log`` those that a late line
+    has changed or cancelled.
     """
 
     threshold_kmh: float = JAM_THRESHOLD_KMH
 
-    def process(self, batch: DataFrame, store: Store) -> None:
-        def alerts_of(readings: DataFrame) -> DataFrame:
-            return jam_alerts(readings, self.width_s, self.threshold_kmh)
+    def apply(self, readings: DataFrame, store: Store) -> None:
+        def alerts_of(context: DataFrame) -> DataFrame:
+            return jam_alerts(context, self.width_s, self.threshold_kmh)
 
-        self.ingest(batch, store)
+        remember(store, readings, self.width_s)
         alerts, affected = recompute_batch(store, alerts_of, self.width_s, reach=2)
         if store.has(ALERTS):
             with cached(alerts), cached(store.lookup(ALERTS, affected)) as before:
                 withdrawn, raised = _missing_from(before, alerts), _missing_from(alerts, before)
                 store.upsert(ALERTS, raised, instead_of=withdrawn)
-                store.append(WITHDRAWN_REPORT, withdrawn.select(alert_line()))
+                store.append(WITHDRAWN_LOG, withdrawn.select(alert_line()))
         else:
             store.append(ALERTS, alerts)
-        store.append(ALERT_REPORT, store.written(ALERTS).select(alert_line()))
+        store.append(RAISED_LOG, store.written(ALERTS).select(alert_line()))
+
+    def report(self, store: Store) -> None:
+        mirror_as_text(store, ALERTS, alert_line(), "alert_report")
 
     def result(self, store: Store) -> DataFrame:
         return store.read(ALERTS).drop("block_start").withColumnRenamed("seq", "line_id")
@@ -100,25 +100,29 @@ class InstantRouteJob(_LinesJob):
     """Keep each sensor's moving mean per reported millisecond, and the route speed at that instant.
 
     Only sensors that report at the very millisecond count; earlier means are not carried forward.
-    Writes the tables ``moving_means`` and ``route_means``, and their changes as text reports.
+    Keeps the tables ``moving_means`` and ``route_means``. The text ``route_report`` has one line
+    per row of the second, and ``mean_report`` logs every write to the first.
     """
 
-    def process(self, batch: DataFrame, store: Store) -> None:
-        def means_of(readings: DataFrame) -> DataFrame:
-            return latest_means(readings, self.width_s)
+    def apply(self, readings: DataFrame, store: Store) -> None:
+        def means_of(context: DataFrame) -> DataFrame:
+            return latest_means(context, self.width_s)
 
-        self.ingest(batch, store)
+        remember(store, readings, self.width_s)
         means, _ = recompute_batch(store, means_of, self.width_s, reach=1)
-        store.upsert(MOVING_MEANS, means.drop("block_start"))
+        write = store.upsert if store.has(MOVING_MEANS) else store.append
+        instant = F.timestamp_millis("ts_ms")
+        write(MOVING_MEANS, means.drop("block_start").withColumn("instant", instant))
         mean_lines = store.written(MOVING_MEANS).select(moving_mean_line())
-        routes = route_means(store.touched(MOVING_MEANS, "ts_ms"), by=("ts_ms",))
+        routes = route_means(store.touched(MOVING_MEANS, "instant"), by=("ts_ms", "instant"))
         side_by_side(
             store.spark,
             lambda: store.append(MEAN_REPORT, mean_lines),
-            lambda: store.upsert(INSTANT_ROUTES, routes),
+            lambda: write(INSTANT_ROUTES, routes),
         )
-        route_lines = store.written(INSTANT_ROUTES).select(route_line(F.expr(_INSTANT)))
-        store.append(ROUTE_REPORT, route_lines)
+
+    def report(self, store: Store) -> None:
+        mirror_as_text(store, INSTANT_ROUTES, route_line("instant"), "route_report")
 
     def result(self, store: Store) -> DataFrame:
-        return store.read(INSTANT_ROUTES)
+        return store.read(INSTANT_ROUTES).drop("instant")

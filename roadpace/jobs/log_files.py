@@ -1,5 +1,6 @@
 """Loading gateway logs into a typed table of readings, split by UTC date."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,17 @@ def load_logs(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
     Nothing else is cleaned. A rerun replaces the tables. Returns the stored readings.
     """
-    store = Store(spark, output)
+    return load_lines(read_logs(spark, folder), output)
+
+
+def load_lines(lines: DataFrame, output: str) -> DataFrame:
+    """Like ``load_logs``, for a table with the column ``line_text``."""
+    store = Store(lines.sparkSession, output)
 
     def load() -> None:
         store.start_over(READINGS, QUARANTINE)
-        screen(parse_lines(read_logs(spark, folder)), store, partial(_append_readings, store))
+        screen(parse_lines(lines), store, partial(append_readings, store))
+        store.state["load_id"] = uuid.uuid4().hex
 
     store.commit(load)
     return store.read(READINGS)
@@ -47,7 +54,7 @@ def load_whole_files(lines: DataFrame, output: str) -> DataFrame:
             store.upsert(FILES, _check_files(parsed))
             sound = store.written(FILES).where("loaded")
             accepted = parsed.where(is_accepted()).drop("error")
-            _append_readings(store, accepted.join(sound, "file_name", "left_semi"))
+            append_readings(store, accepted.join(sound, "file_name", "left_semi"))
 
     store.commit(load)
     return store.read(FILES)
@@ -63,5 +70,6 @@ def _check_files(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _append_readings(store: Store, readings: DataFrame) -> None:
+def append_readings(store: Store, readings: DataFrame) -> None:
+    """Add readings to the table ``readings``, under their UTC date."""
     store.append(READINGS, readings.select(utc_date("ts").alias("event_date"), "*"))

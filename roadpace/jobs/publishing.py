@@ -1,20 +1,26 @@
 """Publishing typed readings as records of the sensor topic."""
 
-import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpace.functions.wire import write_line
-from roadpace.session import side_by_side
+from roadpace.operators.offsets import PARTITION, POSITION
+from roadpace.operators.running import Measure, running_before
+from roadpace.session import on_all_cores, side_by_side
 from roadpace.sources import topic as broker
-from roadpace.sources.outputs import QUARANTINE, Table
+from roadpace.sources.files import Location
+from roadpace.sources.outputs import Table
 from roadpace.sources.store import Store
+from roadpace.streaming.job import ReadingsJob
+from roadpace.streaming.merging import merge_into
 
-logger = logging.getLogger(__name__)
-
-OUTCOMES = Table("outcomes")
+HELD_BACK = Table("quarantine", key=("seq",))
+RECEIPTS = Table("receipts")
+OUTCOMES = Table("outcomes", key=PARTITION)
 
+_OUTCOME_TOTALS = {"n_sent": "sum", "first_offset": "min", "last_offset": "max"}
 _OBSTACLE = """CASE
     WHEN ts IS NULL THEN 'no_time'
     WHEN sensor_id IS NULL THEN 'no_sensor'
@@ -56,34 +62,100 @@ def publish_readings(
 ) -> DataFrame:
     """Send readings to a broker, or add them to a folder of records, and return what it holds.
 
-    In a folder, ``seq`` serves as the offset. A failed send raises its error. Otherwise the table
-    ``outcomes`` under ``output`` gets the numbers sent and held back, and ``quarantine`` the
-    readings that could not be encoded.
+    In a folder, ``seq`` serves as the offset, and a rerun adds only what is missing. A failed
+    send raises its error. Otherwise the table ``outcomes`` under ``output`` tells per partition how
+    many records were sent and at which offsets, and ``quarantine`` which could not be encoded.
     """
     spark = readings.sparkSession
     store = Store(spark, output)
-    sending, holding = Observation(), Observation()
-    records = to_records(readings, topic, partitions).observe(sending, F.count("*").alias("n"))
-    held_back = readings.selectExpr("*", f"{_OBSTACLE} AS reason").where("reason IS NOT NULL")
-    held_back = held_back.observe(holding, F.count("*").alias("n"))
+
+    def send() -> None:
+        records = _unsent(to_records(readings, topic, partitions), destination, topic)
+        broker.send_records(records.withColumn("record_offset", F.col("seq")), destination)
+        store.append(OUTCOMES, _outcomes(broker.read_sent_records(spark, destination, topic)))
 
     def publish() -> None:
-        side_by_side(
-            spark,
-            lambda: broker.send_records(records, destination),
-            lambda: store.append(QUARANTINE, held_back),
-        )
-        n_sent, n_quarantined = sending.get["n"], holding.get["n"]
-        logger.info("sent %d records to %s, quarantined %d", n_sent, destination, n_quarantined)
-        outcome = spark.range(1, numPartitions=1).select(
-            F.current_timestamp().alias("sent_ts"),
-            F.lit(destination).alias("destination"),
-            F.lit(topic).alias("topic"),
-            F.expr(f"{n_sent}L AS n_sent"),
-            F.expr(f"{n_quarantined}L AS n_quarantined"),
-        )
-        store.append(OUTCOMES, outcome)
+        store.start_over(OUTCOMES)
+        side_by_side(spark, send, lambda: store.upsert(HELD_BACK, _held_back(readings)))
 
     store.commit(publish)
     published = broker.decode_records(broker.read_sent_records(spark, destination, topic))
     return published.select("seq", "topic", "partition_no", "record_key", "record_value")
+
+
+@dataclass(frozen=True, kw_only=True)
+class PublishStream(ReadingsJob):
+    """Publish a stream of readings to ``destination``, a broker or a folder that topic jobs read.
+
+    A folder gets each ``seq`` once, at offsets that count from 0 in each partition; a broker gets
+    it at least once. The table ``receipts`` tells where each record went, ``outcomes`` sums that up
+    per partition, and ``quarantine`` holds the readings that could not be encoded.
+    """
+
+    destination: str
+    topic: str = broker.SENSOR_TOPIC
+    partitions: int = broker.PARTITIONS
+
+    def process(self, batch: DataFrame, store: Store) -> None:
+        confirmed = _next_offsets(store.read(OUTCOMES)) if store.has(OUTCOMES) else {}
+        records = to_records(on_all_cores(batch), self.topic, self.partitions)
+        records = _unsent(records, self.destination, self.topic)
+        if not broker.is_broker(self.destination):
+            unconfirmed = _outcomes(self._sent(store, confirmed))
+            records = _with_offsets(records, confirmed | _next_offsets(unconfirmed))
+        broker.send_records(records, self.destination)
+        store.append(HELD_BACK, _held_back(batch))
+        store.append(RECEIPTS, self._sent(store, confirmed).select("seq", *POSITION))
+        outcomes = _outcomes(store.written(RECEIPTS))
+        merged = [F.expr(f"{how}({name}) AS {name}") for name, how in _OUTCOME_TOTALS.items()]
+        merge_into(store, OUTCOMES, outcomes, merged)
+
+    def result(self, store: Store) -> DataFrame:
+        published = broker.decode_records(self._sent(store, {}))
+        return published.select("seq", *POSITION, "record_key", "record_value")
+
+    def _sent(self, store: Store, start: dict[int, int]) -> DataFrame:
+        where = self.destination, self.topic, start, self.partitions
+        return broker.read_sent_records(store.spark, *where)
+
+
+def _held_back(readings: DataFrame) -> DataFrame:
+    return readings.selectExpr("*", f"{_OBSTACLE} AS reason").where("reason IS NOT NULL")
+
+
+def _unsent(records: DataFrame, destination: str, topic: str) -> DataFrame:
+    """The records whose ``seq`` a folder lacks; only its files with that range of them are read."""
+    spark = records.sparkSession
+    if broker.is_broker(destination) or not Location(spark, destination).exists():
+        return records
+    broker.complete_sends(spark, destination)
+    first, last = records.select(F.min("seq"), F.max("seq")).first()
+    sent = broker.read_sent_records(spark, destination, topic)
+    return records.join(sent.where(F.col("seq").between(first, last)), "seq", "left_anti")
+
+
+def _with_offsets(records: DataFrame, first_offsets: dict[int, int]) -> DataFrame:
+    """Number each partition's records by ``seq`` without gaps, though not in a single task."""
+    counted = running_before(
+        records.withColumn("one", F.lit(1)),
+        ["partition_no"],
+        ["seq"],
+        [Measure("sum", "one", "n_before")],
+        piece_bits=(16, 22),
+    )
+    offset = F.coalesce("n_before", F.lit(0))
+    for partition, first in first_offsets.items():
+        offset += F.when(F.col("partition_no") == partition, first).otherwise(0)
+    return counted.select(*records.columns, offset.alias("record_offset"))
+
+
+def _outcomes(sent: DataFrame) -> DataFrame:
+    return sent.groupBy(*PARTITION).agg(
+        F.expr("count(*) AS n_sent"),
+        F.expr("min(record_offset) AS first_offset"),
+        F.expr("max(record_offset) AS last_offset"),
+    )
+
+
+def _next_offsets(outcomes: DataFrame) -> dict[int, int]:
+    return dict(outcomes.selectExpr("partition_no", "last_offset + 1").collect())

@@ -21,6 +21,11 @@ from roadpace.functions.times import US_PER_S, micros_between, window_start
 # How far a reading's own time may lie behind its arrival.
 MAX_DELAY_S = 5
 
+# About 140,000 years, which leaves room to add and subtract such times in microseconds. A time
+# beyond that was sent in another unit.
+_FARTHEST_MS = 2**52
+TIME_OUT_OF_RANGE = "time_out_of_range"
+
 
 def is_valid() -> Column:
     """Whether a reading is valid; never null."""
@@ -71,10 +76,29 @@ def valid_speeds(readings: DataFrame) -> DataFrame:
     return single_speeds(keep_valid(readings))
 
 
+def timed_events(speed_events: DataFrame) -> DataFrame:
+    """Keep speed events with a sensor, a time and a finite speed above zero, and add ``ts``.
+
+    It is null for a time that no timestamp can hold.
+    """
+    complete = F.isnotnull("sensor_id") & F.isnotnull("ts_ms") & finite_positive("speed_kmh")
+    ts = F.when(_in_range(), F.timestamp_millis("ts_ms"))
+    return speed_events.where(complete).withColumn("ts", ts)
+
+
 def usable_events(speed_events: DataFrame) -> DataFrame:
-    """Keep speed events with a sensor, a time and a finite speed above zero, and add ``ts``."""
-    usable = F.isnotnull("sensor_id") & F.isnotnull("ts_ms") & finite_positive("speed_kmh")
-    return speed_events.where(usable).withColumn("ts", F.timestamp_millis("ts_ms"))
+    """The ``timed_events`` that have a ``ts``."""
+    return timed_events(speed_events).where(_in_range())
+
+
+def stray_events(speed_events: DataFrame) -> DataFrame:
+    """The speed events that only their time keeps from being usable, with that ``reason``."""
+    strays = timed_events(speed_events).where(~_in_range())
+    return strays.drop("ts").withColumn("reason", F.lit(TIME_OUT_OF_RANGE))
+
+
+def _in_range() -> Column:
+    return F.col("ts_ms").between(-_FARTHEST_MS, _FARTHEST_MS)
 
 
 def is_delayed(limit_s: float | None = MAX_DELAY_S, arrival: str = "arrival_ts") -> Column:

@@ -7,6 +7,7 @@ from roadpace.jobs.exports import save_table
 from roadpace.learning.faults import rank_for_maintenance, sensor_symptoms
 from roadpace.learning.forecast import forecast_speeds
 from roadpace.learning.jams import score_jams
+from roadpace.learning.neighbours import estimate_from_neighbours
 from roadpace.learning.profiles import cluster_profiles, daily_profiles
 from roadpace.operators.sketches import (
     busiest_sensors,
@@ -77,6 +78,19 @@ def forecast_sensor_speed(
     return forecast_speeds(event_speeds(spark, data_dir), train_until)
 
 
+def estimate_silent_sensors(
+    spark: SparkSession, data_dir: str, train_until: str = DEFAULT_TRAIN_UNTIL
+) -> DataFrame:
+    """Each sensor's speed per minute after training, as its road neighbours alone suggest it.
+
+    A failed sensor then leaves no blind stretch. One row per registered sensor and minute from
+    ``train_until`` on in which a neighbour reports, with ``estimated_speed`` beside the sensor's
+    ``usual_speed`` from before, and its ``actual_speed``, which is null while it is silent.
+    """
+    sites = read_table(spark, data_dir, "sensor_sites")
+    return estimate_from_neighbours(event_speeds(spark, data_dir), sites, train_until)
+
+
 def classify_jam_windows(
     spark: SparkSession, data_dir: str, train_until: str = DEFAULT_TRAIN_UNTIL
 ) -> DataFrame:

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpace.jobs.anchored_route import AnchoredRouteJob
+from roadpace.jobs.history import list_history
 from roadpace.jobs.line_frames import InstantRouteJob, JamAlertJob
-from roadpace.jobs.publishing import publish_readings
+from roadpace.jobs.log_files import load_lines
+from roadpace.jobs.publishing import PublishStream, publish_readings
+from roadpace.jobs.repairs import repair_quarantine
 from roadpace.jobs.topic_windows import ArrivalMeanJob, GroupedSpeedsJob, TumblingSpeedJob
 from roadpace.plans.inputs import stream_through
 from roadpace.plans.shared_sql import (
@@ -15,7 +18,7 @@ from roadpace.plans.shared_sql import (
     parsed_sql,
 )
 from roadpace.session import work_folder
-from roadpace.sources.tables import read_table
+from roadpace.sources.tables import read_table, table_path
 
 
 def tumbling_speed_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +71,7 @@ def anchored_route_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_through(AnchoredRouteJob(), spark, data_dir, "topic_records")
 
 
-ANCHORED_ROUTE_JOB_SQL = f"""
-WITH {parsed_sql(TOPIC_LINES_SQL)},
+_ANCHORED_MEANS_SQL = f"""{parsed_sql(TOPIC_LINES_SQL)},
 valid AS (FROM parsed WHERE {ACCEPTED_SQL}),
 {SINGLE_SPEEDS_SQL},
 starts AS (
@@ -78,12 +80,35 @@ starts AS (
     FROM valid),
 means AS (
     SELECT opens, sensor_id, avg(kmh) AS mean
-    FROM starts LEFT JOIN single ON ts > opens AND ts < opens + INTERVAL 30 SECOND GROUP BY ALL)
+    FROM starts LEFT JOIN single ON ts > opens AND ts < opens + INTERVAL 30 SECOND GROUP BY ALL)"""
+
+ANCHORED_ROUTE_JOB_SQL = f"""
+WITH {_ANCHORED_MEANS_SQL}
 SELECT opens AS window_start, opens + INTERVAL 30 SECOND AS window_end, count(mean) AS n_sensors,
        coalesce(avg(mean), 0) AS route_avg
 FROM means GROUP BY ALL"""
 
 
+def list_job_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor means behind the gapless route series, listed from that job's output folder.
+
+    It shows which sensors made a window slow, long after the topic has forgotten them. One row per
+    window and sensor text, with the window's ``n_sensors``; an empty window has one row without a
+    sensor. ``list_history`` takes the output of other jobs too.
+    """
+    folder = work_folder(spark, "history")
+    source = table_path(data_dir, "topic_records")
+    AnchoredRouteJob().run(spark, source, f"{folder}/output", f"{folder}/progress")
+    return list_history(spark, f"{folder}/output")
+
+
+LIST_JOB_HISTORY_SQL = f"""
+WITH {_ANCHORED_MEANS_SQL}
+SELECT opens AS window_start, sensor_id, mean AS avg_speed,
+       count(mean) OVER (PARTITION BY opens) AS n_sensors
+FROM means"""
+
+
 def arrival_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the topic to each sensor's raw mean in m/s per 30 seconds of arrival time.
 
@@ -157,3 +182,44 @@ def publish_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "publish")
     readings = read_table(spark, data_dir, "sensor_readings")
     return publish_readings(readings, f"{folder}/records", f"{folder}/output")
+
+
+def stream_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the readings as a stream to a folder of records, and read them back.
+
+    It can feed the live topic jobs, and may be stopped and started at will. One row per ``seq``
+    without nulls, with its line and its place: each partition's ``record_offset`` counts from 0
+    without gaps. ``PublishStream`` lists what else is written.
+    """
+    job = PublishStream(destination=work_folder(spark, "topic"))
+    return stream_through(job, spark, data_dir, "sensor_readings")
+
+
+def repair_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the log lines, then mend those in quarantine and add what is recovered to the readings.
+
+    A gateway set to decimal commas need not cost its measurements. One row per malformed
+    ``line_id``, with the ``outcome`` and, unless it is still ``malformed``, the mended reading in
+    m/s. ``mend_line`` says what is repaired.
+    """
+    output = work_folder(spark, "repaired-load")
+    load_lines(read_table(spark, data_dir, "sensor_lines"), output)
+    return repair_quarantine(spark, output, output).drop("file_name")
+
+
+_MENDED_LINES_SQL = rf"""(
+    WITH {parsed_sql("sensor_lines")},
+    bare AS (
+        SELECT line_id, regexp_replace(line_text, '^[ \x{{200b}}\x{{feff}}]+', '') AS text,
+               string_split(if(contains(text, ';'), text, replace(text, ',', ';')), ';') AS parts
+        FROM parsed WHERE error IS NOT NULL)
+    SELECT line_id, array_to_string(parts[:2] || [
+        replace(regexp_replace(s, ' m/s$', ''), ',', '.') FOR s IN parts[3:] IF s != ''
+    ], ';') AS line_text FROM bare)"""
+
+REPAIR_QUARANTINE_JOB_SQL = f"""
+WITH mended AS {_MENDED_LINES_SQL}, {parsed_sql("mended")}
+SELECT line_id,
+       if(error IS NOT NULL, 'malformed', if({ACCEPTED_SQL}, 'recovered', 'dropped')) AS outcome,
+       ts, sensor_id, speeds
+FROM parsed"""

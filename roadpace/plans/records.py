@@ -1,18 +1,22 @@
 """Queries on the broker's records and its readers' progress."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpace.jobs.exports import save_table
 from roadpace.jobs.publishing import to_records
+from roadpace.jobs.reader_groups import GroupReader
 from roadpace.operators.offsets import audit_trail, merge_feeds, pending_records, start_offsets
 from roadpace.plans.inputs import stream_through
 from roadpace.plans.shared_sql import ACCEPTED_SQL, TOPIC_LINES_SQL, parsed_sql
 from roadpace.session import work_folder
 from roadpace.sources.tables import read_table, table_path
-from roadpace.sources.topic import SENSOR_TOPIC, read_records, to_connector
+from roadpace.sources.topic import SENSOR_TOPIC, has_reached, read_records, to_connector
 from roadpace.streaming.records import ArchiveRecords, ReplayTopic
 
 REPLAY_GROUP = "night_replay"
+LIVE_GROUPS = ("test", "route_monitor")
 
 
 def record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +78,27 @@ FROM {TOPIC_LINES_SQL} LEFT JOIN positions USING (topic, partition_no)
 WHERE next_offset IS NULL OR record_offset >= next_offset"""
 
 
+def group_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let two reader groups catch up on the sensor topic, committing their progress as they go.
+
+    Lag reports and restarts then see where these readers stand. Each stops halfway through every
+    partition and resumes from its own commits, in a log that begins as ``offset_commits``. One row
+    per group and partition, with ``start_offset``, ``n_delivered`` and the commit now in force.
+    """
+    folder, source = work_folder(spark, "reader-groups"), table_path(data_dir, "topic_records")
+    commits = read_table(spark, data_dir, "offset_commits")
+    commits.write.parquet(f"{folder}/commits")
+    progress = []
+    for group in LIVE_GROUPS:
+        unread = has_reached(start_offsets(commits, group, SENSOR_TOPIC))
+        middles = read_records(spark, source).where(unread).groupBy("partition_no")
+        halfway = {p: int(mean) for p, mean in middles.avg("record_offset").collect()}
+        locations = source, f"{folder}/{group}", f"{folder}/commits"
+        GroupReader(group=group).run(spark, *locations, until=halfway)
+        progress.append(GroupReader(group=group).run(spark, *locations))
+    return reduce(DataFrame.union, progress)
+
+
 def archive_topic_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all records exactly once, and report the missing offsets per partition.
 

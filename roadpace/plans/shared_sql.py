@@ -31,7 +31,8 @@ EVENTS_SQL = """
 usable AS (
     SELECT sensor_id, ts_ms, make_timestamp(ts_ms * 1000) AS ts, speed_kmh AS kmh
     FROM speed_events
-    WHERE sensor_id IS NOT NULL AND ts_ms IS NOT NULL AND isfinite(speed_kmh) AND speed_kmh > 0)"""
+    WHERE sensor_id IS NOT NULL AND ts_ms BETWEEN -(1::BIGINT << 52) AND 1::BIGINT << 52
+        AND isfinite(speed_kmh) AND speed_kmh > 0)"""
 
 TOPIC_LINES_SQL = """(
     SELECT topic, partition_no, record_offset, make_timestamp(epoch_us(record_ts)) AS record_ts,

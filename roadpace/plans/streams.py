@@ -12,7 +12,7 @@ from roadpace.plans.shared_sql import (
     window_sql,
 )
 from roadpace.sources.tables import table_path
-from roadpace.streaming.closing import ClosedWindowMeans, file_disorder_s
+from roadpace.streaming.closing import ClosedWindowMeans
 from roadpace.streaming.episodes import JamEpisodes
 from roadpace.streaming.landing import DropResends, LandReadings
 from roadpace.streaming.moving import LiveJamAlerts, LiveMovingMeans
@@ -44,12 +44,10 @@ def stream_tumbling_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is for readers that cannot take a value back: each mean is written once, and readings that
     arrive after the closing are dropped. Closing goes by arrival time, so a sensor whose clock runs
-    ahead harms no other. One row per window and sensor; the windows still open at the end of the
-    table are closed too.
+    ahead harms no other. One row per window and sensor. A table promises no order of its files, so
+    here the windows are appended at its end.
     """
-    disorder_s = file_disorder_s(spark, table_path(data_dir, "sensor_readings"))
-    job = ClosedWindowMeans(disorder_s=disorder_s)
-    return stream_through(job, spark, data_dir, "sensor_readings")
+    return stream_through(ClosedWindowMeans(), spark, data_dir, "sensor_readings")
 
 
 STREAM_TUMBLING_AVG_SQL = f"""

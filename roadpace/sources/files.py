@@ -21,6 +21,10 @@ class Location:
         self._system = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(location).toString()
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._system.exists(self._to_path(self.path))
+
     def is_file(self) -> bool:
         """Whether this is an existing plain file."""
         return self._system.isFile(self._to_path(self.path))
@@ -30,6 +34,14 @@ class Location:
         found = self._system.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}"))
         return [status.getPath().toString() for status in found or ()]
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder below this folder a name that is still free, if it exists."""
+        old, new = (self._to_path(f"{self.path}/{part}") for part in (name, new_name))
+        if self._system.exists(old):
+            self._system.mkdirs(new.getParent())
+            if self._system.exists(new) or not self._system.rename(old, new):
+                raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
     def read_text(self, name: str) -> str:
         """The content of a small file below this folder."""
         stream = self._system.open(self._to_path(f"{self.path}/{name}"))

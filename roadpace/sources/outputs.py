@@ -10,7 +10,7 @@ class Table:
 
     With a ``key``, rows can be revised and the last write wins. ``time`` is a timestamp column or
     SQL expression by whose hour the files are split, after ``partition_by``; a key must determine
-    it.
+    it. A ``clustered`` table has its files sorted by time and sensor, so that lookups skip pages.
     """
 
     name: str
@@ -18,16 +18,19 @@ class Table:
     time: str | None = None
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    clustered: bool = False
 
 
-def text_report(name: str, partition_by: Sequence[str] = ()) -> Table:
-    """A table of plain text files, whose only other column is ``line``."""
-    return Table(name, partition_by=partition_by, file_format="text")
+def text_report(name: str) -> Table:
+    """A log of changes in plain text files, whose only column is ``line``."""
+    return Table(name, file_format="text")
 
 
 # Input that a job cannot use, as it came and with a ``reason``.
 QUARANTINE = Table("quarantine")
-SENSOR_MEANS = Table("sensor_means", key=("window_start", "sensor_id"), time="window_start")
+SENSOR_MEANS = Table(
+    "sensor_means", key=("window_start", "sensor_id"), time="window_start", clustered=True
+)
 ROUTE_MEANS = Table("route_means", key=("window_start",), time="window_start")
 SENSOR_REPORT = text_report("sensor_report")
 ROUTE_REPORT = text_report("route_report")

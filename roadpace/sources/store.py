@@ -10,7 +10,7 @@ Spark appends as a partition of its own, followed by one marker::
 Readers take only partitions that have a marker and, in a table with a key, each key's latest row.
 A change that stops halfway leaves nothing visible and can simply be made again. Nothing is
 overwritten or removed. A write costs as much as the rows it changes, and a lookup reads only the
-hours it asks for. One process writes to a folder at a time.
+pages that its times and sensors can lie in. One process writes to a folder at a time.
 """
 
 import copy
@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadpace.functions.times import HOUR_S, window_index
+from roadpace.functions.times import HOUR_S, US_PER_S, window_index
 from roadpace.sources.files import Location, escape_glob
 from roadpace.sources.outputs import Table
+from roadpace.sources.pruning import PAGE_ROWS, SENSOR, covering_filter
 
 _HOUR = "epoch_hour"
 _COMMIT = "commit"
@@ -50,8 +51,9 @@ class _Entry:
     revisions: int = 0
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(1).select(*nulls).where("false")
 
@@ -66,6 +68,7 @@ class Store:
         self.spark = spark
         self.state: dict = {}
         self._folder = Location(spark, path)
+        self.path = self._folder.path
         self._entries: dict[str, _Entry] = {}
         self._open: str | None = None
         markers = self._folder.glob("_commits/*.json")
@@ -84,6 +87,13 @@ class Store:
         """The names of the tables and reports."""
         return sorted(self._entries)
 
+    @property
+    def version(self) -> int:
+        """The number of the running commit."""
+        if self._open is None:
+            raise RuntimeError("tables can be changed only inside Store.commit")
+        return _version(self._open)
+
     # Writing
 
     def commit(self, change: Callable[[], object]) -> None:
@@ -97,7 +107,7 @@ class Store:
         try:
             change()
             if self._folder.glob(f"_commits/{version}_*.json"):
-                raise RuntimeError(f"another process has written to {self._folder.path}")
+                raise RuntimeError(f"another process has written to {self.path}")
             tables = [asdict(entry) for entry in self._entries.values()]
             marker = json.dumps({"state": self.state, "tables": tables})
             self._folder.create_text(f"_commits/{name}.json", marker)
@@ -110,7 +120,7 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. If the table has a key, it must hold none of their keys yet."""
-        version = self._open_version()
+        version = self.version
         self._write(table, _versioned(rows, version, removed=False) if table.key else rows)
 
     def upsert(self, table: Table, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
@@ -118,7 +128,7 @@ class Store:
 
         The stored rows given as ``instead_of`` disappear unless their keys are written again.
         """
-        version = self._open_version()
+        version = self.version
         changes = _versioned(rows, version, removed=False)
         if instead_of is not None:
             removals = _versioned(instead_of.select(*rows.columns), version, removed=True)
@@ -128,7 +138,7 @@ class Store:
             if table.time is None and entry.revisions >= _UPSERTS_BETWEEN_REWRITES:
                 changes = _latest(changes.unionByName(self._scan(table)), table.key)
                 self.start_over(table)
-        self._write(table, changes)
+        self._write(table, changes, gather=True)
 
     def replace(self, table: Table, rows: DataFrame, groups: DataFrame) -> None:
         """Upsert rows in place of all that ``lookup`` finds for ``groups``."""
@@ -136,7 +146,8 @@ class Store:
 
     def start_over(self, *tables: Table) -> None:
         """Let the next write to each table replace all that it holds."""
-        self._open_version()
+        if self._open is None:
+            raise RuntimeError("tables can be changed only inside Store.commit")
         for table in tables:
             self._entries.pop(table.name, None)
 
@@ -148,7 +159,7 @@ class Store:
 
     def is_new(self, table: Table) -> bool:
         """Whether all that the table holds comes from the running commit."""
-        return self._entries[table.name].since == self._open_version()
+        return self._entries[table.name].since == self.version
 
     def read(self, table: Table | str, hours: Collection[int] | None = None) -> DataFrame:
         """The current rows of a table or the table of that name, or those in some epoch hours."""
@@ -156,14 +167,28 @@ class Store:
             table = self._entries[table].table
         return self._current(table, self._scan(table, hours))
 
-    def read_from(self, table: Table, epoch_s: int) -> DataFrame:
-        """The current rows in the hour of ``epoch_s`` and in all later hours."""
+    def read_between(self, table: Table, start_us: int | None, end_us: int | None) -> DataFrame:
+        """The current rows from ``start_us`` up to but without ``end_us``; ``None`` is no limit."""
         folders = self._folder.glob(f"{table.name}/{'*/' * len(table.partition_by)}{_HOUR}=*")
-        hours = {int(_folder_value(folder)) for folder in folders}
-        return self.read(table, [hour for hour in hours if hour >= epoch_s // HOUR_S])
+        hours, within = {int(_folder_value(folder)) for folder in folders}, ["true"]
+        if start_us is not None:
+            hours = {hour for hour in hours if (hour + 1) * HOUR_S * US_PER_S > start_us}
+            within.append(f"{table.time} >= timestamp_micros({start_us})")
+        if end_us is not None:
+            hours = {hour for hour in hours if hour * HOUR_S * US_PER_S < end_us}
+            within.append(f"{table.time} < timestamp_micros({end_us})")
+        return self._current(table, self._scan(table, hours).where(" AND ".join(within)))
+
+    def hours_changed(self, table: Table, after: int | None) -> set[int] | None:
+        """The epoch hours written after that version, or ``None`` if the whole table is newer."""
+        if after is None or self._entries[table.name].since > after:
+            return None
+        places = (folder.split("/")[-2:] for folder in self._folders(table, None, "*"))
+        later = (hour for hour, commit in places if _version(_folder_value(commit)) > after)
+        return {int(_folder_value(hour)) for hour in later}
 
     def read_around(self, table: Table, others: DataFrame) -> DataFrame:
-        """The current rows in the hours that ``others`` fall in, and within their range of time."""
+        """The current rows at the times of ``others``, and some close to those."""
         return self._current(table, self._scan_around(table, others))
 
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
@@ -208,19 +233,21 @@ class Store:
         """Markers of the commits from before every table was last rewritten."""
         oldest = min((entry.since for entry in self._entries.values()), default=0)
         names = (name for version, name in self._commits.items() if version < oldest)
-        return [f"{self._folder.path}/_commits/{name}.json" for name in names]
+        return [f"{self.path}/_commits/{name}.json" for name in names]
 
-    def _open_version(self) -> int:
-        if self._open is None:
-            raise RuntimeError("tables can be changed only inside Store.commit")
-        return _version(self._open)
-
-    def _write(self, table: Table, rows: DataFrame) -> None:
+    def _write(self, table: Table, rows: DataFrame, gather: bool = False) -> None:
+        """``gather`` spares rows that a shuffle has scattered one small file per task and hour."""
         folders = {_HOUR: _hour_of(table)} if table.time else {}
         folders[_COMMIT] = F.lit(self._open)
-        writer = rows.withColumns(folders).write.partitionBy(*table.partition_by, *folders)
-        writer.mode("append").format(table.file_format).save(f"{self._folder.path}/{table.name}")
-        first = _Entry(table, rows.schema.jsonValue(), self._open_version())
+        placed, levels, options = rows.withColumns(folders), [*table.partition_by, *folders], {}
+        if gather and table.time:
+            placed = placed.hint("rebalance", _HOUR)
+        if table.clustered:
+            placed = placed.sortWithinPartitions(*levels, table.time, SENSOR)
+            options["parquet.page.row.count.limit"] = PAGE_ROWS
+        path = f"{self.path}/{table.name}"
+        placed.write.save(path, table.file_format, "append", levels, **options)
+        first = _Entry(table, rows.schema.jsonValue(), self.version)
         self._entries.setdefault(table.name, first)
 
     def _folders(self, table: Table, hours: Collection[int] | None, commit: str) -> list[str]:
@@ -247,24 +274,14 @@ class Store:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).format(table.file_format)
-        base = f"{self._folder.path}/{table.name}"
+        base = f"{self.path}/{table.name}"
         return reader.option("basePath", base).load(folders).select(*schema.names)
 
     def _scan_around(self, table: Table, others: DataFrame) -> DataFrame:
-        """Prune folders by hour, and the files of earlier batches by their Parquet statistics.
-
-        Only one row per hour is collected.
-        """
         if table.time is None:
             return self._scan(table)
-        time = F.expr(table.time)
-        micros = F.unix_micros(time)
-        spans = others.groupBy(_hour_of(table)).agg(F.min(micros), F.max(micros)).collect()
-        if not spans:
-            return self._scan(table, [])
-        hours, firsts, lasts = zip(*spans, strict=True)
-        bounds = (F.timestamp_micros(F.lit(bound)) for bound in (min(firsts), max(lasts)))
-        return self._scan(table, hours).where(time.between(*bounds))
+        hours, nearby = covering_filter(others, table.time)
+        return self._scan(table, hours).where(nearby)
 
     def _current(self, table: Table, rows: DataFrame) -> DataFrame:
         if not table.key:

@@ -5,13 +5,16 @@ the class path. Any other location is a Parquet file or folder shaped like ``top
 """
 
 import json
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.functions.wire import decode_utf8
-from roadpace.sources.tables import read_parquet, stream_parquet
+from roadpace.sources.files import Location
+from roadpace.sources.store import no_rows
+from roadpace.sources.tables import SCHEMAS, read_parquet, stream_parquet
 
 # The road feed: its topic, the constant key of its records and its number of partitions.
 SENSOR_TOPIC = "Sensoren"
@@ -21,6 +24,9 @@ PARTITIONS = 2
 BROKER_SCHEME = "kafka://"
 SEQ_IN_HEADERS = "try_cast(string(get(filter(headers, h -> h.key = 'seq'), 0).value) AS bigint)"
 _EARLIEST_OFFSET = -2
+_SENT_RECORDS = f"{SCHEMAS['topic_records']}, seq bigint"
+# Readers of a folder of records pass over this subfolder.
+_OUTBOX = "_outbox"
 
 
 def is_broker(location: str) -> bool:
@@ -88,38 +94,63 @@ def stream_records(
             options["maxOffsetsPerTrigger"] = str(batch_limit)
         return from_connector(spark.readStream.format("kafka").options(**options).load())
     records = _of_topic(stream_parquet(spark, source, "topic_records", batch_limit), topic)
-    if start:
-        first_offsets = F.create_map(*(F.lit(part) for pair in start.items() for part in pair))
-        first = F.coalesce(F.try_element_at(first_offsets, "partition_no"), "record_offset")
-        records = records.where(F.col("record_offset") >= first)
-    return records
+    return records.where(has_reached(start)) if start else records
+
+
+def has_reached(offsets: Mapping[int, int]) -> Column:
+    """Whether a record lies at or above its partition's offset, or that partition has none."""
+    tests = [f"(partition_no != {p} OR record_offset >= {first})" for p, first in offsets.items()]
+    return F.expr(" AND ".join(tests) or "true")
 
 
 def read_records(spark: SparkSession, source: str, topic: str | None = SENSOR_TOPIC) -> DataFrame:
     """Read what a topic, or every topic, holds now. A broker's records have ``headers`` too."""
     if is_broker(source):
-        options = reader_options(source, topic) | _parallelism(spark) | {"includeHeaders": "true"}
-        return from_connector(spark.read.format("kafka").options(**options).load())
+        return _fetch(spark, reader_options(source, topic))
     return _of_topic(read_parquet(spark, source, "topic_records"), topic)
 
 
 def send_records(records: DataFrame, destination: str, acks: str = "1") -> None:
-    """Publish records that have a ``seq``; in a folder it serves as their offset.
+    """Publish records that have a ``seq``, and for a folder their ``record_offset`` as well.
 
-    A broker gets each at least once. A send that fails, fails its task and in the end the job.
+    A broker gets each at least once. A folder gets all or, until ``complete_sends``, some or none.
+    A send that fails, fails its task and in the end the job.
     """
     if is_broker(destination):
         servers = destination.removeprefix(BROKER_SCHEME)
         options = {"kafka.bootstrap.servers": servers, "kafka.acks": acks}
         to_connector(records).write.format("kafka").options(**options).save()
     else:
-        records.withColumnRenamed("seq", "record_offset").write.mode("append").parquet(destination)
+        send = f"{_OUTBOX}/{uuid.uuid4().hex}"
+        records.write.parquet(f"{destination}/{send}")
+        Location(records.sparkSession, destination).create_text(f"{send}/_written", "")
+        complete_sends(records.sparkSession, destination)
 
 
-def read_sent_records(spark: SparkSession, destination: str, topic: str) -> DataFrame:
-    """Read back what ``send_records`` published, with ``seq``."""
-    seq = SEQ_IN_HEADERS if is_broker(destination) else "record_offset"
-    return read_records(spark, destination, topic).selectExpr("*", f"{seq} AS seq")
+def complete_sends(spark: SparkSession, destination: str) -> None:
+    """Show a folder's readers the files of each send that was written in full."""
+    folder = Location(spark, destination)
+    for file in folder.glob(f"{_OUTBOX}/*/part-*"):
+        send, name = file.split("/")[-2:]
+        if folder.glob(f"{_OUTBOX}/{send}/_written"):
+            folder.move(f"{_OUTBOX}/{send}/{name}", name)
+
+
+def read_sent_records(
+    spark: SparkSession,
+    destination: str,
+    topic: str,
+    start: Mapping[int, int] | None = None,
+    partitions: int = PARTITIONS,
+) -> DataFrame:
+    """Read back what ``send_records`` published, from the offsets ``start`` on, with ``seq``."""
+    if is_broker(destination):
+        fetched = _fetch(spark, reader_options(destination, topic, start, partitions))
+        return fetched.selectExpr("*", f"{SEQ_IN_HEADERS} AS seq")
+    if not Location(spark, destination).exists():
+        return no_rows(spark, _SENT_RECORDS)
+    records = spark.read.schema(_SENT_RECORDS).parquet(destination)
+    return _of_topic(records, topic).where(has_reached(start or {}))
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -127,6 +158,11 @@ def decode_records(records: DataFrame) -> DataFrame:
     return records.withColumns({name: decode_utf8(name) for name in ("record_key", "record_value")})
 
 
+def _fetch(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    options = options | _parallelism(spark) | {"includeHeaders": "true"}
+    return from_connector(spark.read.format("kafka").options(**options).load())
+
+
 def _parallelism(spark: SparkSession) -> dict[str, str]:
     """Split the topic's few partitions into offset ranges, so that every core gets one."""
     return {"minPartitions": str(spark.sparkContext.defaultParallelism)}

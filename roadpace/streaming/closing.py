@@ -1,121 +1,44 @@
-"""Window means that are emitted once, when a watermark closes their window."""
+"""Window means that are emitted once, when their window closes."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame
 
-from roadpace.functions.times import DAY_S, US_PER_S, WINDOW_S, micros_between, plus_seconds
-from roadpace.operators.readings import MAX_DELAY_S, missed_its_window, valid_speeds
-from roadpace.sources.files import Location
+from roadpace.functions.times import US_PER_S
+from roadpace.operators.means import SENSOR_WINDOW, merged_mean, sensor_means, with_window_end
+from roadpace.operators.readings import MAX_DELAY_S, missed_its_window, single_speeds
 from roadpace.sources.outputs import Table
 from roadpace.sources.store import Store
-from roadpace.sources.tables import read_parquet
-from roadpace.streaming.job import ReadingsJob
+from roadpace.streaming.settling import SettlingJob
 
-CLOSED_MEANS = Table("sensor_means", time="window_start")
-
-_CHECK_EVERY_S = 1
-# A watermark starts at 1970 and drops all that is older, so times run later inside the stream.
-_SHIFT_S = 2_000 * 366 * DAY_S
+# Each batch's own count and sum per window and sensor. A row is read once, when its window closes.
+BATCH_TOTALS = Table("batch_totals", time="window_start")
 
 
 @dataclass(frozen=True, kw_only=True)
-class ClosedWindowMeans(ReadingsJob):
+class ClosedWindowMeans(SettlingJob):
     """Append each sensor's window mean once the window closes, and never revise it.
 
-    A window closes when the receiver's clock is ``lateness_s`` past its end; readings that arrive
-    from then on are dropped. ``disorder_s`` is how far the source may hand over readings out of
-    their order of arrival; see ``file_disorder_s``. It delays the output but does not change it,
-    so a restart may raise it.
+    A window closes when the receiver's clock is ``lateness_s`` past its end, so a sensor whose own
+    clock runs ahead harms no other. Readings that arrive from then on do not count.
     """
 
-    width_s: int = WINDOW_S
-    lateness_s: int = MAX_DELAY_S
-    disorder_s: int = field(default=0, compare=False)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        in_time = stream.where(~missed_its_window(self.width_s, self.lateness_s))
-        speeds = valid_speeds(in_time).select(self._shifted("ts", "ts"), "sensor_id", "speed_kmh")
-        arrivals = stream.select(self._shifted("arrival_ts", "ts"))
-        return (
-            _watermarked_by(speeds, arrivals, self.lateness_s + self.disorder_s)
-            .groupBy(F.window("ts", f"{self.width_s} seconds"), "sensor_id")
-            .agg(F.count("speed_kmh").alias("count"), F.sum("speed_kmh").alias("sum"))
-        )
-
-    def wait(self, query: StreamingQuery) -> None:
-        """Block until the query ends, and fail if a reading in time found its window closed."""
-        ended = False
-        while not ended:
-            ended = query.awaitTermination(_CHECK_EVERY_S)
-            states = [state for batch in query.recentProgress for state in batch.stateOperators]
-            if any(state.numRowsDroppedByWatermark for state in states):
-                raise RuntimeError(f"the source is more than {self.disorder_s} s out of order")
-
-    def process(self, batch: DataFrame, store: Store) -> None:
-        if store.state.get("ended"):
-            raise RuntimeError("input arrived after its end was declared")
-        means = batch.select(
-            self._shifted("window.start", "window_start", back=True),
-            self._shifted("window.end", "window_end", back=True),
-            "sensor_id",
-            F.expr("count AS n_speeds"),
-            F.expr("sum / count AS avg_speed"),
-        )
-        store.append(CLOSED_MEANS, means)
-
-    def finish(self, store: Store, progress: str) -> None:
-        """Close the windows that are still in the stream's state."""
-
-        def close() -> None:
-            if Location(store.spark, progress).glob("commits/*"):
-                still_open = store.spark.read.format("statestore").load(progress)
-                self.process(still_open.select("key.*", "value.*"), store)
-            store.state["ended"] = True
+    table = Table("sensor_means", time="window_start")
 
-        if not store.state.get("ended"):
-            store.commit(close)
-
-    def result(self, store: Store) -> DataFrame:
-        return store.read(CLOSED_MEANS)
-
-    def _shifted(self, ts: str, name: str, back: bool = False) -> Column:
-        whole_windows_s = _SHIFT_S - _SHIFT_S % self.width_s
-        return plus_seconds(ts, -whole_windows_s if back else whole_windows_s).alias(name)
-
-
-def file_disorder_s(spark: SparkSession, source: str) -> int:
-    """The ``disorder_s`` under which no split of the source's present files can lose a reading.
+    lateness_s: int = MAX_DELAY_S
 
-    A stream takes files by age. So this is how far a file's first arrival lies behind the last
-    arrival of any other file that is no younger. Only one row per file is brought together.
-    """
-    files = (
-        read_parquet(spark, source, "sensor_readings")
-        .groupBy("_metadata.file_path", F.col("_metadata.file_modification_time").alias("written"))
-        .agg(F.min("arrival_ts").alias("first_ts"), F.max("arrival_ts").alias("last_ts"))
-    )
-    # Files of equal age may come in either order, so both are tried.
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    clocks = (
-        F.max("last_ts").over(before.orderBy("written", tie))
-        for tie in (F.asc("file_path"), F.desc("file_path"))
-    )
-    behind = files.select(micros_between("first_ts", F.greatest(*clocks)).alias("behind_us"))
-    return behind.selectExpr(f"greatest(ceil(max(behind_us) / {US_PER_S}), 0)").first()[0]
+    def is_late(self) -> Column:
+        return missed_its_window(self.width_s, self.lateness_s)
 
+    def earliest_us(self, arrival_us: int) -> int:
+        still_open_us = arrival_us - self.lateness_s * US_PER_S
+        return still_open_us - still_open_us % (self.width_s * US_PER_S)
 
-def _watermarked_by(rows: DataFrame, clock: DataFrame, delay_s: int) -> DataFrame:
-    """Give ``rows`` a watermark on ``ts`` that follows the ``ts`` of ``clock``, not their own.
+    def hold(self, readings: DataFrame, store: Store) -> None:
+        totals = sensor_means(single_speeds(readings), width_s=self.width_s)
+        store.append(BATCH_TOTALS, totals.drop("avg_speed"))
 
-    Spark goes by the lower of two watermarks. One sees only the clock, so a sensor whose time runs
-    ahead cannot close the others' windows. The other sees both, so it is never the lower.
-    """
-    both = rows.unionByName(clock, allowMissingColumns=True).withWatermark("ts", "0 seconds")
-    delayed = clock.withWatermark("ts", f"{delay_s} seconds")
-    # The mention of ts, which is never null, keeps this filter from moving below the watermarks.
-    return both.unionByName(delayed, allowMissingColumns=True).where(
-        "sensor_id IS NOT NULL OR ts IS NULL"
-    )
+    def results_between(self, store: Store, start_us: int | None, end_us: int | None) -> DataFrame:
+        totals = store.read_between(BATCH_TOTALS, start_us, end_us)
+        means = totals.groupBy(*SENSOR_WINDOW).agg(*merged_mean())
+        return with_window_end(means.drop("speed_sum"), self.width_s)

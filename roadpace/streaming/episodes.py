@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roadpace.functions.times import MS_PER_S, WINDOW_S
+from roadpace.functions.times import MS_PER_S, US_PER_S
 from roadpace.operators.alerts import JAM_THRESHOLD_KMH, jam_alerts
 from roadpace.operators.episodes import alert_blocks, fold_episodes
 from roadpace.operators.readings import keep_valid
@@ -12,38 +13,45 @@ from roadpace.sources.outputs import Table
 from roadpace.sources.store import Store
 from roadpace.streaming.frames import BLOCK, READINGS, recompute_batch, remember
 from roadpace.streaming.job import ReadingsJob
+from roadpace.streaming.revising import RevisingJob
 
-ALERT_BLOCKS = Table("alert_blocks", key=BLOCK, time="block_start")
+ALERT_BLOCKS = Table("alert_blocks", key=BLOCK, time="block_start", clustered=True)
 # Episodes are filed by their end, so that those a batch may change are found in recent hours.
-EPISODES = Table("episodes", key=("sensor_id", "end_ms"), time="timestamp_millis(end_ms)")
+EPISODES = Table("episodes", key=("sensor_id", "end_ms"), time="end_ts")
 
 
 @dataclass(frozen=True, kw_only=True)
-class JamEpisodes(ReadingsJob):
+class JamEpisodes(RevisingJob, ReadingsJob):
     """Fold the flood of repeated jam alerts into one episode per sensor and incident.
 
     Alerts belong together while they are under one frame width apart. A late reading can extend,
     join, split or remove episodes that were already written.
     """
 
-    width_s: int = WINDOW_S
     threshold_kmh: float = JAM_THRESHOLD_KMH
 
     def process(self, batch: DataFrame, store: Store) -> None:
-        def alerts_of(readings: DataFrame) -> DataFrame:
-            return jam_alerts(readings, self.width_s, self.threshold_kmh)
+        self.take(keep_valid(batch), store)
 
-        remember(store, keep_valid(batch), self.width_s)
+    def apply(self, readings: DataFrame, store: Store) -> None:
+        def alerts_of(context: DataFrame) -> DataFrame:
+            return jam_alerts(context, self.width_s, self.threshold_kmh)
+
+        remember(store, readings, self.width_s)
         alerts, affected = recompute_batch(store, alerts_of, self.width_s, reach=2)
         blocks = alert_blocks(alerts, self.width_s)
         store.replace(ALERT_BLOCKS, blocks, affected)
         if store.has(EPISODES):
             self._refold(store, store.written(READINGS))
         else:
-            store.append(EPISODES, fold_episodes(store.written(ALERT_BLOCKS), self.width_s))
+            store.append(EPISODES, self._fold(store.written(ALERT_BLOCKS)))
 
     def result(self, store: Store) -> DataFrame:
-        return store.read(EPISODES)
+        return store.read(EPISODES).drop("end_ts")
+
+    def _fold(self, blocks: DataFrame) -> DataFrame:
+        episodes = fold_episodes(blocks, self.width_s)
+        return episodes.withColumn("end_ts", F.timestamp_millis("end_ms"))
 
     def _refold(self, store: Store, new_readings: DataFrame) -> None:
         """Rebuild the batch's sensors' episodes that come within reach of its earliest reading."""
@@ -54,11 +62,12 @@ class JamEpisodes(ReadingsJob):
         sensors = new_readings.select("sensor_id").distinct()
 
         def within_reach(table: Table, from_s: int) -> DataFrame:
-            recent = store.read_from(table, from_s).where(f"end_ms >= {from_s * MS_PER_S}")
+            recent = store.read_between(table, (from_s - self.width_s) * US_PER_S, None)
+            recent = recent.where(f"end_ms >= {from_s * MS_PER_S}")
             return recent.join(sensors, "sensor_id", "left_semi")
 
         outdated = within_reach(EPISODES, since_s)
         (start_ms,) = outdated.selectExpr(f"least(min(start_ms), {since_s * MS_PER_S})").first()
-        episodes = fold_episodes(within_reach(ALERT_BLOCKS, start_ms // MS_PER_S), self.width_s)
+        episodes = self._fold(within_reach(ALERT_BLOCKS, start_ms // MS_PER_S))
         episodes = episodes.where(f"end_ms >= {since_s * MS_PER_S}")
         store.upsert(EPISODES, episodes, instead_of=outdated)

@@ -16,7 +16,7 @@ from roadpace.sources.store import Store
 
 BLOCK = ("sensor_id", "block_start")
 SPEED_KEY = (*BLOCK, "seq", "pos")
-READINGS = Table("readings", time="block_start")
+READINGS = Table("readings", time="block_start", clustered=True)
 
 _READING = ("seq", "ts", "sensor_id", "speeds")
 
@@ -32,32 +32,21 @@ def remember(store: Store, readings: DataFrame, width_s: int) -> None:
     store.append(READINGS, readings.select(*_READING, block))
 
 
-def recompute_after(
-    store: Store,
-    changed: DataFrame,
-    compute: Callable[[DataFrame], DataFrame],
-    width_s: int,
-    reach: int,
+def recompute_batch(
+    store: Store, compute: Callable[[DataFrame], DataFrame], width_s: int, reach: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Run ``compute`` over the blocks that the stored readings ``changed`` can affect.
+    """Run ``compute`` over the blocks that the readings of the running commit can affect.
 
     A result of ``compute`` has ``sensor_id`` and ``ts_ms`` and looks back ``reach`` frame widths.
     Returns the results, with ``block_start``, and the blocks whose earlier results they replace.
     """
-    affected = _blocks_around(changed, width_s, 0, reach)
-    context = store.lookup(READINGS, _blocks_around(changed, width_s, -reach, reach))
-    results = with_block(compute(context), width_s)
-    return results.join(affected, list(BLOCK), "left_semi").select(*results.columns), affected
-
-
-def recompute_batch(
-    store: Store, compute: Callable[[DataFrame], DataFrame], width_s: int, reach: int
-) -> tuple[DataFrame, DataFrame]:
-    """``recompute_after`` the readings that the running commit stored."""
     new = store.written(READINGS)
     if store.is_new(READINGS):
         return with_block(compute(new), width_s), new.select(*BLOCK)
-    return recompute_after(store, new, compute, width_s, reach)
+    affected = _blocks_around(new, width_s, 0, reach)
+    context = store.lookup(READINGS, _blocks_around(new, width_s, -reach, reach))
+    results = with_block(compute(context), width_s)
+    return results.join(affected, list(BLOCK), "left_semi").select(*results.columns), affected
 
 
 def _blocks_around(readings: DataFrame, width_s: int, first: int, last: int) -> DataFrame:

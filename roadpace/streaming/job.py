@@ -2,7 +2,9 @@
 
 import json
 import logging
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 from typing import ClassVar
 
@@ -17,6 +19,8 @@ from roadpace.sources.topic import SENSOR_TOPIC, stream_records
 
 logger = logging.getLogger(__name__)
 
+CATCH_UP_S = 300
+
 
 @dataclass(frozen=True, kw_only=True)
 class StreamJob(ABC):
@@ -46,12 +50,11 @@ class StreamJob(ABC):
     def result(self, store: Store) -> DataFrame:
         """The job's main result so far, read from the stored tables."""
 
-    def finish(self, store: Store, progress: str) -> None:
-        """Emit what was held back for input that will not come. Most jobs hold nothing back."""
+    def catch_up(self, store: Store) -> None:
+        """Do the work that is too costly to repeat for each micro-batch. Most jobs have none."""
 
-    def wait(self, query: StreamingQuery) -> None:
-        """Block until the query ends."""
-        query.awaitTermination()
+    def finish(self, store: Store) -> None:
+        """Emit what was held back for input that will not come. Most jobs hold nothing back."""
 
     def run(
         self,
@@ -63,16 +66,19 @@ class StreamJob(ABC):
         every_s: float | None = None,
         batch_limit: int | None = None,
         end_of_input: bool = False,
+        catch_up_s: float = CATCH_UP_S,
     ) -> DataFrame:
         """Process the input that earlier runs have not, and return the result so far.
 
         With ``every_s`` the job keeps running and starts a micro-batch at that interval. Without,
         it stops once it has caught up. ``batch_limit`` bounds a micro-batch, in files or broker
-        offsets. ``end_of_input`` says that the source will never grow again.
+        offsets. ``end_of_input`` says that the source will never grow again. A job that keeps
+        running calls ``catch_up`` every ``catch_up_s`` seconds, and every job does before it ends.
         """
         store = Store(spark, output)
         self._check_resumable(store, progress)
         stream = self.transform(self.read(spark, source, batch_limit))
+        writing = threading.Lock()
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             def change() -> None:
@@ -81,25 +87,27 @@ class StreamJob(ABC):
                 store.state.update(job=self._identity(), query_id=query_id, batch_id=batch_id)
 
             if not store.state or batch_id > store.state["batch_id"]:
-                store.commit(change)
+                with writing:
+                    store.commit(change)
                 logger.info("%s committed batch %d to %s", type(self).__name__, batch_id, output)
             else:
                 # The tables have this batch, but Spark's state advances only if it is run.
                 batch.write.format("noop").mode("append").save()
 
-        trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)
-        with streaming_defaults(spark):
-            query = writer.outputMode(self.output_mode).foreachBatch(commit_batch).start()
+        query = start_query(stream, commit_batch, progress, every_s, self.output_mode)
         try:
-            self.wait(query)
+            while not query.awaitTermination(catch_up_s):
+                if every_s:
+                    with writing:
+                        self.catch_up(store)
         finally:
             query.stop()
         if not store.state:
             # A source without files yields no micro-batch, yet the tables should exist.
             commit_batch(no_rows(spark, stream.schema), -1)
+        self.catch_up(store)
         if end_of_input:
-            self.finish(store, progress)
+            self.finish(store)
         return self.result(store)
 
     def _identity(self) -> str:
@@ -118,6 +126,20 @@ class StreamJob(ABC):
             raise ValueError(f"the output was written with another progress folder than {progress}")
 
 
+def start_query(
+    stream: DataFrame,
+    sink: Callable[[DataFrame, int], None],
+    progress: str,
+    every_s: float | None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Hand a stream's batches to ``sink`` at an interval or else until it has caught up."""
+    trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)
+    with streaming_defaults(stream.sparkSession):
+        return writer.outputMode(output_mode).foreachBatch(sink).start()
+
+
 def _query_id(spark: SparkSession, progress: str) -> str | None:
     folder = Location(spark, progress)
     return json.loads(folder.read_text("metadata"))["id"] if folder.glob("metadata") else None

@@ -11,7 +11,6 @@ from roadpace.session import side_by_side
 from roadpace.sources.outputs import QUARANTINE, Table
 from roadpace.sources.store import Store
 from roadpace.streaming.job import ReadingsJob
-from roadpace.streaming.merging import merge_into
 
 DATED_READINGS = Table("readings", partition_by=("event_date",))
 DISTINCT_READINGS = Table("readings", key=("sensor_id", "ts", "speeds"), time="ts")
@@ -49,12 +48,17 @@ class DropResends(ReadingsJob):
     """Keep one of each set of valid readings that agree in sensor, time and speeds.
 
     The one with the lowest ``seq`` stays, however far apart and in whatever order the copies come.
+    Spark's state remembers each set, so a batch reads nothing of the table that it adds to.
     """
 
-    def process(self, batch: DataFrame, store: Store) -> None:
+    output_mode = "update"
+
+    def transform(self, stream: DataFrame) -> DataFrame:
         first_copy = [F.expr("min(seq) AS seq"), F.expr("min_by(arrival_ts, seq) AS arrival_ts")]
-        firsts = keep_valid(batch).groupBy(*DISTINCT_READINGS.key).agg(*first_copy)
-        merge_into(store, DISTINCT_READINGS, firsts, first_copy)
+        return keep_valid(stream).groupBy(*DISTINCT_READINGS.key).agg(*first_copy)
+
+    def process(self, batch: DataFrame, store: Store) -> None:
+        store.upsert(DISTINCT_READINGS, batch)
 
     def result(self, store: Store) -> DataFrame:
         return store.read(DISTINCT_READINGS).select("seq", *DISTINCT_READINGS.key, "arrival_ts")

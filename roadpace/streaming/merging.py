@@ -1,8 +1,8 @@
 """Aggregates that live in a stored table rather than in the stream's state.
 
 A streaming aggregate has one output, and a load has no stream at all. So jobs that also write a
-quarantine or an audit from the same read, and jobs whose state would be as large as their input,
-keep their aggregates in their output table and read back the keys that a batch touches.
+quarantine or an audit from the same read keep their aggregates in their output table, and read
+back the keys that a batch touches.
 """
 
 from collections.abc import Sequence

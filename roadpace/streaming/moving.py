@@ -1,122 +1,61 @@
-"""Moving means and jam alerts of a live stream, each emitted as soon as it is settled."""
+"""Moving means and jam alerts of a live stream, each emitted once it is settled."""
 
 from abc import abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from roadpace.functions.times import MS_PER_S, WINDOW_S
+from roadpace.functions.times import US_PER_MS, US_PER_S
 from roadpace.operators.alerts import JAM_THRESHOLD_KMH, jam_alerts, moving_speeds
-from roadpace.operators.readings import MAX_DELAY_S, is_delayed, keep_valid
-from roadpace.session import side_by_side
+from roadpace.operators.readings import MAX_DELAY_S, is_delayed
 from roadpace.sources.outputs import Table
 from roadpace.sources.store import Store
-from roadpace.streaming.frames import (
-    BLOCK,
-    READINGS,
-    SPEED_KEY,
-    recompute_after,
-    remember,
-    with_block,
-)
-from roadpace.streaming.job import ReadingsJob
+from roadpace.streaming.settling import SettlingJob
 
-SET_ASIDE = Table("set_aside")
+READINGS = Table("readings", time="ts")
 
+_INSTANT = "timestamp_millis(ts_ms)"
 
-@dataclass(frozen=True, kw_only=True)
-class _SettledFrames(ReadingsJob):
-    """Emits a speed's result once no reading in time can enter its frame any more.
 
-    Readings more than ``max_delay_s`` behind their arrival go to the table ``set_aside``. So the
-    receiver's clock, less that delay, is a frontier before which every frame is complete, for idle
-    sensors too. Readings dated after the frontier wait for it.
+@dataclass(frozen=True, kw_only=True)
+class _SettledFrames(SettlingJob):
+    """A reading is late if it is more than ``max_delay_s`` behind its arrival.
 
-    Each result is written once as long as the source keeps the order of arrival. If a reading in
-    time turns up behind the frontier, the results it affects are replaced.
+    So the receiver's clock completes the frames of all sensors, idle ones too, and a reading dated
+    in the future waits for it.
     """
 
-    table: ClassVar[Table]
     reach: ClassVar[int]
 
-    width_s: int = WINDOW_S
     max_delay_s: int = MAX_DELAY_S
 
     @abstractmethod
     def compute(self, readings: DataFrame) -> DataFrame:
         """The results of valid readings, which look back ``reach`` frame widths."""
 
-    def process(self, batch: DataFrame, store: Store) -> None:
-        valid, delayed = keep_valid(batch), is_delayed(self.max_delay_s)
-        side_by_side(
-            store.spark,
-            lambda: store.append(SET_ASIDE, valid.where(delayed)),
-            lambda: remember(store, valid.where(~delayed), self.width_s),
-        )
-        clock_ms, last_ms = batch.selectExpr(
-            "unix_millis(max(arrival_ts))", "unix_millis(max(ts))"
-        ).first()
-        store.state["last_ms"] = _greatest(store.state.get("last_ms"), last_ms)
-        frontier_ms = None if clock_ms is None else clock_ms - self.max_delay_s * MS_PER_S
-        stragglers = self._behind_frontier(store)
-        results = self._advance(store, frontier_ms)
-        if stragglers is None:
-            store.append(self.table, results)
-        else:
-            self._correct(store, results, stragglers)
-
-    def finish(self, store: Store, progress: str) -> None:
-        """Move the frontier past the last reading."""
-        last_ms = store.state["last_ms"]
-
-        def flush() -> None:
-            store.append(self.table, self._advance(store, last_ms + 1))
-
-        if last_ms is not None and last_ms >= store.state["frontier_ms"]:
-            store.commit(flush)
-
-    def result(self, store: Store) -> DataFrame:
-        return store.read(self.table).drop("block_start")
-
-    def _advance(self, store: Store, frontier_ms: int | None) -> DataFrame:
-        """Move the frontier, though never back, and return the results that it passed."""
-        previous_ms = store.state.get("frontier_ms")
-        frontier_ms = store.state["frontier_ms"] = _greatest(previous_ms, frontier_ms)
-        settled = F.col("ts") < F.timestamp_millis(F.lit(frontier_ms).cast("long"))
-        if previous_ms is None:
-            return with_block(self.compute(store.read(READINGS).where(settled)), self.width_s)
-        since_s = previous_ms // MS_PER_S - self.reach * self.width_s
-        recent = store.read_from(READINGS, since_s).where(f"ts >= timestamp_seconds({since_s})")
-        results = self.compute(recent.where(settled)).where(f"ts_ms >= {previous_ms}")
-        return with_block(results, self.width_s)
-
-    def _behind_frontier(self, store: Store) -> DataFrame | None:
-        """The batch's readings that the frontier has already passed, if there are any."""
-        frontier_ms = store.state.get("frontier_ms")
-        if frontier_ms is None:
-            return None
-        behind = store.written(READINGS).where(f"ts < timestamp_millis({frontier_ms})")
-        return None if behind.isEmpty() else behind
-
-    def _correct(self, store: Store, results: DataFrame, stragglers: DataFrame) -> None:
-        """Write new results, and replace those in the blocks that stragglers affect."""
-        redone, blocks = recompute_after(store, stragglers, self.compute, self.width_s, self.reach)
-        redone = redone.where(f"ts_ms < {store.state['frontier_ms']}")
-        elsewhere = results.join(blocks, list(BLOCK), "left_anti")
-        store.replace(self.table, redone.unionByName(elsewhere), blocks)
-
-
-def _greatest(*times: int | None) -> int | None:
-    return max((time for time in times if time is not None), default=None)
+    def is_late(self) -> Column:
+        return is_delayed(self.max_delay_s)
+
+    def earliest_us(self, arrival_us: int) -> int:
+        return arrival_us - arrival_us % US_PER_MS - self.max_delay_s * US_PER_S
+
+    def hold(self, readings: DataFrame, store: Store) -> None:
+        store.append(READINGS, readings.drop("arrival_ts"))
+
+    def results_between(self, store: Store, start_us: int | None, end_us: int | None) -> DataFrame:
+        if start_us is None:
+            return self.compute(store.read_between(READINGS, None, end_us))
+        context_us = start_us - self.reach * self.width_s * US_PER_S
+        results = self.compute(store.read_between(READINGS, context_us, end_us))
+        return results.where(f"ts_ms >= {start_us // US_PER_MS}")
 
 
 @dataclass(frozen=True, kw_only=True)
 class LiveMovingMeans(_SettledFrames):
     """Emit the trailing mean of every speed of a live stream, tolerating a short delay."""
 
-    table = Table("moving_means", key=SPEED_KEY, time="block_start")
+    table = Table("moving_means", time=_INSTANT)
     reach = 1
 
     def compute(self, readings: DataFrame) -> DataFrame:
@@ -127,7 +66,7 @@ class LiveMovingMeans(_SettledFrames):
 class LiveJamAlerts(_SettledFrames):
     """Emit the jam alerts of a live stream of typed readings, tolerating a short delay."""
 
-    table = Table("alerts", key=SPEED_KEY, time="block_start")
+    table = Table("alerts", time=_INSTANT)
     reach = 2
 
     threshold_kmh: float = JAM_THRESHOLD_KMH

@@ -17,6 +17,16 @@ DELIVERED = Table("records", time="record_ts")
 POSITIONS = Table("positions", key=PARTITION)
 
 
+def deliver(records: DataFrame, store: Store) -> None:
+    """Add the records that are new to ``records``, and move ``positions`` past them."""
+    store.append(DELIVERED, decode_records(_not_yet_stored(store, DELIVERED, records)))
+    reached = store.written(DELIVERED).selectExpr(*PARTITION, "record_offset + 1 AS next_offset")
+    if store.has(POSITIONS):
+        reached = reached.unionByName(store.read(POSITIONS))
+    positions = reached.groupBy(*PARTITION).agg(F.expr("max(next_offset) AS next_offset"))
+    store.upsert(POSITIONS, positions)
+
+
 def _not_yet_stored(store: Store, table: Table, records: DataFrame) -> DataFrame:
     """Each record once, unless the table has it.
 
@@ -65,13 +75,7 @@ class ReplayTopic(TopicJob):
         return stream_records(spark, source, self.topic, batch_limit, self.start, self.partitions)
 
     def process(self, batch: DataFrame, store: Store) -> None:
-        store.append(DELIVERED, decode_records(_not_yet_stored(store, DELIVERED, batch)))
-        delivered = store.written(DELIVERED)
-        reached = delivered.selectExpr(*PARTITION, "record_offset + 1 AS next_offset")
-        if store.has(POSITIONS):
-            reached = reached.unionByName(store.read(POSITIONS))
-        positions = reached.groupBy(*PARTITION).agg(F.expr("max(next_offset) AS next_offset"))
-        store.upsert(POSITIONS, positions)
+        deliver(batch, store)
 
     def result(self, store: Store) -> DataFrame:
         return store.read(DELIVERED).select(

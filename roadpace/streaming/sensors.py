@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from roadpace.functions.times import MS_PER_S, US_PER_S, WINDOW_S, floor_div, micros_between
 from roadpace.operators.health import active_spans, silences_between
 from roadpace.operators.means import merged_mean
-from roadpace.operators.readings import usable_events
+from roadpace.operators.readings import stray_events, usable_events
 from roadpace.session import cached, side_by_side
-from roadpace.sources.outputs import Table
+from roadpace.sources.outputs import QUARANTINE, Table
 from roadpace.sources.store import Store
 from roadpace.streaming.job import ReadingsJob, SpeedEventsJob
 
@@ -24,12 +24,14 @@ class SensorBoard(SpeedEventsJob):
     """Keep a board with each sensor's mean over the frame that ends at its latest speed.
 
     A row carries the totals per millisecond of that frame, which is all the next batch needs. So
-    its size is bounded by the frame's width, however many speeds the sensor sends.
+    its size is bounded by the frame's width, however many speeds the sensor sends. Speeds with a
+    time that no timestamp can hold go to ``quarantine``.
     """
 
     width_s: int = WINDOW_S
 
     def process(self, batch: DataFrame, store: Store) -> None:
+        store.append(QUARANTINE, stray_events(batch))
         ticks = usable_events(batch).selectExpr(
             "sensor_id", "ts_ms", "1L AS n_speeds", "speed_kmh AS speed_sum", "1L AS n_total"
         )
@@ -85,7 +87,7 @@ class SilentSensors(ReadingsJob):
             (earliest_s,) = spans.selectExpr("unix_seconds(min(first_ts))").first()
             if earliest_s is not None:
                 sensors = store.lookup(SENSORS, spans.select("sensor_id"))
-                recent = store.read_from(SILENCES, earliest_s)
+                recent = store.read_between(SILENCES, earliest_s * US_PER_S, None)
                 outdated = recent.join(sensors, "sensor_id", "left_semi")
                 self._write(store, spans.unionByName(_spans_around(outdated, sensors)), outdated)
 

@@ -9,13 +9,15 @@ from roadpace.functions.times import WINDOW_S, epoch_us, window_start
 from roadpace.operators.means import SENSOR_WINDOW, mean_of, with_window_end
 from roadpace.operators.readings import (
     MAX_DELAY_S,
+    TIME_OUT_OF_RANGE,
     keep_valid,
     missed_its_window,
-    usable_events,
+    timed_events,
     valid_speeds,
 )
 from roadpace.operators.roads import named_route_means
 from roadpace.operators.sketches import approx_sensors
+from roadpace.session import cached
 from roadpace.sources.outputs import ROUTE_MEANS, SENSOR_MEANS, Table
 from roadpace.sources.store import Store
 from roadpace.sources.tables import read_parquet
@@ -23,6 +25,7 @@ from roadpace.streaming.job import ReadingsJob, SpeedEventsJob, StreamJob
 from roadpace.streaming.merging import refresh_route_means
 
 NAMED_ROUTE_MEANS = Table("route_means", key=("window_start", "route_id"), time="window_start")
+STRAY_EVENTS = Table("quarantine", key=("sensor_id", "ts_ms", "speed_kmh"))
 COVERAGE = Table("coverage", key=("window_start",), time="window_start")
 
 
@@ -30,27 +33,41 @@ COVERAGE = Table("coverage", key=("window_start",), time="window_start")
 class _OpenWindows(StreamJob):
     """Aggregates windows in Spark's state and upserts the changed rows into ``sensor_means``.
 
-    By default no input is too late, so the state keeps one row per aggregate. ``forget_after_s``
-    bounds it with a watermark: a window is forgotten, and its late input dropped, once any sensor
-    has reported a window that starts so much later.
+    No input is too late, so the state keeps one row per aggregate, on disk.
     """
 
     output_mode = "update"
 
     width_s: int = WINDOW_S
-    forget_after_s: float | None = None
 
     def in_windows(self, rows: DataFrame, anchor_us: int = 0) -> DataFrame:
-        """Add ``window_start`` by ``ts``, with the watermark if there is one."""
-        placed = rows.withColumn("window_start", window_start("ts", self.width_s, anchor_us))
-        if self.forget_after_s is None:
-            return placed
-        return placed.withWatermark("window_start", f"{self.forget_after_s} seconds")
+        """Add ``window_start`` by ``ts``."""
+        return rows.withColumn("window_start", window_start("ts", self.width_s, anchor_us))
 
     def process(self, batch: DataFrame, store: Store) -> None:
         store.upsert(SENSOR_MEANS, batch)
 
 
+@dataclass(frozen=True, kw_only=True)
+class _EventWindows(_OpenWindows, SpeedEventsJob):
+    """Speeds with a time that no timestamp can hold are counted in ``quarantine``."""
+
+    def means(self, events: DataFrame, anchor_us: int = 0) -> DataFrame:
+        """The mean per window and sensor, and a row for each distinct speed without a window."""
+        speeds = self.in_windows(timed_events(events), anchor_us)
+        stray = F.when(F.isnull("ts"), F.struct("ts_ms", "speed_kmh")).alias("stray")
+        return speeds.groupBy(*SENSOR_WINDOW, stray).agg(*mean_of())
+
+    def process(self, batch: DataFrame, store: Store) -> None:
+        with cached(batch):
+            super().process(batch.where("stray IS NULL").drop("stray"), store)
+            strays = batch.where("stray IS NOT NULL").selectExpr(
+                "sensor_id", "stray.*", "n_speeds AS n_rows", f"'{TIME_OUT_OF_RANGE}' AS reason"
+            )
+            if strays.count():
+                store.upsert(STRAY_EVENTS, strays)
+
+
 @dataclass(frozen=True, kw_only=True)
 class RevisedMeans(_OpenWindows, ReadingsJob):
     """Keep all window means, revise them as late readings arrive, and show the corrections.
@@ -77,7 +94,7 @@ class RevisedMeans(_OpenWindows, ReadingsJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class AnchoredMeans(_OpenWindows, SpeedEventsJob):
+class AnchoredMeans(_EventWindows):
     """Keep sensor means in windows that tile time, in both directions, from the instant ``anchor``.
 
     The anchor is saved with the output, and a restart with another one is refused.
@@ -86,19 +103,18 @@ class AnchoredMeans(_OpenWindows, SpeedEventsJob):
     anchor: str
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        speeds = self.in_windows(usable_events(stream), epoch_us(self.anchor))
-        return speeds.groupBy(*SENSOR_WINDOW).agg(*mean_of())
+        return self.means(stream, epoch_us(self.anchor))
 
     def result(self, store: Store) -> DataFrame:
         return with_window_end(store.read(SENSOR_MEANS).drop("speed_sum"), self.width_s)
 
 
 @dataclass(frozen=True, kw_only=True)
-class RouteMeans(_OpenWindows, SpeedEventsJob):
+class RouteMeans(_EventWindows):
     """Keep the route speed of every window current as single speeds stream in."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.in_windows(usable_events(stream)).groupBy(*SENSOR_WINDOW).agg(*mean_of())
+        return self.means(stream)
 
     def process(self, batch: DataFrame, store: Store) -> None:
         super().process(batch, store)

@@ -42,4 +42,11 @@ class Feed:
 
     def lines(self, report: str) -> list[str]:
         """The lines of a report of the job's output, sorted."""
-        return sorted(row.line for row in self.read(report).collect())
+        if report in Store(self.spark, self.output).tables:
+            return sorted(row.line for row in self.read(report).collect())
+        return plain_lines(Path(self.output, report))
+
+
+def plain_lines(folder: Path) -> list[str]:
+    """The sorted lines of all text files below a folder, as any other tool would find them."""
+    return sorted(line for file in folder.rglob("part-*") for line in file.read_text().splitlines())

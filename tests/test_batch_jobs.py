@@ -111,7 +111,7 @@ def test_a_rerun_replaces_the_report(spark, tmp_path):
         events = usable_events(frame(spark, "speed_events", [(1, 0, speed)]))
         write_report(sensor_means(events), str(tmp_path))
     assert_rows(
-        Store(spark, str(tmp_path)).read("report"),
+        spark.read.text(str(tmp_path / "report")),
         [("Average for 1: 20.5", "sensor"), ("Time: 1970-01-01T00:00:00Z, Average: 20.5", "route")],
     )
 
@@ -130,7 +130,7 @@ def test_publishing_reports_its_outcome_and_feeds_the_topic_jobs(spark, tmp_path
     topic, output, means, progress = (str(tmp_path / name) for name in "abcd")
     publish_readings(frame(spark, "sensor_readings", readings), topic, output)
     store = Store(spark, output)
-    assert_rows(store.read("outcomes").select("n_sent", "n_quarantined"), [(1, 3)])
+    assert_rows(store.read("outcomes").drop("partition_no"), [("Sensoren", 1, 0, 0)])
     reasons = [(1, "no_time"), (2, "null_speed"), (3, "no_speeds")]
     assert_rows(store.read("quarantine").select("seq", "reason"), reasons)
     assert_rows(ArrivalMeanJob().run(spark, topic, means, progress).select("avg_mps"), [(2.0,)])

@@ -11,6 +11,7 @@ from roadpace.functions.times import epoch_us
 from roadpace.learning.faults import rank_for_maintenance, sensor_symptoms
 from roadpace.learning.forecast import forecast_speeds
 from roadpace.learning.jams import score_jams
+from roadpace.learning.neighbours import estimate_from_neighbours
 from roadpace.learning.profiles import cluster_profiles
 from roadpace.plans import estimates
 from roadpace.plans.estimates import DEFAULT_TRAIN_UNTIL
@@ -66,6 +67,47 @@ def test_a_forecast_does_not_see_its_own_window(spark, sample_dir):
     assert_rows(early_forecasts(slowed_from(speeds, start_us)), rows_of(early_forecasts(speeds)))
 
 
+@pytest.mark.parametrize(("tables", "until"), PERIODS)
+def test_every_minute_with_a_reporting_neighbour_gets_an_estimate(spark, request, tables, until):
+    data_dir = request.getfixturevalue(tables)
+    estimated = estimates.estimate_silent_sensors(spark, data_dir, until)
+    sql = f"""WITH {event_means_sql(60)},
+        usual AS (
+            SELECT sensor_id, avg(kmh) AS usual_speed FROM usable
+            WHERE epoch_us(ts) < {epoch_us(until)} GROUP BY ALL),
+        heard AS (
+            SELECT DISTINCT a.sensor_id, window_start
+            FROM sensor_sites a JOIN sensor_sites b ON a.sensor_id != b.sensor_id
+                AND (a.next_sensor_id = b.sensor_id OR b.next_sensor_id = a.sensor_id)
+            JOIN means m ON m.sensor_id = b.sensor_id
+            WHERE epoch_us(window_start) >= {epoch_us(until)})
+        SELECT sensor_id, window_start, usual_speed, avg_speed AS actual_speed
+        FROM heard JOIN usual USING (sensor_id) LEFT JOIN means USING (sensor_id, window_start)"""
+    assert_matches_sql(estimated.drop("estimated_speed"), sql, data_dir)
+    assert all(0 < row.estimated_speed < math.inf for row in estimated.collect())
+
+
+def test_neighbours_tell_more_than_the_usual_speed(spark, data_root):
+    estimated = estimates.estimate_silent_sensors(spark, str(data_root / "sf0.1"))
+    model, usual = estimated.selectExpr(
+        "sqrt(avg(pow(estimated_speed - actual_speed, 2)))",
+        "sqrt(avg(pow(usual_speed - actual_speed, 2)))",
+    ).first()
+    assert model < 0.85 * usual
+
+
+def test_an_estimate_does_not_see_the_sensors_own_later_speeds(spark, sample_dir):
+    speeds, sites = event_speeds(spark, sample_dir), read_table(spark, sample_dir, "sensor_sites")
+
+    def estimates_from(source):
+        estimated = estimate_from_neighbours(source, sites, DEFAULT_TRAIN_UNTIL)
+        return estimated.where("sensor_id = 2").drop("actual_speed")
+
+    silenced = speeds.where(f"sensor_id != 2 OR unix_micros(ts) < {UNTIL_US}")
+    assert (expected := rows_of(estimates_from(speeds)))
+    assert_rows(estimates_from(silenced), expected)
+
+
 @pytest.mark.parametrize(("tables", "until"), PERIODS)
 def test_every_later_minute_gets_its_label_and_a_score(spark, request, tables, until):
     data_dir = request.getfixturevalue(tables)

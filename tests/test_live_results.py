@@ -10,7 +10,7 @@ from roadpace.streaming.closing import ClosedWindowMeans
 from roadpace.streaming.episodes import JamEpisodes
 from roadpace.streaming.landing import LandReadings
 from roadpace.streaming.moving import LiveMovingMeans
-from roadpace.streaming.sensors import SilentSensors
+from roadpace.streaming.sensors import SensorBoard, SilentSensors
 from roadpace.streaming.windows import RouteMeans
 from tests.compare import assert_rows
 from tests.feeds import Feed
@@ -25,7 +25,7 @@ def test_windows_close_by_arrival_even_if_a_clock_runs_ahead(spark, tmp_path):
     def means(result):
         return result.selectExpr("unix_seconds(window_start)", "sensor_id", "avg_speed")
 
-    feed = Feed(spark, tmp_path, ClosedWindowMeans(), "sensor_readings")
+    feed = Feed(spark, tmp_path, ClosedWindowMeans(disorder_s=0), "sensor_readings")
     result = feed.run([reading(0, 1, 1, [10.0], 1), reading(1, 900, 2, [5.0], 2)])
     assert_rows(result, [])
     result = feed.run([reading(2, 29, 1, [20.0], 34), reading(3, 2, 1, [99.0], 35)])
@@ -37,10 +37,18 @@ def test_windows_close_by_arrival_even_if_a_clock_runs_ahead(spark, tmp_path):
 
 
 def test_a_reading_in_time_for_a_closed_window_is_not_lost_silently(spark, tmp_path):
-    feed = Feed(spark, tmp_path, ClosedWindowMeans(), "sensor_readings")
+    feed = Feed(spark, tmp_path, ClosedWindowMeans(disorder_s=0), "sensor_readings")
     feed.run([reading(1, 100, 1, [10.0], 100)])
-    with pytest.raises(RuntimeError, match="out of order"):
-        feed.run([reading(0, 1, 1, [10.0], 1)])
+    feed.run([reading(0, 1, 1, [10.0], 1)])
+    assert feed.run(end_of_input=True).count() == 1
+    assert_rows(feed.read("quarantine"), [(*reading(0, 1, 1, [10.0], 1), "out_of_order")])
+
+
+def test_without_a_promise_of_order_windows_wait_for_the_end(spark, tmp_path):
+    feed = Feed(spark, tmp_path, ClosedWindowMeans(), "sensor_readings")
+    assert_rows(feed.run([reading(1, 100, 1, [10.0], 100)]), [])
+    result = feed.run([reading(0, 1, 1, [20.0], 1)], end_of_input=True)
+    assert_rows(result.selectExpr("bigint(window_start)", "avg_speed"), [(0, 72.0), (90, 36.0)])
 
 
 def test_slack_lets_windows_wait_for_a_disorderly_source(spark, tmp_path):
@@ -50,7 +58,7 @@ def test_slack_lets_windows_wait_for_a_disorderly_source(spark, tmp_path):
 
 
 def test_a_restart_may_allow_more_disorder(spark, tmp_path):
-    feed = Feed(spark, tmp_path, ClosedWindowMeans(), "sensor_readings")
+    feed = Feed(spark, tmp_path, ClosedWindowMeans(disorder_s=0), "sensor_readings")
     feed.run([reading(0, 1, 1, [10.0], 1)])
     feed.job = ClosedWindowMeans(disorder_s=100)
     ahead, behind = reading(2, 100, 1, [10.0], 100), reading(1, 2, 1, [20.0], 2)
@@ -58,17 +66,22 @@ def test_a_restart_may_allow_more_disorder(spark, tmp_path):
     assert_rows(result.select("avg_speed"), [(54.0,), (36.0,)])
 
 
-@pytest.mark.parametrize(("forget_after_s", "first_mean"), [(None, 60.0), (120, 40.0)])
-def test_late_speeds_revise_a_window_unless_it_was_forgotten(
-    spark, tmp_path, forget_after_s, first_mean
-):
-    feed = Feed(spark, tmp_path, RouteMeans(forget_after_s=forget_after_s), "speed_events")
+def test_late_speeds_revise_a_window_of_any_age(spark, tmp_path):
+    feed = Feed(spark, tmp_path, RouteMeans(), "speed_events")
     feed.run([(1, 30_000, 40.0), (1, 240_000, 10.0), (2, 300_000, 50.0)])
     result = feed.run([(1, 31_000, 80.0), (1, 241_000, 30.0)])
-    expected = [(30, first_mean), (240, 20.0), (300, 50.0)]
+    expected = [(30, 60.0), (240, 20.0), (300, 50.0)]
     assert_rows(result.selectExpr("unix_seconds(window_start)", "route_avg"), expected)
 
 
+@pytest.mark.parametrize("job", [RouteMeans(), SensorBoard()], ids=["aggregate", "board"])
+def test_a_time_in_nanoseconds_is_quarantined(spark, tmp_path, job):
+    feed = Feed(spark, tmp_path, job, "speed_events")
+    assert feed.run([(1, 0, 40.0), (2, 1_741_734_000 * 10**9, 50.0)]).count() == 1
+    quarantine = feed.read("quarantine").select("sensor_id", "ts_ms", "speed_kmh", "reason")
+    assert_rows(quarantine, [(2, 1_741_734_000 * 10**9, 50.0, "time_out_of_range")])
+
+
 def test_state_goes_to_disk_without_changing_the_session(spark, tmp_path):
     setting = "spark.sql.streaming.stateStore.providerClass"
     feed = Feed(spark.newSession(), tmp_path, RouteMeans(), "speed_events")
@@ -78,7 +91,7 @@ def test_state_goes_to_disk_without_changing_the_session(spark, tmp_path):
 
 
 def test_moving_means_are_written_once_and_idle_sensors_do_not_wait(spark, tmp_path):
-    feed = Feed(spark, tmp_path, LiveMovingMeans(), "sensor_readings")
+    feed = Feed(spark, tmp_path, LiveMovingMeans(disorder_s=0), "sensor_readings")
     assert_rows(feed.run([], [reading(0, 10, 1, [10.0], 10)]), [])
     result = feed.run(
         [reading(1, 7, 1, [20.0], 12), reading(2, 6, 1, [99.0], 12), reading(3, 90, 2, [5.0], 16)]
@@ -102,8 +115,9 @@ def test_alert_reports_follow_late_lines(spark, tmp_path):
     calming, later = line_at(5, 1, *[20] * 9), line_at(29, 2, 20)
     result = feed.run([(4, "b.log", calming), (5, "b.log", later)])
     assert_rows(result.select("line_id", "pos"), [(1, 1), (5, 0)])
-    assert feed.lines("withdrawn_report") == first[:1]
-    assert feed.lines("alert_report") == [*first, "SpeedDrop: 29000;2;36.0;72.0;36.0"]
+    assert feed.lines("withdrawn_log") == first[:1]
+    assert feed.lines("raised_log") == [*first, "SpeedDrop: 29000;2;36.0;72.0;36.0"]
+    assert feed.lines("alert_report") == feed.lines("raised_log")[1:]
 
 
 def test_log_files_can_be_streamed_as_text_and_copies_count(spark, tmp_path):

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from roadpace.sources.outputs import Table
+from roadpace.sources.pruning import covering_filter
 from roadpace.sources.store import Store
 from tests.compare import assert_rows
 
@@ -46,7 +47,8 @@ def test_reads_by_time_open_only_their_hours(store, rows):
     found = store.lookup(TIMED, rows((1, ""), (7, "")).select("hour"))
     assert_rows(found, [(1, "b")])
     assert all("epoch_hour=1/" in file for file in found.inputFiles())
-    assert_rows(store.read_from(TIMED, 3_601), [(1, "b"), (10, "c")])
+    assert_rows(store.read_between(TIMED, 3_600 * 10**6, None), [(1, "b"), (10, "c")])
+    assert_rows(store.read_between(TIMED, None, 3_600 * 10**6), [(-1, "a")])
     assert_rows(store.read("t", []), [])
 
 
@@ -60,6 +62,18 @@ def test_a_lookup_pushes_its_range_of_time_into_the_scan(spark, store, capsys):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("n_late", [3, 300], ids=["few ranges", "merged ranges"])
+def test_the_filter_of_a_lookup_passes_all_wanted_rows_and_few_others(spark, n_late):
+    grid = spark.range(100_000).selectExpr(
+        "id", "timestamp_seconds(id div 100 * 60) AS ts", "id % 100 AS sensor_id"
+    )
+    wanted = grid.where(f"id >= 99000 OR id % 307 = 0 AND id < {307 * n_late}")
+    _, nearby = covering_filter(wanted, "ts")
+    assert wanted.where(f"NOT ({nearby})").isEmpty()
+    assert nearby.count("BETWEEN") <= 64
+    assert n_late > 64 or grid.where(nearby).count() == 1_000 + n_late
+
+
 def test_inserted_rows_are_read_without_a_shuffle_until_one_is_revised(store, rows, capsys):
     for hour in (1, 2):
         store.commit(partial(store.append, KEYED, rows((hour, "first"))))

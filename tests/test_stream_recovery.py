@@ -15,7 +15,7 @@ from roadpace.plans import jobs, records, streams
 from roadpace.plans.shared_sql import READINGS_SQL, window_sql
 from roadpace.sources.files import Location
 from roadpace.sources.store import Store
-from roadpace.streaming.closing import ClosedWindowMeans, file_disorder_s
+from roadpace.streaming.closing import ClosedWindowMeans
 from roadpace.streaming.episodes import JamEpisodes
 from roadpace.streaming.landing import DropResends, LandReadings
 from roadpace.streaming.moving import LiveJamAlerts, LiveMovingMeans
@@ -28,7 +28,7 @@ from roadpace.streaming.windows import (
     RevisedMeans,
     RouteMeans,
 )
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.feeds import Feed
 from tests.tables import awkward_rows, punctual
 
@@ -53,6 +53,7 @@ ANY_ORDER = [
     (RouteMeans(), "speed_events", streams.STREAM_ROUTE_AVG_SQL),
     (AnchoredMeans(anchor=streams.DEFAULT_ANCHOR), "speed_events", streams.STREAM_ANCHORED_AVG_SQL),
     (ActiveSensors(), "sensor_readings", ACTIVE_SENSORS_SQL),
+    (ClosedWindowMeans(), "sensor_readings", streams.STREAM_TUMBLING_AVG_SQL),
     (LiveMovingMeans(), "sensor_readings", streams.STREAM_SLIDING_AVG_SQL),
     (LiveJamAlerts(), "sensor_readings", streams.STREAM_SPEED_DROP_SQL),
     (JamEpisodes(), "sensor_readings", streams.STREAM_JAM_EPISODES_SQL),
@@ -60,8 +61,8 @@ ANY_ORDER = [
     (SilentSensors(), "sensor_readings", streams.STREAM_SILENT_SENSORS_SQL),
 ]
 ARRIVAL_ORDER = [
-    (ClosedWindowMeans(), "sensor_readings", streams.STREAM_TUMBLING_AVG_SQL),
-    (LiveJamAlerts(), "sensor_readings", streams.STREAM_SPEED_DROP_SQL),
+    (ClosedWindowMeans(disorder_s=0), "sensor_readings", streams.STREAM_TUMBLING_AVG_SQL),
+    (LiveJamAlerts(disorder_s=0), "sensor_readings", streams.STREAM_SPEED_DROP_SQL),
     (JamEpisodes(), "sensor_readings", streams.STREAM_JAM_EPISODES_SQL),
     (SilentSensors(), "sensor_readings", streams.STREAM_SILENT_SENSORS_SQL),
     (AnchoredRouteJob(), "topic_records", jobs.ANCHORED_ROUTE_JOB_SQL),
@@ -97,14 +98,12 @@ def test_rows_in_arrival_order_across_a_restart(spark, tmp_path, awkward_dir, jo
     assert_matches_sql(result, sql, awkward_dir)
 
 
-@pytest.mark.parametrize("shuffled", [False, True], ids=["in arrival order", "in any order"])
-def test_closing_windows_wait_for_the_measured_disorder(spark, tmp_path, awkward_dir, shuffled):
-    feed = Feed(spark, tmp_path, ClosedWindowMeans(), "sensor_readings")
-    for rows in thirds(awkward_rows()[feed.table], shuffled):
-        feed.deliver(rows)
-    feed.job = ClosedWindowMeans(disorder_s=file_disorder_s(spark, feed.source))
-    assert (feed.job.disorder_s > 0) == shuffled
-    assert_matches_sql(feed.run(end_of_input=True), streams.STREAM_TUMBLING_AVG_SQL, awkward_dir)
+@pytest.mark.parametrize("job", [LiveMovingMeans(), LiveJamAlerts()], ids=["means", "alerts"])
+def test_shuffled_files_leave_each_speed_once_in_the_raw_files(spark, tmp_path, job):
+    feed = Feed(spark, tmp_path, job, "sensor_readings")
+    result = run_with_restart(feed, shuffled=True).select("seq", "pos")
+    every_write = spark.read.parquet(f"{feed.output}/{job.table.name}")
+    assert_rows(every_write.select("seq", "pos"), set(rows_of(result)))
 
 
 def test_named_routes_across_a_restart(spark, tmp_path, awkward_dir):
