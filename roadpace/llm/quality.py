@@ -1,11 +1,11 @@
 """Judge the quality of texts by weak supervision.
 
 Rules vote that a text is good or bad, or abstain. Expectation-maximisation estimates from their
-agreement alone how often each is right, and a text is kept by its posterior probability of being
-good. So one unreliable rule can be outvoted, where a chain of filters would drop the text.
+agreement alone how accurate each is on good and on bad texts (Dawid and Skene, 1979), and a text is
+kept by its posterior probability of being good. So one unreliable rule can be outvoted, where a
+chain of filters would drop the text.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,9 +18,9 @@ from roadpace.llm.text_signals import measure_texts
 
 # Rules give at most 3 to this power patterns of votes, which bounds what a fit collects.
 MOST_RULES = 12
-# Each rule starts from a few imagined votes of this accuracy, which settles a rule that rarely
-# votes and tells the good class from the bad.
-_PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 10
+# Each rule starts from these imagined votes (bad, none, good) on good texts, and the reverse on bad
+# ones. That settles a rule that rarely votes, and tells the two classes apart.
+_PRIOR_VOTES = np.array([1.0, 3.0, 6.0])
 _MOST_ITERATIONS, _TOLERANCE = 500, 1e-9
 
 
@@ -60,17 +60,33 @@ BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts, and how often each rule is right when it votes."""
+    """The share of good texts, and each rule's chances to vote bad, not at all and good.
+
+    They are estimated apart ``on_good`` and ``on_bad`` texts. With one accuracy for both, a rule
+    that approves of nearly everything would look infallible in a mostly good corpus.
+    """
 
     rules: tuple[Rule, ...]
-    accuracies: tuple[float, ...]
     good_share: float
+    on_good: np.ndarray
+    on_bad: np.ndarray
+
+    def accuracies(self) -> dict[str, float]:
+        """How often each rule is right when it votes."""
+        good, bad = self.good_share * self.on_good, (1 - self.good_share) * self.on_bad
+        right, wrong = good[:, 2] + bad[:, 0], good[:, 0] + bad[:, 2]
+        return dict(zip((rule.name for rule in self.rules), (right / (right + wrong)).tolist()))
+
+    def log_odds(self) -> tuple[float, np.ndarray]:
+        """The log odds of a text being good beforehand, and what each vote of each rule adds."""
+        before = np.log(self.good_share / (1 - self.good_share))
+        return float(before), np.log(self.on_good / self.on_bad)
 
     def posterior(self) -> Column:
         """The probability that a measured text is good, given its votes."""
-        log_odds = F.lit(_logit(self.good_share))
-        for rule, accuracy in zip(self.rules, self.accuracies):
-            log_odds += rule.vote() * _logit(accuracy)
+        log_odds, evidence = self.log_odds()
+        for rule, by_vote in zip(self.rules, evidence.tolist()):
+            log_odds += F.get(F.lit(by_vote), rule.vote() + 1)
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -84,21 +100,23 @@ def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> Label
         raise ValueError(f"give between 1 and {MOST_RULES} rules")
     pattern = F.array(*(rule.vote() for rule in rules)).alias("votes")
     tallies = sorted(measured.groupBy(pattern).count().collect())
-    votes = np.array([row.votes for row in tallies]).reshape(len(tallies), len(rules))
-    weights = np.array([row["count"] for row in tallies], float)
-    accuracies, good_share = np.full(len(rules), _PRIOR_ACCURACY), 0.5
+    votes = np.array([row.votes for row in tallies]).reshape(len(tallies), len(rules), 1)
+    cast, weights = votes == [-1, 0, 1], np.array([row["count"] for row in tallies], float)
+
+    def maximise(good: np.ndarray, bad: np.ndarray) -> LabelModel:
+        on_good = np.tensordot(good, cast, 1) + _PRIOR_VOTES
+        on_bad = np.tensordot(bad, cast, 1) + _PRIOR_VOTES[::-1]
+        chances = (counts / counts.sum(axis=1, keepdims=True) for counts in (on_good, on_bad))
+        return LabelModel(tuple(rules), (good.sum() + 1) / (good.sum() + bad.sum() + 2), *chances)
+
+    model, posterior = maximise(0 * weights, 0 * weights), 0 * weights
     for _ in range(_MOST_ITERATIONS):
-        log_odds = _logit(good_share) + votes @ np.log(accuracies / (1 - accuracies))
-        good = weights / (1 + np.exp(-log_odds))
-        right = good @ (votes > 0) + (weights - good) @ (votes < 0) + _PRIOR_ACCURACY * _PRIOR_VOTES
-        # A rule may turn out to be worthless, but never to mean the opposite of what it says.
-        estimate = np.maximum(0.5, right / (weights @ (votes != 0) + _PRIOR_VOTES))
-        share = (good.sum() + 1) / (weights.sum() + 2)
-        change = max(abs(share - good_share), *np.abs(estimate - accuracies))
-        accuracies, good_share = estimate, share
-        if change < _TOLERANCE:
+        before, evidence = model.log_odds()
+        previous, posterior = posterior, 1 / (1 + np.exp(-before - np.tensordot(cast, evidence)))
+        model = maximise(weights * posterior, weights * (1 - posterior))
+        if np.abs(posterior - previous).max(initial=0) < _TOLERANCE:
             break
-    return LabelModel(tuple(rules), tuple(accuracies.tolist()), float(good_share))
+    return model
 
 
 def judge_quality(measured: DataFrame, model: LabelModel, least_quality: float = 0.5) -> DataFrame:
@@ -124,7 +142,3 @@ def keep_good_texts(
     measured = measure_texts(docs.select(F.struct("*").alias(row), "text"))
     model = fit_label_model(measure_texts(docs.select("text")), rules)
     return judge_quality(measured, model, least_quality).where("kept").select(f"{row}.*")
-
-
-def _logit(probability: float) -> float:
-    return math.log(probability / (1 - probability))
