@@ -79,7 +79,10 @@ def keep_known_languages(
 
     A row goes if it is ``und``, if no language reaches ``least_score``, or if even the best one
     needs more than ``most_bits_per_byte``, as for a foreign script. Other columns are unchanged.
+    A model without languages can reject only the texts that have no letter.
     """
+    if not model.trees:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     row = spare_name(docs, "row")
     identified = identify_languages(docs.select(F.struct("*").alias(row), "text"), model)
     clear = (F.col("score") >= least_score) & (F.col("bits_per_byte") <= most_bits_per_byte)
