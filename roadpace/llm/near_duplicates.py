@@ -31,10 +31,13 @@ from roadpace.operators.components import connected_components
 from roadpace.session import materialize
 
 _SKETCH = "n_shingles bigint, fingerprint binary, sketch array<bigint>"
+_ENTRY = ("node", "weight", "value", "earlier")
 # In how many crowded lists a node first looks for its group.
 _FIRST_TRIES = 3
 # How many of its earlier values a node takes along, to skip the pairs that met in their lists.
 _EARLIER_VALUES = 24
+# A node weighs one more for this many shingles, so that a block of long texts has fewer of them.
+_SHINGLES_PER_WEIGHT = 16_384
 
 
 def near_duplicate_groups(
@@ -86,18 +89,24 @@ def _row_key() -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id, F.xxhash64("text").alias("text_hash"))
 
 
+def _weight(n_shingles: str) -> Column:
+    return F.expr(f"1 + {n_shingles} div {_SHINGLES_PER_WEIGHT}")
+
+
 def _prefixes(nodes: DataFrame, values: str, needed: Column) -> DataFrame:
     """For the nodes that have the ``needed`` number of values in common with others, those values.
 
-    ``shared`` lists them with their counts from rare to frequent. Two nodes that share as many as
-    each needs share one of its ``prefix``. Unshared values would come first, and link none.
+    ``shared`` lists them from rare to frequent, with the weighted ``count`` of their nodes. Two
+    nodes that share as many as each needs share one of its ``prefix``. Unshared values would come
+    first, and link none.
     """
     sizes = F.size(values).cast("bigint").alias("size"), F.ceil(needed).cast("int").alias("needed")
-    held = nodes.select("node", *sizes, values).withColumn("value", F.explode(values))
-    shared = materialize(held.groupBy("value").count().where("count > 1"), "shared")
+    held = nodes.select("node", "weight", *sizes, values).withColumn("value", F.explode(values))
+    counts = held.groupBy("value").agg(F.sum("weight").alias("count"), F.count("*").alias("n"))
+    shared = materialize(counts.where("n > 1").drop("n"), "shared")
     return (
         held.join(shared, "value")
-        .groupBy("node", "size", "needed")
+        .groupBy("node", "weight", "size", "needed")
         .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
         .where("size(shared) >= needed")
         .withColumn("prefix", F.expr("slice(shared, 1, size(shared) - needed + 1)"))
@@ -126,7 +135,8 @@ class _Search:
         copies = same_set.agg(F.min("row").alias("node"), F.count("*").alias("n")).where("n > 1")
         rows = rows.join(self._small(materialize(copies, "copies")), "fingerprint", "left")
         rows = rows.withColumn("node", F.coalesce("node", "row"))
-        suspects = self._suspects(rows.where("n_shingles > 0 AND node = row"))
+        nodes = rows.where("n_shingles > 0 AND node = row")
+        suspects = self._suspects(nodes.withColumn("weight", _weight("n_shingles")))
         rows = self._with_component(rows, self._links(suspects))
         firsts = rows.groupBy("component").agg(F.min("key").alias("first"), F.count("*").alias("n"))
         firsts = self._small(materialize(firsts.where("n > 1").drop("n"), "firsts"))
@@ -155,6 +165,7 @@ class _Search:
         crowded = F.slice(F.sort_array(crowded), 1, _FIRST_TRIES)
         found = _prefixes(nodes, "sketch", share).select(
             "node",
+            "weight",
             in_short_list["value"].alias("prefix"),
             F.when(F.size(in_short_list) < F.size("prefix"), crowded).alias("crowded"),
         )
@@ -163,12 +174,12 @@ class _Search:
     def _links(self, suspects: DataFrame) -> DataFrame:
         """Confirmed links ``(a, b)`` that connect whatever all links would connect."""
         sets, crowd = self._full_sets(suspects), suspects.where("crowded IS NOT NULL")
-        entries = _entries(suspects).select("node", "value", "earlier")
+        entries = _entries(suspects).select(*_ENTRY)
         if crowd.isEmpty():
             tiles = self._list_tiles(entries.withColumn("component", F.col("node")), suspects)
             return self._confirm(self._estimate(tiles), sets)
         links = materialize(self._confirm(self._estimate(self._crowd_tiles(crowd)), sets), "links")
-        crowd_sets = sets.join(self._small(crowd.select("node")), "node", "semi")
+        crowd_sets = sets.join(self._small(crowd.select("node", "weight")), "node")
         entries = self._with_component(entries.union(self._exact_entries(crowd_sets)), links)
         return links.union(self._confirm(self._estimate(self._list_tiles(entries, suspects)), sets))
 
@@ -206,6 +217,7 @@ class _Search:
         percent, size = self._likeness.percent, F.col("size")
         prefixes = _prefixes(sets, "values", F.size("values") * float(percent) / 100).select(
             "node",
+            "weight",
             "size",
             F.size("shared").alias("n_shared"),
             # These lists are kept apart from those of the sketches.
@@ -215,7 +227,7 @@ class _Search:
         smallest = materialize(entries.groupBy("value").agg(F.min(size).alias("smallest")), "lists")
         left = F.col("n_shared") - F.col("place")
         can_link = 100 * left >= percent * (size + F.greatest(F.col("smallest") - left, F.lit(0)))
-        return entries.join(smallest, "value").where(can_link).select("node", "value", "earlier")
+        return entries.join(smallest, "value").where(can_link).select(*_ENTRY)
 
     def _list_tiles(self, entries: DataFrame, suspects: DataFrame) -> DataFrame:
         """Tiles that cover each pair of an inverted list that is not settled yet.
@@ -231,7 +243,8 @@ class _Search:
             )
         )
         entries = entries.withColumn("clans", clans)
-        clan_sizes = entries.withColumn("clan", F.explode("clans")).groupBy("value", "clan").count()
+        by_clan = entries.withColumn("clan", F.explode("clans")).groupBy("value", "clan")
+        clan_sizes = by_clan.agg(F.sum("weight").alias("count"))
         lists = clan_sizes.groupBy("value").agg(
             F.sum(F.when(F.col("clan")[0] == 0, F.col("count"))).alias("n"),
             F.max(F.struct("count", "clan")).alias("largest"),
@@ -258,6 +271,8 @@ class _Search:
         size, least_shared = self._likeness.sketch_size, self._likeness.least_shared()
 
         def estimate(tile: pa.Table) -> pa.Table:
+            # In a fixed order, so that a retried task lists each pair under the same node.
+            tile = tile.sort_by("node")
             _, low, high = tile["tile"][0].as_py()
             block, component = tile["block"].to_numpy(), tile["component"].to_numpy()
             # A pair belongs to the list of its first common value, and there to one tile.
