@@ -19,8 +19,9 @@ from roadpace.llm.text_signals import measure_texts
 # Rules give at most 3 to this power patterns of votes, which bounds what a fit collects.
 MOST_RULES = 12
 # Each rule starts from these imagined votes (bad, none, good) on good texts, and the reverse on bad
-# ones. That settles a rule that rarely votes, and tells the two classes apart.
-_PRIOR_VOTES = np.array([1.0, 3.0, 6.0])
+# ones. That settles a rule that rarely votes, and tells the two classes apart. Most are
+# abstentions, as even a bad text has only some of the defects.
+_PRIOR_VOTES = np.array([0.1, 1.2, 0.7])
 _MOST_ITERATIONS, _TOLERANCE = 500, 1e-9
 
 
