@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import count, islice
 from operator import attrgetter
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,8 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.llm.token_ids import ID_TYPE, id_count, id_literal
-from roadpace.llm.word_tokens import token_ids
+from roadpace.llm.batches import MEGABYTE, Kernel, row_ranges, text_or_empty
+from roadpace.llm.token_ids import ID_TYPE, id_literal
+from roadpace.llm.word_tokens import make_encoder
 from roadpace.session import materialize
 
 _NUMBERS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
@@ -56,23 +58,23 @@ def pack_documents(
     """
     if min(window, open_windows, merged_partitions) < 1 or most_padding < 0:
         raise ValueError("sizes must be positive, and most_padding must not be negative")
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(window, most_padding, TaskContext.get().partitionId() << _COUNTER_BITS)
-        pieces = (piece for batch in batches for piece in _pieces(batch))
+        pieces = _documents(batches, make_encoder(definition), end_id)
         yield from _batches(packer.place(pieces, open_windows))
         yield from _batches(packer.take_open(), leftover=True)
 
     def merge_leftovers(key: tuple, leftovers: pa.Table) -> pa.Table:
         first_id = (2 * key[0].as_py() + 1) << (_COUNTER_BITS - 1)
-        merged = _Packer(window, most_padding, first_id).merge(list(_pieces(leftovers)))
+        pieces = map(_Piece, *(leftovers[name].to_pylist() for name in _Piece._fields))
+        merged = _Packer(window, most_padding, first_id).merge(list(pieces))
         return pa.Table.from_batches(_batches(merged), _ARROW_ROWS)
 
-    ids = F.concat(token_ids(tokenizer_path), id_literal(end_id))
-    whole = docs.select(F.col("doc_id").cast("bigint"), ids.alias("ids"))
-    whole = whole.withColumns({"start": F.lit(0), "doc_tokens": id_count("ids")})
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     # Stored, so that a retried task cannot arrange a partition in two different ways.
-    placed = materialize(whole.mapInArrow(pack_partition, _ROWS), "packed")
+    placed = materialize(texts.mapInArrow(pack_partition, _ROWS), "packed")
     team = F.floor(F.shiftright("sequence_id", _COUNTER_BITS) / merged_partitions)
     leftovers = placed.where("leftover").withColumn("team", team).groupBy("team")
     merged = leftovers.applyInArrow(merge_leftovers, _ROWS)
@@ -163,9 +165,13 @@ class _Packer:
         yield from self.take_open()
 
 
-def _pieces(rows: pa.RecordBatch | pa.Table) -> Iterator[_Piece]:
-    numbers = (rows[name].to_pylist() for name in ("doc_id", "start", "doc_tokens"))
-    return map(_Piece, *numbers, (ids.as_py() for ids in rows["ids"]))
+def _documents(batches: Iterator[pa.RecordBatch], encode: Kernel, end_id: int) -> Iterator[_Piece]:
+    end = end_id.to_bytes(ID_TYPE.itemsize, "little")
+    for batch in batches:
+        for rows in row_ranges(batch["text"], 6 * MEGABYTE):
+            encoded = encode(batch["text"][rows]).to_pylist()
+            for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded):
+                yield _Piece(doc_id, 0, len(ids) // ID_TYPE.itemsize + 1, ids + end)
 
 
 def _batches(windows: Iterable[_Window], leftover: bool = False) -> Iterator[pa.RecordBatch]:

@@ -1,68 +1,114 @@
-"""Token ids from a ``tokenizers`` file, encoding each distinct word only once where it can."""
+"""Token ids from a ``tokenizers`` file, exactly as that library gives them.
 
+Most of the library's time goes into normalising and splitting. For the scheme below, the outcome of
+both is known for an ordinary word, so only its distinct stems go through the merges, once per task.
+"""
+
+import json
 import os
-from pathlib import Path
+import string
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 from roadpace.llm.batches import (
-    MEGABYTE,
+    Kernel,
     WordTable,
-    apply_kernel,
     blobs,
+    bounds_of,
     join_blobs,
+    row_ranges,
     split_words,
-    text_or_empty,
 )
 from roadpace.llm.token_ids import ID_TYPE, id_blobs
 
-# A word that is put after every other, so that one call of the tokenizer can encode many.
-_DIVIDER = "\x01"
-_WORDS_PER_CALL = 256
+# The steps of a BPE with word ends: lower case, no white space, letters apart from punctuation.
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _PIECES}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_WORD_END = "</w>"
+# An ordinary word is a stem of these letters and then any of these marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '.,;:!?")]#$%&*-'
+_BYTES_PER_CALL = 1 << 14
+
+
+def make_encoder(definition: str) -> Kernel:
+    """A task's function from texts to blobs of ids; it adds no special tokens."""
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if _has_word_ends(json.loads(definition)):
+        return _WordEncoder(tokenizer)
+    return lambda texts: _encode_each(tokenizer, texts)
+
+
+def _has_word_ends(settings: dict) -> bool:
+    ordinary = set(_LETTERS + _MARKS)
+    added = [set(token["content"]) for token in settings["added_tokens"]]
+    return (
+        (settings["normalizer"] or {}).get("normalizers") == _NORMALIZERS
+        and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _PRE_TOKENIZERS
+        and settings["model"].get("end_of_word_suffix") == _WORD_END
+        and all(token - ordinary and token.isdisjoint(string.whitespace) for token in added)
+    )
 
 
-def token_ids(tokenizer_path: str, column: str = "text") -> Column:
-    """The blob of ids that the tokenizer gives a text (null: empty), adding no special tokens."""
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    return apply_kernel(lambda: _Encoder(definition), text_or_empty(column), "binary", 8 * MEGABYTE)
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encoded = [id_blobs([])]
+    for rows in row_ranges(texts, _BYTES_PER_CALL):
+        some = tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+        encoded.append(id_blobs([encoding.ids for encoding in some]))
+    return pa.concat_arrays(encoded)
 
 
-class _Encoder:
-    """Encodes word by word if the tokenizer drops white space, and otherwise text by text."""
+class _WordEncoder:
+    """A word's ids are those of its stem and then of its rest; an unusual word is all rest."""
 
-    def __init__(self, definition: str):
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._divider = self._ids(_DIVIDER)
-        apart = self._ids("a") + self._divider + self._ids("b") + self._ids("c")
-        self._by_word = len(self._divider) == 1 and apart == self._ids(f" a {_DIVIDER} \n\tb c\r")
-        self._table = WordTable(self._encode_words)
+    def __init__(self, tokenizer: Tokenizer):
+        self._stems = WordTable(_StemEncoder(tokenizer))
+        self._rests = WordTable(lambda rests: _encode_each(tokenizer, rests))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return pa.concat_arrays([id_blobs([self._ids(text)]) for text in texts.to_pylist()])
         words, bounds = split_words(texts)
-        return join_blobs(self._table.look_up(words), bounds)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        calls = range(0, len(words), _WORDS_PER_CALL)
-        encoded = [self._encode_together(words[at : at + _WORDS_PER_CALL]) for at in calls]
-        return pa.concat_arrays([id_blobs([]), *encoded])
-
-    def _encode_together(self, words: np.ndarray) -> pa.Array:
-        ids = np.array(self._ids(f" {_DIVIDER} ".join(["", *words, ""])), ID_TYPE)
-        dividers = np.flatnonzero(ids == self._divider[0])
-        if len(dividers) != len(words) + 1:
-            # One of the words holds the divider itself.
-            return id_blobs([self._ids(word) for word in words])
-        return blobs(np.delete(ids, dividers), dividers - np.arange(len(dividers)))
+        words = words.dictionary_encode()
+        stems = pc.ascii_rtrim(words.dictionary, _MARKS)
+        ordinary = pc.equal(pc.utf8_ltrim(stems, _LETTERS), "")
+        rests = pc.if_else(ordinary, pc.utf8_ltrim(words.dictionary, _LETTERS), words.dictionary)
+        stem_ids = self._stems.look_up(pc.if_else(ordinary, pc.utf8_lower(stems), ""))
+        ids = pc.binary_join_element_wise(stem_ids, self._rests.look_up(rests), b"")
+        return join_blobs(ids.take(words.indices), bounds)
+
+
+class _StemEncoder:
+    """Runs the merges alone over many stems at once, and parts their ids at the word ends."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._merges = Tokenizer(tokenizer.model)
+        self._merges.pre_tokenizer = WhitespaceSplit()
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {ord(letter): as_bytes(letter)[0][0] for letter in _LETTERS}
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(_WORD_END)]] = True
+
+    def __call__(self, stems: pa.Array) -> pa.Array:
+        encoded = [np.zeros(0, ID_TYPE)]
+        for rows in row_ranges(stems, _BYTES_PER_CALL):
+            line = " ".join(stems[rows].to_numpy(zero_copy_only=False)).translate(self._spelling)
+            encoded.append(np.array(self._merges.encode_batch_fast([line])[0].ids, ID_TYPE))
+        ids = np.concatenate(encoded)
+        ends = np.flatnonzero(np.append(True, self._ends_word[ids]))
+        return blobs(ids, ends[bounds_of(pc.binary_length(stems).to_numpy() > 0)])
