@@ -41,6 +41,9 @@ def apply_kernel(
         for batch in batches:
             for rows in row_ranges(batch, most_bytes):
                 yield kernel(batch[rows])
+        # The worker lives on, and should not sit on memory while it is idle.
+        del kernel
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from running the kernel a second time for a filter.
     return F.arrow_udf(run, result).asNondeterministic()(values)

@@ -4,10 +4,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from roadpace.llm.batches import blobs, flat_bytes
-from roadpace.llm.token_ids import id_blobs
+from roadpace.llm.token_ids import ID_TYPE, id_blobs
 
 # What SentencePiece writes for a space, and in front of a text.
 MARKER = "▁"
@@ -31,12 +32,12 @@ class PieceModel:
     """One task's copy of a model. A *chunk* is a run of markers and the word that follows it."""
 
     def __init__(self, definition: bytes):
-        self.processor = SentencePieceProcessor(model_proto=definition)
+        self._processor = SentencePieceProcessor(model_proto=definition)
         self._verbatim = SentencePieceProcessor(model_proto=definition + _NO_NORMALISER)
 
     def chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The chunks of the texts as the model normalises them, and their bounds."""
-        normalised = [self.processor.normalize(text) for text in texts.to_pylist()]
+        normalised = [self._processor.normalize(text) for text in texts.to_pylist()]
         data, text_bounds = flat_bytes(pa.array(normalised, pa.string()))
         first, second, third = MARKER.encode()
         markers = np.flatnonzero(data == first)
@@ -55,3 +56,13 @@ class PieceModel:
             some = chunks.slice(start, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             segmented.append(id_blobs(self._verbatim.encode(some, num_threads=1)))
         return pa.concat_arrays(segmented)
+
+    def framed(self, ids: pa.Array) -> pa.Array:
+        """Put the begin and end ids around each blob."""
+        begin, end = id_blobs([[self._processor.bos_id()], [self._processor.eos_id()]])
+        return pc.binary_join_element_wise(begin, ids, end, b"")
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of each blob of ids."""
+        lists = (np.frombuffer(blob.as_buffer(), ID_TYPE).tolist() for blob in ids)
+        return pa.array([self._processor.decode(one) if one else "" for one in lists], pa.string())

@@ -7,11 +7,9 @@ ids back by position. The texts themselves are never shuffled, and a frequent wo
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from roadpace.llm.batches import (
     MEGABYTE,
@@ -22,13 +20,13 @@ from roadpace.llm.batches import (
     row_ranges,
     text_or_empty,
 )
-from roadpace.llm.frames import most_frequent
+from roadpace.llm.frames import most_frequent, with_fields
 from roadpace.llm.piece_model import PieceModel, read_piece_model
-from roadpace.llm.token_ids import ID_TYPE, id_literal
+from roadpace.llm.token_ids import id_literal
 
 # With the number of rows, this bounds the size of the table that all tasks share.
 _LONGEST_SHARED_BYTES = 48
-_BYTES_AT_ONCE = 6 * MEGABYTE
+_BYTES_AT_ONCE = 4 * MEGABYTE
 
 
 def chunk_table(docs: DataFrame, model_path: str, most_chunks: int = 400_000) -> DataFrame:
@@ -55,14 +53,20 @@ def chunk_table(docs: DataFrame, model_path: str, most_chunks: int = 400_000) ->
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, begin_and_end: bool = True, most_chunks: int = 400_000
+    docs: DataFrame,
+    model_path: str,
+    begin_and_end: bool = True,
+    most_chunks: int = 400_000,
+    decode: bool = False,
 ) -> DataFrame:
     """Add ``ids``: each whole ``text`` exactly as the sentencepiece library encodes it.
 
     Chunks too rare for the shared table go into a table of the task that meets them, so
-    ``most_chunks`` never changes a result. A null or empty text has only the begin and end ids.
-    Ties between merges fall as in the library. Repeated rows get equal ids, an empty table stays
-    empty, and other columns pass through unless they are named ``ids``.
+    ``most_chunks`` never changes a result. With ``decode``, the same task adds ``decoded`` too.
+
+    A null or empty text has only the begin and end ids. Ties between merges fall as in the library.
+    Repeated rows get equal ids, an empty table stays empty, and other columns pass through unless
+    they have the name of an added one.
     """
     definition = read_piece_model(model_path)
     table = chunk_table(docs, model_path, most_chunks).select("chunk", "ids").toArrow()
@@ -74,29 +78,19 @@ def encode_pieces(
 
         def encode(texts: pa.Array) -> pa.Array:
             chunks, bounds = model.chunks(texts)
-            return join_blobs(known.look_up(chunks), bounds)
+            ids = join_blobs(known.look_up(chunks), bounds)
+            ids = model.framed(ids) if begin_and_end else ids
+            fields = {"ids": ids, "decoded": model.decode(ids)} if decode else {"ids": ids}
+            return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
         return encode
 
-    ids = apply_kernel(make_encoder, text_or_empty(), "binary", _BYTES_AT_ONCE)
-    if begin_and_end:
-        processor = SentencePieceProcessor(model_proto=definition)
-        ids = F.concat(id_literal(processor.bos_id()), ids, id_literal(processor.eos_id()))
-    return docs.withColumn("ids", ids)
+    record = "ids binary, decoded string" if decode else "ids binary"
+    return with_fields(docs, apply_kernel(make_encoder, text_or_empty(), record, _BYTES_AT_ONCE))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add ``decoded``: the text that the library makes of ``ids``, and an empty one for null."""
-    definition = read_piece_model(model_path)
-
-    def make_decoder() -> Kernel:
-        processor = SentencePieceProcessor(model_proto=definition)
-
-        def decode(ids: pa.Array) -> pa.Array:
-            lists = (np.frombuffer(blob, ID_TYPE).tolist() for blob in ids.to_pylist())
-            return pa.array([processor.decode(one) if one else "" for one in lists], pa.string())
-
-        return decode
-
-    ids = F.coalesce("ids", id_literal())
-    return encoded.withColumn("decoded", apply_kernel(make_decoder, ids, "string"))
+    definition, ids = read_piece_model(model_path), F.coalesce("ids", id_literal())
+    decoded = apply_kernel(lambda: PieceModel(definition).decode, ids, "string")
+    return encoded.withColumn("decoded", decoded)

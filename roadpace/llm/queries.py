@@ -13,7 +13,7 @@ from roadpace.llm.inputs import (
 from roadpace.llm.language import fit_language_model, identify_languages
 from roadpace.llm.near_duplicates import near_duplicate_groups
 from roadpace.llm.packing import pack_documents
-from roadpace.llm.pieces import decode_pieces, encode_pieces
+from roadpace.llm.pieces import encode_pieces
 from roadpace.llm.pii import KINDS, find_pii
 from roadpace.llm.quality import fit_label_model, judge_quality
 from roadpace.llm.search import quantize, top_inner_products
@@ -123,8 +123,8 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and digest of its SentencePiece ids, and that of their decoding."""
-    model = tokenizer_file(PIECE_MODEL)
-    return decode_pieces(encode_pieces(read_documents(spark, data_dir), model), model).select(
+    docs = read_documents(spark, data_dir)
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL), decode=True).select(
         "doc_id",
         id_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
