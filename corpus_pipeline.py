@@ -4,17 +4,19 @@ Each stage takes what the one before it kept, and all but the last return the co
 documents. ``run`` stores every stage's result as Parquet, so a lost executor repeats no stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.llm.inputs import WORD_TOKENIZER, read_corpus, tokenizer_file
 from roadpace.llm.language import fit_language_model, keep_known_languages
 from roadpace.llm.near_duplicates import drop_near_duplicates
-from roadpace.llm.packing import pack_documents
+from roadpace.llm.packing import pack_documents, padded_sequences
 from roadpace.llm.pii import redact_pii
 from roadpace.llm.quality import keep_good_texts
 from roadpace.llm.shingles import Likeness
-from roadpace.session import materialize, on_all_cores
+from roadpace.session import build_session, materialize, on_all_cores
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the padded sequences")
+    args = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), args.data_dir)
+    padded_sequences(pieces).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
