@@ -117,7 +117,7 @@ def cluster_sensor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sensors ranked for maintenance, with the symptoms behind each rank.
 
-    What is normal is learned from the fleet itself, as no faults are labelled. One row per
+    What is normal is learned from the fleet itself, without any fault tickets. One row per
     registered or reporting sensor, with its ``priority`` (1 is the most urgent), ``fault_score``,
     ``main_symptom`` and the value of every symptom.
     """

@@ -42,7 +42,7 @@ def row_of(table, seq, second, sensor, speed):
 @pytest.fixture
 def scanned(monkeypatch):
     """Per commit, the stored rows that pass the filters which its reads hand to the scan."""
-    counts, commit = [], Store.commit
+    counts, commit = [0], Store.commit
 
     def counting(read):
         def counted(*arguments):
@@ -54,7 +54,7 @@ def scanned(monkeypatch):
 
     for name in ("read", "read_between", "_scan_around"):
         monkeypatch.setattr(Store, name, counting(getattr(Store, name)))
-    monkeypatch.setattr(Store, "commit", lambda *call: (counts.append(0), commit(*call)))
+    monkeypatch.setattr(Store, "commit", lambda *call: (commit(*call), counts.append(0)))
     return counts
 
 

@@ -211,3 +211,11 @@ def test_every_known_sensor_gets_a_finite_fault_score(spark, awkward_dir):
     ranked = estimates.score_faulty_sensors(spark, awkward_dir).collect()
     assert sorted(row.sensor_id for row in ranked) == list(range(1, 11))
     assert all(math.isfinite(row.fault_score) for row in ranked)
+
+
+def test_sensors_with_fault_tickets_rank_above_the_others(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    blamed = set(run_sql("FROM sensor_faults", data_dir)["sensor_id"].to_pylist())
+    ranked = estimates.score_faulty_sensors(spark, data_dir).orderBy("priority").collect()
+    has_ticket = [row.sensor_id in blamed for row in ranked]
+    assert np.mean(has_ticket[:100]) > 1.5 * np.mean(has_ticket)
