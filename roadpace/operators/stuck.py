@@ -5,18 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpace.operators.crowds import CROWDED_ROWS, find_crowds
 from roadpace.operators.readings import single_speeds
 from roadpace.session import shuffle_partitions
 
+_RUN = ("first_seq", "first_pos", "sensor_id", "first_ts", "last_ts", "speed_mps", "n_speeds")
 
-def stuck_runs(readings: DataFrame, min_speeds: int = 10) -> DataFrame:
+
+def stuck_runs(
+    readings: DataFrame, min_speeds: int = 10, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
     """The runs of at least ``min_speeds`` successive equal speeds of a sensor in valid readings.
 
-    Readings are cut into evenly filled pieces, so a busy sensor spans many. Runs are found inside
-    each piece. Only a sensor's first and last run of a piece can go on in another, so only those
-    are brought together and joined.
+    That takes one shuffle, by sensor. Only sensors with more than ``crowded_rows`` readings are
+    spread over many tasks instead, which gives the same runs.
     """
-    speeds = single_speeds(_suspects(_in_pieces(readings), min_speeds)).selectExpr(
+    readings = readings.select("sensor_id", "ts", "seq", "speeds")
+    busy = find_crowds(readings, ["sensor_id"], crowded_rows)
+    ordinary = readings if busy is None else readings.join(busy, "sensor_id", "left_anti")
+    runs = _runs_within(ordinary, ["sensor_id"], min_speeds).select(*_RUN)
+    if busy is not None:
+        crowded = readings.join(busy, "sensor_id", "left_semi")
+        runs = runs.union(_runs_across_pieces(crowded, min_speeds).select(*_RUN))
+    return runs.where(F.col("n_speeds") >= min_speeds)
+
+
+def _runs_within(readings: DataFrame, group: Sequence[str], min_speeds: int) -> DataFrame:
+    """Runs inside each group, among them all long ones and the group's first and last."""
+    speeds = single_speeds(_suspects(readings, group, min_speeds)).selectExpr(
         "*",
         "ts AS first_ts",
         "seq AS first_seq",
@@ -24,36 +40,40 @@ def stuck_runs(readings: DataFrame, min_speeds: int = 10) -> DataFrame:
         "ts AS last_ts",
         "1L AS n_speeds",
     )
-    is_long = F.col("n_speeds") >= min_speeds
-    at_edge = F.col("opens") | F.col("closes")
+    return _join_runs(speeds, group, F.expr("pos > 0 OR repeats_previous"))
+
+
+def _runs_across_pieces(readings: DataFrame, min_speeds: int) -> DataFrame:
+    """Cut the readings into evenly filled pieces, and find the runs inside each.
+
+    Only a sensor's first and last run of a piece can go on in another, so only those are brought
+    together and joined.
+    """
+    piece, at_edge = ["sensor_id", "piece"], F.col("opens") | F.col("closes")
     candidates = (
-        _join_runs(speeds, ["sensor_id", "piece"], F.expr("pos > 0 OR repeats_previous"))
-        .where(at_edge | is_long)
+        _runs_within(_in_pieces(readings), piece, min_speeds)
+        .where(at_edge | (F.col("n_speeds") >= min_speeds))
         .withColumn("piece", F.when(~at_edge, F.col("piece")))
     )
-    runs = _join_runs(candidates, ["sensor_id", "piece"], F.col("opens")).where(is_long)
-    return runs.select(
-        "first_seq", "first_pos", "sensor_id", "first_ts", "last_ts", "speed_mps", "n_speeds"
-    )
+    return _join_runs(candidates, piece, F.col("opens"))
 
 
 def _in_pieces(readings: DataFrame) -> DataFrame:
     """Cut the order of sensor, time and ``seq`` into ranges, numbered ``piece``, one per task."""
     n_pieces = shuffle_partitions(readings.sparkSession)
     return (
-        readings.select("sensor_id", "ts", "seq", "speeds")
-        .repartitionByRange(n_pieces, "sensor_id", "ts", "seq")
+        readings.repartitionByRange(n_pieces, "sensor_id", "ts", "seq")
         .withColumn("piece", F.spark_partition_id())
         .repartitionById(n_pieces, "piece")
     )
 
 
-def _suspects(readings: DataFrame, min_speeds: int) -> DataFrame:
+def _suspects(readings: DataFrame, group: Sequence[str], min_speeds: int) -> DataFrame:
     """Keep the few readings that may belong to a long run, before they are split into speeds.
 
     Those are long themselves, share a speed with the end of a neighbour, or lack a neighbour.
     """
-    in_order = Window.partitionBy("sensor_id", "piece").orderBy("ts", "seq")
+    in_order = Window.partitionBy(*group).orderBy("ts", "seq")
     first, last = F.element_at("speeds", 1), F.element_at("speeds", -1)
     return readings.withColumns(
         {

@@ -28,17 +28,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpace.operators.crowds import CROWDED_ROWS, find_crowds
 from roadpace.operators.running import Measure, resume_scan, scan_groups, totals_by
-from roadpace.session import input_bytes, materialize, shuffle_partitions
-
-CROWDED_ROWS = 2_000_000
+from roadpace.session import materialize, shuffle_partitions
 
 _BLOCKS_PER_CHUNK = 16
-_SAMPLED_ROWS_PER_CROWD = 200
-# Input too small to hold one crowd of rows of this size is not sampled.
-_LEAST_ROW_BYTES = 8
-# A longer list of crowded chunks is joined as a table instead of being broadcast.
-_BROADCAST_CROWDS = 100_000
 # Lanes are hashed to shuffle partitions, and more of them would not even those out any further.
 _LANES_PER_PARTITION = 8
 # Rows are cut into parts of this many values, each in a column of its own. Arithmetic on columns
@@ -173,7 +167,7 @@ def _in_chunks(
     """Apply ``compute`` to every chunk, with the way of scanning frames that suits its size."""
     chunk = [*series.key, "chunk"]
     ordinary = _copy_to_chunks(rows.select(*series.row_columns, series.values), series, blocks_back)
-    crowds = _find_crowds(ordinary, series)
+    crowds = find_crowds(ordinary, chunk, series.crowded_rows)
     if crowds is None:
         return compute(ordinary.repartition(*chunk), series, _scan_blocks).where("at_home")
     crowded = _in_lanes(ordinary, crowds, series)
@@ -195,23 +189,6 @@ def _copy_to_chunks(rows: DataFrame, series: Series, blocks_back: int) -> DataFr
     ).selectExpr("*", f"{time} - pmod({time}, {span}) + if(at_home, 0, {span}) AS chunk")
 
 
-def _find_crowds(chunks: DataFrame, series: Series) -> DataFrame | None:
-    """The crowded chunks with their ``n_rows``, as a sample estimates them; ``None`` if none."""
-    if input_bytes(chunks) < series.crowded_rows * _LEAST_ROW_BYTES:
-        return None
-    share = min(1.0, _SAMPLED_ROWS_PER_CROWD / series.crowded_rows)
-    crowds = (
-        chunks.sample(share, seed=0)
-        .groupBy(*series.key, "chunk")
-        .agg((F.count("*") / share).alias("n_rows"))
-        .where(F.col("n_rows") > series.crowded_rows)
-    )
-    first = crowds.limit(_BROADCAST_CROWDS + 1).toArrow()
-    if first.num_rows > _BROADCAST_CROWDS:
-        return materialize(crowds, "crowds")
-    return F.broadcast(chunks.sparkSession.createDataFrame(first)) if first.num_rows else None
-
-
 def _in_lanes(chunks: DataFrame, crowds: DataFrame, series: Series) -> DataFrame:
     """The rows of the crowded chunks, with a ``lane`` that rises along their order.
 

@@ -3,10 +3,13 @@
 import random
 from itertools import groupby
 
+import pytest
+
 from roadpace.operators.health import clock_errors, correct_clocks, outages
 from roadpace.operators.stuck import stuck_runs
+from roadpace.sources.tables import read_table
 from tests.compare import assert_rows
-from tests.tables import SECOND, frame, punctual
+from tests.tables import SECOND, frame, punctual, write_table
 
 
 def test_wrong_clocks_are_moved_but_single_late_readings_are_not(spark):
@@ -32,7 +35,10 @@ def test_a_trickle_of_readings_does_not_end_an_outage(spark):
     assert_rows(found, [(30 * SECOND, 120 * SECOND, 90, 8)])
 
 
-def test_stuck_runs_of_two_alternating_speeds_match_brute_force(spark, many_partitions):
+@pytest.mark.parametrize("crowded_rows", [1, 200, 10_000], ids=["all", "one", "none"])
+def test_stuck_runs_match_brute_force_whichever_sensors_are_split(
+    spark, tmp_path, capsys, many_partitions, crowded_rows
+):
     chance = random.Random(8)
     readings = punctual(
         *(
@@ -51,4 +57,8 @@ def test_stuck_runs_of_two_alternating_speeds_match_brute_force(spark, many_part
         if len(run) >= 4:
             _, first_ts, first_seq, first_pos, _ = run[0]
             expected.append((first_seq, first_pos, sensor, first_ts, run[-1][1], speed, len(run)))
-    assert_rows(stuck_runs(frame(spark, "sensor_readings", readings), min_speeds=4), expected)
+    write_table(tmp_path / "sensor_readings.parquet", "sensor_readings", readings)
+    runs = stuck_runs(read_table(spark, str(tmp_path), "sensor_readings"), 4, crowded_rows)
+    runs.explain()
+    assert ("rangepartitioning" in capsys.readouterr().out) == (crowded_rows < len(readings))
+    assert_rows(runs, expected)

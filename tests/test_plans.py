@@ -30,7 +30,7 @@ def plan_of(spark, sample_dir, capsys):
         (alerts.speed_drop_alerts, 1),
         (alerts.latest_sensor_avg, 2),
         (series.fill_window_gaps, 2),
-        (health.stuck_sensor_runs, 3),
+        (health.stuck_sensor_runs, 1),
     ],
 )
 def test_core_queries_stay_in_the_jvm_with_few_shuffles(plan_of, query, n_shuffles):

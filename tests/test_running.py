@@ -11,6 +11,7 @@ from roadpace.operators.ordering import export_sorted
 from roadpace.operators.running import Measure, running_before
 from roadpace.operators.stuck import stuck_runs
 from roadpace.plans import health
+from roadpace.plans.inputs import valid_readings
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.tables import frame, punctual
 
@@ -43,13 +44,13 @@ def test_an_export_is_ordered_within_and_across_files(spark, tmp_path, many_part
 
 
 def test_stuck_runs_are_joined_across_ranges(spark, awkward_dir, many_partitions):
-    found = health.stuck_sensor_runs(spark, awkward_dir)
+    found = stuck_runs(valid_readings(spark, awkward_dir), crowded_rows=1)
     assert_matches_sql(found, health.STUCK_SENSOR_RUNS_SQL, awkward_dir)
 
 
 def test_a_stuck_run_may_span_every_range(spark, many_partitions):
     readings = punctual((0, 1, [1.0, 7.0]), *((s, 1, [7.0]) for s in range(1, 99)), (99, 1, [2.0]))
-    runs = stuck_runs(frame(spark, "sensor_readings", readings))
+    runs = stuck_runs(frame(spark, "sensor_readings", readings), crowded_rows=1)
     assert_rows(runs, [(0, 1, 1, 0, 98_000_000, 7.0, 99)])
 
 

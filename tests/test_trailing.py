@@ -130,7 +130,7 @@ def test_frames_match_brute_force(spark, width_ms, crowded_rows):
 
 
 def test_a_heap_of_equal_rows_is_spread_and_any_number_of_chunks_may_be_crowded(spark, monkeypatch):
-    monkeypatch.setattr("roadpace.operators.trailing._BROADCAST_CROWDS", 1)
+    monkeypatch.setattr("roadpace.operators.crowds._BROADCAST_CROWDS", 1)
     heaps = [(sensor, 5, "b", [90.0]) for sensor in (1, 2, 3)] * 40
     rows = [(1, 0, "a", [10.0, 20.0]), *heaps, (1, 5, "c", [1.0]), (1, 14, "a", [5.0])]
     table = spark.createDataFrame(
