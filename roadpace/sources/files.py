@@ -16,7 +16,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         location = self._to_path(path)
         self._system = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(location).toString()
@@ -32,7 +32,11 @@ class Location:
     def glob(self, pattern: str) -> list[str]:
         """The full paths below this folder that match a pattern."""
         found = self._system.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}"))
-        return [status.getPath().toString() for status in found or ()]
+        if not found:
+            return []
+        # Joined in the JVM, as asking for each path would cost three round trips.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder below this folder a name that is still free, if it exists."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from roadpace.session import shuffle_partitions
 from roadpace.sources.files import Location, escape_glob
 
 SCHEMAS = {
@@ -24,6 +25,7 @@ SCHEMAS = {
     ),
     "jam_reports": "report_id bigint, sensor_id bigint, start_ts timestamp, end_ts timestamp",
 }
+BATCH_BYTES_PER_PARTITION = 128 << 20
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -42,9 +44,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession, batch_limit: int | None) -> DataStreamReader:
-    """A stream reader that takes at most ``batch_limit`` files per micro-batch."""
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", batch_limit) if batch_limit else reader
+    """A stream reader that takes at most ``batch_limit`` files per micro-batch.
+
+    Without that limit, a batch takes as many bytes as suit the session's shuffle partitions. So a
+    backfill of any size runs in steps that fit the cluster, and saves its progress after each.
+    """
+    if batch_limit:
+        return spark.readStream.option("maxFilesPerTrigger", batch_limit)
+    most_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    return spark.readStream.option("maxBytesPerTrigger", most_bytes)
 
 
 def stream_parquet(

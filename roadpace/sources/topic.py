@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpace.functions.wire import decode_utf8
+from roadpace.session import shuffle_partitions
 from roadpace.sources.files import Location
 from roadpace.sources.store import no_rows
 from roadpace.sources.tables import SCHEMAS, read_parquet, stream_parquet
@@ -24,6 +25,7 @@ PARTITIONS = 2
 BROKER_SCHEME = "kafka://"
 SEQ_IN_HEADERS = "try_cast(string(get(filter(headers, h -> h.key = 'seq'), 0).value) AS bigint)"
 _EARLIEST_OFFSET = -2
+_BATCH_OFFSETS_PER_PARTITION = 2_000_000
 _SENT_RECORDS = f"{SCHEMAS['topic_records']}, seq bigint"
 # Readers of a folder of records pass over this subfolder.
 _OUTBOX = "_outbox"
@@ -87,11 +89,12 @@ def stream_records(
 
     ``start`` maps a partition to its first offset to deliver; other partitions start at their
     beginning. ``batch_limit`` bounds a micro-batch, in offsets for a broker and else in files.
+    Without it, the bound follows the session's number of shuffle partitions.
     """
     if is_broker(source):
         options = reader_options(source, topic, start, partitions) | _parallelism(spark)
-        if batch_limit:
-            options["maxOffsetsPerTrigger"] = str(batch_limit)
+        most_offsets = batch_limit or _BATCH_OFFSETS_PER_PARTITION * shuffle_partitions(spark)
+        options["maxOffsetsPerTrigger"] = str(most_offsets)
         return from_connector(spark.readStream.format("kafka").options(**options).load())
     records = _of_topic(stream_parquet(spark, source, "topic_records", batch_limit), topic)
     return records.where(has_reached(start)) if start else records

@@ -13,10 +13,14 @@ from roadpace.operators.lines import parse_lines
 from roadpace.plans import storage
 from roadpace.session import work_folder
 from roadpace.sources import topic
+from roadpace.sources.files import Location
+from roadpace.sources.store import Store
 from roadpace.sources.synthetic import SyntheticFeed
 from roadpace.sources.tables import read_table
+from roadpace.streaming.landing import LandReadings
 from tests.compare import assert_rows, rows_of
-from tests.tables import COLUMNS, frame
+from tests.feeds import Feed
+from tests.tables import COLUMNS, frame, punctual
 
 
 def test_records_survive_the_connectors_row_shape(spark):
@@ -89,3 +93,23 @@ def test_a_cluster_works_in_its_shared_folder_or_not_at_all():
     assert work_folder(session_on("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(session_on("yarn", None), "x")
+
+
+def test_a_backfill_is_cut_into_batches_by_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadpace.sources.tables.BATCH_BYTES_PER_PARTITION", 1)
+    feed = Feed(spark, tmp_path, LandReadings(), "sensor_readings")
+    for reading in punctual((0, 1, [1.0]), (1, 1, [2.0]), (2, 1, [3.0])):
+        feed.deliver([reading])
+    feed.job.run(spark, feed.source, feed.output, feed.progress)
+    assert feed.read("readings").count() == 3
+    assert Store(spark, feed.output).state["batch_id"] == 2
+
+
+def test_a_listing_keeps_odd_names_whole(spark, tmp_path):
+    names = ["a, b", "line\nbreak", "Süd [1]"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    folder = Location(spark, str(tmp_path))
+    assert sorted(folder.glob("*")) == sorted(f"{folder.path}/{name}" for name in names)
+    assert folder.glob("S*") == [f"{folder.path}/Süd [1]"]
+    assert folder.glob("missing") == folder.glob("missing*") == []
