@@ -15,6 +15,7 @@ from roadpace.sources.outputs import SENSOR_MEANS, Table
 from roadpace.sources.store import Store
 from roadpace.streaming.merging import merge_into
 
+LOADS = Table("loads", time="load_start")
 VERSIONS = Table("versions", key=("window_start",), time="window_start")
 SENSOR_TOTALS = Table("sensor_totals", key=SENSOR_WINDOW, time="window_start")
 
@@ -24,6 +25,7 @@ class LoadJob(ABC):
     """A job that applies loads to a stored table in time order, each exactly once.
 
     A load is one commit, so one that stops halfway leaves nothing behind and can be run again.
+    The table ``loads`` lists those that were applied, with their number of speeds.
     """
 
     slot_s: int = 1_800
@@ -50,11 +52,13 @@ class LoadJob(ABC):
             end_us = epoch_us(until) - epoch_us(until) % (self.slot_s * US_PER_S)
             readings = readings.where(F.col("arrival_ts") < F.timestamp_micros(F.lit(end_us)))
         staged = materialize(self._totals(readings), "loads", partition_by=["load_s"])
-        offered = staged.groupBy("load_s").agg(F.sum("n_speeds"))
-        for load_s, n_speeds in sorted(offered.collect()):
-            if self._is_due(store, load_s, n_speeds):
-                load = staged.where(F.col("load_s") == load_s).drop("load_s")
-                store.commit(partial(self._apply_and_note, load, store, load_s, n_speeds))
+        due = staged
+        if (last_s := store.state.get("last_load_s")) is not None:
+            _check_applied(staged.where(F.col("load_s") <= last_s), store)
+            due = staged.where(F.col("load_s") > last_s)
+        for (load_s,) in sorted(due.select("load_s").distinct().collect()):
+            load = staged.where(F.col("load_s") == load_s).drop("load_s")
+            store.commit(partial(self._apply_and_note, load, store, load_s))
         if not store.tables:
             store.commit(lambda: self.apply(staged.drop("load_s"), store))
         return self.result(store)
@@ -66,20 +70,26 @@ class LoadJob(ABC):
         groups = valid_speeds(readings).groupBy(load, window, "sensor_id")
         return groups.agg(*mean_of(), *extremes).withColumn("load_s", F.unix_seconds("load_start"))
 
-    def _is_due(self, store: Store, load_s: int, n_speeds: int) -> bool:
-        """Whether a load is new; fails if passing over it or applying it would be wrong."""
-        applied = dict(store.state.get("loads", ()))
-        if load_s in applied:
-            if n_speeds > applied[load_s]:
-                raise ValueError(f"the load at epoch second {load_s} grew after it was applied")
-            return False
-        if applied and load_s < max(applied):
-            raise ValueError(f"the load at epoch second {load_s} comes after a later one")
-        return True
-
-    def _apply_and_note(self, load: DataFrame, store: Store, load_s: int, n_speeds: int) -> None:
-        self.apply(load, store)
-        store.state["loads"] = [*store.state.get("loads", ()), [load_s, n_speeds]]
+    def _apply_and_note(self, load: DataFrame, store: Store, load_s: int) -> None:
+        side_by_side(
+            store.spark, lambda: self.apply(load, store), lambda: store.append(LOADS, _sizes(load))
+        )
+        store.state["last_load_s"] = load_s
+
+
+def _sizes(loads: DataFrame) -> DataFrame:
+    return loads.groupBy("load_start").agg(F.sum("n_speeds").alias("n_speeds"))
+
+
+def _check_applied(earlier: DataFrame, store: Store) -> None:
+    """Fail if passing over one of these earlier loads would lose speeds."""
+    offered = _sizes(earlier).withColumnRenamed("n_speeds", "n_offered")
+    applied = store.lookup(LOADS, offered.select("load_start"))
+    lost = offered.join(applied, "load_start", "left").where("n_offered > coalesce(n_speeds, 0)")
+    if first := lost.orderBy("load_start").select(F.unix_seconds("load_start"), "n_speeds").first():
+        load_s, n_applied = first
+        fault = "grew after it was applied" if n_applied else "comes after a later one"
+        raise ValueError(f"the load at epoch second {load_s} {fault}")
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadpace.functions.times import utc_date
 from roadpace.jobs.screening import screen
 from roadpace.operators.lines import is_accepted, parse_lines
-from roadpace.session import cached
+from roadpace.session import materialize
 from roadpace.sources.logs import read_logs
 from roadpace.sources.outputs import QUARANTINE, Table
 from roadpace.sources.store import Store
@@ -32,7 +32,7 @@ def load_lines(lines: DataFrame, output: str) -> DataFrame:
 
     def load() -> None:
         store.start_over(READINGS, QUARANTINE)
-        screen(parse_lines(lines), store, partial(append_readings, store))
+        screen(parse_lines(lines), store, partial(append_readings, store), bounded=False)
         store.state["load_id"] = uuid.uuid4().hex
 
     store.commit(load)
@@ -50,11 +50,12 @@ def load_whole_files(lines: DataFrame, output: str) -> DataFrame:
         lines = lines.join(store.read(FILES).where("loaded"), "file_name", "left_anti")
 
     def load() -> None:
-        with cached(parse_lines(lines).drop("line_text")) as parsed:
-            store.upsert(FILES, _check_files(parsed))
-            sound = store.written(FILES).where("loaded")
-            accepted = parsed.where(is_accepted()).drop("error")
-            append_readings(store, accepted.join(sound, "file_name", "left_semi"))
+        # Stored, so that the very lines that were checked are loaded.
+        parsed = materialize(parse_lines(lines).drop("line_text"), "parsed")
+        store.upsert(FILES, _check_files(parsed))
+        sound = store.written(FILES).where("loaded")
+        accepted = parsed.where(is_accepted()).drop("error")
+        append_readings(store, accepted.join(sound, "file_name", "left_semi"))
 
     store.commit(load)
     return store.read(FILES)

@@ -1,6 +1,7 @@
 """The first step of every job on raw lines: setting aside what cannot be read."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +13,21 @@ from roadpace.sources.store import Store
 
 
 def screen(
-    parsed: DataFrame, store: Store, use: Callable[[DataFrame], None], carry: Sequence[str] = ()
+    parsed: DataFrame,
+    store: Store,
+    use: Callable[[DataFrame], None],
+    carry: Sequence[str] = (),
+    bounded: bool = True,
 ) -> None:
     """Write lines with an ``error`` to ``quarantine`` as they came, and ``use`` the others.
 
-    ``use`` gets their readings and the columns ``carry``. The source is read and parsed once, and
-    the raw text is cached only for the few lines that need it. Those are gathered into a few files
-    rather than one per task.
+    ``use`` gets their readings and the columns ``carry``. A ``bounded`` input, such as a
+    micro-batch, is parsed once and cached, with the raw text of only the few lines that need it.
+    Any other is read twice and never held. The failed lines are gathered into a few files.
     """
     raw = [name for name in parsed.columns if name not in (*READING, "error")]
     evidence = {name: F.expr(f"nvl2(error, {name}, NULL)") for name in raw if name not in carry}
-    with cached(parsed.withColumns(evidence)) as rows:
+    with cached(parsed.withColumns(evidence)) if bounded else nullcontext(parsed) as rows:
         failed = rows.where("error IS NOT NULL").selectExpr(*raw, "error AS reason")
         side_by_side(
             store.spark,

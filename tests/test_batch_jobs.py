@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from roadpace.functions.times import epoch_us
 from roadpace.jobs.exports import write_report
 from roadpace.jobs.loads import DailyTotals, ReplaceWindows, UpsertMeans
-from roadpace.jobs.log_files import load_logs, load_whole_files
+from roadpace.jobs.log_files import load_lines, load_logs, load_whole_files
 from roadpace.jobs.publishing import publish_readings
 from roadpace.jobs.topic_windows import ArrivalMeanJob
 from roadpace.operators.means import sensor_means
@@ -19,7 +19,7 @@ from roadpace.sources.files import Location
 from roadpace.sources.store import Store
 from roadpace.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.tables import frame, line_at, punctual
+from tests.tables import SECOND, frame, line_at, punctual
 
 
 @pytest.mark.parametrize(
@@ -51,6 +51,14 @@ def test_a_new_load_from_the_past_is_refused(spark, tmp_path):
         UpsertMeans().run(frame(spark, "sensor_readings", punctual((0, 1, [1.0]))), str(tmp_path))
 
 
+def test_applied_loads_are_listed_in_a_table_rather_than_in_every_commit(spark, tmp_path):
+    readings = punctual((0, 1, [1.0, 2.0]), (1_799, 2, [1.0]), (7_200, 1, [1.0]))
+    DailyTotals().run(frame(spark, "sensor_readings", readings), str(tmp_path))
+    store = Store(spark, str(tmp_path))
+    assert_rows(store.read("loads"), [(0, 3), (7_200 * SECOND, 1)])
+    assert store.state == {"last_load_s": 7_200}
+
+
 def test_a_slot_that_still_fills_is_held_back_and_never_cut_short_silently(spark, tmp_path):
     def load(n_readings, until=None):
         readings = punctual(*((second, 1, [1.0]) for second in (0, 1_800, 1_900, 2_000)))
@@ -90,6 +98,14 @@ def test_strict_loading_takes_a_file_whole_and_once(spark, tmp_path):
     assert_rows(loaded, [(0,), (2,)])
 
 
+@pytest.mark.parametrize("load", [load_lines, load_whole_files])
+def test_a_load_of_any_size_is_never_cached(spark, tmp_path, monkeypatch, load):
+    lines = frame(spark, "sensor_lines", [(0, "a", line_at(0, 1, 5)), (1, "b", "noise")])
+    monkeypatch.setattr(type(lines), "persist", lambda _: pytest.fail("the input was cached"))
+    load(lines, str(tmp_path))
+    assert Store(spark, str(tmp_path)).read("readings").count() == 1
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_report_lines_spell_the_unrounded_means(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
