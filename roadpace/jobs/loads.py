@@ -48,6 +48,8 @@ class LoadJob(ABC):
         """
         spark = readings.sparkSession
         store = Store(spark, output)
+        if store.state and not store.has(LOADS):
+            raise ValueError(f"{output} does not list its loads, so they could count twice")
         if until:
             end_us = epoch_us(until) - epoch_us(until) % (self.slot_s * US_PER_S)
             readings = readings.where(F.col("arrival_ts") < F.timestamp_micros(F.lit(end_us)))

@@ -59,6 +59,13 @@ def test_applied_loads_are_listed_in_a_table_rather_than_in_every_commit(spark,
     assert store.state == {"last_load_s": 7_200}
 
 
+def test_an_output_that_does_not_list_its_loads_is_refused(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.commit(lambda: store.state.update(job="another"))
+    with pytest.raises(ValueError, match="count twice"):
+        DailyTotals().run(frame(spark, "sensor_readings", punctual((0, 1, [1.0]))), str(tmp_path))
+
+
 def test_a_slot_that_still_fills_is_held_back_and_never_cut_short_silently(spark, tmp_path):
     def load(n_readings, until=None):
         readings = punctual(*((second, 1, [1.0]) for second in (0, 1_800, 1_900, 2_000)))
