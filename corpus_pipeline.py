@@ -18,35 +18,49 @@ from roadpace.llm.quality import keep_good_texts
 from roadpace.llm.shingles import Likeness
 from roadpace.session import build_session, materialize, on_all_cores
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _for_workers(docs: DataFrame) -> DataFrame:
+    """Spread documents over the cores, and give the session 8 MB Arrow batches if it set no size.
+
+    A batch is held several times outside the heap, by the JVM and the Python worker. At Spark's
+    64 MB, that takes most of the room that an executor has beside a full heap.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "8m")
+    return on_all_cores(docs)
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents and drop texts that are in none of them.
 
     Null texts and those without a letter go, and a null ``lang`` is filled in.
     """
-    docs = on_all_cores(docs)
+    docs = _for_workers(docs)
     return keep_known_languages(docs, fit_language_model(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, very short or repetitive, or that the weighted rules vote down."""
-    return keep_good_texts(on_all_cores(docs))
+    return keep_good_texts(_for_workers(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and one of rows equal in id and text."""
-    return drop_near_duplicates(on_all_cores(docs), Likeness(shingle_words=5, percent=80))
+    return drop_near_duplicates(_for_workers(docs), Likeness(shingle_words=5, percent=80))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers by placeholders and count ``n_chars`` anew; a null text keeps its own."""
-    redacted = redact_pii(on_all_cores(docs))
+    redacted = redact_pii(_for_workers(docs))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row's tokens into sequences of 2048; returns the pieces with their ids."""
-    return pack_documents(on_all_cores(docs), tokenizer_file(WORD_TOKENIZER))
+    return pack_documents(_for_workers(docs), tokenizer_file(WORD_TOKENIZER))
 
 
 STAGES = [

@@ -3,17 +3,21 @@
 A list per text is held as flat values and *bounds*: text ``i`` owns ``bounds[i]:bounds[i + 1]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEGABYTE = 1 << 20
 
 Kernel = Callable[[pa.Array], pa.Array]
+_Batch = TypeVar("_Batch")
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -31,24 +35,50 @@ def row_ranges(values: pa.Array, most_bytes: int) -> Iterator[slice]:
         start = stop
 
 
+def releasing_memory(results: Iterator[_Batch]) -> Iterator[_Batch]:
+    """A task's results; before and after them, the worker's freed memory goes back to the system.
+
+    A worker serves task after task, and Arrow and the C library each keep what was freed for
+    themselves. Otherwise the peaks of unlike tasks would add up.
+    """
+    _release_memory()
+    yield from results
+    _release_memory()
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def apply_kernel(
     make_kernel: Callable[[], Kernel], values: Column, result: str, most_bytes: int = 2 * MEGABYTE
 ) -> Column:
     """Map non-null strings or blobs by a kernel that is made once per task and fed bounded runs."""
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for batch in batches:
             for rows in row_ranges(batch, most_bytes):
                 yield kernel(batch[rows])
-        # The worker lives on, and should not sit on memory while it is idle.
-        del kernel
-        pa.default_memory_pool().release_unused()
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return releasing_memory(results(batches))
 
     # The mark keeps the optimizer from running the kernel a second time for a filter.
     return F.arrow_udf(run, result).asNondeterministic()(values)
 
 
+def map_batches(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow`` by a generator function, in a worker that does not keep its freed memory."""
+    return rows.mapInArrow(lambda batches: releasing_memory(work(batches)), schema)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of consecutive lists with these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

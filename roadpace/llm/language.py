@@ -10,7 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.llm.batches import MEGABYTE, apply_kernel, list_totals, row_ranges, text_or_empty
+from roadpace.llm.batches import (
+    MEGABYTE,
+    apply_kernel,
+    list_totals,
+    map_batches,
+    row_ranges,
+    text_or_empty,
+)
 from roadpace.llm.frames import most_frequent, spare_name, with_fields
 from roadpace.llm.ppm import HIGHEST_ORDER, ContextTree, byte_grams
 
@@ -47,7 +54,7 @@ def fit_language_model(
     labelled = docs.where("lang IS NOT NULL AND text != ''").select(
         F.col("lang").cast("string"), text_or_empty().alias("text")
     )
-    tallies = labelled.mapInArrow(count_grams, "gram bigint, count bigint, lang string")
+    tallies = map_batches(labelled, count_grams, "gram bigint, count bigint, lang string")
     counts = tallies.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     table = most_frequent(counts, most_grams, F.col("lang")).toArrow()
     trees = {}
@@ -102,10 +109,16 @@ def _gram_counts(texts: pa.Array, order: int) -> pa.Table:
 def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
     grams, bounds = byte_grams(texts, model.order)
     coded = pa.array(grams).dictionary_encode()
-    distinct, places = np.array(coded.dictionary, np.int64), np.array(coded.indices, np.intp)
+    del grams
+    distinct, places = np.array(coded.dictionary, np.int64), coded.indices.to_numpy()
+    code_lengths = [tree.code_lengths(distinct) for tree in model.trees.values()]
     bits = np.zeros((max(1, len(model.trees)), len(texts)))
-    for row, tree in enumerate(model.trees.values()):
-        bits[row] = list_totals(tree.code_lengths(distinct)[places], bounds, np.float64)
+    # Adding up takes sixteen bytes per byte of text, so it is done for a few texts at a time.
+    for rows in row_ranges(texts, MEGABYTE // 8):
+        edges = bounds[rows.start : rows.stop + 1]
+        own = places[edges[0] : edges[-1]].astype(np.intp)
+        for row, lengths in enumerate(code_lengths):
+            bits[row, rows] = list_totals(lengths[own], edges - edges[0], np.float64)
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     known = has_letter & bool(model.trees)
     shortest = bits.min(axis=0)

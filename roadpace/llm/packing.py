@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.llm.batches import MEGABYTE, Kernel, row_ranges, text_or_empty
+from roadpace.llm.batches import MEGABYTE, Kernel, map_batches, row_ranges, text_or_empty
 from roadpace.llm.token_ids import ID_TYPE, id_literal
 from roadpace.llm.word_tokens import make_encoder
 from roadpace.session import materialize
@@ -74,7 +74,7 @@ def pack_documents(
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     # Stored, so that a retried task cannot arrange a partition in two different ways.
-    placed = materialize(texts.mapInArrow(pack_partition, _ROWS), "packed")
+    placed = materialize(map_batches(texts, pack_partition, _ROWS), "packed")
     team = F.floor(F.shiftright("sequence_id", _COUNTER_BITS) / merged_partitions)
     leftovers = placed.where("leftover").withColumn("team", team).groupBy("team")
     merged = leftovers.applyInArrow(merge_leftovers, _ROWS)
