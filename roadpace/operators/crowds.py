@@ -1,6 +1,8 @@
 """Finding the groups that are too large for one task, so that only those need to be split."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +18,47 @@ _LEAST_ROW_BYTES = 8
 _BROADCAST_CROWDS = 100_000
 
 
-def find_crowds(rows: DataFrame, group: Sequence[str], crowded_rows: int) -> DataFrame | None:
-    """The crowded groups with their ``n_rows``, as a sample estimates them; ``None`` if none."""
+class Census(NamedTuple):
+    """A sample's estimate of a table's rows, 0 if they are few, and its ``find_crowds``."""
+
+    n_rows: float
+    crowds: DataFrame | None
+
+
+def take_census(rows: DataFrame, group: Sequence[str], crowded_rows: int) -> Census:
+    """Estimate the size of a table and of its crowded groups from one sample."""
     if input_bytes(rows) < crowded_rows * _LEAST_ROW_BYTES:
-        return None
+        return Census(0, None)
     share = min(1.0, _SAMPLED_ROWS_PER_CROWD / crowded_rows)
-    crowds = (
+    large = (
         rows.sample(share, seed=0)
-        .groupBy(*group)
-        .agg((F.count("*") / share).alias("n_rows"))
+        .groupingSets([group, []], *group)
+        .agg((F.count("*") / share).alias("n_rows"), (F.grouping_id() > 0).alias("is_total"))
         .where(F.col("n_rows") > crowded_rows)
     )
-    first = crowds.limit(_BROADCAST_CROWDS + 1).toArrow()
-    if first.num_rows > _BROADCAST_CROWDS:
-        return materialize(crowds, "crowds")
-    return F.broadcast(rows.sparkSession.createDataFrame(first)) if first.num_rows else None
+    # The total, which no group exceeds, comes first.
+    first = large.orderBy(F.desc("is_total")).limit(_BROADCAST_CROWDS + 2).toArrow()
+    if not first.num_rows:
+        return Census(0, None)
+    n_rows, listed = first["n_rows"][0].as_py(), first.slice(1).drop_columns("is_total")
+    if listed.num_rows > _BROADCAST_CROWDS:
+        return Census(n_rows, materialize(large.where("NOT is_total").drop("is_total"), "crowds"))
+    crowds = F.broadcast(rows.sparkSession.createDataFrame(listed)) if listed.num_rows else None
+    return Census(n_rows, crowds)
+
+
+def find_crowds(rows: DataFrame, group: Sequence[str], crowded_rows: int) -> DataFrame | None:
+    """The crowded groups with their ``n_rows``, as a sample estimates them; ``None`` if none."""
+    return take_census(rows, group, crowded_rows).crowds
+
+
+def deal_groups(rows: DataFrame, group: Sequence[str], n_rows: float, task_rows: int) -> DataFrame:
+    """Shuffle about ``n_rows`` rows by group, to as many tasks as leave each about ``task_rows``.
+
+    Spark sizes tasks by compressed bytes and makes no more than the session's shuffle partitions,
+    which is far too coarse for steps that hold every row in memory several times.
+    """
+    if n_rows <= task_rows:
+        return rows.repartition(*group)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(n_rows / task_rows / cores), *group)

@@ -16,25 +16,36 @@ back on::
     frame:                           (----+---]
                         end of the previous block, start of its own
 
+The number of tasks follows the number of rows, so a task's memory does not grow with the input.
+
 A chunk too crowded for one task is cut into evenly filled *lanes* instead, which can split even a
-single millisecond or a heap of equal rows. Only totals per millisecond and lane then pass through
-the blocks, and are joined back as each lane's starting values. Both ways are exact.
+single millisecond or a heap of equal rows. A lane holds the same stretch of every *cycle*, which
+is a block or, with several widths, their greatest common divisor::
+
+    cycles: | lane 0 | lane 1 | lane 2 || lane 0 | lane 1 | lane 2 |
+    frame:                (---+--------++--------+---]
+
+So both ends of a frame lie in the value's own lane, and all between them comes from a small table
+of totals per cycle and lane. Both ways are exact.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.operators.crowds import CROWDED_ROWS, find_crowds
+from roadpace.operators.crowds import deal_groups, take_census
 from roadpace.operators.running import Measure, resume_scan, scan_groups, totals_by
-from roadpace.session import materialize, shuffle_partitions
+from roadpace.session import materialize
 
 _BLOCKS_PER_CHUNK = 16
-# Lanes are hashed to shuffle partitions, and more of them would not even those out any further.
-_LANES_PER_PARTITION = 8
+# The sorts of one task together hold about a kilobyte per row.
+_CROWDED_CHUNK_ROWS = 100_000
+# A longer table of the lanes' totals is joined by a shuffle instead of being broadcast.
+_BROADCAST_TOTALS = 200_000
 # Rows are cut into parts of this many values, each in a column of its own. Arithmetic on columns
 # compiles, whereas functions over arrays are interpreted, and there are fewer parts than values.
 _PART_VALUES = 6
@@ -54,7 +65,7 @@ class Series:
     ``time_ms`` holds epoch milliseconds and ``values`` a non-empty array of doubles, each of which
     is multiplied by ``factor``. ``order`` breaks ties in time. None of the columns may be null.
     ``width_ms`` is a number, or the name of a key column that holds one. A chunk counts as crowded
-    above ``crowded_rows`` rows, which affects speed only.
+    above ``crowded_rows`` rows, which affects speed and memory only.
     """
 
     width_ms: int | str = 30_000
@@ -63,7 +74,12 @@ class Series:
     order: tuple[str, ...] = ("seq",)
     values: str = "speeds_kmh"
     factor: float = 1.0
-    crowded_rows: int = CROWDED_ROWS
+    crowded_rows: int = _CROWDED_CHUNK_ROWS
+
+    @property
+    def task_rows(self) -> int:
+        """The rows that a task is meant to get; no chunk that stays whole outweighs them."""
+        return 2 * self.crowded_rows
 
     @property
     def row_columns(self) -> tuple[str, ...]:
@@ -73,7 +89,7 @@ class Series:
 
 def moving_means(rows: DataFrame, series: Series = Series()) -> DataFrame:
     """One row per value: the row's identity, ``pos``, ``frame_size`` and ``moving_mean``."""
-    return _per_value(_in_chunks(rows, series, 1, _with_means)).selectExpr(
+    return _per_value(_in_chunks(rows, series, 1, _with_means, series.width_ms)).selectExpr(
         *series.row_columns,
         "first_pos + index AS pos",
         "n_before + index + 1 AS frame_size",
@@ -96,7 +112,12 @@ def moving_ranges(
         widened = chunks.withColumn("width_ms", F.explode(F.lit(list(widths_ms))))
         return _with_extremes(widened, framed, scan)
 
-    parts = _in_chunks(rows, series, 2, at_each_width if widths_ms else _with_extremes)
+    if widths_ms:
+        # A task holds each of its rows once per width.
+        shared = replace(series, crowded_rows=math.ceil(series.crowded_rows / len(widths_ms)))
+        parts = _in_chunks(rows, shared, 2, at_each_width, math.gcd(*widths_ms))
+    else:
+        parts = _in_chunks(rows, series, 2, _with_extremes, series.width_ms)
     return _per_value(parts).selectExpr(
         *(framed if widths_ms else series).row_columns,
         "first_pos + index AS pos",
@@ -106,12 +127,19 @@ def moving_ranges(
     )
 
 
-def trailing_totals(ticks: DataFrame, series: Series, measures: Sequence[Measure]) -> DataFrame:
+def trailing_totals(
+    ticks: DataFrame, series: Series, measures: Sequence[Measure], n_ticks: float | None = None
+) -> DataFrame:
     """Add each measure over the earlier rows in the frame, given one row per key and millisecond.
 
-    Such input cannot be crowded. The series' ``order`` and ``values`` are not used.
+    The width bounds a chunk of such input. The series' ``order`` and ``values`` are not used. An
+    estimate of the rows, ``n_ticks``, saves computing them a second time for a sample.
     """
-    chunks = _copy_to_chunks(ticks, series, 1).repartition(*series.key, "chunk")
+    chunk = [*series.key, "chunk"]
+    chunks = _copy_to_chunks(ticks, series, 1)
+    if n_ticks is None:
+        n_ticks = take_census(chunks, chunk, series.crowded_rows).n_rows
+    chunks = deal_groups(chunks, chunk, n_ticks, series.task_rows)
     return _scan_blocks(chunks, series, (), measures).where("at_home").drop("chunk", "at_home")
 
 
@@ -163,20 +191,19 @@ def _in_chunks(
     series: Series,
     blocks_back: int,
     compute: Callable[[DataFrame, Series, _FrameScan], DataFrame],
+    cycle_ms: int | str,
 ) -> DataFrame:
     """Apply ``compute`` to every chunk, with the way of scanning frames that suits its size."""
     chunk = [*series.key, "chunk"]
-    ordinary = _copy_to_chunks(rows.select(*series.row_columns, series.values), series, blocks_back)
-    crowds = find_crowds(ordinary, chunk, series.crowded_rows)
-    if crowds is None:
-        return compute(ordinary.repartition(*chunk), series, _scan_blocks).where("at_home")
-    crowded = _in_lanes(ordinary, crowds, series)
-    ordinary = ordinary.join(crowds, chunk, "left_anti").repartition(*chunk)
-    return (
-        compute(ordinary, series, _scan_blocks)
-        .unionByName(compute(crowded, series, _scan_lanes).drop("lane"))
-        .where("at_home")
-    )
+    chunks = _copy_to_chunks(rows.select(*series.row_columns, series.values), series, blocks_back)
+    n_rows, crowds = take_census(chunks, chunk, series.crowded_rows)
+    ordinary = chunks if crowds is None else chunks.join(crowds, chunk, "left_anti")
+    results = compute(deal_groups(ordinary, chunk, n_rows, series.task_rows), series, _scan_blocks)
+    if crowds is not None:
+        lanes = _in_lanes(chunks, crowds, series, cycle_ms)
+        crowded = compute(lanes, series, partial(_scan_lanes, cycle_ms=cycle_ms))
+        results = results.unionByName(crowded.drop("lane"))
+    return results.where("at_home")
 
 
 def _copy_to_chunks(rows: DataFrame, series: Series, blocks_back: int) -> DataFrame:
@@ -189,56 +216,83 @@ def _copy_to_chunks(rows: DataFrame, series: Series, blocks_back: int) -> DataFr
     ).selectExpr("*", f"{time} - pmod({time}, {span}) + if(at_home, 0, {span}) AS chunk")
 
 
-def _in_lanes(chunks: DataFrame, crowds: DataFrame, series: Series) -> DataFrame:
-    """The rows of the crowded chunks, with a ``lane`` that rises along their order.
+def _in_lanes(
+    chunks: DataFrame, crowds: DataFrame, series: Series, cycle_ms: int | str
+) -> DataFrame:
+    """The rows of the crowded chunks, in one task per ``lane``; lanes rise along every cycle.
 
     Spark draws the bounds of ranges at random, so the rows are stored to keep them in their lanes.
     """
     chunk = [*series.key, "chunk"]
     (n_rows,) = crowds.agg(F.sum("n_rows")).first()
-    most_lanes = _LANES_PER_PARTITION * shuffle_partitions(chunks.sparkSession)
-    n_lanes = min(math.ceil(n_rows / series.crowded_rows), most_lanes)
-    order = [*chunk, series.time_ms, *series.order]
+    n_lanes = math.ceil(n_rows / series.crowded_rows)
+    order = [*chunk, "phase", series.time_ms, *series.order]
     # ``copy`` tells equal rows apart. Sorting first gives a retried task the same numbers.
     lanes = (
         chunks.join(crowds, chunk, "left_semi")
+        .withColumn("phase", F.expr(f"pmod({series.time_ms}, bigint({cycle_ms}))"))
         .sortWithinPartitions(*order)
         .withColumn("copy", F.monotonically_increasing_id())
         .repartitionByRange(n_lanes, *order, "copy")
         .withColumn("lane", F.spark_partition_id())
     )
-    return materialize(lanes.drop("copy"), "lanes")
+    return materialize(lanes.drop("phase", "copy"), "lanes").repartitionById(n_lanes, "lane")
 
 
 def _scan_blocks(
-    rows: DataFrame, series: Series, ties: Sequence[str], measures: Sequence[Measure]
+    rows: DataFrame,
+    series: Series,
+    ties: Sequence[str],
+    measures: Sequence[Measure],
+    block_ms: int | str | None = None,
+    finer_time: Sequence[str] = (),
 ) -> DataFrame:
-    """Add each measure over the earlier rows of the frame, one block at a time."""
+    """Add each measure over the earlier rows of the frame, one block at a time.
+
+    With a ``block_ms`` that divides the width, only the frame's first and last such block count.
+    The columns ``finer_time`` subdivide a millisecond, for the start of a frame as for its end.
+    """
     time, width = series.time_ms, f"bigint({series.width_ms})"
     block = [*series.key, "chunk", "block"]
-    # A copy of each row visits the next block, at the time when the row leaves the frames there.
+    # A copy of each row visits the block of the time when the row leaves the frames there.
     # Scanning backwards, a row meets exactly the visitors that leave after its own time.
     visits = (
         rows.selectExpr("*", "explode(array(false, true)) AS visiting")
         .selectExpr("*", f"{time} + if(visiting, {width}, 0) AS moment")
         .selectExpr(
             "*",
-            f"moment - pmod(moment, {width}) AS block",
+            f"moment - pmod(moment, bigint({block_ms or series.width_ms})) AS block",
             *(f"if(visiting, {m.source}, NULL) AS visiting_{m.source}" for m in measures),
         )
     )
     carried = [replace(m.partial(), source=f"visiting_{m.source}") for m in measures]
-    started = scan_groups(visits, block, ["moment DESC", "visiting"], carried).where("NOT visiting")
-    scanned = resume_scan(started, block, [time, *ties], measures)
+    backwards = [*(f"{name} DESC" for name in ("moment", *finer_time)), "visiting"]
+    started = scan_groups(visits, block, backwards, carried).where("NOT visiting")
+    scanned = resume_scan(started, block, [time, *finer_time, *ties], measures)
     return scanned.drop("visiting", "moment", "block", *(m.source for m in carried))
 
 
 def _scan_lanes(
-    rows: DataFrame, series: Series, ties: Sequence[str], measures: Sequence[Measure]
+    rows: DataFrame,
+    series: Series,
+    ties: Sequence[str],
+    measures: Sequence[Measure],
+    cycle_ms: int | str,
 ) -> DataFrame:
-    """The same as ``_scan_blocks``, with one millisecond's lane in a task rather than a block."""
-    lane = [*series.key, "chunk", series.time_ms, "lane"]
+    """The same as ``_scan_blocks``, with one lane in a task rather than a whole chunk."""
+    time, cell = series.time_ms, [*series.key, "chunk", "cycle", "lane"]
+    cycle = F.expr(f"{time} - pmod({time}, bigint({cycle_ms}))")
     partials = [measure.partial() for measure in measures]
-    starts = _scan_blocks(totals_by(rows, lane, measures), series, ["lane"], partials)
-    starts = materialize(starts.select(*lane, *(m.name for m in partials)), "lane-starts")
-    return resume_scan(rows.join(starts, lane), lane, ties, measures)
+    totals = totals_by(rows.withColumn("cycle", cycle), cell, measures)
+    by_cycle = replace(series, time_ms="cycle")
+    middles = _scan_blocks(totals, by_cycle, (), partials, finer_time=["lane"])
+    middles = materialize(middles.select(*cell, *(m.name for m in partials)), "lane-totals")
+    if middles.count() <= _BROADCAST_TOTALS:
+        middles = F.broadcast(middles)
+    ends = _scan_blocks(rows, replace(series, key=(*series.key, "lane")), ties, measures, cycle_ms)
+    return (
+        ends.withColumn("cycle", cycle)
+        .join(middles, cell)
+        .withColumns({m.name: F.expr(m.combine(m.partial().name, m.name)) for m in measures})
+        .drop("cycle", *(m.name for m in partials))
+    )

@@ -151,3 +151,26 @@ def test_no_task_gets_most_of_a_busy_sensor(spark, many_partitions, ts_ms, seq):
     means = moving_means(flood, Series(crowded_rows=1_000)).where("moving_mean = 50")
     per_task = [n for _, n in means.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 60_000 and max(per_task) < 60_000 / 3
+
+
+@pytest.mark.parametrize("widths_ms", [(5, 10, 20), (7, 10)], ids=["multiples", "coprime"])
+def test_several_widths_share_the_lanes_of_a_crowded_chunk(spark, widths_ms):
+    rows = tangled_rows()
+    table = spark.createDataFrame(
+        rows, "sensor_id int, ts_ms bigint, seq bigint, speeds_kmh array<double>"
+    )
+    expected = [
+        (sensor, width_ms, *at, *means)
+        for width_ms in widths_ms
+        for (sensor, *at), _, *means in brute_force(rows, width_ms)
+    ]
+    assert_rows(moving_ranges(table, Series(max(widths_ms), crowded_rows=90), widths_ms), expected)
+
+
+def test_a_task_gets_fewer_rows_the_more_widths_it_computes(spark):
+    columns = "id % 1000 AS sensor_id", "id AS ts_ms", "id AS seq", "array(50D) AS speeds_kmh"
+    rows = spark.range(20_000).selectExpr(*columns)
+    ranges = moving_ranges(rows, Series(crowded_rows=1_000), (10_000, 20_000, 30_000))
+    tasks = ranges.where("highest_mean = 50").groupBy(F.spark_partition_id()).count()
+    per_task = [n for _, n in tasks.collect()]
+    assert sum(per_task) == 60_000 and max(per_task) < 4_000
