@@ -15,6 +15,7 @@ N_READINGS = 3_000
 SMALL_SERIES = partial(Series, crowded_rows=90)
 QUERIES = [
     "alert_threshold_sweep",
+    "stream_jam_episodes",
 ]
 
 
