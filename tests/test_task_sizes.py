@@ -16,6 +16,7 @@ SMALL_SERIES = partial(Series, crowded_rows=90)
 QUERIES = [
     "alert_threshold_sweep",
     "stream_jam_episodes",
+    "stream_speed_drop",
 ]
 
 
