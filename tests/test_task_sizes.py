@@ -17,6 +17,7 @@ QUERIES = [
     "alert_threshold_sweep",
     "stream_jam_episodes",
     "stream_speed_drop",
+    "sliding_avg_range",
 ]
 
 
