@@ -19,6 +19,7 @@ QUERIES = [
     "stream_speed_drop",
     "sliding_avg_range",
     "speed_drop_alerts",
+    "speed_fall_alerts",
 ]
 
 
