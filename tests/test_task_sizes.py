@@ -20,6 +20,7 @@ QUERIES = [
     "sliding_avg_range",
     "speed_drop_alerts",
     "speed_fall_alerts",
+    "jam_spread_upstream",
 ]
 
 
