@@ -21,6 +21,7 @@ QUERIES = [
     "speed_drop_alerts",
     "speed_fall_alerts",
     "jam_spread_upstream",
+    "alert_report_match",
 ]
 
 
