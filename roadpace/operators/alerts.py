@@ -8,6 +8,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from roadpace.functions.speeds import KMH_PER_MPS, exceeds, finite_positive
 from roadpace.functions.times import MS_PER_S, WINDOW_S, assume_utc
+from roadpace.operators.crowds import deal_groups, take_census
 from roadpace.operators.readings import single_speeds
 from roadpace.operators.running import Measure
 from roadpace.operators.trailing import Series, moving_means, moving_ranges, trailing_totals
@@ -16,6 +17,7 @@ from roadpace.operators.trailing import Series, moving_means, moving_ranges, tra
 JAM_THRESHOLD_KMH = 20.0
 
 _SPEED = ("seq", "pos", "ts_ms", "sensor_id")
+_TICK = ["ts_ms", "sensor_id"]
 
 
 def _in_millis(readings: DataFrame) -> DataFrame:
@@ -66,17 +68,16 @@ def latest_means(readings: DataFrame, width_s: int = WINDOW_S) -> DataFrame:
 
     That frame holds the whole millisecond, so speeds are added up per millisecond first.
     """
-    ticks = (
-        single_speeds(readings)
-        .groupBy(F.unix_millis("ts").alias("ts_ms"), "sensor_id")
-        .agg(
-            F.expr("count(*) AS n_updates"),
-            F.expr("sum(speed_kmh) AS speed_sum"),
-            F.expr("max(seq) AS last_seq"),
-        )
-    )
+    series = Series(width_s * MS_PER_S)
+    timed = _in_millis(readings).select(*_TICK, "seq", "speeds")
+    n_readings, crowds = take_census(timed, _TICK, series.crowded_rows)
+    # Most milliseconds have one reading, so only crowded ones are added up before the shuffle.
+    ordinary = timed if crowds is None else timed.join(crowds, _TICK, "left_anti")
+    ticks = _tick_totals(deal_groups(ordinary, _TICK, n_readings, series.task_rows))
+    if crowds is not None:
+        ticks = ticks.unionByName(_tick_totals(timed.join(crowds, _TICK, "left_semi")))
     earlier = Measure("sum", "n_updates", "n_before"), Measure("sum", "speed_sum", "sum_before")
-    return trailing_totals(ticks, Series(width_s * MS_PER_S), earlier).selectExpr(
+    return trailing_totals(ticks, series, earlier, n_readings).selectExpr(
         "ts_ms",
         "sensor_id",
         "(coalesce(sum_before, 0) + speed_sum) / (coalesce(n_before, 0) + n_updates) AS avg_speed",
@@ -85,6 +86,11 @@ def latest_means(readings: DataFrame, width_s: int = WINDOW_S) -> DataFrame:
     )
 
 
+def _tick_totals(readings: DataFrame) -> DataFrame:
+    totals = "count(*) AS n_updates", "sum(speed_kmh) AS speed_sum", "max(seq) AS last_seq"
+    return single_speeds(readings).groupBy(*_TICK).agg(*map(F.expr, totals))
+
+
 def sweep_thresholds(
     readings: DataFrame, widths_s: Sequence[int], thresholds_kmh: Sequence[float]
 ) -> DataFrame:

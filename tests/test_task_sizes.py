@@ -23,6 +23,7 @@ QUERIES = [
     "jam_spread_upstream",
     "alert_report_match",
     "stream_sliding_avg",
+    "route_avg_instant",
 ]
 
 
