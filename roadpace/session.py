@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Rows take about ten times their size in a file once they are sorted for a write or a shuffle.
+_SHORT_SCANS = {"spark.sql.files.maxPartitionBytes": "32m"}
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _FEWEST_CLUSTER_PARTITIONS = 200
 
@@ -45,10 +47,19 @@ def build_session(
     return spark
 
 
-@contextmanager
-def streaming_defaults(spark: SparkSession) -> Iterator[None]:
+def streaming_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """Fill in what the session leaves unset about state, for the queries started inside."""
     defaults = {**_STATE_SETTINGS, **_TIMESTAMPS, _PARTITIONS: _fitting_partitions(spark)}
+    return _unless_set(spark, defaults)
+
+
+def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Read files in splits that a task can sort in little memory, unless the session sizes them."""
+    return _unless_set(spark, _SHORT_SCANS)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
     for setting in unset:
         spark.conf.set(setting, defaults[setting])

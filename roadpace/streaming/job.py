@@ -11,7 +11,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpace.session import streaming_defaults
+from roadpace.session import short_scans, streaming_defaults
 from roadpace.sources.files import Location
 from roadpace.sources.store import Store, no_rows
 from roadpace.sources.tables import stream_parquet
@@ -94,20 +94,23 @@ class StreamJob(ABC):
                 # The tables have this batch, but Spark's state advances only if it is run.
                 batch.write.format("noop").mode("append").save()
 
-        query = start_query(stream, commit_batch, progress, every_s, self.output_mode)
-        try:
-            while not query.awaitTermination(catch_up_s):
-                if every_s:
-                    with writing:
-                        self.catch_up(store)
-        finally:
-            query.stop()
-        if not store.state:
-            # A source without files yields no micro-batch, yet the tables should exist.
-            commit_batch(no_rows(spark, stream.schema), -1)
-        self.catch_up(store)
-        if end_of_input:
-            self.finish(store)
+        # A task sorts all that it has read before it files the rows by hour. Spark cuts a stream's
+        # files by this session's settings at each micro-batch, not by those the query began with.
+        with short_scans(spark):
+            query = start_query(stream, commit_batch, progress, every_s, self.output_mode)
+            try:
+                while not query.awaitTermination(catch_up_s):
+                    if every_s:
+                        with writing:
+                            self.catch_up(store)
+            finally:
+                query.stop()
+            if not store.state:
+                # A source without files yields no micro-batch, yet the tables should exist.
+                commit_batch(no_rows(spark, stream.schema), -1)
+            self.catch_up(store)
+            if end_of_input:
+                self.finish(store)
         return self.result(store)
 
     def _identity(self) -> str:
