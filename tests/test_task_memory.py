@@ -3,12 +3,13 @@
 import pyarrow.parquet as pq
 import pytest
 
-from roadpace.streaming import episodes
+from roadpace.streaming import episodes, moving
 from tests.tables import punctual, write_table
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 JOBS = [
     episodes.JamEpisodes,
+    moving.LiveJamAlerts,
 ]
 FRAME_OPERATORS = [
     (alerts.speed_ranges, 0),
