@@ -16,11 +16,12 @@ back on::
     frame:                           (----+---]
                         end of the previous block, start of its own
 
-The number of tasks follows the number of rows, so a task's memory does not grow with the input.
+Long rows are cut into *parts* before that, and the number of tasks follows the number of parts. So
+a task's memory grows neither with the number of rows nor with their length.
 
 A chunk too crowded for one task is cut into evenly filled *lanes* instead, which can split even a
-single millisecond or a heap of equal rows. A lane holds the same stretch of every *cycle*, which
-is a block or, with several widths, their greatest common divisor::
+single row or a heap of equal ones. A lane holds the same stretch of every *cycle*, which is a
+block or, with several widths, their greatest common divisor::
 
     cycles: | lane 0 | lane 1 | lane 2 || lane 0 | lane 1 | lane 2 |
     frame:                (---+--------++--------+---]
@@ -65,7 +66,7 @@ class Series:
     ``time_ms`` holds epoch milliseconds and ``values`` a non-empty array of doubles, each of which
     is multiplied by ``factor``. ``order`` breaks ties in time. None of the columns may be null.
     ``width_ms`` is a number, or the name of a key column that holds one. A chunk counts as crowded
-    above ``crowded_rows`` rows, which affects speed and memory only.
+    above ``crowded_rows`` rows, long ones once per part, which affects speed and memory only.
     """
 
     width_ms: int | str = 30_000
@@ -163,25 +164,25 @@ def _in_parts(rows: DataFrame, series: Series) -> DataFrame:
     return (
         rows.withColumn("first_pos", first_pos)
         .withColumns({**values, "part_size": part_size})
-        .withColumn("part_sum", F.expr(" + ".join(_VALUES)))
         .drop(series.values)
     )
 
 
-def _with_means(rows: DataFrame, series: Series, scan: _FrameScan) -> DataFrame:
-    """Cut rows into parts and add the moving mean of each value in a part."""
+def _with_means(parts: DataFrame, series: Series, scan: _FrameScan) -> DataFrame:
+    """Add the moving mean of each value in a part."""
     means = {}
     for n, name in enumerate(_MEANS, 1):
         frame_sum = " + ".join(["sum_before", *_VALUES[:n]])
         means[name] = F.expr(f"if(part_size >= {n}, ({frame_sum}) / (n_before + {n}), NULL)")
-    parts = scan(_in_parts(rows, series), series, [*series.order, "first_pos"], _TOTALS)
-    return parts.fillna(0, ["n_before", "sum_before"]).withColumns(means).drop(*_VALUES)
+    summed = parts.withColumn("part_sum", F.expr(" + ".join(_VALUES)))
+    scanned = scan(summed, series, [*series.order, "first_pos"], _TOTALS)
+    return scanned.fillna(0, ["n_before", "sum_before"]).withColumns(means).drop(*_VALUES)
 
 
-def _with_extremes(rows: DataFrame, series: Series, scan: _FrameScan) -> DataFrame:
+def _with_extremes(parts: DataFrame, series: Series, scan: _FrameScan) -> DataFrame:
     """Add the means, and the lowest and highest mean of the earlier parts in the frame."""
     extremes = {"part_min": F.least(*_MEANS), "part_max": F.greatest(*_MEANS)}
-    parts = _with_means(rows, series, scan).withColumns(extremes)
+    parts = _with_means(parts, series, scan).withColumns(extremes)
     # Rows that are equal throughout must keep the order in which their means were taken.
     return scan(parts, series, [*series.order, "n_before"], _EXTREMES)
 
@@ -193,9 +194,10 @@ def _in_chunks(
     compute: Callable[[DataFrame, Series, _FrameScan], DataFrame],
     cycle_ms: int | str,
 ) -> DataFrame:
-    """Apply ``compute`` to every chunk, with the way of scanning frames that suits its size."""
+    """Apply ``compute`` to every chunk's parts, scanning frames in the way that suits its size."""
     chunk = [*series.key, "chunk"]
-    chunks = _copy_to_chunks(rows.select(*series.row_columns, series.values), series, blocks_back)
+    parts = _in_parts(rows.select(*series.row_columns, series.values), series)
+    chunks = _copy_to_chunks(parts, series, blocks_back)
     n_rows, crowds = take_census(chunks, chunk, series.crowded_rows)
     ordinary = chunks if crowds is None else chunks.join(crowds, chunk, "left_anti")
     results = compute(deal_groups(ordinary, chunk, n_rows, series.task_rows), series, _scan_blocks)
@@ -226,7 +228,7 @@ def _in_lanes(
     chunk = [*series.key, "chunk"]
     (n_rows,) = crowds.agg(F.sum("n_rows")).first()
     n_lanes = math.ceil(n_rows / series.crowded_rows)
-    order = [*chunk, "phase", series.time_ms, *series.order]
+    order = [*chunk, "phase", series.time_ms, *series.order, "first_pos"]
     # ``copy`` tells equal rows apart. Sorting first gives a retried task the same numbers.
     lanes = (
         chunks.join(crowds, chunk, "left_semi")

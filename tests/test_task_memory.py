@@ -1,8 +1,13 @@
 """What one task has to hold is bounded, however the input is shaped."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from roadpace.operators import alerts
+from roadpace.operators.trailing import Series
 from roadpace.streaming import episodes, moving
 from tests.tables import punctual, write_table
 
@@ -38,3 +43,36 @@ def test_a_backfill_sorts_few_files_in_a_task(spark, heavy_files, tmp_path, job)
     per_task = [pq.read_metadata(part).num_rows for part in output.glob("readings/*/*/*.parquet")]
     assert sum(per_task) == 80 and max(per_task) <= 20
     assert spark.conf.get(SPLIT_BYTES, None) is None
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(alerts, "Series", partial(Series, crowded_rows=200))
+
+
+def rows_per_task(rows):
+    return [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def slowdowns(spark, n_sensors, n_speeds):
+    """One reading per sensor, in which every speed after the first raises an alert."""
+    speeds = f"concat(array(40D), array_repeat(1D, {n_speeds - 1})) AS speeds"
+    columns = "id AS seq", "timestamp_seconds(id) AS ts", "id AS sensor_id", speeds
+    return spark.range(n_sensors).selectExpr(*columns)
+
+
+@pytest.mark.parametrize(("operator", "n_quiet"), FRAME_OPERATORS)
+def test_long_readings_take_more_tasks(spark, small_tasks, operator, n_quiet):
+    per_task = rows_per_task(operator(slowdowns(spark, 300, 120)))
+    assert sum(per_task) == 300 * (120 - n_quiet) and max(per_task) < 4_500
+
+
+def test_one_very_long_reading_is_spread_and_keeps_its_order(spark, small_tasks):
+    readings = slowdowns(spark, 1, 6_000).union(slowdowns(spark, 300, 1).where("seq > 0"))
+    ranges = alerts.speed_ranges(readings).withColumn("task", F.spark_partition_id())
+    found = sorted(row for row in ranges.collect() if row.seq == 0)
+    means = [3.6 * (40 + pos) / (pos + 1) for pos in range(6_000)]
+    assert [row.avg_speed for row in found] == pytest.approx(means)
+    assert [row.min_speed for row in found] == pytest.approx(means)
+    assert [row.max_speed for row in found] == pytest.approx([144.0] * 6_000)
+    assert len({row.task for row in found}) >= 4
