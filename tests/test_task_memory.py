@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from roadpace.operators import alerts
 from roadpace.operators.trailing import Series
+from roadpace.plans.catalog import all_queries, sql_of
 from roadpace.streaming import episodes, moving
-from tests.tables import punctual, write_table
+from tests.compare import assert_matches_sql
+from tests.tables import SECOND, punctual, write_table
+from tests.test_task_sizes import marker_job
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 JOBS = [
@@ -19,6 +22,9 @@ JOBS = [
 FRAME_OPERATORS = [
     (alerts.speed_ranges, 0),
 ]
+ALERT_QUERIES = [
+    "alert_report_match",
+]
 
 
 @pytest.fixture
@@ -76,3 +82,21 @@ def test_one_very_long_reading_is_spread_and_keeps_its_order(spark, small_tasks)
     assert [row.min_speed for row in found] == pytest.approx(means)
     assert [row.max_speed for row in found] == pytest.approx([144.0] * 6_000)
     assert len({row.task for row in found}) >= 4
+
+
+@pytest.mark.parametrize("name", ALERT_QUERIES)
+def test_queries_on_alerts_take_more_tasks_for_long_readings(spark, small_tasks, tmp_path, name):
+    sensors = range(100)
+    tables = {
+        "sensor_readings": punctual(*((200 - n, n, [40.0] + [1.0] * 599) for n in sensors)),
+        "sensor_sites": [(n, 1, n + 1, 500, 100) for n in sensors],
+        "jam_reports": [(n, n, 80 * SECOND, 150 * SECOND) for n in sensors],
+    }
+    for table, rows in tables.items():
+        write_table(tmp_path / f"{table}.parquet", table, rows)
+    query, tracker = all_queries()[name], spark.sparkContext.statusTracker()
+    first = marker_job(spark, f"before long {name}")
+    assert_matches_sql(query(spark, str(tmp_path)), sql_of(query), str(tmp_path))
+    jobs = map(tracker.getJobInfo, range(first, marker_job(spark, f"after long {name}")))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 60_000 / max(stage.numTasks for stage in stages if stage) <= 2_400
