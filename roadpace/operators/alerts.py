@@ -8,10 +8,16 @@ from pyspark.sql.types import TimestampNTZType
 
 from roadpace.functions.speeds import KMH_PER_MPS, exceeds, finite_positive
 from roadpace.functions.times import MS_PER_S, WINDOW_S, assume_utc
-from roadpace.operators.crowds import deal_groups, take_census
+from roadpace.operators.crowds import deal_groups, find_crowds
 from roadpace.operators.readings import single_speeds
 from roadpace.operators.running import Measure
-from roadpace.operators.trailing import Series, moving_means, moving_ranges, trailing_totals
+from roadpace.operators.trailing import (
+    Series,
+    chunk_census,
+    moving_means,
+    moving_ranges,
+    trailing_totals,
+)
 
 # The widest range of moving means in a frame that does not yet raise an alert.
 JAM_THRESHOLD_KMH = 20.0
@@ -70,14 +76,15 @@ def latest_means(readings: DataFrame, width_s: int = WINDOW_S) -> DataFrame:
     """
     series = Series(width_s * MS_PER_S)
     timed = _in_millis(readings).select(*_TICK, "seq", "speeds")
-    n_readings, crowds = take_census(timed, _TICK, series.crowded_rows)
+    census = chunk_census(timed, series)
+    crowds = None if census.crowds is None else find_crowds(timed, _TICK, series.crowded_rows)
     # Most milliseconds have one reading, so only crowded ones are added up before the shuffle.
     ordinary = timed if crowds is None else timed.join(crowds, _TICK, "left_anti")
-    ticks = _tick_totals(deal_groups(ordinary, _TICK, n_readings, series.task_rows))
+    ticks = _tick_totals(deal_groups(ordinary, _TICK, census.n_rows, series.task_rows))
     if crowds is not None:
         ticks = ticks.unionByName(_tick_totals(timed.join(crowds, _TICK, "left_semi")))
     earlier = Measure("sum", "n_updates", "n_before"), Measure("sum", "speed_sum", "sum_before")
-    return trailing_totals(ticks, series, earlier, n_readings).selectExpr(
+    return trailing_totals(ticks, series, earlier, census).selectExpr(
         "ts_ms",
         "sensor_id",
         "(coalesce(sum_before, 0) + speed_sum) / (coalesce(n_before, 0) + n_updates) AS avg_speed",

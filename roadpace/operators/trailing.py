@@ -38,7 +38,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpace.operators.crowds import deal_groups, take_census
+from roadpace.operators.crowds import Census, deal_groups, take_census
 from roadpace.operators.running import Measure, resume_scan, scan_groups, totals_by
 from roadpace.session import materialize
 
@@ -128,20 +128,29 @@ def moving_ranges(
     )
 
 
+def chunk_census(rows: DataFrame, series: Series) -> Census:
+    """Estimate the rows that ``trailing_totals`` would shuffle, and the chunks that they crowd."""
+    chunks = _copy_to_chunks(rows, series, 1)
+    return take_census(chunks, [*series.key, "chunk"], series.crowded_rows)
+
+
 def trailing_totals(
-    ticks: DataFrame, series: Series, measures: Sequence[Measure], n_ticks: float | None = None
+    ticks: DataFrame, series: Series, measures: Sequence[Measure], census: Census | None = None
 ) -> DataFrame:
     """Add each measure over the earlier rows in the frame, given one row per key and millisecond.
 
-    The width bounds a chunk of such input. The series' ``order`` and ``values`` are not used. An
-    estimate of the rows, ``n_ticks``, saves computing them a second time for a sample.
+    The width bounds a block of such input, so a crowded chunk needs no lanes and is dealt out by
+    block. The series' ``order`` and ``values`` are not used. A ``chunk_census`` of the rows that
+    the ticks are made from saves computing them a second time for a sample.
     """
-    chunk = [*series.key, "chunk"]
+    n_rows, crowds = census or chunk_census(ticks, series)
     chunks = _copy_to_chunks(ticks, series, 1)
-    if n_ticks is None:
-        n_ticks = take_census(chunks, chunk, series.crowded_rows).n_rows
-    chunks = deal_groups(chunks, chunk, n_ticks, series.task_rows)
-    return _scan_blocks(chunks, series, (), measures).where("at_home").drop("chunk", "at_home")
+    if crowds is not None:
+        chunks = _copy_to_blocks(chunks, crowds, series)
+        series = replace(series, key=(*series.key, "for_block"))
+    chunks = deal_groups(chunks, [*series.key, "chunk"], n_rows, series.task_rows)
+    totals = _scan_blocks(chunks, series, (), measures)
+    return totals.where("at_home").drop("chunk", "for_block", "at_home")
 
 
 def _per_value(parts: DataFrame) -> DataFrame:
@@ -218,6 +227,19 @@ def _copy_to_chunks(rows: DataFrame, series: Series, blocks_back: int) -> DataFr
     ).selectExpr("*", f"{time} - pmod({time}, {span}) + if(at_home, 0, {span}) AS chunk")
 
 
+def _copy_to_blocks(chunks: DataFrame, crowds: DataFrame, series: Series) -> DataFrame:
+    """Give each row of a crowded chunk ``for_block``, its own, and a copy for the block after."""
+    time, width = series.time_ms, f"bigint({series.width_ms})"
+    block = f"{time} - pmod({time}, {width}) + if(own_block, 0, {width})"
+    return (
+        chunks.join(crowds, [*series.key, "chunk"], "left")
+        .selectExpr("*", "explode(if(n_rows > 0, array(true, false), array(true))) AS own_block")
+        .selectExpr("*", f"if(n_rows > 0, {block}, NULL) AS for_block")
+        .withColumn("at_home", F.expr("at_home AND own_block"))
+        .drop("n_rows", "own_block")
+    )
+
+
 def _in_lanes(
     chunks: DataFrame, crowds: DataFrame, series: Series, cycle_ms: int | str
 ) -> DataFrame:

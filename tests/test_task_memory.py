@@ -84,6 +84,15 @@ def test_one_very_long_reading_is_spread_and_keeps_its_order(spark, small_tasks)
     assert len({row.task for row in found}) >= 4
 
 
+def test_the_milliseconds_of_a_busy_sensor_are_spread(spark, small_tasks):
+    columns = "id AS seq", "timestamp_millis(id * 100 - 5000) AS ts", "array(id + 1D) AS speeds"
+    readings = spark.range(4_900).selectExpr(*columns, "id div 4900 AS sensor_id")
+    latest = alerts.latest_means(readings)
+    means = [3.6 * (max(n - 299, 1) + n) / 2 for n in range(1, 4_901)]
+    assert [row.avg_speed for row in sorted(latest.collect())] == pytest.approx(means)
+    assert max(rows_per_task(latest.where("avg_speed > 0"))) < 4_900 / 3
+
+
 @pytest.mark.parametrize("name", ALERT_QUERIES)
 def test_queries_on_alerts_take_more_tasks_for_long_readings(spark, small_tasks, tmp_path, name):
     sensors = range(100)
