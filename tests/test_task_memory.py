@@ -22,6 +22,7 @@ JOBS = [
 FRAME_OPERATORS = [
     (alerts.speed_ranges, 0),
     (alerts.jam_alerts, 1),
+    (alerts.fall_alerts, 1),
 ]
 ALERT_QUERIES = [
     "alert_report_match",
