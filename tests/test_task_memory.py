@@ -18,6 +18,7 @@ SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 JOBS = [
     episodes.JamEpisodes,
     moving.LiveJamAlerts,
+    moving.LiveMovingMeans,
 ]
 FRAME_OPERATORS = [
     (alerts.speed_ranges, 0),
