@@ -24,6 +24,7 @@ FRAME_OPERATORS = [
     (alerts.speed_ranges, 0),
     (alerts.jam_alerts, 1),
     (alerts.fall_alerts, 1),
+    (alerts.moving_speeds, 0),
 ]
 ALERT_QUERIES = [
     "jam_spread_upstream",
