@@ -251,12 +251,14 @@ def _in_lanes(
     (n_rows,) = crowds.agg(F.sum("n_rows")).first()
     n_lanes = math.ceil(n_rows / series.crowded_rows)
     order = [*chunk, "phase", series.time_ms, *series.order, "first_pos"]
-    # ``copy`` tells equal rows apart. Sorting first gives a retried task the same numbers.
+    # ``copy`` tells equal rows apart, and a retried shuffle must see the same numbers. Storing them
+    # ensures that without a sort, for which a task would hold all the crowded rows that it reads.
+    numbered = chunks.join(crowds, chunk, "left_semi").withColumn(
+        "copy", F.monotonically_increasing_id()
+    )
     lanes = (
-        chunks.join(crowds, chunk, "left_semi")
+        materialize(numbered, "crowded-rows")
         .withColumn("phase", F.expr(f"pmod({series.time_ms}, bigint({cycle_ms}))"))
-        .sortWithinPartitions(*order)
-        .withColumn("copy", F.monotonically_increasing_id())
         .repartitionByRange(n_lanes, *order, "copy")
         .withColumn("lane", F.spark_partition_id())
     )
